@@ -1,0 +1,65 @@
+"""The few folder operations that jobs need, on whatever file system Spark is set up for."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location) and file_system.getFileStatus(location).isDirectory()
+
+
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """The names directly inside a folder, sorted; none if the folder is absent."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return []
+    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+
+
+def full_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and made absolute, so that executors resolve it alike."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def move_into_place(spark: SparkSession, finished: str, target: str) -> None:
+    """Rename a completely written folder to a name that is not in use."""
+    file_system, source = _locate(spark, finished)
+    _, destination = _locate(spark, target)
+    if file_system.exists(destination):
+        raise FileExistsError(target)
+    file_system.mkdirs(destination.getParent())
+    if not file_system.rename(source, destination):
+        raise OSError(f"could not rename {finished} to {target}")
+
+
+class TemporaryFolder:
+    """A folder made here under a new name, and removed at the latest when the application ends.
+
+    It is the only thing that the library ever removes.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent.rstrip('/')}/deckspark-{uuid.uuid4().hex}"
+        self._file_system, self._location = _locate(spark, self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)
