@@ -22,6 +22,11 @@ def csv_records(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
+def first_record(text: Column) -> Column:
+    """The first of ``csv_records``, without splitting the rest; null if there is none."""
+    return F.regexp_substr(text, F.lit(_RECORD))
+
+
 def _unquoted(field: Column) -> Column:
     inside = field.substr(F.lit(2), F.length(field) - 2)
     is_quoted = field.startswith('"') & field.endswith('"')

@@ -5,6 +5,8 @@ decoded. Repetitions are possessive, so matching neither backtracks nor recurses
 """
 
 import html
+from functools import reduce
+from operator import or_
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -48,7 +50,9 @@ def with_exact_class(value: str) -> str:
 
 def visible(page: Column) -> Column:
     """The page without its comments and scripts."""
-    return F.regexp_replace(page, _HIDDEN, "")
+    # Most pages have neither, and looking for bytes costs a fraction of a pattern search.
+    may_hide = reduce(or_, map(page.contains, ("<!--", "<sc", "<sC", "<S")))
+    return F.when(may_hide, F.regexp_replace(page, _HIDDEN, "")).otherwise(page)
 
 
 def without_tags(fragment: Column) -> Column:

@@ -18,6 +18,8 @@ DRAW_POINTS = 1
 POINTS_CUT = 18
 
 _GAME_SCORE = r" won ([0-9])-([0-9])-[0-9]\z"
+_WIN_SENTENCE = r"(?s)\A(.+) won [0-9]-[0-9]-[0-9]\z"
+_DRAW_SENTENCE = r"\A([0-9])-\1-[0-9] draw\z"
 
 
 def result_code(result: Column, player_1: Column, player_2: Column) -> Column:
@@ -35,6 +37,23 @@ def result_code(result: Column, player_1: Column, player_2: Column) -> Column:
     )
 
 
+def sentence_code(result: Column, player_1: Column, player_2: Column) -> Column:
+    """The code of a result that is one well-formed sentence in any case, else null.
+
+    Unlike ``result_code``, this needs the winner to be exactly one of the players, and it takes
+    any level score for a draw.
+    """
+    text, first, second = map(F.lower, (result, player_1, player_2))
+    winner = F.regexp_extract(text, _WIN_SENTENCE, 1)
+    return (
+        F.when(text.rlike(_DRAW_SENTENCE), DRAW)
+        .when(text == F.concat(first, F.lit(f" {BYE_WORDING} a bye")), BYE)
+        .when(first == second, None)
+        .when(winner == first, PLAYER_1_WON)
+        .when(winner == second, PLAYER_2_WON)
+    )
+
+
 def game_score(result: Column) -> tuple[Column, Column]:
     """Games won and lost by the winner of a result ending like ``won 2-1-0``, else nulls."""
     won, lost = (F.regexp_extract(result, _GAME_SCORE, group).try_cast("int") for group in (1, 2))

@@ -65,3 +65,8 @@ def frequent_card_packages(spark: SparkSession, source: str) -> DataFrame:
 def card_name_repair(spark: SparkSession, source: str) -> DataFrame:
     """Suggest the catalog name for each misspelt card, so that its counts can be merged."""
     return audits.card_name_repairs(*read_tables(spark, source, "deck_lines", "card_catalog"))
+
+
+def repaired_card_totals(spark: SparkSession, source: str) -> DataFrame:
+    """Count every card with its misspellings merged into the catalog name."""
+    return reports.merge_spellings(card_totals(spark, source), card_name_repair(spark, source))

@@ -26,7 +26,8 @@ def archetype_classifier(
     """
     output = output or scratch_folder(spark)
     lines, labels = read_tables(spark, source, "deck_lines", "deck_labels")
-    decks = materialize(archetypes.with_split(archetypes.deck_features(lines), labels, holdout_start))
+    features = archetypes.deck_features(lines)
+    decks = materialize(archetypes.with_split(features, labels, holdout_start))
     examples = decks.where(F.col("split") == "train")
     if examples.isEmpty():
         model_path, named = None, decks.withColumn("predicted", F.lit(None).cast("string"))
@@ -62,10 +63,12 @@ def match_outcome_model(
     ``outcome_report``.
     """
     output = output or scratch_folder(spark)
-    reports, lines, labels = read_tables(spark, source, "match_reports", "deck_lines", "deck_labels")
-    matches = materialize(outcomes.decided_matches(current_matches(reports), lines, labels))
+    lines, labels = read_tables(spark, source, "deck_lines", "deck_labels")
+    matches = current_matches(read_table(spark, source, "match_reports"))
+    matches = materialize(outcomes.decided_matches(matches, lines, labels))
     is_earlier = F.col("reported_at") < holdout_start
-    model = publish(outcomes.fit_outcome_model(matches.where(is_earlier)), f"{output}/outcome_model")
+    model = outcomes.fit_outcome_model(matches.where(is_earlier))
+    model = publish(model, f"{output}/outcome_model")
     predictions = outcomes.predict_outcomes(matches.where(~is_earlier), model, "player_1_won")
     predictions = publish(predictions, f"{output}/predicted_outcomes")
     publish(outcomes.prediction_error(predictions), f"{output}/outcome_report")
@@ -102,4 +105,5 @@ def card_substitutes(
     spark: SparkSession, source: str, k: int = substitutes.SUBSTITUTES
 ) -> DataFrame:
     """Suggest replacements for each card: cards of its type that are played in its place."""
-    return substitutes.card_substitutes(*read_tables(spark, source, "deck_lines", "card_catalog"), k)
+    lines, catalog = read_tables(spark, source, "deck_lines", "card_catalog")
+    return substitutes.card_substitutes(lines, catalog, k)

@@ -31,7 +31,7 @@ def match_log_upsert(spark: SparkSession, source: str, output: str | None = None
     ids = delivery.select("report_id", "match_id").distinct()
     seen = publish_by_key(ids, f"{output}/seen_reports", ["report_id"])
     counts = attach(seen, touched, ["match_id"], "left_semi").groupBy("match_id").count()
-    stored = log.read().select(*delivery.columns).join(touched, "match_id", "left_semi")
+    stored = log.lookup(delivery).select(*delivery.columns)
     merged = matches.current_matches(delivery.unionByName(stored)).join(counts, "match_id")
     log.upsert(merged.withColumn("reports", F.col("count")))
     texts = ("round_name", "player_1", "player_2", "result_text")
@@ -45,6 +45,11 @@ def doubtful_results(spark: SparkSession, source: str) -> DataFrame:
     return audits.doubtful_results(_current(spark, source))
 
 
+def result_code_repair(spark: SparkSession, source: str) -> DataFrame:
+    """Propose the right code where a nested name, lower case or a played-out draw misled it."""
+    return audits.recoded_results(_current(spark, source))
+
+
 def tournament_summary(spark: SparkSession, source: str) -> DataFrame:
     """Give each tournament's size, showing which lack a calendar entry, decks or results."""
     tables = read_tables(spark, source, "tournaments", "deck_lines", "match_reports")

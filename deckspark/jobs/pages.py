@@ -66,10 +66,11 @@ def deck_lines_upsert(spark: SparkSession, source: str, output: str | None = Non
     schema = f"{CARD_LINE}, as_of timestamp, origin string"
     target = Table(spark, f"{output}/merged_lines", schema, ["deck_id"])
     if target.next_version() == 0:
-        stored = read_table(spark, source, "deck_lines").distinct()
-        target.replace(stored.withColumns({"as_of": F.col("submitted_at"), "origin": F.lit("stored")}))
+        stored = read_table(spark, source, "deck_lines").withColumnRenamed("submitted_at", "as_of")
+        target.replace(stored.distinct().withColumn("origin", F.lit("stored")))
 
     lines = pages.current_decklists(_parsed(spark, source), read_registry(spark, source))
     incoming = materialize(lines.withColumnRenamed("fetched_at", "as_of"))
-    target.upsert(newer_decks(incoming, target.read(), "as_of").withColumn("origin", F.lit("page")))
+    newer = newer_decks(incoming, target.lookup(incoming), "as_of")
+    target.upsert(newer.withColumn("origin", F.lit("page")))
     return target.read()

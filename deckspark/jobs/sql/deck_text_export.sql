@@ -1,6 +1,7 @@
 -- uses: csv_records, render_deck_texts
 WITH stems AS (
-    SELECT DISTINCT player_name, rtrim(regexp_replace(player_name, '[^\pL\pN _-]', '', 'g'), ' ') AS stem
+    SELECT DISTINCT player_name,
+           rtrim(regexp_replace(player_name, '[^\pL\pN _-]', '', 'g'), ' ') AS stem
     FROM csv_records
     WHERE player_name IS NOT NULL
 )

@@ -6,10 +6,10 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deckspark.operators.lines import listed_lines, main_sets, sum_per_deck
+from deckspark.operators.lines import ZONE_AND_CARD, deck_cards, listed_lines, main_sets
 from deckspark.plans.joins import attach
 from deckspark.plans.ranking import top_per_group
 from deckspark.plans.staging import materialize, materialize_and_measure
@@ -24,24 +24,19 @@ _CLUSTER_FEATURES = 2**12
 _TELLING_COPIES = 4
 _SMOOTHING = 0.02
 _CLUSTER_PASSES = 8
-_DECKS_PER_PARTITION = 250_000
+_LISTS_PER_PARTITION = 250_000
 _MIN_PARTITIONS = 8
 
 
 def deck_features(lines: DataFrame) -> DataFrame:
     """Per deck, ``tokens`` for its cards by zone and copy, and ``since``, its earliest line."""
-    token = F.concat(F.col("sideboard").cast("string"), "card")
-    copies = F.least(F.sum("copies"), F.lit(_TELLING_COPIES)).cast("int")
-    return (
-        sum_per_deck(listed_lines(lines).withColumn("token", token), ["token", "submitted_at"])
-        .groupBy("deck_id", "token")
-        .agg(copies.alias("copies"), F.min("submitted_at").alias("since"))
-        .groupBy("deck_id")
-        .agg(
-            F.flatten(F.collect_list(F.array_repeat("token", "copies"))).alias("tokens"),
-            F.min("since").alias("since"),
-        )
-    )
+
+    def tokens_of(entry: Column) -> Column:
+        token = F.concat(entry["sideboard"].cast("string"), entry["card"])
+        return F.array_repeat(token, F.least(entry["copies"], F.lit(_TELLING_COPIES)).cast("int"))
+
+    tokens = F.flatten(F.transform("cards", tokens_of)).alias("tokens")
+    return deck_cards(listed_lines(lines), ZONE_AND_CARD).select("deck_id", tokens, "since")
 
 
 def with_split(decks: DataFrame, labels: DataFrame, holdout_start: datetime) -> DataFrame:
@@ -83,26 +78,34 @@ def classifier_accuracy(predictions: DataFrame) -> DataFrame:
     )
 
 
+def _with_clusters(decks: DataFrame, clusters: int) -> DataFrame:
+    """Fit k-means to the distinct lists, so that a much-copied one can't take every seed."""
+    hashing = HashingTF(
+        inputCol="cards", outputCol="features", numFeatures=_CLUSTER_FEATURES, binary=True
+    )
+    decks = hashing.transform(decks)
+    points = decks.groupBy("features").agg(F.min("deck_id").alias("deck_id"))
+    points, counted = materialize_and_measure(points, lists=F.count("*"))
+    k = min(clusters, counted["lists"])
+    if k < 2:
+        return decks.withColumn("cluster_id", F.lit(0))
+    # Seeds are drawn by partition and row, so both are fixed by the data alone. Features are 0
+    # or 1, so the centres' sums are exact in any order.
+    partitions = _MIN_PARTITIONS + counted["lists"] // _LISTS_PER_PARTITION
+    points = points.repartition(partitions, "deck_id").sortWithinPartitions("deck_id")
+    k_means = KMeans(
+        k=k, initMode="random", seed=1, maxIter=_CLUSTER_PASSES, predictionCol="cluster_id"
+    )
+    return k_means.fit(points).transform(decks)
+
+
 def cluster_decks(lines: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
     """Group main decks by k-means, describing each cluster by its most played cards."""
-    decks, counted = materialize_and_measure(main_sets(lines), decks=F.count("*"))
-    if counted["decks"]:
-        # The seeding draws by partition and row, so both are fixed by the data alone.
-        partitions = _MIN_PARTITIONS + counted["decks"] // _DECKS_PER_PARTITION
-        hashing = HashingTF(
-            inputCol="cards", outputCol="features", numFeatures=_CLUSTER_FEATURES, binary=True
-        )
-        points = hashing.transform(
-            decks.repartition(partitions, "deck_id").sortWithinPartitions("deck_id")
-        )
-        k_means = KMeans(k=clusters, seed=1, maxIter=_CLUSTER_PASSES, predictionCol="cluster_id")
-        decks = materialize(k_means.fit(points).transform(points).drop("features"))
-    else:
-        decks = decks.withColumn("cluster_id", F.lit(0))
-
-    usage = decks.select("cluster_id", F.explode("cards").alias("card")).groupBy("cluster_id", "card")
-    leading = top_per_group(usage.count(), ["cluster_id"], [F.desc("count"), "card"], CARDS_PER_CLUSTER)
-    described = leading.groupBy("cluster_id").agg(
+    decks = materialize(_with_clusters(materialize(main_sets(lines)), clusters).drop("features"))
+    cluster = ["cluster_id"]
+    usage = decks.select(*cluster, F.explode("cards").alias("card")).groupBy(*cluster, "card")
+    leading = top_per_group(usage.count(), cluster, [F.desc("count"), "card"], CARDS_PER_CLUSTER)
+    described = leading.groupBy(*cluster).agg(
         F.sort_array(F.collect_list(F.struct("place", "card")))["card"].alias("top_cards")
     )
-    return attach(decks.select("deck_id", "cluster_id"), described, ["cluster_id"])
+    return attach(decks.select("deck_id", *cluster), described, cluster)

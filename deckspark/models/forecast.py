@@ -8,11 +8,11 @@ from deckspark.operators.metagame import card_shares
 from deckspark.plans.staging import materialize_and_measure
 
 # How much a month counts beside the one after it: 0 repeats the last month, 1 takes the mean.
-DECAYS = tuple(step / 20 for step in range(21))
+DECAYS = tuple(step / 10 for step in range(11))
 
 
 def _smoothed(decay: Column) -> Column:
-    """Fold a card's ``history`` into its last ``level`` and its summed one-month-ahead ``error``."""
+    """Fold a card's ``history`` into its last ``level`` and summed month-ahead ``error``."""
 
     def state(level: Column, weight: Column, error: Column) -> Column:
         return F.struct(level.alias("level"), weight.alias("weight"), error.alias("error"))
@@ -30,7 +30,8 @@ def _best_decay(histories: DataFrame) -> float:
     # Decimals add up exactly, so the choice doesn't depend on the order of the rows.
     error = F.sum(_smoothed(F.col("decay"))["error"].cast("decimal(28, 12)"))
     trials = histories.withColumn("decay", F.explode(F.lit(list(DECAYS))))
-    best = trials.groupBy("decay").agg(error.alias("error")).orderBy("error", F.desc("decay")).first()
+    errors = trials.groupBy("decay").agg(error.alias("error"))
+    best = errors.orderBy("error", F.desc("decay")).first()
     return best["decay"] if best else 1.0
 
 

@@ -78,7 +78,7 @@ def fit_outcome_model(matches: DataFrame) -> DataFrame:
     if counted["matches"]:
         assembler = VectorAssembler(inputCols=list(EVEN_MATCHES), outputCol="features")
         regression = LogisticRegression(
-            family="binomial", fitIntercept=False, regParam=_PENALTY / counted["matches"]
+            family="binomial", fitIntercept=False, regParam=_PENALTY / counted["matches"], tol=1e-4
         )
         fitted = regression.fit(assembler.transform(examples)).coefficients
         # Rounded, because the last digits depend on the order in which tasks finish.

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deckspark.operators.lines import listed_lines, main_sets, sum_per_deck
+from deckspark.operators.lines import ZONE_AND_CARD, deck_cards, listed_lines, main_sets
 from deckspark.plans.components import components_by_shared_key
 from deckspark.plans.joins import attach
 from deckspark.plans.ordered import with_previous
@@ -17,14 +17,9 @@ def identical_decks(lines: DataFrame) -> DataFrame:
 
     Decks meet by the SHA-256 of their sorted content, so no list is shuffled twice.
     """
-    content = F.sort_array(F.collect_list(F.struct("sideboard", "card", "copies")))
-    decks = materialize(
-        sum_per_deck(listed_lines(lines), ["sideboard", "card", "submitted_at"])
-        .groupBy("deck_id", "sideboard", "card")
-        .agg(F.sum("copies").alias("copies"), F.min("submitted_at").alias("since"))
-        .groupBy("deck_id")
-        .agg(F.sha2(F.to_json(content), 256).alias("content"), F.min("since").alias("since"))
-    )
+    content = F.sha2(F.to_json("cards"), 256).alias("content")
+    decks = deck_cards(listed_lines(lines), ZONE_AND_CARD)
+    decks = materialize(decks.select("deck_id", "since", content))
     groups = decks.groupBy("content").agg(
         F.min(F.struct("since", "deck_id"))["deck_id"].alias("first_deck_id"),
         F.count("*").alias("group_size"),
@@ -58,8 +53,8 @@ def deck_families(lines: DataFrame) -> DataFrame:
             F.any_value("cards").alias("cards"),
         )
     )
-    left_out = F.col("left_out")
-    keys = lists.withColumn("left_out", F.explode(F.array_append("cards", F.lit(None).cast("string"))))
+    left_out, no_card = F.col("left_out"), F.lit(None).cast("string")
+    keys = lists.withColumn("left_out", F.explode(F.array_append("cards", no_card)))
     for half in _HALVES:
         removed = F.when(left_out.isNotNull(), _card_bits(half, left_out)).otherwise(0)
         keys = keys.withColumn(half, F.col(half).bitwiseXOR(removed))
@@ -75,33 +70,30 @@ def deck_families(lines: DataFrame) -> DataFrame:
 
 def deck_changes(lines: DataFrame) -> DataFrame:
     """Copies kept, added and removed between an account's successive decks, zones together."""
-    entry = ["player_username", "deck_id"]
+    account = ["player_username"]
     owned = listed_lines(lines).where(F.col("player_username").isNotNull())
-    entries = (
-        sum_per_deck(owned, ["player_username", "card", "submitted_at"])
-        .groupBy(*entry, "card")
-        .agg(F.sum("copies").alias("copies"), F.min("submitted_at").alias("since"))
-        .groupBy(*entry)
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("card", "copies"))).alias("cards"),
-            F.sum("copies").alias("size"),
-            F.min("since").alias("since"),
-        )
-        .select(*entry, "since", F.struct("deck_id", "cards", "size").alias("new"))
+    entries = deck_cards(owned, ["card"], per=account).select(
+        *account, "deck_id", "since", F.struct("deck_id", "cards").alias("new")
     )
+
+    def total(copies: Column) -> Column:
+        return F.aggregate(copies, F.lit(0).cast("bigint"), lambda so_far, more: so_far + more)
+
     shared = F.map_zip_with(
-        "old.cards", "new.cards", lambda _, old, new: F.least(F.zeroifnull(old), F.zeroifnull(new))
+        F.map_from_entries("old.cards"),
+        F.map_from_entries("new.cards"),
+        lambda _, old, new: F.least(F.zeroifnull(old), F.zeroifnull(new)),
     )
-    kept = F.aggregate(F.map_values(shared), F.lit(0).cast("bigint"), lambda total, n: total + n)
     return (
-        with_previous(entries, ["player_username"], ["since", "deck_id"], "new", "old")
+        with_previous(entries, account, ["since", "deck_id"], "new", "old")
         .where(F.col("old").isNotNull())
-        .withColumn("kept", kept)
+        .withColumn("kept", total(F.map_values(shared)))
         .select(
-            *entry,
+            *account,
+            "deck_id",
             F.col("old.deck_id").alias("previous_deck_id"),
             "kept",
-            (F.col("new.size") - F.col("kept")).alias("added"),
-            (F.col("old.size") - F.col("kept")).alias("removed"),
+            (total(F.col("new.cards.copies")) - F.col("kept")).alias("added"),
+            (total(F.col("old.cards.copies")) - F.col("kept")).alias("removed"),
         )
     )

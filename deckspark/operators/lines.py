@@ -5,10 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deckspark.functions.arrays import sum_copies
 from deckspark.functions.zones import is_listed, is_main_card, is_played
 from deckspark.plans.joins import attach
+from deckspark.plans.staging import evaluated_once
 
 UNKNOWN_FORMAT = "unknown"
+ZONE_AND_CARD = ("sideboard", "card")
 
 COPIES_PER_CHUNK = 10_000
 GATHERED_POSITIONS = 1_000
@@ -33,31 +36,31 @@ def listed_lines(lines: DataFrame) -> DataFrame:
     return lines.where(is_played() & is_listed())
 
 
-def sum_per_deck(lines: DataFrame, by: Sequence[str]) -> DataFrame:
-    """``copies`` (summed qty) and ``line_count`` per deck and ``by``, counting a line once.
+def deck_cards(lines: DataFrame, by: Sequence[str], per: Sequence[str] = ()) -> DataFrame:
+    """One row per deck and ``per``, with its sorted ``cards`` and ``since``, its earliest line.
 
-    The result is partitioned by deck, so further grouping within decks shuffles nothing. It
-    takes one shuffle of one row per deck: tasks gather each deck's lines into a set, which
-    drops repeats on the way. A set stays small because lines beyond ``GATHERED_POSITIONS`` are
-    summed before they join it; Parquet statistics skip that branch where no deck is so long.
+    ``cards`` holds a struct of the columns ``by`` and their summed ``copies``, counting a
+    repeated line once. That takes a single shuffle of one row per deck: tasks gather a deck's
+    lines into a set, which drops repeats on the way. The set stays small because lines beyond
+    ``GATHERED_POSITIONS`` are summed before they join it; Parquet statistics skip that branch
+    where no deck is so long.
     """
+    deck, since = ["deck_id", *per], F.min("submitted_at")
     is_gathered = F.col("pos").between(0, GATHERED_POSITIONS - 1)
     head = lines.where(is_gathered).select(
-        "deck_id", "pos", *by, F.col("qty").alias("copies"), F.lit(1).alias("line_count")
+        *deck, *by, F.col("qty").alias("copies"), "pos", "submitted_at"
     )
     tail = (
-        distinct_lines(lines.where(~is_gathered), "qty", *by)
-        .groupBy("deck_id", *by)
-        .agg(F.sum("qty").alias("copies"), F.count("*").alias("line_count"))
+        distinct_lines(lines.where(~is_gathered), *per, *by, "qty", "submitted_at")
+        .groupBy(*deck, *by)
+        .agg(F.sum("qty").alias("copies"), since.alias("submitted_at"))
     )
-    return (
+    gathered = (
         head.unionByName(tail, allowMissingColumns=True)
-        .groupBy("deck_id")
-        .agg(F.collect_set(F.struct("pos", *by, "copies", "line_count")).alias("gathered"))
-        .select("deck_id", F.inline("gathered"))
-        .groupBy("deck_id", *by)
-        .agg(F.sum("copies").alias("copies"), F.sum("line_count").alias("line_count"))
+        .groupBy(*deck)
+        .agg(F.collect_set(F.struct(*by, "copies", "pos")).alias("lines"), since.alias("since"))
     )
+    return evaluated_once(gathered, cards=sum_copies(F.col("lines"), by)).drop("lines")
 
 
 def main_sets(lines: DataFrame, *keys: str) -> DataFrame:
@@ -97,7 +100,6 @@ def with_format(rows: DataFrame, tournaments: DataFrame) -> DataFrame:
 
 def newer_decks(incoming: DataFrame, stored: DataFrame, as_of: str) -> DataFrame:
     """The incoming lines of decks that aren't stored, or are stored only from before ``as_of``."""
-    touched = attach(stored, incoming.select("deck_id").distinct(), ["deck_id"], "left_semi")
-    latest = touched.groupBy("deck_id").agg(F.max(as_of).alias("_stored"))
+    latest = stored.groupBy("deck_id").agg(F.max(as_of).alias("_stored"))
     is_newer = F.col("_stored").isNull() | (F.col(as_of) > F.col("_stored"))
     return attach(incoming, latest, ["deck_id"]).where(is_newer).drop("_stored")

@@ -177,9 +177,7 @@ def with_deck_played(sides: DataFrame, lines: DataFrame) -> DataFrame:
 
 def match_decks(matches: DataFrame, lines: DataFrame) -> DataFrame:
     """Every match with ``deck_1`` and ``deck_2``, null where none had been submitted yet."""
-    sides = both_seats(matches).select(
-        *ENTRANT, "reported_at", "match_id", "seat", "result_code"
-    )
+    sides = both_seats(matches).select(*ENTRANT, "reported_at", "match_id", "seat", "result_code")
     seats = (
         F.max(F.when(F.col("seat") == seat, F.col(source))).alias(f"{name}_{seat}")
         for name, source in (("player", "player"), ("deck", "deck_id"))
@@ -197,7 +195,8 @@ def round_pace(matches: DataFrame, tournaments: DataFrame) -> DataFrame:
 
     They come from a mergeable sketch whose rank error is at most 0.01%.
     """
-    times = duel_sides(matches).select(*ENTRANT, "match_id", F.unix_micros("reported_at").alias("at"))
+    micros = F.unix_micros("reported_at").alias("at")
+    times = duel_sides(matches).select(*ENTRANT, "match_id", micros)
     gaps = (
         with_previous(times, ENTRANT, ["at", "match_id"], "at", "before")
         .select("tournament_number", ((F.col("at") - F.col("before")) / 1e6).alias("gap"))

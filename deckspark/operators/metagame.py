@@ -1,22 +1,25 @@
 """What the field plays: cards, companions and archetypes by format and over time."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from deckspark.functions.arrays import sum_copies
 from deckspark.functions.periods import utc_month, utc_week
 from deckspark.functions.zones import MAIN, is_played
 from deckspark.operators.lines import (
-    distinct_lines,
+    ZONE_AND_CARD,
+    deck_cards,
     listed_lines,
     main_sets,
-    sum_per_deck,
     with_format,
 )
 from deckspark.operators.sheets import with_qualified
 from deckspark.plans.cooccurrence import count_together
 from deckspark.plans.joins import attach
 from deckspark.plans.ranking import top_per_group
-from deckspark.plans.staging import materialize, materialize_and_measure, spread
+from deckspark.plans.staging import materialize, materialize_and_measure
 
 MAIN_DECK_SIZE = 60
 SIDEBOARD_SIZE = 15
@@ -26,39 +29,46 @@ NO_COMPANION = "(none)"
 _FIELD = ("game_format", "month_start")
 
 
+def _card_usage(cards: DataFrame, field: str, by: Sequence[str], *sums: Column) -> DataFrame:
+    """``decks`` per ``field`` and ``by``, and their ``share`` of the field's decks.
+
+    ``cards`` has a row per deck and ``by``, numbered within the deck by ``at``. Each deck has
+    one first row, so counting those gives the field's size without a second pass.
+    """
+    firsts = F.count_if(F.col("at") == 0).alias("firsts")
+    counts = materialize(cards.groupBy(field, *by).agg(F.count("*").alias("decks"), *sums, firsts))
+    sizes = counts.groupBy(field).agg(F.sum("firsts").alias("size"))
+    shares = attach(counts, sizes, [field]).withColumn("share", F.col("decks") / F.col("size"))
+    return shares.drop("firsts", "size")
+
+
 def play_rates(lines: DataFrame, tournaments: DataFrame) -> DataFrame:
     """Per format, zone and card: the share of decks playing it, and their mean copies."""
-    listed = listed_lines(lines)
-    decks = F.count_distinct("deck_id")
-    entries = with_format(listed.select("deck_id", "tournament_number").distinct(), tournaments)
-    fields = entries.groupBy("game_format").agg(decks.alias("field"))
-    cards = distinct_lines(listed, "tournament_number", "sideboard", "card", "qty")
-    usage = (
-        with_format(cards, tournaments)
-        .groupBy("game_format", "sideboard", "card")
-        .agg(decks.alias("decks"), F.sum("qty").alias("copies"))
+    entries = deck_cards(listed_lines(lines), ZONE_AND_CARD, per=["tournament_number"])
+    # A deck whose lines name several tournaments of one format is still one deck.
+    merged = sum_copies(F.flatten("parts"), ZONE_AND_CARD)
+    whole = F.when(F.size("parts") == 1, F.get("parts", 0)).otherwise(merged)
+    cards = (
+        with_format(entries, tournaments)
+        .groupBy("deck_id", "game_format")
+        .agg(F.collect_list("cards").alias("parts"))
+        .select("game_format", F.posexplode(whole).alias("at", "entry"))
+        .select("game_format", "at", "entry.*")
     )
-    rates = {
-        "mean_copies": F.col("copies") / F.col("decks"),
-        "play_rate": F.col("decks") / F.col("field"),
-    }
-    return attach(usage, fields, ["game_format"]).withColumns(rates).drop("field")
+    usage = _card_usage(cards, "game_format", ZONE_AND_CARD, F.sum("copies").alias("copies"))
+    rates = {"mean_copies": F.col("copies") / F.col("decks"), "play_rate": F.col("share")}
+    return usage.withColumns(rates).drop("share")
 
 
 def card_shares(lines: DataFrame, period: Column) -> DataFrame:
     """``period, card, decks, share``: how many of a period's decks play a card in any zone."""
-    counts = materialize(
+    cards = (
         lines.where(is_played())
         .groupBy("deck_id", period.alias("period"))
         .agg(F.collect_set("card").alias("cards"))
         .select("period", F.posexplode("cards").alias("at", "card"))
-        .groupBy("period", "card")
-        # Each deck has exactly one first card, so these add up to the period's decks.
-        .agg(F.count("*").alias("decks"), F.count_if(F.col("at") == 0).alias("firsts"))
     )
-    fields = counts.groupBy("period").agg(F.sum("firsts").alias("field"))
-    share = (F.col("decks") / F.col("field")).alias("share")
-    return attach(counts, fields, ["period"]).select("period", "card", "decks", share)
+    return _card_usage(cards, "period", ["card"])
 
 
 def weekly_trends(lines: DataFrame) -> DataFrame:
@@ -132,8 +142,9 @@ def consensus_decklists(lines: DataFrame, labels: DataFrame) -> DataFrame:
     zone = ["archetype", "sideboard"]
     size = F.when(F.col("sideboard") == MAIN, MAIN_DECK_SIZE).otherwise(SIDEBOARD_SIZE)
     slots = (
-        sum_per_deck(listed_lines(lines), ["sideboard", "card"])
+        deck_cards(listed_lines(lines), ZONE_AND_CARD)
         .join(labels, "deck_id")
+        .select("archetype", F.inline("cards"))
         .groupBy(*zone, "card", F.least("copies", size).alias("copies"))
         .count()
         .withColumn("nth", F.explode(F.sequence(F.lit(1), "copies")))
@@ -152,7 +163,7 @@ def card_pairs(lines: DataFrame, min_decks: int = MIN_DECKS_TOGETHER) -> DataFra
     """Pairs of cards that at least ``min_decks`` main decks share, and their lift over chance."""
     sets, counted = materialize_and_measure(main_sets(lines).select("cards"), decks=F.count("*"))
     singles = sets.select(F.explode("cards").alias("card")).groupBy("card").count()
-    pairs = count_together(spread(sets), "cards").toDF("card_a", "card_b", "decks")
+    pairs = count_together(sets, "cards").toDF("card_a", "card_b", "decks")
     pairs = pairs.where(F.col("decks") >= min_decks)
     for side in "ab":
         pairs = attach(pairs, singles.toDF(f"card_{side}", f"decks_{side}"), [f"card_{side}"])
@@ -177,7 +188,7 @@ def qualified_card_usage(lines: DataFrame, ids: DataFrame, standings: DataFrame)
         .agg(
             F.count("*").alias("entries"),
             F.count_if("qualified").alias("qualified_entries"),
-            F.sum(F.when(F.col("qualified"), F.col("copies")).otherwise(0)).alias("qualified_copies"),
+            F.sum(F.col("copies") * F.col("qualified").cast("int")).alias("qualified_copies"),
         )
         .withColumn("conversion", F.col("qualified_entries") / F.col("entries"))
     )

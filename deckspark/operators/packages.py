@@ -81,10 +81,8 @@ def _candidates(frequent: DataFrame, size: int) -> DataFrame:
 def _count(bitmaps: DataFrame, candidates: DataFrame, size: int) -> DataFrame:
     names = _items(size)
     held = {f"held_{name}": F.try_element_at("bitmaps", F.col(name)) for name in names}
-    decks = sum(
-        F.bit_count(reduce(lambda a, b: a.bitwiseAND(b), (F.col(item)[word] for item in held)))
-        for word in _WORDS
-    )
+    together = (" & ".join(f"{item}.{word}" for item in held) for word in _WORDS)
+    decks = F.expr(" + ".join(f"bit_count({bits})" for bits in together))
     return (
         attach(bitmaps, candidates, ["game_format"], "inner")
         .withColumns(held)

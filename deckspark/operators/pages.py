@@ -54,12 +54,12 @@ def _cell(text: Column, at: Column) -> Column:
 
 
 def _section(label: Column, index: Column) -> Column:
+    def add(total: Column, cell: Column) -> Column:
+        return total + F.when(cell["kind"] == QUANTITY_CELL, cell["number"]).otherwise(0)
+
     end = F.coalesce(F.get("labels", index + 1)["at"], F.size("cells"))
-    listed = F.aggregate(
-        F.slice("cells", label["at"] + 1, end - label["at"]),
-        F.lit(0).cast("bigint"),
-        lambda total, cell: total + F.when(cell["kind"] == QUANTITY_CELL, cell["number"]).otherwise(0),
-    )
+    below = F.slice("cells", label["at"] + 1, end - label["at"])
+    listed = F.aggregate(below, F.lit(0).cast("bigint"), add)
     return F.struct(
         label["text"].alias("label"),
         F.get("counts", index).alias("section_qty"),
@@ -181,7 +181,8 @@ def latest_usable(parsed: DataFrame) -> DataFrame:
 
 def _cell_pairs(fetches: DataFrame) -> DataFrame:
     """Quantity and card cells side by side, the shorter list padded with nulls."""
-    pairs = fetches.select("*", F.posexplode(F.arrays_zip("quantities", "cards")).alias("pos", "pair"))
+    zipped = F.arrays_zip("quantities", "cards")
+    pairs = fetches.select("*", F.posexplode(zipped).alias("pos", "pair"))
     cells = {"qty": F.col("pair.quantities"), "card": F.col("pair.cards")}
     return pairs.withColumns(cells).drop("pair", "quantities", "cards", "sections")
 
@@ -286,8 +287,8 @@ def decks_without_page(ids: DataFrame, parsed: DataFrame) -> DataFrame:
     listed = ids.groupBy("deck_id").agg(F.count_distinct("sheet_id").alias("sheets"))
     fetched = parsed.groupBy("deck_id").agg(F.bool_or(F.col("reason").isNull()).alias("usable"))
     status = F.when(F.col("usable").isNull(), "missing").when(~F.col("usable"), "rejected")
-    wanted = listed.join(fetched, "deck_id", "left").select("deck_id", status.alias("status"), "sheets")
-    return wanted.where(F.col("status").isNotNull())
+    decks = listed.join(fetched, "deck_id", "left").withColumn("status", status)
+    return decks.where(F.col("status").isNotNull()).select("deck_id", "status", "sheets")
 
 
 def revision_diffs(pages: DataFrame) -> DataFrame:

@@ -175,14 +175,12 @@ def players_per_card(lines: DataFrame, sketch_bits: int = SKETCH_BITS) -> DataFr
     players, don't depend on row order or repeats, and merge, so that the all-time figure comes
     from the monthly sketches and not from another pass.
     """
-    # A date prints as YYYY-MM-DD in any session time zone.
-    month = F.substring_index(utc_month("submitted_at").cast("string"), "-", 2)
     sketch = F.theta_sketch_agg(F.xxhash64("player_username"), sketch_bits)
     return (
         lines.where(is_played() & F.col("player_username").isNotNull())
-        .groupBy("card", month.alias("month"))
+        .groupBy("card", utc_month("submitted_at").alias("month"))
         .agg(sketch.alias("sketch"))
-        .withColumn("period", F.explode(F.array("month", F.lit("all"))))
+        .withColumn("period", F.explode(F.array(F.date_format("month", "yyyy-MM"), F.lit("all"))))
         .groupBy("card", "period")
         .agg(F.theta_sketch_estimate(F.theta_union_agg("sketch", sketch_bits)).alias("players"))
     )

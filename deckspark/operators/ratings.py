@@ -132,10 +132,8 @@ def player_strength(matches: DataFrame, tolerance: float = STRENGTH_TOLERANCE) -
         "targets": remembered("targets", F.col("rating") + step),
     }
     influence = step * (F.col("duels") + 2 * PRIOR_WINS)
-    metrics = {
-        "bound": F.max("bound"),
-        "products": F.array(*(F.sum(influence * F.get("steps", k)) for k in range(REMEMBERED_STEPS))),
-    }
+    with_earlier = (F.sum(influence * F.get("steps", age)) for age in range(REMEMBERED_STEPS))
+    metrics = {"bound": F.max("bound"), "products": F.array(*with_earlier)}
     products = np.empty((0, 0))
     for _ in range(MAX_STEPS):
         stepped = _strength_step(pairings, players).withColumns(memory)

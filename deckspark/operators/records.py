@@ -1,16 +1,60 @@
 """Decklist CSV texts to typed records, with a reason for whatever can't be read."""
 
+import operator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deckspark.functions.delimited import csv_fields, csv_records
+from deckspark.functions.arrays import let, map_runs
+from deckspark.functions.delimited import csv_fields, csv_records, first_record
 from deckspark.functions.text import blank_to_null, to_flag, to_integer
-from deckspark.plans.staging import evaluated_once
+from deckspark.plans.joins import attach
+from deckspark.plans.ordered import with_total_before
+from deckspark.plans.staging import evaluated_once, materialize
 from deckspark.schemas import DECKLIST_COLUMNS, DECKLIST_LAYOUT
 
 # The columns without which neither reports nor exports can use a file.
 REQUIRED_HEADERS = ("Card", "Sideboard", "Companion", "Player_Name")
 
+LINES_PER_BLOCK = 5_000
+
+RECORD_PLACE = ("file_name", "part", "record_no")
+
+
+def _joined_in_order(*order: str) -> Column:
+    ordered = F.sort_array(F.collect_list(F.struct(*order, "text")))
+    return F.array_join(ordered["text"], "").alias("text")
+
+
+def parts_from_lines(lines: DataFrame) -> DataFrame:
+    """Regroup the lines of large files into small CSV texts: ``file_name, part, csv_text``.
+
+    ``lines`` has ``file_name, text``, in the order of ``split, at``. They are gathered into
+    blocks. A block with an odd number of quotes before it starts inside a quoted field, and
+    stays with the block before; any other starts a part, which gets a copy of the header.
+    """
+    file, order = ["file_name"], ["split", "block"]
+    quotes = F.octet_length("text") - F.octet_length(F.replace("text", F.lit('"')))
+    blocks = materialize(
+        lines.withColumn("text", F.concat("text", F.lit("\n")))
+        .groupBy(*file, "split", F.floor(F.col("at") / LINES_PER_BLOCK).alias("block"))
+        .agg(_joined_in_order("at"))
+        .withColumn("quotes", quotes)
+    )
+    outline = with_total_before(blocks.drop("text"), file, order, F.col("quotes"), "before")
+    ends_part = ((F.col("before") + F.col("quotes")) % 2 == 0).cast("int")
+    parts = (
+        blocks.join(with_total_before(outline, file, order, ends_part, "part"), [*file, *order])
+        .groupBy(*file, "part")
+        .agg(_joined_in_order(*order))
+        .withColumn("opening", first_record(F.col("text")))
+        .dropna()
+    )
+    headers = parts.groupBy(*file).agg(F.min(F.struct("part", "opening")).alias("header"))
+    header = F.when(F.col("part") > F.col("header.part"), F.col("header.opening"))
+    text = F.concat_ws("\n", header, "text").alias("csv_text")
+    return attach(parts, headers, file).select(*file, "part", text)
+
 
 def _typed(field: Column, kind: str) -> Column:
     if kind == "string":
@@ -31,31 +75,35 @@ def _with_headers(files: DataFrame) -> DataFrame:
 
 def _runs(files: DataFrame) -> DataFrame:
     """One row per run of equal records after the header; a faulty file gives its header only."""
-    records = F.col("records")
-    changes = F.transform(records, lambda record, at: F.when(record != F.get(records, at - 1), at))
-    bounds = F.array_distinct(F.concat(F.lit([1]), F.array_compact(changes), F.array(F.size(records))))
-    files = evaluated_once(
-        files, bounds=F.when(F.col("fault").isNull(), bounds).otherwise(F.lit([0, 1]))
-    )
-    runs = F.transform(
-        F.slice("bounds", 1, F.size("bounds") - 1),
-        lambda start, at: F.struct(
-            start.alias("record_no"),
-            (F.get("bounds", at + 1) - start).alias("repeats"),
-            F.get(records, start).alias("record"),
-        ),
-    )
-    return files.select("file_name", "header", "places", "fault", F.inline(runs))
+    is_readable = F.col("fault").isNull()
+    body = F.slice("records", 2, F.size("records"))
+    shown = F.when(is_readable, body).otherwise(F.array(F.get("records", 0)))
+
+    def runs_of(records: Column) -> Column:
+        def run(start: Column, length: Column) -> Column:
+            return F.struct(
+                (start + is_readable.cast("int")).alias("record_no"),
+                length.alias("repeats"),
+                F.get(records, start).alias("record"),
+            )
+
+        return map_runs(records, operator.eq, run)
+
+    runs = F.inline(let(shown, runs_of))
+    return files.select("file_name", "part", "header", "places", "fault", runs)
 
 
 def parse_decklist_files(files: DataFrame) -> DataFrame:
     """Split and type ``file_name, csv_text`` rows, each file under its own header.
 
     Files hold a record per physical card, so equal records come in runs. A run is parsed once
-    and gives one row: ``record_no`` is where it starts (the header is 0) and ``repeats`` is its
-    length, which reports can use as a weight. ``reason`` is null for readable records, else
-    ``empty_file``, ``missing_column``, ``repeated_header`` or ``field_count``.
+    and gives one row: ``record_no`` is where it starts in its ``part`` of the file (the header
+    is 0), and ``repeats`` is its length, which reports can use as a weight. ``reason`` is null
+    if it is readable, else ``empty_file``, ``missing_column``, ``repeated_header`` or
+    ``field_count``.
     """
+    if "part" not in files.columns:
+        files = files.withColumn("part", F.lit(0).cast("bigint"))
     runs = evaluated_once(_runs(_with_headers(files)), fields=csv_fields(F.col("record")))
     reason = F.coalesce(
         "fault",
@@ -66,9 +114,7 @@ def parse_decklist_files(files: DataFrame) -> DataFrame:
         _typed(F.get("fields", F.get("places", index)), kind).alias(name)
         for index, (name, _, kind) in enumerate(DECKLIST_LAYOUT)
     )
-    return runs.select(
-        "file_name", "record_no", "repeats", "record", reason.alias("reason"), *values
-    )
+    return runs.select(*RECORD_PLACE, "repeats", "record", reason.alias("reason"), *values)
 
 
 def accepted_runs(parsed: DataFrame) -> DataFrame:
@@ -77,16 +123,13 @@ def accepted_runs(parsed: DataFrame) -> DataFrame:
 
 
 def accepted_records(parsed: DataFrame, numbered: bool = False) -> DataFrame:
-    """One typed row per readable record; ``numbered`` keeps its ``record_no`` in the file."""
+    """One typed row per readable record; ``numbered`` keeps its ``part`` and ``record_no``."""
     numbers = F.sequence("record_no", F.col("record_no") + F.col("repeats") - 1)
-    records = accepted_runs(parsed).select(
-        "file_name", F.explode(numbers).alias("record_no"), *DECKLIST_COLUMNS
-    )
-    return records if numbered else records.drop("record_no")
+    records = accepted_runs(parsed).withColumn("record_no", F.explode(numbers))
+    return records.select(*(RECORD_PLACE if numbered else ["file_name"]), *DECKLIST_COLUMNS)
 
 
 def rejected_records(parsed: DataFrame) -> DataFrame:
     """The files and records set aside, with their text and reason."""
-    return parsed.where(F.col("reason").isNotNull()).select(
-        "file_name", "record_no", "repeats", "reason", "record"
-    )
+    rejected = parsed.where(F.col("reason").isNotNull())
+    return rejected.select(*RECORD_PLACE, "repeats", "reason", "record")

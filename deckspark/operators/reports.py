@@ -115,8 +115,8 @@ def both_ends_by_name(
         return (
             card_counts_by_name(rows, descending, k, weight)
             .agg(ordered.alias("cards"))
-            .select(F.posexplode("cards").alias("at", "entry"))
-            .select(F.lit(direction).alias("direction"), (F.col("at") + 1).alias("place"), "entry.*")
+            .select(F.lit(direction).alias("direction"), F.posexplode("cards").alias("at", "entry"))
+            .select("direction", (F.col("at") + 1).alias("place"), "entry.*")
         )
 
     return end("asc").unionByName(end("desc"))
@@ -147,3 +147,13 @@ def card_totals(lines: DataFrame) -> DataFrame:
             copies_in("companion").alias("companion_copies"),
         )
     )
+
+
+def merge_spellings(totals: DataFrame, repairs: DataFrame) -> DataFrame:
+    """Add each misspelt card's ``card_totals`` to those of its ``suggestion``."""
+    counts = (F.sum(name).alias(name) for name in totals.columns if name != "card")
+    return (
+        totals.join(repairs.select("card", "suggestion"), "card", "left")
+        .groupBy(F.coalesce("suggestion", "card").alias("card"))
+        .agg(F.count("*").alias("spellings"), *counts)
+    )

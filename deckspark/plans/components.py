@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deckspark.plans.joins import attach
-from deckspark.plans.staging import materialize
+from deckspark.plans.staging import combine_in_chunks, materialize
 
 COMBINER_EDGES = 1_000_000
 
@@ -21,9 +21,8 @@ COMBINER_EDGES = 1_000_000
 def _combine(edges: DataFrame, chunk_edges: int) -> DataFrame:
     """Replace each chunk of edges by stars around its components' smallest nodes."""
 
-    def stars(chunk):
-        table = pa.Table.from_batches(chunk)
-        ends = pa.concat_arrays(table["node"].chunks + table["root"].chunks)
+    def stars(chunk: pa.Table) -> pa.Table:
+        ends = pa.concat_arrays(chunk["node"].chunks + chunk["root"].chunks)
         names = pc.unique(ends).sort()
         left, right = pc.index_in(ends, names).to_numpy().reshape(2, -1)
         nodes = np.arange(len(names))
@@ -34,19 +33,9 @@ def _combine(edges: DataFrame, chunk_edges: int) -> DataFrame:
                 root = root[root]
             left, right = root[left], root[right]
         leaves = nodes[root != nodes]
-        return pa.record_batch({"node": names.take(leaves), "root": names.take(root[leaves])})
-
-    def contract(batches):
-        chunk = []
-        for batch in batches:
-            chunk.append(batch)
-            if sum(map(len, chunk)) >= chunk_edges:
-                yield stars(chunk)
-                chunk = []
-        if chunk:
-            yield stars(chunk)
-
-    return edges.distinct().mapInArrow(contract, edges.schema)
+        return pa.table({"node": names.take(leaves), "root": names.take(root[leaves])})
+
+    return combine_in_chunks(edges.distinct(), stars, edges.schema, chunk_edges)
 
 
 def _smallest_roots(edges: DataFrame) -> DataFrame:

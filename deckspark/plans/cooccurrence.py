@@ -6,26 +6,30 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deckspark.plans.staging import combine_in_chunks
+
+BASKETS_PER_CHUNK = 250_000
+
 
 def count_together(baskets: DataFrame, first: str, second: str | None = None) -> DataFrame:
     """``item_a, item_b, baskets``: the rows holding a in array ``first`` and b in ``second``.
 
     Without ``second``, both come from ``first`` and a sorts before b. The arrays are non-null
     and hold distinct strings. This is a sparse matrix product by "stripes": for one item at a
-    time, a task counts its partners over a whole batch of baskets and emits only the sums.
+    time, a task counts its partners over a whole chunk of baskets and emits only the sums.
     """
 
     def numbered(lists):
-        items = lists.flatten()
+        items = pc.list_flatten(lists)
         names = pc.unique(items).sort()
         return names, pc.index_in(items, names).to_numpy()
 
-    def stripes(batch):
-        names_a, items_a = numbered(batch[first])
-        names_b, items_b = numbered(batch[second]) if second else (names_a, items_a)
-        sizes = pc.list_value_length(batch[second or first]).to_numpy()
+    def stripes(chunk: pa.Table) -> pa.Table:
+        names_a, items_a = numbered(chunk[first])
+        names_b, items_b = numbered(chunk[second]) if second else (names_a, items_a)
+        sizes = pc.list_value_length(chunk[second or first]).to_numpy()
         ends = np.cumsum(sizes)
-        holders = pc.list_parent_indices(batch[first]).to_numpy()[np.argsort(items_a)]
+        holders = pc.list_parent_indices(chunk[first]).to_numpy()[np.argsort(items_a)]
         found = []
         for item, rows in enumerate(np.split(holders, np.cumsum(np.bincount(items_a))[:-1])):
             taken = sizes[rows]
@@ -36,11 +40,9 @@ def count_together(baskets: DataFrame, first: str, second: str | None = None) ->
             partners, counts = np.unique(beside, return_counts=True)
             found.append((np.full(len(partners), item), partners, counts))
         a, b, counts = map(np.concatenate, zip(*found))
-        return pa.record_batch(
-            {"item_a": names_a.take(a), "item_b": names_b.take(b), "baskets": counts}
-        )
+        return pa.table({"item_a": names_a.take(a), "item_b": names_b.take(b), "baskets": counts})
 
-    partial = baskets.select(*filter(None, (first, second))).mapInArrow(
-        lambda batches: map(stripes, batches), "item_a string, item_b string, baskets bigint"
-    )
+    baskets = baskets.select(*filter(None, (first, second)))
+    schema = "item_a string, item_b string, baskets bigint"
+    partial = combine_in_chunks(baskets, stripes, schema, BASKETS_PER_CHUNK)
     return partial.groupBy("item_a", "item_b").agg(F.sum("baskets").alias("baskets"))

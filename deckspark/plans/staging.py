@@ -1,11 +1,13 @@
 """Deciding where and how often work is evaluated."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from deckspark.sources import folders
 
@@ -67,6 +69,34 @@ def evaluated_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*fields))))
 
 
+def combine_in_chunks(
+    rows: DataFrame,
+    combine: Callable[[pa.Table], pa.Table],
+    schema: StructType | str,
+    chunk_rows: int,
+) -> DataFrame:
+    """Shrink each task's rows with ``combine``, about ``chunk_rows`` at a time.
+
+    Bigger chunks than Arrow's batches combine better, and bounded ones bound a task's memory.
+    """
+
+    def chunks(batches):
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= chunk_rows:
+                yield held
+                held = []
+        if held:
+            yield held
+
+    def combined(batches):
+        for chunk in chunks(batches):
+            yield from combine(pa.Table.from_batches(chunk)).to_batches(max_chunksize=100_000)
+
+    return rows.mapInArrow(combined, schema)
+
+
 def spread(documents: DataFrame) -> DataFrame:
     """Deal out documents whose scan would leave most cores idle; large inputs aren't shuffled."""
     cores = documents.sparkSession.sparkContext.defaultParallelism

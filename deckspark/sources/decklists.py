@@ -4,23 +4,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deckspark.functions.text import blank_to_null
-from deckspark.operators.records import accepted_records, parse_decklist_files
+from deckspark.operators.records import accepted_records, parse_decklist_files, parts_from_lines
 from deckspark.plans.staging import spread
 from deckspark.schemas import DECKLIST_LAYOUT, DECKLIST_RECORD
-from deckspark.sources.documents import load_documents
+from deckspark.session import batched_listing
+from deckspark.sources.documents import load_texts
 from deckspark.sources.inputs import has_table, read_table, stream_table
 
 # Field separator of each file extension.
 SEPARATORS = {"csv": ",", "txt": " "}
 
-# Quoted line breaks keep a file from being split between tasks, so files are kept moderate.
-RECORDS_PER_FILE = 2_000_000
+# Quoted line breaks make a file costly to split between tasks, so files are kept moderate.
+RECORDS_PER_FILE = 500_000
+LARGEST_WHOLE_FILE = 64 * 2**20
 
 _CSV_FILES = "*.[cC][sS][vV]"
 _FOLDER_SAFE = r"\A[A-Za-z0-9_-]{1,100}\z"
 _LINE_ORDER = ("deck_id", "pos")
 _DIALECT = {
     "escape": '"',
+    # Left unset, this is NUL, which the writer then drops from quoted values.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": False,
@@ -28,15 +32,26 @@ _DIALECT = {
 }
 
 
-def _as_files(documents: DataFrame) -> DataFrame:
-    return documents.select(F.col("name").alias("file_name"), F.col("text").alias("csv_text"))
+def _as_files(texts: DataFrame) -> DataFrame:
+    return texts.select(F.col("name").alias("file_name"), F.col("text").alias("csv_text"))
 
 
 def read_decklist_files(spark: SparkSession, source: str) -> DataFrame:
-    """``file_name, csv_text`` from a CSV file, a folder of them, or a data folder's table."""
+    """``file_name, csv_text`` from a CSV file, a folder of them, or a data folder's table.
+
+    A file above ``LARGEST_WHOLE_FILE`` is read by many tasks, and comes as several rows that
+    ``part`` numbers and that each start with its header.
+    """
     if has_table(spark, source, "decklist_files"):
         return spread(read_table(spark, source, "decklist_files"))
-    return _as_files(load_documents(spark, spark.read, source, _CSV_FILES))
+    is_small = F.col("size") <= LARGEST_WHOLE_FILE
+    files = _as_files(load_texts(spark, spark.read, source, _CSV_FILES).where(is_small))
+    lines = load_texts(spark, spark.read, source, _CSV_FILES, whole=False).where(~is_small)
+    if lines.isEmpty():
+        return files
+    position = F.monotonically_increasing_id().alias("at")
+    numbered = lines.select(F.col("name").alias("file_name"), "split", position, "text")
+    return files.withColumn("part", F.lit(0)).unionByName(parts_from_lines(numbered))
 
 
 def stream_decklist_files(spark: SparkSession, source: str, **options) -> DataFrame:
@@ -44,7 +59,7 @@ def stream_decklist_files(spark: SparkSession, source: str, **options) -> DataFr
     if has_table(spark, source, "decklist_files"):
         return stream_table(spark, source, "decklist_files", **options)
     reader = spark.readStream.options(**options)
-    return _as_files(load_documents(spark, reader, source, _CSV_FILES))
+    return _as_files(load_texts(spark, reader, source, _CSV_FILES))
 
 
 def read_decklists(spark: SparkSession, source: str) -> DataFrame:
@@ -89,10 +104,11 @@ def read_written_decklists(
 ) -> DataFrame:
     """The records that ``write_decklists`` wrote; empty strings come back as null."""
     kind = file_type(extension)
-    records = (
-        spark.read.schema(DECKLIST_RECORD)
-        .options(**_DIALECT, recursiveFileLookup=True, pathGlobFilter=f"*.{kind}")
-        .csv(path, sep=SEPARATORS[kind], header=header, multiLine=True)
-    )
+    with batched_listing(spark):
+        records = (
+            spark.read.schema(DECKLIST_RECORD)
+            .options(**_DIALECT, recursiveFileLookup=True, pathGlobFilter=f"*.{kind}")
+            .csv(path, sep=SEPARATORS[kind], header=header, multiLine=True)
+        )
     texts = (name for name, _, column_type in DECKLIST_LAYOUT if column_type == "string")
     return records.withColumns({name: blank_to_null(F.col(name)) for name in texts})

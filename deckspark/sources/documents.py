@@ -1,30 +1,44 @@
-"""Folders of text files, read as one row per file."""
+"""Folders of text files, read as one row per file or per line."""
+
+import re
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from deckspark.session import batched_listing
 from deckspark.sources import folders
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_SCHEME_AND_HOST = r"\A[^/]*(?://[^/]*)?"
 
 
-def load_documents(
-    spark: SparkSession, reader: DataFrameReader | DataStreamReader, source: str, pattern: str
+def load_texts(
+    spark: SparkSession,
+    reader: DataFrameReader | DataStreamReader,
+    source: str,
+    pattern: str,
+    whole: bool = True,
 ) -> DataFrame:
-    """``name, modified_at, text`` of one UTF-8 file, or of a folder's files matching ``pattern``.
+    """The ``text`` of one UTF-8 file, or of a folder's files matching ``pattern``.
 
-    ``name`` is the path below ``source``. Spark passes over files of zero bytes and those whose
-    name starts with ``_`` or ``.``.
+    A row is a ``whole`` file or else one line, with the file's ``name`` below ``source``, its
+    ``size`` and ``modified_at``, and the offset of the ``split`` that the row was read from.
+    Spark passes over files of zero bytes and those whose name starts with ``_`` or ``.``.
     """
-    reader = reader.format("binaryFile").schema(_FILE_SCHEMA)
+    address = F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, "")
+    path = F.url_decode(F.replace(address, F.lit("+"), F.lit("%2B")))
     if folders.is_folder(spark, source):
         reader = reader.options(recursiveFileLookup=True, pathGlobFilter=pattern)
-        name = F.substr("path", F.lit(len(folders.full_path(spark, source)) + 2))
+        root = re.sub(_SCHEME_AND_HOST, "", folders.full_path(spark, source)).rstrip("/")
+        name = F.substr(path, F.lit(len(root) + 2))
     else:
-        name = F.substring_index("path", "/", -1)
-    return reader.load(source).select(
+        name = F.substring_index(path, "/", -1)
+    with batched_listing(spark):
+        texts = reader.text(source, wholetext=whole, lineSep="\n")
+    return texts.select(
         name.alias("name"),
-        F.col("modificationTime").alias("modified_at"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("text"),
+        F.col("_metadata.file_size").alias("size"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.make_valid_utf8("value").alias("text"),
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deckspark.plans.staging import spread
-from deckspark.sources.documents import load_documents
+from deckspark.sources.documents import load_texts
 from deckspark.sources.inputs import has_table, read_table, stream_table
 
 _PAGE_FILES = "*.{html,htm}"
@@ -22,7 +22,7 @@ def read_deck_pages(spark: SparkSession, source: str) -> DataFrame:
     """``deck_id, fetched_at, html``. A file's modification time is its fetch time."""
     if has_table(spark, source, "deck_pages"):
         return spread(read_table(spark, source, "deck_pages"))
-    return _as_pages(load_documents(spark, spark.read, source, _PAGE_FILES))
+    return _as_pages(load_texts(spark, spark.read, source, _PAGE_FILES))
 
 
 def stream_deck_pages(spark: SparkSession, source: str, **options) -> DataFrame:
@@ -30,4 +30,4 @@ def stream_deck_pages(spark: SparkSession, source: str, **options) -> DataFrame:
     if has_table(spark, source, "deck_pages"):
         return stream_table(spark, source, "deck_pages", **options)
     reader = spark.readStream.options(**options)
-    return _as_pages(load_documents(spark, reader, source, _PAGE_FILES))
+    return _as_pages(load_texts(spark, reader, source, _PAGE_FILES))

@@ -1,6 +1,6 @@
 """Organisers' spreadsheets: the ``sheet_rows`` table, or a folder of per-tab CSV exports."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deckspark.functions.delimited import csv_fields, csv_records
@@ -8,20 +8,20 @@ from deckspark.functions.text import blank_to_null
 from deckspark.operators import sheets
 from deckspark.plans.staging import evaluated_once
 from deckspark.schemas import SHEET_CELLS
+from deckspark.session import batched_listing
 from deckspark.sources.inputs import has_table, read_table
 
 _EXPORT_SCHEMA = "value string, sheet_id string, tab_index int, tab_name string"
 _BLANK_RECORD = r'\A(?:"")?(?:,(?:"")?)*+\z'
 
 
-def read_sheet_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """Load headerless CSV exports, one file in each ``sheet_id=*/tab_index=*/tab_name=*/``.
+def _export_rows(spark: SparkSession, folder: str, records: Column) -> DataFrame:
+    """The ``records`` of each export, numbered by their place in that array.
 
-    Blank records are dropped, and ``row_order`` numbers the others from 1 in file order. That
-    takes no shuffle, and a filter on sheet or tab still skips the other files.
+    Numbering takes no shuffle, and a filter on sheet or tab still skips the other files.
     """
-    tabs = spark.read.schema(_EXPORT_SCHEMA).text(folder, wholetext=True)
-    records = F.filter(csv_records(F.col("value")), lambda record: ~record.rlike(_BLANK_RECORD))
+    with batched_listing(spark):
+        tabs = spark.read.schema(_EXPORT_SCHEMA).text(folder, wholetext=True)
     rows = tabs.select(
         # A path can't hold an empty value; Spark writes and reads it as null.
         F.coalesce("sheet_id", F.lit("")).alias("sheet_id"),
@@ -31,15 +31,24 @@ def read_sheet_exports(spark: SparkSession, folder: str) -> DataFrame:
     )
     cells = (blank_to_null(F.get("fields", at)).alias(cell) for at, cell in enumerate(SHEET_CELLS))
     return evaluated_once(rows, fields=csv_fields(F.col("record"))).select(
-        "sheet_id", "tab_index", "tab_name", (F.col("index") + 1).alias("row_order"), *cells
+        "sheet_id", "tab_index", "tab_name", (F.col("index") + 1).alias("row_num"), *cells
     )
 
 
+def read_sheet_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Load headerless CSV exports, one file in each ``sheet_id=*/tab_index=*/tab_name=*/``.
+
+    Blank records are dropped, and ``row_order`` numbers the others from 1 in file order.
+    """
+    filled = F.filter(csv_records(F.col("value")), lambda record: ~record.rlike(_BLANK_RECORD))
+    return _export_rows(spark, folder, filled).withColumnRenamed("row_num", "row_order")
+
+
 def read_sheet_rows(spark: SparkSession, source: str) -> DataFrame:
     """All rows of all tabs, from a data folder's table or from a folder of exports."""
     if has_table(spark, source, "sheet_rows"):
         return read_table(spark, source, "sheet_rows")
-    return read_sheet_exports(spark, source).withColumnRenamed("row_order", "row_num")
+    return _export_rows(spark, source, csv_records(F.col("value")))
 
 
 def read_standings_sheet(spark: SparkSession, source: str) -> DataFrame:

@@ -67,6 +67,19 @@ class Table:
         changes = self.spark.read.schema(marked).parquet(*(each.path for each in versions[1:]))
         return self._merged(snapshot, changes)
 
+    def lookup(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+        """``read``, but only the rows of the keys that occur in ``keys``.
+
+        The keys' range is pushed down. A delivery mostly holds recent ids, and both changes and
+        compacted snapshots keep nearby keys together, so most of a long history is skipped.
+        """
+        if not self._live(before):
+            return no_rows(self.spark, self.schema)
+        leading = F.col(self.key[0])
+        lowest, highest = keys.agg(F.min(leading), F.max(leading)).first()
+        nearby = self.read(before).where(leading.between(lowest, highest))
+        return attach(nearby, keys.select(*self.key).distinct(), self.key, "left_semi")
+
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table. A ``version`` that is already written is skipped."""
         following = self.next_version()
@@ -92,9 +105,11 @@ class Table:
         if cleared is not None:
             removals = cleared.select(*self.key).distinct().withColumn("_removed", F.lit(True))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        changes = changes.withColumn("_version", F.lit(version).cast("long"))
+        # The key travels with the changes, so that ``open_table`` can apply them unaided.
+        number = F.lit(version).cast("long").alias("_version", metadata={"key": self.key})
+        changes = changes.select("*", number)
         if len(versions) > self.changes_per_snapshot:
-            self._write(self._merged(self.read(), changes), version, "snapshot")
+            self._write(self._merged(self.read(), changes).sort(*self.key), version, "snapshot")
         else:
             self._write(changes, version, "changes")
 
@@ -136,6 +151,17 @@ class Table:
         writer.parquet(folder)
 
 
+def open_table(spark: SparkSession, path: str) -> Table:
+    """A table that a job has written, for reading; its files say what its schema and key are."""
+    versions = Table(spark, path, StructType())._live()
+    if not versions:
+        raise FileNotFoundError(f"no table has been written to {path}")
+    fields = {field.name: field for field in spark.read.parquet(versions[-1].path).schema}
+    key = fields["_version"].metadata["key"] if len(versions) > 1 else ()
+    own = (field for name, field in fields.items() if name not in ("_version", "_removed"))
+    return Table(spark, path, StructType(list(own)), key)
+
+
 def publish(rows: DataFrame, path: str, version: int | None = None) -> DataFrame:
     """Make ``rows`` the content of the table at ``path`` and return the written table."""
     table = Table(rows.sparkSession, path, rows.schema)

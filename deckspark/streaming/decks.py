@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deckspark.functions.arrays import let, sum_copies
 from deckspark.functions.periods import utc_date
 from deckspark.functions.zones import is_played
 from deckspark.operators import exports, pages, records, reports
-from deckspark.operators.lines import newer_decks
+from deckspark.operators.lines import ZONE_AND_CARD, newer_decks
 from deckspark.plans.ranking import latest_per_group
 from deckspark.plans.staging import scratch_folder, spread
 from deckspark.schemas import CARD_LINE
@@ -33,9 +34,9 @@ def stream_page_ingest(
     table = Table(spark, f"{output}/live_card_lines", schema, ["deck_id"])
 
     def update(parsed: DataFrame, number: int) -> None:
-        rejected = pages.rejected_fetches(parsed)
-        publish_by_key(rejected, f"{output}/live_page_quarantine", pages.FETCH, version=number)
-        newer = newer_decks(parsed, table.read(before=number), "fetched_at")
+        quarantine = f"{output}/live_page_quarantine"
+        publish_by_key(pages.rejected_fetches(parsed), quarantine, pages.FETCH, version=number)
+        newer = newer_decks(parsed, table.lookup(parsed, before=number), "fetched_at")
         table.upsert(pages.current_decklists(newer), version=number)
 
     arriving = stream_deck_pages(spark, source, **batch_limit(files_per_batch))
@@ -61,8 +62,8 @@ def stream_csv_card_totals(
         return records.parse_decklist_files(spread(files))
 
     def update(parsed: DataFrame, number: int) -> None:
-        rejected = records.rejected_records(parsed)
-        publish_by_key(rejected, f"{output}/live_decklist_quarantine", ["file_name"], version=number)
+        quarantine = f"{output}/live_decklist_quarantine"
+        publish_by_key(records.rejected_records(parsed), quarantine, ["file_name"], version=number)
         added = reports.zone_totals(records.accepted_runs(parsed), "repeats")
         both = table.read(before=number).unionByName(added)
         table.replace(both.groupBy("zone", "card").agg(F.sum("total").alias("total")), number)
@@ -89,7 +90,7 @@ def stream_daily_top_cards(
     table = Table(spark, f"{output}/daily_top_cards", schema, day)
 
     def update(changed: DataFrame, number: int) -> None:
-        leaders = table.read(before=number).join(changed, day, "left_semi").drop("place")
+        leaders = table.lookup(changed, before=number).drop("place")
         contenders = leaders.unionByName(changed).groupBy(*day, "card")
         totals = contenders.agg(F.max("total").alias("total"))
         table.upsert(reports.rank_totals(totals, day), version=number)
@@ -124,19 +125,21 @@ def stream_current_deck_texts(
     table = Table(spark, f"{output}/current_deck_texts", schema, account)
 
     def update(touched: DataFrame, number: int) -> None:
-        shown = table.read(before=number).select(*account, F.struct(*recency).alias("shown"))
-        lines = (
+        shown = table.lookup(touched, before=number)
+        shown = shown.select(*account, F.struct(*recency).alias("shown"))
+        text = let(sum_copies(F.col("lines"), ZONE_AND_CARD), exports.deck_text)
+        newest = (
             latest_per_group(touched, account, recency)
             .join(shown, account, "left")
             .where(F.col("shown").isNull() | (F.struct(*recency) >= F.col("shown")))
-            .select(*account, *recency, F.inline("lines"))
         )
-        table.upsert(exports.texts_by_deck(lines, [*account, "submitted_at"]), version=number)
+        table.upsert(newest.withColumn("deck_text", text), version=number)
 
-    line = F.struct("pos", "qty", "card", "sideboard", "companion")
+    line = F.struct(*ZONE_AND_CARD, F.col("qty").alias("copies"), "pos")
     decks = (
         stream_table(spark, source, "deck_lines", **batch_limit(files_per_batch))
         .where(F.col("player_username").isNotNull())
+        .transform(exports.blank_unexported, "qty")
         .groupBy(*account, "deck_id")
         .agg(F.max("submitted_at").alias("submitted_at"), F.collect_set(line).alias("lines"))
     )

@@ -47,17 +47,16 @@ def stream_live_standings(
         signed = ((F.col(name) * sign).alias(name) for name in RECORD)
         return scoring_sides(counted).select(*ENTRANT, *signed)
 
+    def add_to_standings(changes: DataFrame, number: int) -> None:
+        both = standings.lookup(changes, before=number).select(*changes.columns).union(changes)
+        records = both.groupBy(*ENTRANT).agg(*totals_of(RECORD)).where(F.greatest(*RECORD) > 0)
+        standings.upsert(with_points(records), cleared=changes, version=number)
+
     def update(reported: DataFrame, number: int) -> None:
-        old = matches.read(before=number).join(reported, "match_id", "left_semi")
-        new = current_matches(reported.unionByName(old))
-        matches.upsert(new, version=number)
-        swings = given_by(new, 1).unionByName(given_by(old, -1))
-        swings = swings.groupBy(*ENTRANT).agg(*totals_of(RECORD))
-        with materialized_for_block(swings, spark) as changes:
-            stored = standings.read(before=number).join(changes, list(ENTRANT), "left_semi")
-            both = stored.select(*changes.columns).unionByName(changes)
-            records = both.groupBy(*ENTRANT).agg(*totals_of(RECORD)).where(F.greatest(*RECORD) > 0)
-            standings.upsert(with_points(records), cleared=changes, version=number)
+        with materialized_for_block(matches.lookup(reported, before=number), spark) as old:
+            new = current_matches(reported.unionByName(old))
+            matches.upsert(new, version=number)
+            add_to_standings(given_by(new, 1).union(given_by(old, -1)), number)
 
     reports = stream_table(spark, source, "match_reports", **batch_limit(files_per_batch))
     run_stream(reports, standings, update, every, current_matches)
@@ -132,8 +131,9 @@ def stream_missing_decks(
         table.upsert(playing.dropna(subset="status"), cleared=playing, version=number)
 
     options = batch_limit(files_per_batch)
+    either_side = F.explode(F.array("player_1", "player_2"))
     results = stream_table(spark, source, "match_reports", **options).select(
-        "tournament_number", F.explode(F.array("player_1", "player_2")).alias("player"), "reported_at"
+        "tournament_number", either_side.alias("player"), "reported_at"
     )
     decks = stream_table(spark, source, "deck_lines", **options).select(
         "tournament_number", F.col("player_name").alias("player"), "submitted_at"

@@ -1,11 +1,11 @@
 """Running a stream into versioned tables, exactly once."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from deckspark.plans.staging import materialized_for_block
+from deckspark.session import unless_set
 from deckspark.sources.tables import Table
 
 STATE_SETTINGS = {
@@ -17,19 +17,6 @@ STATE_SETTINGS = {
 }
 
 
-@contextmanager
-def _unless_set(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply, for one block, the settings on which the session has no opinion."""
-    applied = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in applied:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in applied:
-            spark.conf.unset(name)
-
-
 def batch_limit(files_per_batch: int | None) -> dict:
     """The file source options that bound a batch, if it is to be bounded."""
     return {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
@@ -58,7 +45,7 @@ def run_stream(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = rows.writeStream.outputMode("update").foreachBatch(apply).trigger(**trigger)
-    with _unless_set(spark, STATE_SETTINGS):
+    with unless_set(spark, STATE_SETTINGS):
         query = writer.start(checkpointLocation=f"{table.path}/_checkpoint")
     try:
         query.awaitTermination()
