@@ -33,6 +33,7 @@ def player_id_assign(spark: SparkSession, source: str, output: str | None = None
     usernames = candidates.unionByName(accounts.select("username"))
 
     assigned = players.assign_player_ids(usernames, registry, reserved=accounts)
+    players.verify_assignment(assigned)
     copy.replace(registry.unionByName(assigned.where("is_new").drop("is_new")).distinct())
     return assigned
 

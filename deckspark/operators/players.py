@@ -17,8 +17,8 @@ PLAYER_IDS = range(1_000_000_001, 2_000_000_000)
 SKETCH_BITS = 13
 
 
-class IdRangeExhausted(RuntimeError):
-    """There are more players without an id than free ids."""
+class AssignmentError(RuntimeError):
+    """Not every player could be given an id of their own."""
 
 
 def registered_ids(registry: DataFrame) -> DataFrame:
@@ -55,13 +55,13 @@ def _lowest_free_ids(waiting: DataFrame, wanted: int, taken: DataFrame, ids: ran
     free = with_index(stretch.join(taken, "player_id", "left_anti"), [], ["player_id"], "turn")
     available = free.count()
     if available < wanted:
-        raise IdRangeExhausted(f"{wanted} players still need an id, but {available} are free")
+        raise AssignmentError(f"{wanted} players still need an id, but {available} are free")
     return with_index(waiting, [], ["username"], "turn").join(free, "turn").drop("turn")
 
 
 def assign_player_ids(
     players: DataFrame,
-    registry: DataFrame,
+    registry: DataFrame | None = None,
     reserved: DataFrame | None = None,
     ids: range = PLAYER_IDS,
 ) -> DataFrame:
@@ -72,6 +72,8 @@ def assign_player_ids(
     or drawn by an earlier name gets one of the lowest free ids instead. That takes no retries
     however crowded the range is, and fails only when it is full.
     """
+    if registry is None:
+        registry = players.select("username").withColumn("player_id", F.lit(None).cast("bigint"))
     used = registry.select("player_id")
     if reserved is not None:
         used = used.unionByName(reserved.select("player_id"))
@@ -104,6 +106,14 @@ def assign_player_ids(
     return settled.unionByName(_lowest_free_ids(waiting, counts["waiting"], taken, ids))
 
 
+def verify_assignment(assigned: DataFrame) -> None:
+    """Raise unless each new player has an id that no other new player has."""
+    counts = assigned.where("is_new").agg(F.count("*"), F.count_distinct("player_id"))
+    players, ids = counts.first()
+    if players != ids:
+        raise AssignmentError(f"{players} new players were given {ids} different ids")
+
+
 def backfill_player_ids(lines: DataFrame, registry: DataFrame) -> DataFrame:
     """Fill null ``player_id`` values from the registry, and say in ``id_source`` whence each is."""
     ids = registered_ids(registry).toDF("player_username", "_registered")

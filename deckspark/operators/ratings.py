@@ -25,8 +25,8 @@ MONTH_STAKE = 700.0
 # Bradley-Terry: everyone also has this many wins, and as many losses, against strength 1.
 PRIOR_WINS = 2.0
 STRENGTH_TOLERANCE = 0.009
-REMEMBERED_STEPS = 5
-MAX_STEPS = 500
+REMEMBERED_STEPS = 8
+MAX_STEPS = 1000
 
 
 class NoConvergence(RuntimeError):
@@ -34,9 +34,21 @@ class NoConvergence(RuntimeError):
 
 
 def _pairings(matches: DataFrame, *by: Column) -> DataFrame:
+    """One row per two players who met, with their ``duels`` and the first one's ``score``."""
     score = F.sum("wins") + F.sum("draws") / 2
-    grouped = duel_sides(matches).groupBy(*by, "player", "opponent")
-    return grouped.agg(F.count("*").alias("duels"), score.alias("score"))
+    return (
+        duel_sides(matches)
+        .where(F.col("player") < F.col("opponent"))
+        .groupBy(*by, "player", "opponent")
+        .agg(F.count("*").alias("duels"), score.alias("score"))
+    )
+
+
+def _to_both_players(pairings: DataFrame, **values: tuple[Column, Column]) -> DataFrame:
+    """Two rows per pairing: of each pair of values, the player's and then the opponent's."""
+    values = {"player": (F.col("player"), F.col("opponent")), **values}
+    sides = (F.struct(*(pair[at].alias(name) for name, pair in values.items())) for at in (0, 1))
+    return pairings.select(F.inline(F.array(*sides)))
 
 
 def _with_both_ratings(pairings: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -49,8 +61,10 @@ def _with_both_ratings(pairings: DataFrame, ratings: DataFrame) -> DataFrame:
 def _play_month(ratings: DataFrame, pairings: DataFrame) -> DataFrame:
     """Everyone's rating after one month; ``duels`` is null for those who sat it out."""
     faced = _with_both_ratings(pairings, ratings).fillna(START_RATING, ["own", "theirs"])
-    expected = F.col("duels") / (1 + 10 ** ((F.col("theirs") - F.col("own")) / RATING_SCALE))
-    surprises = faced.select("player", "duels", (F.col("score") - expected).alias("surprise"))
+    duels = F.col("duels")
+    expected = duels / (1 + 10 ** ((F.col("theirs") - F.col("own")) / RATING_SCALE))
+    surprise = F.col("score") - expected
+    surprises = _to_both_players(faced, duels=(duels, duels), surprise=(surprise, -surprise))
     gain = F.least(F.lit(DUEL_STAKE), MONTH_STAKE / F.sum("duels")) * F.sum("surprise")
     rating = F.coalesce(F.max("rating"), F.lit(START_RATING)) + F.zeroifnull(gain)
     return (
@@ -86,13 +100,12 @@ def _strength_step(pairings: DataFrame, players: DataFrame) -> DataFrame:
         return 1 / (1 + F.exp(theirs - own))
 
     own, theirs, rating, level = F.col("own"), F.col("theirs"), F.col("rating"), F.lit(0.0)
+    won = F.col("score") * chance(theirs, own)
+    lost = (F.col("duels") - F.col("score")) * chance(own, theirs)
     pulls = (
-        _with_both_ratings(pairings, players)
+        _to_both_players(_with_both_ratings(pairings, players), up=(won, lost), down=(lost, won))
         .groupBy("player")
-        .agg(
-            F.sum(F.col("score") * chance(theirs, own)).alias("up"),
-            F.sum((F.col("duels") - F.col("score")) * chance(own, theirs)).alias("down"),
-        )
+        .agg(F.sum("up").alias("up"), F.sum("down").alias("down"))
     )
     up = F.col("up") + PRIOR_WINS * chance(level, rating)
     down = F.col("down") + PRIOR_WINS * chance(rating, level)
@@ -118,7 +131,8 @@ def player_strength(matches: DataFrame, tolerance: float = STRENGTH_TOLERANCE) -
     pairings = materialize(_pairings(matches))
     none = F.array().cast("array<double>")
     players = (
-        pairings.groupBy("player")
+        _to_both_players(pairings, duels=(F.col("duels"), F.col("duels")))
+        .groupBy("player")
         .agg(F.sum("duels").alias("duels"))
         .withColumns({"rating": F.lit(0.0), "steps": none, "targets": none})
     )

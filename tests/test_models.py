@@ -48,7 +48,8 @@ def test_outcome_model_learns_from_earlier_matches_only_and_is_symmetric(spark,
     summary = open_table(spark, f"{tmp_path}/outcome_report").read().first()
     assert summary == pytest.approx((100, chance**2, 0))
 
-    schema = "match_id bigint, player_1 string, player_2 string, archetype_1 string, archetype_2 string"
+    sides = "player_1 string, player_2 string, archetype_1 string, archetype_2 string"
+    schema = f"match_id bigint, {sides}"
     asked = frame(spark, schema, [(1, "Bo", "Ann", None, None), (2, "New", "Newer", "Burn", None)])
     model = open_table(spark, f"{tmp_path}/outcome_model").read()
     assert dict(outcomes.predict_outcomes(asked, model).collect()) == pytest.approx(

@@ -35,10 +35,18 @@ def test_collisions_are_resolved_until_the_range_is_exactly_full(spark):
 
 def test_assignment_fails_rather_than_leave_a_player_out(spark):
     registry = frame(spark, "id_registry", [(100, "taken")])
-    with pytest.raises(players.IdRangeExhausted):
+    with pytest.raises(players.AssignmentError, match="are free"):
         players.assign_player_ids(usernames(spark, 10), registry, ids=range(100, 110))
 
 
+def test_ids_need_no_registry_and_are_verified(spark):
+    assigned = players.assign_player_ids(usernames(spark, 3))
+    players.verify_assignment(assigned)
+    assert assigned.where("is_new").count() == 3
+    with pytest.raises(players.AssignmentError, match="3 new players were given 1"):
+        players.verify_assignment(assigned.withColumn("player_id", F.lit(5)))
+
+
 def test_rerun_keeps_the_ids_already_written(spark, tmp_path):
     lines, output = [line("1", 0, "A", player_username="bo")], str(tmp_path / "out")
     source = write_tables(tmp_path, id_registry=[(5, "ann")], id_candidates=[], deck_lines=lines)
