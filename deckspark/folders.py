@@ -1,6 +1,8 @@
 """The few folder operations that jobs need, on whatever file system Spark is set up for."""
 
 import uuid
+from collections.abc import Iterator
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -22,12 +24,17 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location) and file_system.getFileStatus(location).isDirectory()
 
 
-def names_in(spark: SparkSession, path: str) -> list[str]:
-    """The names directly inside a folder, sorted; none if the folder is absent."""
+def names_in(spark: SparkSession, path: str) -> Iterator[str]:
+    """The names directly inside a folder; none if the folder is absent."""
     file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
-        return []
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+    entries = file_system.listStatus(location) if file_system.exists(location) else ()
+    return (entry.getPath().getName() for entry in entries)
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of all files below ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
 
 
 def full_path(spark: SparkSession, path: str) -> str:
@@ -36,6 +43,12 @@ def full_path(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """``path`` as ``pyarrow.fs.FileSystem.from_uri`` takes it, for use inside tasks."""
+    scheme, rest = full_path(spark, path).split(":", 1)
+    return f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}"
+
+
 def move_into_place(spark: SparkSession, finished: str, target: str) -> None:
     """Rename a completely written folder to a name that is not in use."""
     file_system, source = _locate(spark, finished)

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deckspark.operators import audits, matches, ratings, win_rates
-from deckspark.plans.joins import attach
 from deckspark.plans.staging import scratch_folder
 from deckspark.schemas import TABLES
 from deckspark.sources.inputs import read_table, read_tables
-from deckspark.sources.tables import Table, publish_by_key
+from deckspark.sources.tables import Table
 
 
 def _current(spark: SparkSession, source: str) -> DataFrame:
@@ -25,12 +24,12 @@ def match_log_upsert(spark: SparkSession, source: str, output: str | None = None
     output = output or scratch_folder(spark)
     schema = f"{TABLES['match_reports']}, result_code int, reports bigint"
     log = Table(spark, f"{output}/match_log", schema, ["match_id"])
+    seen_key = ["match_id", "report_id"]
+    seen = Table(spark, f"{output}/seen_reports", "match_id bigint, report_id bigint", seen_key)
     delivery = read_table(spark, source, "match_reports")
-    touched = delivery.select("match_id").distinct()
 
-    ids = delivery.select("report_id", "match_id").distinct()
-    seen = publish_by_key(ids, f"{output}/seen_reports", ["report_id"])
-    counts = attach(seen, touched, ["match_id"], "left_semi").groupBy("match_id").count()
+    seen.upsert(delivery.select(*seen_key).distinct())
+    counts = seen.lookup(delivery.select("match_id")).groupBy("match_id").count()
     stored = log.lookup(delivery).select(*delivery.columns)
     merged = matches.current_matches(delivery.unionByName(stored)).join(counts, "match_id")
     log.upsert(merged.withColumn("reports", F.col("count")))

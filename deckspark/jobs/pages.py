@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deckspark.operators import audits, pages
-from deckspark.operators.lines import newer_decks
+from deckspark.operators.lines import distinct_lines, newer_decks
+from deckspark.operators.page_parsing import extract_headers, parse_pages
 from deckspark.plans.staging import materialize, scratch_folder
 from deckspark.schemas import CARD_LINE
 from deckspark.sources.inputs import read_registry, read_table
@@ -13,7 +14,7 @@ from deckspark.sources.tables import Table, publish
 
 
 def _parsed(spark: SparkSession, source: str) -> DataFrame:
-    return pages.parse_pages(read_deck_pages(spark, source))
+    return parse_pages(read_deck_pages(spark, source))
 
 
 def deck_page_ingest(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -38,7 +39,7 @@ def page_rejects(spark: SparkSession, source: str, output: str | None = None) ->
 
 def page_headers(spark: SparkSession, source: str) -> DataFrame:
     """Index every fetch by its player and tournament, even if its card list is unusable."""
-    return pages.extract_headers(read_deck_pages(spark, source))
+    return extract_headers(read_deck_pages(spark, source))
 
 
 def page_sections(spark: SparkSession, source: str) -> DataFrame:
@@ -67,7 +68,7 @@ def deck_lines_upsert(spark: SparkSession, source: str, output: str | None = Non
     target = Table(spark, f"{output}/merged_lines", schema, ["deck_id"])
     if target.next_version() == 0:
         stored = read_table(spark, source, "deck_lines").withColumnRenamed("submitted_at", "as_of")
-        target.replace(stored.distinct().withColumn("origin", F.lit("stored")))
+        target.replace(distinct_lines(stored).withColumn("origin", F.lit("stored")))
 
     lines = pages.current_decklists(_parsed(spark, source), read_registry(spark, source))
     incoming = materialize(lines.withColumnRenamed("fetched_at", "as_of"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from deckspark.operators import audits, players
+from deckspark.operators.lines import distinct_lines
 from deckspark.plans.staging import materialize, scratch_folder
 from deckspark.schemas import TABLES
 from deckspark.sources.inputs import read_registry, read_table
@@ -41,7 +42,7 @@ def player_id_assign(spark: SparkSession, source: str, output: str | None = None
 def player_id_backfill(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Write the stored lines to ``backfilled_lines`` with missing ids taken from the registry."""
     output = output or scratch_folder(spark)
-    lines = read_table(spark, source, "deck_lines").distinct()
+    lines = distinct_lines(read_table(spark, source, "deck_lines"))
     filled = players.backfill_player_ids(lines, read_registry(spark, source))
     written = publish(filled, f"{output}/backfilled_lines")
     return written.select("deck_id", "pos", "player_username", "player_id", "id_source")

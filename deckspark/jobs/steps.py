@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deckspark.jobs.sheets import deck_id_list
 from deckspark.operators import exports, lines, matches, pages, players, reports, sheets
+from deckspark.operators.page_parsing import FETCH, extract_headers, parse_pages
 from deckspark.plans.staging import materialize, scratch_folder
 from deckspark.schemas import LINE_COLUMNS
 from deckspark.sources import deck_texts, decklists
@@ -21,7 +22,7 @@ def _played(spark: SparkSession, source: str, *columns: str) -> DataFrame:
 
 
 def _lines_and_sections(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
-    fetches = materialize(pages.usable_fetches(pages.parse_pages(read_deck_pages(spark, source))))
+    fetches = materialize(pages.usable_fetches(parse_pages(read_deck_pages(spark, source))))
     return pages.paired_cells(fetches), pages.section_rows(fetches)
 
 
@@ -98,8 +99,8 @@ def build_decklists(spark: SparkSession, source: str) -> DataFrame:
 def attach_deck_metadata(spark: SparkSession, source: str) -> DataFrame:
     """Put each fetch's player and tournament on its card lines."""
     stored = read_deck_pages(spark, source)
-    cards, headers = pages.extract_card_lines(stored), pages.extract_headers(stored)
-    return lines.attach_deck_metadata(cards, headers, pages.FETCH)
+    cards, headers = pages.extract_card_lines(stored), extract_headers(stored)
+    return lines.attach_deck_metadata(cards, headers, FETCH)
 
 
 def page_card_report(spark: SparkSession, source: str, k: int = reports.TOP_CARDS) -> DataFrame:
@@ -109,7 +110,7 @@ def page_card_report(spark: SparkSession, source: str, k: int = reports.TOP_CARD
 
 def filter_zone(spark: SparkSession, source: str, zone: str = "sideboard") -> DataFrame:
     """Keep the distinct stored lines of one zone."""
-    return reports.filter_zone(_stored(spark, source).distinct(), zone)
+    return reports.filter_zone(lines.distinct_lines(_stored(spark, source)), zone)
 
 
 def card_counts(spark: SparkSession, source: str) -> DataFrame:
@@ -146,7 +147,7 @@ def preview_rows(spark: SparkSession, source: str, n: int = reports.PREVIEW_ROWS
 
 def export_rows(spark: SparkSession, source: str, player: str | None = None) -> DataFrame:
     """Keep the distinct stored lines that an export would use."""
-    return exports.export_rows(_stored(spark, source).distinct(), player)
+    return exports.export_rows(lines.distinct_lines(_stored(spark, source)), player)
 
 
 def distinct_players(spark: SparkSession, source: str) -> DataFrame:

@@ -2,30 +2,50 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deckspark.functions.arrays import sum_copies
 from deckspark.functions.zones import is_listed, is_main_card, is_played
 from deckspark.plans.joins import attach
-from deckspark.plans.staging import evaluated_once
+from deckspark.plans.staging import evaluated_once, materialize_and_measure
 
 UNKNOWN_FORMAT = "unknown"
 ZONE_AND_CARD = ("sideboard", "card")
 
 COPIES_PER_CHUNK = 10_000
 GATHERED_POSITIONS = 1_000
+LARGEST_BROADCAST_BYTES = 64 * 2**20
 
+_BYTES_PER_BROADCAST_ROW = 64
 
-def distinct_lines(lines: DataFrame, *columns: str | Column) -> DataFrame:
-    """``deck_id, pos`` and the given columns, once per line however often it was delivered.
 
-    Naming the columns keeps the others out of the scan and the shuffle.
+def distinct_lines(lines: DataFrame, *columns: str) -> DataFrame:
+    """``deck_id, pos`` and the given columns, or all, once per line however often it came.
+
+    Few decks are delivered twice, so shuffling every line to find them would dwarf the reports
+    that follow. A narrow pass finds the decks with more rows than positions, which shuffles a
+    count and a bit mask per deck. If their ids measure small, only their lines are shuffled.
     """
-    return lines.select("deck_id", "pos", *columns).distinct()
+    if columns:
+        lines = lines.select("deck_id", "pos", *columns)
+    positions = F.expr("bit_count(bit_or(shiftleft(1L, pos & 63)))")
+    repeated, measured = materialize_and_measure(
+        lines.groupBy("deck_id", F.shiftright("pos", 6))
+        .agg((F.count("*") > positions).alias("has_repeats"))
+        .where("has_repeats")
+        .select("deck_id"),
+        size=F.zeroifnull(F.sum(F.octet_length("deck_id") + _BYTES_PER_BROADCAST_ROW)),
+    )
+    if measured["size"] > LARGEST_BROADCAST_BYTES:
+        return lines.distinct()
+    once, again = (
+        lines.join(F.broadcast(repeated), "deck_id", how) for how in ("left_anti", "left_semi")
+    )
+    return once.unionByName(again.distinct())
 
 
-def played_lines(lines: DataFrame, *columns: str | Column) -> DataFrame:
+def played_lines(lines: DataFrame, *columns: str) -> DataFrame:
     """The distinct lines that hold copies of a card, with the columns that zones are told by."""
     played = lines.where(is_played())
     return distinct_lines(played, "qty", "card", "sideboard", "companion", *columns)
@@ -51,7 +71,9 @@ def deck_cards(lines: DataFrame, by: Sequence[str], per: Sequence[str] = ()) ->
         *deck, *by, F.col("qty").alias("copies"), "pos", "submitted_at"
     )
     tail = (
-        distinct_lines(lines.where(~is_gathered), *per, *by, "qty", "submitted_at")
+        lines.where(~is_gathered)
+        .select(*deck, *by, "qty", "pos", "submitted_at")
+        .distinct()
         .groupBy(*deck, *by)
         .agg(F.sum("qty").alias("copies"), since.alias("submitted_at"))
     )
@@ -69,20 +91,21 @@ def main_sets(lines: DataFrame, *keys: str) -> DataFrame:
     return lines.where(is_main_card()).groupBy("deck_id", *keys).agg(cards)
 
 
-def expand_copies(lines: DataFrame, drop_repeats: bool = False) -> DataFrame:
+def expand_copies(lines: DataFrame) -> DataFrame:
     """One row per physical card, with ``copy_no`` from 0; a qty that isn't positive gives none.
 
-    Every copy keeps its line's qty, so count the rows rather than summing it. A huge qty is cut
-    into chunks first, and the shuffle that drops repeats also deals those out between tasks.
+    Every copy keeps its line's qty, so count the rows rather than summing it. Lines expand
+    where they are, except that a huge qty is cut into chunks and dealt out between tasks.
     """
-    last, first = F.col("qty").cast("bigint") - 1, F.col("_first")
-    chunks = lines.where(F.col("qty") > 0).withColumn(
-        "_first", F.explode(F.sequence(F.lit(0), last, F.lit(COPIES_PER_CHUNK)))
+    qty, first = F.col("qty"), F.col("_first")
+    usual = lines.where(qty.between(1, COPIES_PER_CHUNK)).withColumn("_first", F.lit(0))
+    chunks = (
+        lines.where(qty > COPIES_PER_CHUNK)
+        .withColumn("_first", F.explode(F.sequence(F.lit(0), qty - 1, F.lit(COPIES_PER_CHUNK))))
+        .repartition(lines.sparkSession.sparkContext.defaultParallelism)
     )
-    if drop_repeats:
-        chunks = chunks.distinct()
-    numbers = F.sequence(first.cast("int"), F.least(first + COPIES_PER_CHUNK - 1, last).cast("int"))
-    return chunks.withColumn("copy_no", F.explode(numbers)).drop("_first")
+    numbers = F.sequence(first, first + F.least(qty - first, F.lit(COPIES_PER_CHUNK)) - 1)
+    return usual.unionByName(chunks).withColumn("copy_no", F.explode(numbers)).drop("_first")
 
 
 def attach_deck_metadata(

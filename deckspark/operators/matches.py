@@ -105,7 +105,7 @@ def tournament_standings(matches: DataFrame) -> DataFrame:
         .agg(*totals_of(RECORD), F.sum(duels * F.zeroifnull("theirs")).alias("opponent_points"))
     )
     scores = ["points", "opponent_points"]
-    placed = with_shared_place(materialize(with_points(records)), ["tournament_number"], scores)
+    placed = with_shared_place(with_points(records), ["tournament_number"], scores)
     return placed.select(*ENTRANT, *RECORD, *scores, F.col("place").cast("int"), "qualified")
 
 

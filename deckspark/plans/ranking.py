@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from deckspark.plans.joins import attach
 from deckspark.plans.ordered import with_total_before
+from deckspark.plans.staging import materialize
 
 
 def top_per_group(
@@ -32,6 +33,7 @@ def with_shared_place(rows: DataFrame, keys: Sequence[str], scores: Sequence[str
     Places are summed up over a histogram of the non-null scores, so neither a large group nor
     a large tie is sorted in one task.
     """
+    rows = materialize(rows)
     descending = {f"_minus_{name}": -F.col(name) for name in scores}
     histogram = rows.groupBy(*keys, *scores).count().withColumns(descending)
     places = with_total_before(histogram, keys, list(descending), F.col("count"), "_ahead")

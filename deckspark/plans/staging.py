@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from deckspark.sources import folders
+from deckspark import folders
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -20,7 +20,7 @@ LARGEST_WHOLE_FILE = 64 * 2**20
 
 _CSV_FILES = "*.[cC][sS][vV]"
 _FOLDER_SAFE = r"\A[A-Za-z0-9_-]{1,100}\z"
-_LINE_ORDER = ("deck_id", "pos")
+_RECORD_ORDER = ("deck_id", "pos", "copy_no", "player_name", "sideboard", "card")
 _DIALECT = {
     "escape": '"',
     # Left unset, this is NUL, which the writer then drops from quoted values.
@@ -80,17 +80,19 @@ def write_decklists(
 ) -> None:
     """Append the nine decklist columns to files in ``path/tournament=<number>/``.
 
-    Small tournaments get one file per call, and a large one is divided between tasks. With
-    ``header``, csv output can be read again by ``read_decklists``.
+    Tasks get even ranges of the sorted records, so a small tournament makes about one file and
+    a league is shared between many tasks. With ``header``, csv output can be read again by
+    ``read_decklists``.
     """
     kind = file_type(extension)
     number = F.col("tournament_number")
     folder = F.when(number.rlike(_FOLDER_SAFE), number).otherwise(F.sha1(number))
     spelled = F.when(F.col("companion"), "True").when(~F.col("companion"), "False")
+    order = [name for name in _RECORD_ORDER if name in rows.columns]
     (
         rows.withColumns({"tournament": folder, "companion": spelled})
-        .hint("rebalance", "tournament")
-        .sortWithinPartitions("tournament", *(name for name in _LINE_ORDER if name in rows.columns))
+        .repartitionByRange("tournament", *order)
+        .sortWithinPartitions("tournament", *order)
         .select("tournament", *(F.col(name).alias(title) for name, title, _ in DECKLIST_LAYOUT))
         .write.mode("append")
         .partitionBy("tournament")

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from deckspark import folders
 from deckspark.session import batched_listing
-from deckspark.sources import folders
 
 _SCHEME_AND_HOST = r"\A[^/]*(?://[^/]*)?"
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from deckspark import folders
 from deckspark.schemas import TABLES
-from deckspark.sources import folders
 
 
 class SchemaError(ValueError):

@@ -3,26 +3,33 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deckspark import folders
 from deckspark.functions.delimited import csv_fields, csv_records
 from deckspark.functions.text import blank_to_null
 from deckspark.operators import sheets
 from deckspark.plans.staging import evaluated_once
 from deckspark.schemas import SHEET_CELLS
 from deckspark.session import batched_listing
-from deckspark.sources.inputs import has_table, read_table
+from deckspark.sources.inputs import has_table, no_rows, read_table
 
 _EXPORT_SCHEMA = "value string, sheet_id string, tab_index int, tab_name string"
 _BLANK_RECORD = r'\A(?:"")?(?:,(?:"")?)*+\z'
 
 
+def _tab_texts(spark: SparkSession, folder: str) -> DataFrame:
+    visible = (name for name in folders.names_in(spark, folder) if name[0] not in "_.")
+    if folders.is_folder(spark, folder) and not any(visible):
+        return no_rows(spark, _EXPORT_SCHEMA)
+    with batched_listing(spark):
+        return spark.read.schema(_EXPORT_SCHEMA).text(folder, wholetext=True)
+
+
 def _export_rows(spark: SparkSession, folder: str, records: Column) -> DataFrame:
     """The ``records`` of each export, numbered by their place in that array.
 
     Numbering takes no shuffle, and a filter on sheet or tab still skips the other files.
     """
-    with batched_listing(spark):
-        tabs = spark.read.schema(_EXPORT_SCHEMA).text(folder, wholetext=True)
-    rows = tabs.select(
+    rows = _tab_texts(spark, folder).select(
         # A path can't hold an empty value; Spark writes and reads it as null.
         F.coalesce("sheet_id", F.lit("")).alias("sheet_id"),
         "tab_index",

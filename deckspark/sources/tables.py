@@ -15,11 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from deckspark import folders
 from deckspark.plans.joins import attach
-from deckspark.sources import folders
 from deckspark.sources.inputs import no_rows
 
-CHANGES_PER_SNAPSHOT = 24
+# Every so many changes, they are folded into a new snapshot if they amount to this share of the
+# old one, which keeps rewriting proportional to what arrives, or if they are too many to list.
+CHANGES_PER_CHECK = 24
+SHARE_WORTH_FOLDING = 0.1
+MOST_CHANGES = 1_000
 
 _FOLDER_NAME = re.compile(r"v([0-9]+)-(snapshot|changes)-[0-9a-f]+")
 
@@ -43,13 +47,13 @@ class Table:
         path: str,
         schema: StructType | str,
         key: Sequence[str] = (),
-        changes_per_snapshot: int = CHANGES_PER_SNAPSHOT,
+        changes_per_check: int = CHANGES_PER_CHECK,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.key = list(key)
-        self.changes_per_snapshot = changes_per_snapshot
+        self.changes_per_check = changes_per_check
 
     def next_version(self) -> int:
         """The number that the next write takes; 0 for a table never written."""
@@ -68,17 +72,18 @@ class Table:
         return self._merged(snapshot, changes)
 
     def lookup(self, keys: DataFrame, before: int | None = None) -> DataFrame:
-        """``read``, but only the rows of the keys that occur in ``keys``.
+        """``read``, but only for ``keys``, which holds the key or its first columns.
 
         The keys' range is pushed down. A delivery mostly holds recent ids, and both changes and
         compacted snapshots keep nearby keys together, so most of a long history is skipped.
         """
         if not self._live(before):
             return no_rows(self.spark, self.schema)
+        given = [name for name in self.key if name in keys.columns]
         leading = F.col(self.key[0])
         lowest, highest = keys.agg(F.min(leading), F.max(leading)).first()
         nearby = self.read(before).where(leading.between(lowest, highest))
-        return attach(nearby, keys.select(*self.key).distinct(), self.key, "left_semi")
+        return attach(nearby, keys.select(*given).distinct(), given, "left_semi")
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table. A ``version`` that is already written is skipped."""
@@ -108,7 +113,7 @@ class Table:
         # The key travels with the changes, so that ``open_table`` can apply them unaided.
         number = F.lit(version).cast("long").alias("_version", metadata={"key": self.key})
         changes = changes.select("*", number)
-        if len(versions) > self.changes_per_snapshot:
+        if self._is_due_for_snapshot(*versions):
             self._write(self._merged(self.read(), changes).sort(*self.key), version, "snapshot")
         else:
             self._write(changes, version, "changes")
@@ -119,6 +124,12 @@ class Table:
         oldest = needed[0].number if needed else 0
         return [version.path for version in self._listed() if version.number < oldest]
 
+    def _is_due_for_snapshot(self, snapshot: _Version, *changes: _Version) -> bool:
+        if not changes or len(changes) % self.changes_per_check:
+            return False
+        whole, *parts = (folders.size_of(self.spark, each.path) for each in (snapshot, *changes))
+        return sum(parts) >= SHARE_WORTH_FOLDING * whole or len(parts) >= MOST_CHANGES
+
     def _merged(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         newest = changes.groupBy(*self.key).agg(F.max("_version").alias("_version"))
         written = changes.where(~F.col("_removed"))

@@ -8,6 +8,7 @@ from deckspark.functions.periods import utc_date
 from deckspark.functions.zones import is_played
 from deckspark.operators import exports, pages, records, reports
 from deckspark.operators.lines import ZONE_AND_CARD, newer_decks
+from deckspark.operators.page_parsing import FETCH, parse_pages
 from deckspark.plans.ranking import latest_per_group
 from deckspark.plans.staging import scratch_folder, spread
 from deckspark.schemas import CARD_LINE
@@ -35,12 +36,12 @@ def stream_page_ingest(
 
     def update(parsed: DataFrame, number: int) -> None:
         quarantine = f"{output}/live_page_quarantine"
-        publish_by_key(pages.rejected_fetches(parsed), quarantine, pages.FETCH, version=number)
+        publish_by_key(pages.rejected_fetches(parsed), quarantine, FETCH, version=number)
         newer = newer_decks(parsed, table.lookup(parsed, before=number), "fetched_at")
         table.upsert(pages.current_decklists(newer), version=number)
 
     arriving = stream_deck_pages(spark, source, **batch_limit(files_per_batch))
-    run_stream(arriving, table, update, every, lambda batch: pages.parse_pages(spread(batch)))
+    run_stream(arriving, table, update, every, lambda batch: parse_pages(spread(batch)))
     return table.read().drop("player_id")
 
 

@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 
 from deckspark.jobs import pages as jobs
 from deckspark.operators import pages
+from deckspark.operators.page_parsing import parse_pages
 from deckspark.sources.pages import read_deck_pages
 from deckspark.sources.tables import open_table
 from tests.support import (
@@ -84,7 +85,7 @@ def test_first_fault_names_the_reason(spark):
         (f"{ANN}{CUP}{MAIN}<!-- never closed {card_row('x', 'A')}", None),
         (ANN + CUP + MAIN[:-20], None),
     ]
-    parsed = pages.parse_pages(stored(spark, {n: text for n, (text, _) in enumerate(cases)}))
+    parsed = parse_pages(stored(spark, {n: text for n, (text, _) in enumerate(cases)}))
     assert dict(list(rows_of(parsed, "deck_id", "reason"))) == {
         str(number): reason for number, (_, reason) in enumerate(cases)
     }

@@ -76,10 +76,19 @@ def test_totals_do_not_overflow_an_int(spark):
     assert rows_of(reports.card_totals(deck)) == {("A", 3, 3 * most, 3 * most, 0, 0): 1}
 
 
+@pytest.mark.parametrize("largest_broadcast", [0, lines.LARGEST_BROADCAST_BYTES])
+def test_repeats_are_dropped_with_and_without_a_broadcast(spark, monkeypatch, largest_broadcast):
+    monkeypatch.setattr(lines, "LARGEST_BROADCAST_BYTES", largest_broadcast)
+    positions = [-(2**31), -65, -1, 0, 31, 32, 63, 64, 127, 2**31 - 1]
+    once = [(str(deck), pos) for deck in [*positions, "clean"] for pos in positions]
+    twice = [(str(pos), pos) for pos in positions]
+    stored = frame(spark, "deck_id string, pos int", once + twice)
+    assert rows_of(lines.distinct_lines(stored)) == dict.fromkeys(once, 1)
+
+
 def test_huge_quantity_is_numbered_without_gaps(spark):
     qty = 2 * lines.COPIES_PER_CHUNK + 1
-    twice = frame(spark, "deck_lines", [line("1", 0, "A", qty)] * 2)
-    copies = lines.expand_copies(twice, drop_repeats=True)
+    copies = lines.expand_copies(frame(spark, "deck_lines", [line("1", 0, "A", qty)]))
     assert rows_of(copies, "copy_no", "qty") == {(number, qty): 1 for number in range(qty)}
 
 

@@ -4,10 +4,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from deckspark import folders
 from deckspark.functions.text import to_integer
 from deckspark.jobs import collection
 from deckspark.jobs import sheets as jobs
-from deckspark.sources import folders
 from deckspark.sources.inputs import SchemaError
 from deckspark.sources.tables import open_table
 from tests.support import frame, moment, page, rows_of, section, tab, write_tables

@@ -14,7 +14,7 @@ SCHEMA = "deck string, pos int"
 
 
 def test_upserts_replace_whole_keys_before_and_after_compaction(spark, tmp_path):
-    table = Table(spark, str(tmp_path), SCHEMA, ["deck"], changes_per_snapshot=2)
+    table = Table(spark, str(tmp_path), SCHEMA, ["deck"], changes_per_check=2)
     assert table.read().count() == 0
     steps = [
         ([("a", 0), ("a", 1), ("b", 0)], "", [("a", 0), ("a", 1), ("b", 0)]),
@@ -30,6 +30,16 @@ def test_upserts_replace_whole_keys_before_and_after_compaction(spark, tmp_path)
     assert [Path(path).name[:9] for path in table.superseded()] == [f"v{n:08d}" for n in range(3)]
 
 
+def test_large_table_is_not_rewritten_for_a_few_small_changes(spark, tmp_path):
+    table = Table(spark, str(tmp_path), SCHEMA, ["deck", "pos"], changes_per_check=1)
+    table.replace(spark.range(9000).selectExpr("md5(string(id)) AS deck", "0 AS pos"))
+    for pos in range(3):
+        table.upsert(frame(spark, SCHEMA, [("new", pos)]))
+    assert len(list(tmp_path.glob("*snapshot*"))) == 1
+    asked = frame(spark, "deck string", [("new",), ("absent",)])
+    assert sorted(rows_of(table.lookup(asked, before=3))) == [("new", 0), ("new", 1)]
+
+
 def test_version_is_written_once_and_only_when_complete(spark, tmp_path, stop_at_write):
     table = Table(spark, str(tmp_path), SCHEMA, ["deck"])
     table.upsert(frame(spark, SCHEMA, [("a", 0)]), version=0)
