@@ -3,10 +3,11 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# How a deck text's file name ends, and the characters that are dropped from it.
 DECK_FILE_SUFFIX = "_deck.txt"
+_NOT_IN_FILE_NAMES = r"[^\p{L}\p{N} _-]"
 
 _INTEGER = r"\A\s*[+-]?[0-9]+\s*\z"
-_NOT_IN_FILE_NAMES = r"[^\p{L}\p{N} _-]"
 
 
 def is_filled(cell: Column) -> Column:

@@ -3,6 +3,7 @@
 import uuid
 from datetime import datetime
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,19 +19,22 @@ def archetype_classifier(
     source: str,
     output: str | None = None,
     holdout_start: datetime = HOLDOUT_START,
+    model_path: str | None = None,
 ) -> DataFrame:
     """Learn archetypes from the earlier labelled decks and name one for every deck.
 
     ``classifier_report`` gets the accuracy on the later labelled decks, and the path of the
-    saved model for ``models.archetypes.label_decks``.
+    saved model. Give that as ``model_path`` to name further decks without retraining.
     """
     output = output or scratch_folder(spark)
     lines, labels = read_tables(spark, source, "deck_lines", "deck_labels")
     features = archetypes.deck_features(lines)
     decks = materialize(archetypes.with_split(features, labels, holdout_start))
     examples = decks.where(F.col("split") == "train")
-    if examples.isEmpty():
-        model_path, named = None, decks.withColumn("predicted", F.lit(None).cast("string"))
+    if model_path:
+        named = PipelineModel.load(model_path).transform(decks)
+    elif examples.isEmpty():
+        named = decks.withColumn("predicted", F.lit(None).cast("string"))
     else:
         model = archetypes.fit_classifier(examples)
         model_path, named = f"{output}/classifiers/{uuid.uuid4().hex}", model.transform(decks)

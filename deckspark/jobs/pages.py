@@ -70,8 +70,9 @@ def deck_lines_upsert(spark: SparkSession, source: str, output: str | None = Non
         stored = read_table(spark, source, "deck_lines").withColumnRenamed("submitted_at", "as_of")
         target.replace(distinct_lines(stored).withColumn("origin", F.lit("stored")))
 
-    lines = pages.current_decklists(_parsed(spark, source), read_registry(spark, source))
-    incoming = materialize(lines.withColumnRenamed("fetched_at", "as_of"))
-    newer = newer_decks(incoming, target.lookup(incoming), "as_of")
-    target.upsert(newer.withColumn("origin", F.lit("page")))
+    fetches = _parsed(spark, source).drop("html").withColumn("as_of", F.col("fetched_at"))
+    fetches = materialize(fetches)
+    newer = newer_decks(fetches, target.lookup(fetches), "as_of")
+    lines = pages.current_decklists(newer, read_registry(spark, source))
+    target.upsert(lines.withColumns({"as_of": F.col("fetched_at"), "origin": F.lit("page")}))
     return target.read()

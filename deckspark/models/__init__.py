@@ -2,5 +2,5 @@
 
 from datetime import UTC, datetime
 
-# By default models learn from what happened before this moment and are judged on the rest.
+# By default models learn from what happened before this moment and are tested on the rest.
 HOLDOUT_START = datetime(2024, 4, 1, tzinfo=UTC)

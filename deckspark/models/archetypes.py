@@ -61,12 +61,6 @@ def fit_classifier(examples: DataFrame) -> PipelineModel:
     return Pipeline(stages=stages).fit(names.transform(examples))
 
 
-def label_decks(lines: DataFrame, model_path: str) -> DataFrame:
-    """``deck_id, predicted`` for further decks, from a saved classifier."""
-    model = PipelineModel.load(model_path)
-    return model.transform(deck_features(lines)).select("deck_id", "predicted")
-
-
 def classifier_accuracy(predictions: DataFrame) -> DataFrame:
     """The sizes of the train and test splits, and the share of test decks named rightly."""
     is_test = F.col("split") == "test"

@@ -13,10 +13,12 @@ from deckspark.plans.staging import evaluated_once, materialize_and_measure
 UNKNOWN_FORMAT = "unknown"
 ZONE_AND_CARD = ("sideboard", "card")
 
+# The most copies that one row expands to, and the most lines of a deck held in memory as such.
 COPIES_PER_CHUNK = 10_000
 GATHERED_POSITIONS = 1_000
-LARGEST_BROADCAST_BYTES = 64 * 2**20
 
+# The largest hash table that is broadcast, and what a row takes in it beside its key.
+LARGEST_BROADCAST_BYTES = 64 * 2**20
 _BYTES_PER_BROADCAST_ROW = 64
 
 
@@ -122,7 +124,7 @@ def with_format(rows: DataFrame, tournaments: DataFrame) -> DataFrame:
 
 
 def newer_decks(incoming: DataFrame, stored: DataFrame, as_of: str) -> DataFrame:
-    """The incoming lines of decks that aren't stored, or are stored only from before ``as_of``."""
+    """The incoming rows of decks that aren't stored, or are stored only from before ``as_of``."""
     latest = stored.groupBy("deck_id").agg(F.max(as_of).alias("_stored"))
     is_newer = F.col("_stored").isNull() | (F.col(as_of) > F.col("_stored"))
     return attach(incoming, latest, ["deck_id"]).where(is_newer).drop("_stored")

@@ -70,7 +70,10 @@ def _items(size: int) -> list[str]:
 
 
 def _candidates(frequent: DataFrame, size: int) -> DataFrame:
-    """Ascending packages of ``size`` whose first and last ``size - 1`` items are frequent."""
+    """Ascending packages of ``size`` whose first and last ``size - 1`` items are frequent.
+
+    This joins frequent packages, not decks, so it doesn't grow with the number of decks.
+    """
     names = _items(size)
     starts = frequent.select("game_format", *names[:-1])
     ends = starts.toDF("game_format", *names[1:])
@@ -79,6 +82,7 @@ def _candidates(frequent: DataFrame, size: int) -> DataFrame:
 
 
 def _count(bitmaps: DataFrame, candidates: DataFrame, size: int) -> DataFrame:
+    """Each candidate's decks, summed up in the task as it meets the blocks of its format."""
     names = _items(size)
     held = {f"held_{name}": F.try_element_at("bitmaps", F.col(name)) for name in names}
     together = (" & ".join(f"{item}.{word}" for item in held) for word in _WORDS)

@@ -1,4 +1,4 @@
-"""Reading the values off a deck page, and judging whether it can be used.
+"""Reading the values off a deck page, and telling whether it can be used.
 
 This is a projection: pages are parsed where they are read, and what later steps shuffle is a
 page's few extracted values.

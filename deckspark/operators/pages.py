@@ -128,13 +128,13 @@ def flag_companion(lines: DataFrame, sections: DataFrame, keys: Sequence[str] =
 
 def current_decklists(parsed: DataFrame, registry: DataFrame | None = None) -> DataFrame:
     """The card lines of each deck's latest usable fetch, with ``fetched_at`` and registry ids."""
-    lines = card_lines(latest_usable(parsed))
+    # Ids are joined to pages, not lines, so that nothing is shuffled after the lines fan out.
     if registry is None:
-        lines = lines.withColumn("player_id", F.lit(None).cast("bigint"))
+        parsed = parsed.withColumn("player_id", F.lit(None).cast("bigint"))
     else:
         ids = registered_ids(registry).withColumnRenamed("username", "player_username")
-        lines = attach(lines, ids, ["player_username"])
-    return lines.select(*LINE_COLUMNS, "fetched_at")
+        parsed = attach(parsed, ids, ["player_username"])
+    return card_lines(latest_usable(parsed)).select(*LINE_COLUMNS, "fetched_at")
 
 
 def build_decklists(pages: DataFrame, registry: DataFrame | None = None) -> DataFrame:

@@ -116,14 +116,11 @@ def verify_assignment(assigned: DataFrame) -> None:
 
 def backfill_player_ids(lines: DataFrame, registry: DataFrame) -> DataFrame:
     """Fill null ``player_id`` values from the registry, and say in ``id_source`` whence each is."""
-    ids = registered_ids(registry).toDF("player_username", "_registered")
-    source = (
-        F.when(F.col("player_id").isNotNull(), "stored")
-        .when(F.col("_registered").isNotNull(), "registry")
-        .otherwise("none")
-    )
-    filled = {"player_id": F.coalesce("player_id", "_registered"), "id_source": source}
-    return attach(lines, ids, ["player_username"]).withColumns(filled).drop("_registered")
+    ids = registered_ids(registry).withColumnRenamed("username", "player_username")
+    has_id = F.col("player_id").isNotNull()
+    looked_up = attach(lines.where(~has_id).drop("player_id"), ids, ["player_username"])
+    looked_up = looked_up.withColumn("id_source", F.when(has_id, "registry").otherwise("none"))
+    return lines.where(has_id).withColumn("id_source", F.lit("stored")).unionByName(looked_up)
 
 
 def identity_groups(accounts: DataFrame) -> DataFrame:

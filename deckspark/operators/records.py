@@ -9,7 +9,7 @@ from deckspark.functions.arrays import let, map_runs
 from deckspark.functions.delimited import csv_fields, csv_records, first_record
 from deckspark.functions.text import blank_to_null, to_flag, to_integer
 from deckspark.plans.joins import attach
-from deckspark.plans.ordered import with_total_before
+from deckspark.plans.ordered import with_previous, with_total_before
 from deckspark.plans.staging import evaluated_once, materialize
 from deckspark.schemas import DECKLIST_COLUMNS, DECKLIST_LAYOUT
 
@@ -26,23 +26,31 @@ def _joined_in_order(*order: str) -> Column:
     return F.array_join(ordered["text"], "").alias("text")
 
 
+def _ends_outside_quotes(text: Column) -> Column:
+    """True if the last undoubled quote can't have opened a field; null if there is none."""
+    undoubled = F.replace(text, F.lit('""'))
+    before = F.split_part(undoubled, F.lit('"'), F.lit(-2))
+    may_open = F.right(before, F.lit(1)).isin("", ",", "\n")
+    return F.when(undoubled.contains('"'), ~may_open)
+
+
 def parts_from_lines(lines: DataFrame) -> DataFrame:
     """Regroup the lines of large files into small CSV texts: ``file_name, part, csv_text``.
 
     ``lines`` has ``file_name, text``, in the order of ``split, at``. They are gathered into
-    blocks. A block with an odd number of quotes before it starts inside a quoted field, and
-    stays with the block before; any other starts a part, which gets a copy of the header.
+    blocks, and a block that may end inside a quoted field stays with the next. Telling that by
+    the nearest quote, not by a count from the start, confines the effect of a stray one. Each
+    part gets a copy of the header.
     """
     file, order = ["file_name"], ["split", "block"]
-    quotes = F.octet_length("text") - F.octet_length(F.replace("text", F.lit('"')))
     blocks = materialize(
         lines.withColumn("text", F.concat("text", F.lit("\n")))
         .groupBy(*file, "split", F.floor(F.col("at") / LINES_PER_BLOCK).alias("block"))
         .agg(_joined_in_order("at"))
-        .withColumn("quotes", quotes)
+        .withColumn("closes", _ends_outside_quotes(F.col("text")))
     )
-    outline = with_total_before(blocks.drop("text"), file, order, F.col("quotes"), "before")
-    ends_part = ((F.col("before") + F.col("quotes")) % 2 == 0).cast("int")
+    outline = with_previous(blocks.drop("text"), file, order, "closes", "was_closed")
+    ends_part = F.coalesce("closes", "was_closed", F.lit(True)).cast("int")
     parts = (
         blocks.join(with_total_before(outline, file, order, ends_part, "part"), [*file, *order])
         .groupBy(*file, "part")
@@ -100,7 +108,7 @@ def parse_decklist_files(files: DataFrame) -> DataFrame:
     and gives one row: ``record_no`` is where it starts in its ``part`` of the file (the header
     is 0), and ``repeats`` is its length, which reports can use as a weight. ``reason`` is null
     if it is readable, else ``empty_file``, ``missing_column``, ``repeated_header`` or
-    ``field_count``.
+    ``field_count``; only then is the text kept, in ``record``.
     """
     if "part" not in files.columns:
         files = files.withColumn("part", F.lit(0).cast("bigint"))
@@ -114,7 +122,9 @@ def parse_decklist_files(files: DataFrame) -> DataFrame:
         _typed(F.get("fields", F.get("places", index)), kind).alias(name)
         for index, (name, _, kind) in enumerate(DECKLIST_LAYOUT)
     )
-    return runs.select(*RECORD_PLACE, "repeats", "record", reason.alias("reason"), *values)
+    evidence = F.when(F.col("reason").isNotNull(), F.col("record")).alias("record")
+    runs = runs.withColumn("reason", reason)
+    return runs.select(*RECORD_PLACE, "repeats", "reason", evidence, *values)
 
 
 def accepted_runs(parsed: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from deckspark.functions.zones import ZONES, in_zone, zone_named
 from deckspark.operators.lines import distinct_lines
 from deckspark.plans.ranking import top_per_group
 
+# The usual lengths of a ranking, of a listing by name and of a preview.
 TOP_CARDS = 10
 CARDS_BY_NAME = 15
 PREVIEW_ROWS = 10

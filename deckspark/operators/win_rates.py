@@ -29,16 +29,16 @@ def _with_win_rate(records: DataFrame) -> DataFrame:
     return records.withColumn("win_rate", F.col("wins") / played)
 
 
-def appearances(matches: DataFrame, lines: DataFrame) -> DataFrame:
-    """Wins, losses and draws of each deck in each tournament, over the duels it was played in."""
+def appearances(matches: DataFrame, lines: DataFrame, *by: str) -> DataFrame:
+    """Wins, losses and draws per deck and ``by``, over the duels that the deck was played in."""
     sides = duel_sides(matches).select(*ENTRANT, "reported_at", "match_id", *OUTCOMES)
     played = with_deck_played(sides, lines).where(F.col("deck_id").isNotNull())
-    return played.groupBy("deck_id", "tournament_number").agg(*totals_of(OUTCOMES))
+    return played.groupBy("deck_id", *by).agg(*totals_of(OUTCOMES))
 
 
 def card_win_rates(matches: DataFrame, lines: DataFrame) -> DataFrame:
     """The record of the decks holding each main-deck card; decks are summed before they fan out."""
-    records = attach(appearances(matches, lines), main_sets(lines), ["deck_id"], "inner")
+    records = appearances(matches, lines).join(main_sets(lines), "deck_id")
     cards = records.select(F.explode("cards").alias("card"), *OUTCOMES)
     return _with_win_rate(cards.groupBy("card").agg(*totals_of(OUTCOMES)))
 
@@ -80,7 +80,7 @@ def archetype_win_rate_errors(
     """
     played = F.col("wins") + F.col("losses") + F.col("draws")
     tournaments = (
-        attach(appearances(matches, lines), labels, ["deck_id"], "inner")
+        attach(appearances(matches, lines, "tournament_number"), labels, ["deck_id"], "inner")
         .groupBy("archetype", "tournament_number")
         .agg(F.sum("wins").alias("wins"), F.sum(played).alias("played"))
         .withColumns({"seed": F.xxhash64("archetype", "tournament_number"), "drawn": F.lit(1)})

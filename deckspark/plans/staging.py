@@ -78,6 +78,7 @@ def combine_in_chunks(
     """Shrink each task's rows with ``combine``, about ``chunk_rows`` at a time.
 
     Bigger chunks than Arrow's batches combine better, and bounded ones bound a task's memory.
+    Give a nested function, which travels with the job, so that executors needn't import it.
     """
 
     def chunks(batches):

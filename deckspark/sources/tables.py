@@ -139,10 +139,10 @@ class Table:
 
     def _listed(self) -> list[_Version]:
         matches = map(_FOLDER_NAME.fullmatch, folders.names_in(self.spark, self.path))
-        return [_Version(int(m[1]), m[2], f"{self.path}/{m[0]}") for m in matches if m]
+        return sorted(_Version(int(m[1]), m[2], f"{self.path}/{m[0]}") for m in matches if m)
 
     def _newest_first(self) -> Iterator[_Version]:
-        for version in sorted(self._listed(), reverse=True):
+        for version in reversed(self._listed()):
             if folders.exists(self.spark, f"{version.path}/_SUCCESS"):
                 yield version
 

@@ -338,3 +338,14 @@ def card_substitutes(rows, db):
         assert all(
             r["substitute"] != card and types[r["substitute"]] == types[card] for r in offered
         )
+
+    # The labels are held out: a card's replacements should be at home in the same archetype.
+    labelled = f"FROM ({sql_for('main_cards')}) JOIN deck_labels USING (deck_id) ORDER BY ALL"
+    homes = {
+        card: Counter(row["archetype"] for row in uses)
+        for card, uses in grouped(fetch(db, labelled), lambda row: row["card"]).items()
+    }
+    known = [row for row in rows if homes.get(row["card"], Counter()).total() >= 10]
+    if len(known) >= 1000:
+        usual = {card: uses.most_common(1)[0][0] for card, uses in homes.items()}
+        assert np.mean([usual[r["card"]] in homes.get(r["substitute"], ()) for r in known]) >= 0.7

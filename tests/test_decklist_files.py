@@ -48,13 +48,15 @@ def test_large_files_are_split_between_tasks_but_not_inside_records(
     spark, tmp_path, monkeypatch, configure
 ):
     files = [(f"a+b/{name}", text) for name, text in awkward_tables()["decklist_files"] if text]
+    files.append(("stray.csv", HEADER + '5" Disk,0,0,Ann\n' + "Elm,0,0,Bo\n" * 300))
     (tmp_path / "a+b").mkdir()
     for name, text in files:
         (tmp_path / name).write_bytes(text.encode())
     monkeypatch.setattr(decklists, "LARGEST_WHOLE_FILE", 2000)
     monkeypatch.setattr(records, "LINES_PER_BLOCK", 3)
     configure({"spark.sql.files.maxPartitionBytes": "1500"})
-    assert decklists.read_decklist_files(spark, str(tmp_path)).count() > 10 * len(files)
+    parts = rows_of(decklists.read_decklist_files(spark, str(tmp_path)), "file_name")
+    assert parts.total() > 10 * len(files) and parts["stray.csv",] >= 100
     whole = records.parse_decklist_files(frame(spark, "decklist_files", files))
     in_order = records.accepted_records(whole, numbered=True).sort(*records.RECORD_PLACE)
     found = jobs.decklist_preview(spark, str(tmp_path), n=1000).sort("file_name", "record_no")

@@ -5,7 +5,7 @@ import random
 import pytest
 
 from deckspark.jobs import learning
-from deckspark.models import archetypes, outcomes
+from deckspark.models import outcomes
 from deckspark.sources.tables import open_table
 from tests.support import deck, frame, moment, report, rows_of, write_tables
 
@@ -21,8 +21,15 @@ def test_saved_classifier_labels_further_decks_and_ignores_held_out_labels(spark
     learning.archetype_classifier(spark, source, str(tmp_path))
     summary = open_table(spark, f"{tmp_path}/classifier_report").read().first()
     assert summary[:3] == (2, 2, 0.5)
-    named = archetypes.label_decks(frame(spark, "deck_lines", deck("9", "YZW")), summary.model_path)
-    assert rows_of(named) == {("9", "Late"): 1}
+    further = write_tables(tmp_path / "further", deck_lines=deck("9", "YZW"), deck_labels=[])
+    named = learning.archetype_classifier(spark, further, model_path=summary.model_path)
+    assert rows_of(named) == {("9", "unlabelled", "Late"): 1}
+
+
+def test_classifier_copes_with_a_single_archetype(spark, tmp_path):
+    lines = deck("1", "A") + deck("2", "B")
+    source = write_tables(tmp_path, deck_lines=lines, deck_labels=[("1", "Only")])
+    assert rows_of(learning.archetype_classifier(spark, source), "predicted") == {("Only",): 2}
 
 
 def test_clusters_do_not_depend_on_row_order_or_partitions(spark, tmp_path, configure):

@@ -28,7 +28,7 @@ def test_families_follow_swaps_and_additions_but_not_double_changes(spark, tmp_p
 def test_forest_that_starts_too_small_grows_until_it_finds_the_neighbours(spark, tmp_path):
     lines = crowd(random.Random(1), 450) + deck("long", POOL[:350]) + deck("longer", POOL[20:])
     source = write_tables(tmp_path, deck_lines=lines)
-    found = similar_decks(read_table(spark, source, "deck_lines"), trees=1, block_size=8)
+    found = similar_decks(read_table(spark, source, "deck_lines"), trees=1, split_above=8)
     rows = found.toArrow().to_pylist()
     expectations.similar_deck_search(rows, database(source))
     assert {"deck_id": "long", "neighbour_id": "longer", "similarity": 330 / 400} in rows
