@@ -20,7 +20,9 @@ from deckspark.jobs import (
     sheets,
     steps,
 )
+from deckspark.schemas import TABLES
 from deckspark.session import build_session
+from deckspark.sources.inputs import check_tables, has_table
 from deckspark.sources.tables import publish
 from deckspark.streaming import decks as deck_streams
 from deckspark.streaming import matches as match_streams
@@ -82,10 +84,14 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def run_job(spark: SparkSession, job: str, source: str, output: str, **options) -> DataFrame:
-    """Run a job. One that writes nothing itself has its result written to ``output/<job>``."""
+    """Run a job. One that writes nothing itself has its result put in ``output/results/<job>``.
+
+    The source's tables are checked first, since a missing column would just be read as null.
+    """
+    check_tables(spark, source, *(name for name in TABLES if has_table(spark, source, name)))
     if "output" in inspect.signature(JOBS[job]).parameters:
         return JOBS[job](spark, source, output, **options)
-    return publish(JOBS[job](spark, source, **options), f"{output}/{job}")
+    return publish(JOBS[job](spark, source, **options), f"{output}/results/{job}")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -3,7 +3,10 @@
 from datetime import UTC, datetime
 from pathlib import Path
 
+import pytest
+
 from deckspark import cli
+from deckspark.sources.inputs import SchemaError
 from deckspark.sources.tables import open_table
 from tests.support import line, rows_of, write_tables
 
@@ -24,7 +27,7 @@ def test_options_take_the_types_of_the_jobs_parameters():
 def test_job_without_tables_of_its_own_has_its_result_written(spark, tmp_path, capsys):
     source = write_tables(tmp_path, deck_lines=[line("1", 0, "Elm", 4, 1), line("1", 1, "Oak", 9)])
     cli.main(["top_cards", source, str(tmp_path), "--zone", "SB"])
-    assert rows_of(open_table(spark, f"{tmp_path}/top_cards").read()) == {("Elm", 4): 1}
+    assert rows_of(open_table(spark, f"{tmp_path}/results/top_cards").read()) == {("Elm", 4): 1}
     assert "Elm" in capsys.readouterr().out
 
 
@@ -37,6 +40,12 @@ def test_report_runs_from_a_single_csv_file(spark, tmp_path):
     assert set(rows_of(report)) == {(zone, 1, "Owl", 1) for zone in ("all", "main", "companion")}
 
 
+def test_table_lacking_a_column_is_refused(spark, tmp_path):
+    spark.range(1).toDF("player_id").write.parquet(f"{tmp_path}/id_registry.parquet")
+    with pytest.raises(SchemaError, match="id_registry.username"):
+        cli.main(["registry_audit", str(tmp_path), str(tmp_path)])
+
+
 def test_readme_lists_every_job():
     readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
     assert [job for job in cli.JOBS if f"`{job}`" not in readme] == []

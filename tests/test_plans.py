@@ -14,7 +14,7 @@ from deckspark.plans.joins import attach
 from deckspark.plans.ordered import with_previous, with_total_before
 from deckspark.plans.ranking import with_shared_place
 from tests import expectations
-from tests.support import frame, rows_of
+from tests.support import assert_as_defined, frame, rows_of
 
 MANY_SLICES = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -58,6 +58,23 @@ def test_shared_places_equal_rank(skewed):
     assert rows_of(placed) == rows_of(scores.select("*", rank))
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        "match_decks",
+        "player_career_records",
+        "player_deck_changes",
+        "player_name_history",
+        "tournament_standings",
+        "deck_revision_diff",
+        "deck_text_export",
+    ],
+)
+def test_ordered_jobs_hold_when_their_keys_span_many_slices(spark, data_folders, configure, job):
+    configure({**MANY_SLICES, "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert_as_defined(JOBS[job](spark, data_folders["awkward"]), data_folders["awkward"], job)
+
+
 def test_hot_key_is_split_even_against_an_aggregate_and_before_one(spark, configure):
     configure(
         {
