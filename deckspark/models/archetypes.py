@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
@@ -23,7 +24,8 @@ _CLUSTER_FEATURES = 2**12
 # Further copies say no more about a deck, and a mistyped quantity mustn't drown the rest.
 _TELLING_COPIES = 4
 _SMOOTHING = 0.02
-_CLUSTER_PASSES = 8
+_SEEDS_PER_CLUSTER = 5
+_CLUSTER_PASSES = 3
 _LISTS_PER_PARTITION = 250_000
 _MIN_PARTITIONS = 8
 
@@ -72,25 +74,46 @@ def classifier_accuracy(predictions: DataFrame) -> DataFrame:
     )
 
 
+def _merge_alike(centres: np.ndarray, sizes: np.ndarray, clusters: int) -> list[int]:
+    """Each centre's cluster, joining alike and small groups first (Ward's rule on cosines)."""
+    sizes, numbers = np.maximum(sizes, 1.0), np.arange(len(centres))
+    products = centres @ centres.T * np.outer(sizes, sizes)
+    group = numbers.copy()
+    for _ in range(len(centres) - clusters):
+        lengths, is_left = np.sqrt(np.diag(products)), group == numbers
+        cost = (1 - products / np.outer(lengths, lengths)) / np.add.outer(1 / sizes, 1 / sizes)
+        cost[~np.triu(np.outer(is_left, is_left), 1)] = np.inf
+        kept, joined = np.unravel_index(cost.round(9).argmin(), cost.shape)
+        products[kept, :] += products[joined, :]
+        products[:, kept] += products[:, joined]
+        sizes[kept] += sizes[joined]
+        group[group == joined] = kept
+    return np.unique(group, return_inverse=True)[1].tolist()
+
+
 def _with_clusters(decks: DataFrame, clusters: int) -> DataFrame:
-    """Fit k-means to the distinct lists, so that a much-copied one can't take every seed."""
+    """Fit k-means to the distinct lists with seeds to spare, and merge the surplus centres.
+
+    The variants of one dominant list draw most of the seeds. With only ``clusters`` seeds they
+    would be split many ways, and all other archetypes lumped together.
+    """
     hashing = HashingTF(
         inputCol="cards", outputCol="features", numFeatures=_CLUSTER_FEATURES, binary=True
     )
     decks = hashing.transform(decks)
     points = decks.groupBy("features").agg(F.min("deck_id").alias("deck_id"))
     points, counted = materialize_and_measure(points, lists=F.count("*"))
-    k = min(clusters, counted["lists"])
+    k = min(clusters * _SEEDS_PER_CLUSTER, counted["lists"])
     if k < 2:
         return decks.withColumn("cluster_id", F.lit(0))
     # Seeds are drawn by partition and row, so both are fixed by the data alone. Features are 0
     # or 1, so the centres' sums are exact in any order.
     partitions = _MIN_PARTITIONS + counted["lists"] // _LISTS_PER_PARTITION
     points = points.repartition(partitions, "deck_id").sortWithinPartitions("deck_id")
-    k_means = KMeans(
-        k=k, initMode="random", seed=1, maxIter=_CLUSTER_PASSES, predictionCol="cluster_id"
-    )
-    return k_means.fit(points).transform(decks)
+    model = KMeans(k=k, initMode="random", seed=1, maxIter=_CLUSTER_PASSES).fit(points)
+    centres, sizes = np.array(model.clusterCenters()), np.array(model.summary.clusterSizes)
+    merged = F.lit(_merge_alike(centres, sizes, clusters))
+    return model.transform(decks).withColumn("cluster_id", F.get(merged, "prediction"))
 
 
 def cluster_decks(lines: DataFrame, clusters: int = CLUSTERS) -> DataFrame:

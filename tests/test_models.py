@@ -44,6 +44,18 @@ def test_clusters_do_not_depend_on_row_order_or_partitions(spark, tmp_path, conf
     assert rows_of(second, "deck_id", "cluster_id") == expected
 
 
+def test_variants_of_a_dominant_list_do_not_take_all_clusters(spark, tmp_path):
+    dice, archetypes = random.Random(1), "AAAAAAABCD" * 30
+    lines = [
+        row
+        for n, name in enumerate(archetypes)
+        for row in deck(f"{name}{n}", [f"{name}{card}" for card in dice.sample(range(14), 10)])
+    ]
+    found = learning.archetype_clusters(spark, write_tables(tmp_path, deck_lines=lines), 4)
+    pairs = {(deck_id[0], cluster) for deck_id, cluster in rows_of(found, "deck_id", "cluster_id")}
+    assert sorted(cluster for _, cluster in pairs) == [0, 1, 2, 3]
+
+
 def test_outcome_model_learns_from_earlier_matches_only_and_is_symmetric(spark, tmp_path):
     results = [("Ann won", 0)] * 32 + [("Bo won", 0)] * 8 + [("Bo won", LATER_HOURS)] * 100
     reports = [report(n, n, "Ann", "Bo", *result) for n, result in enumerate(results)]
