@@ -4,8 +4,19 @@ import uuid
 from collections.abc import Iterator
 from urllib.parse import quote
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
+# Hadoop's S3 settings, each with PyArrow's name for it.
+S3_OPTIONS = {
+    "access.key": "access_key",
+    "secret.key": "secret_key",
+    "session.token": "session_token",
+    "assumed.role.arn": "role_arn",
+    "endpoint": "endpoint_override",
+    "endpoint.region": "region",
+}
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -43,10 +54,29 @@ def full_path(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def arrow_uri(spark: SparkSession, path: str) -> str:
-    """``path`` as ``pyarrow.fs.FileSystem.from_uri`` takes it, for use inside tasks."""
-    scheme, rest = full_path(spark, path).split(":", 1)
-    return f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}"
+def task_storage(spark: SparkSession, path: str) -> tuple[fs.FileSystem, str]:
+    """A file system that tasks can carry along, and the name of ``path`` within it.
+
+    S3 keys and endpoints that are set for Spark are passed on. A store that Python can't reach
+    is refused here, before any task starts.
+    """
+    file_system, location = _locate(spark, path)
+    uri = file_system.makeQualified(location).toUri()
+    scheme, authority, name = uri.getScheme(), uri.getAuthority() or "", uri.getPath()
+    if scheme == "file":
+        return fs.LocalFileSystem(), name
+    if scheme in ("s3", "s3a"):
+        hadoop = spark._jsparkSession.sessionState().newHadoopConf()
+        options = {
+            option: hadoop.get(f"fs.s3a.bucket.{authority}.{key}") or hadoop.get(f"fs.s3a.{key}")
+            for key, option in S3_OPTIONS.items()
+        }
+        given = {option: value for option, value in options.items() if value}
+        return fs.S3FileSystem(**given), authority + name
+    try:
+        return fs.FileSystem.from_uri(f"{scheme}://{authority}{quote(name)}")
+    except (OSError, ValueError) as error:
+        raise OSError(f"tasks can't open files in {path} through PyArrow: {error}") from error
 
 
 def move_into_place(spark: SparkSession, finished: str, target: str) -> None:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deckspark.plans.joins import attach
-from deckspark.plans.staging import combine_in_chunks, materialize
+from deckspark.plans.staging import combine_in_chunks, materialize, release
 
 COMBINER_EDGES = 1_000_000
 
@@ -70,7 +70,9 @@ def connected_components(links: DataFrame, combiner_edges: int = COMBINER_EDGES)
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     edges = materialize(_combine(edges.where(F.col("node") != F.col("root")), combiner_edges))
     while not _only_stars(edges):
-        edges = materialize(_combine(_small_star(_large_star(edges)), combiner_edges))
+        former = edges
+        edges = materialize(_combine(_small_star(_large_star(former)), combiner_edges))
+        release(former)
     return edges
 
 

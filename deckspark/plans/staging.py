@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -11,6 +12,10 @@ from pyspark.sql.types import StructType
 
 from deckspark import folders
 
+LARGEST_BROADCAST_BYTES = 32 * 2**20
+
+_FOLDER_OF: WeakKeyDictionary[DataFrame, folders.TemporaryFolder] = WeakKeyDictionary()
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -39,7 +44,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     The table outlives any executor, and gives the optimizer true sizes where the estimates of
     a loop's joins would grow without bound.
     """
-    return _written(rows, rows.sparkSession, scratch_folder(rows.sparkSession))
+    spark = rows.sparkSession
+    folder = folders.TemporaryFolder(spark, _shared_folder(spark))
+    table = _written(rows, spark, folder.path)
+    _FOLDER_OF[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the files of materialized tables that nothing will read again."""
+    for table in tables:
+        _FOLDER_OF.pop(table).remove()
 
 
 @contextmanager
@@ -59,6 +74,20 @@ def materialize_and_measure(rows: DataFrame, **metrics: Column) -> tuple[DataFra
     return materialize(observed), observation.get
 
 
+def materialize_lookup(rows: DataFrame, row_bytes: Column | int = 32) -> DataFrame:
+    """``materialize`` the lookup side of a join, to be broadcast only if it measures small.
+
+    Knowing this before the join is planned spares the other side its shuffle. A larger lookup
+    is joined by shuffle, with the same result.
+    """
+    table, measured = materialize_and_measure(rows, size=F.sum(F.lit(row_bytes).cast("long")))
+    if (measured["size"] or 0) > LARGEST_BROADCAST_BYTES:
+        return table
+    hinted = F.broadcast(table)
+    _FOLDER_OF[hinted] = _FOLDER_OF.pop(table)
+    return hinted
+
+
 def evaluated_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that later filters and projections read them, not repeat them.
 

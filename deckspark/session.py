@@ -42,3 +42,8 @@ def batched_listing(spark: SparkSession):
     """A block in which many folders are listed by a few tasks per core, not by a task each."""
     tasks = str(4 * spark.sparkContext.defaultParallelism)
     return unless_set(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
+
+
+def shuffles_dropped(spark: SparkSession):
+    """A block in which each query's shuffle files go when it ends, not at some later collection."""
+    return unless_set(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
