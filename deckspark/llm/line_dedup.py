@@ -32,7 +32,7 @@ MIN_WORDS = 50
 
 _POSITIONS = (
     "fingerprint long, id_key long, text_key long, line int,"
-    " hashes array<long>, words array<int>, numbers array<int>,"
+    " hashes array<long>, words array<int>, numbers array<int>, reaches array<int>,"
     " windows array<struct<before: int, after: int>>"
 )
 
@@ -70,8 +70,8 @@ def _winnow(batch: pa.RecordBatch, min_lines: int, min_words: int) -> pa.RecordB
         found = pa.array(values[clipped].ravel(), mask=~present.ravel())
         return pa.ListArray.from_arrays(rows, found)
 
-    reaches = [before.astype(np.int32), after.astype(np.int32)]
-    windows = pa.StructArray.from_arrays(reaches, ["before", "after"])
+    extents = [before.astype(np.int32), after.astype(np.int32)]
+    windows = pa.StructArray.from_arrays(extents, ["before", "after"])
     return pa.record_batch(
         {
             "fingerprint": lines.hashes[selected].view(np.int64),
@@ -80,6 +80,7 @@ def _winnow(batch: pa.RecordBatch, min_lines: int, min_words: int) -> pa.RecordB
             "hashes": around(lines.hashes.view(np.int64)),
             "words": around(lines.words.astype(np.int32)),
             "numbers": around(lines.number.astype(np.int32)),
+            "reaches": around(lines.reach.astype(np.int32)),
             "windows": pa.ListArray.from_arrays(np.append(firsts, len(chosen)), windows),
         }
     )
@@ -117,10 +118,10 @@ def repeated_runs(
 ) -> DataFrame:
     """The spans ``first_line`` to ``last_line`` that repeat lines of ``source_doc_id``.
 
-    Lines are split at LF, numbered from 0 and compared exactly; those without a word are passed
-    over. A run counts if it has ``min_lines`` lines or ``min_words`` words, and also starts at an
-    earlier place: under a smaller ``doc_id``, or further up in the same text. The spans cover
-    exactly the lines of such runs, a long run by several that may overlap.
+    Lines are split at LF, numbered from 0 and compared exactly. Those without a word aren't
+    compared, and go with the line above them. A run counts if it has ``min_lines`` lines or
+    ``min_words`` words, and also starts at an earlier place: under a smaller ``doc_id``, or further
+    up in the same text. The spans, which may overlap, cover exactly the lines of such runs.
 
     Null ids come last, and different texts under one id are ordered by their hash, ``text_key``.
     Rows equal in id and text are one document. Null and blank texts have no lines.
@@ -152,7 +153,7 @@ def repeated_runs(
         spans = both.where((F.size(words) >= min_lines) | (total >= min_words)).select(
             F.nullif("id_key", F.lit(LARGEST_ID)).alias("doc_id"),
             F.col("numbers")[min_lines - 1 - F.col("before")].alias("first_line"),
-            F.col("numbers")[min_lines - 1 + F.col("after")].alias("last_line"),
+            F.col("reaches")[min_lines - 1 + F.col("after")].alias("last_line"),
             F.nullif("origin.id_key", F.lit(LARGEST_ID)).alias("source_doc_id"),
             *ROW_KEYS,
         )
@@ -168,7 +169,7 @@ def remove_repeated_runs(
     count_as: str | None = None,
     drop_emptied: bool = False,
 ) -> DataFrame:
-    """Delete the ``repeated_runs`` from each ``text``, with any blank lines inside them.
+    """Delete the ``repeated_runs`` from each ``text``.
 
     The first occurrence of a run stays. Untouched texts, null ones too, and all other columns
     come back as they were. ``count_as`` names a column for the number of deleted lines, and

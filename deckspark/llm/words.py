@@ -143,7 +143,10 @@ class Words:
 
 
 class Lines:
-    """The lines that hold a word: their ``text``, ``number`` in it, ``words`` and ``hashes``."""
+    """The lines that hold a word: their ``text``, ``number`` in it, ``words`` and ``hashes``.
+
+    ``reach`` is the number of the last of the blank lines that follow, or else the line's own.
+    """
 
     def __init__(self, words: Words):
         ends = np.flatnonzero(words.raw == ord("\n"))
@@ -153,6 +156,8 @@ class Lines:
         first_lines = np.searchsorted(starts, words.byte_offsets)
         self.text = np.searchsorted(first_lines, filled, "right") - 1
         self.number = filled - first_lines[self.text]
+        following = np.minimum(np.append(filled[1:], len(ends)), first_lines[self.text + 1])
+        self.reach = self.number + following - filled - 1
         self.words = counts[filled]
         self.hashes = span_hashes(words.raw, starts[filled], ends[filled])
 
