@@ -75,7 +75,8 @@ def _seed_rows(texts: DataFrame, seeds: SpacedSeeds, sieve=None) -> DataFrame:
                 first = first[words.text[first] == words.text[first + places[-1]]]
                 text = words.text[first]
                 nearby = first[:, None] + reach
-                clipped = np.clip(nearby, words.offsets[text, None], words.offsets[text + 1, None] - 1)
+                start, end = words.offsets[text, None], words.offsets[text + 1, None]
+                clipped = np.clip(nearby, start, end - 1)
                 around = pa.array(
                     words.hashes.view(np.int64)[clipped].ravel(), mask=(nearby != clipped).ravel()
                 )

@@ -46,7 +46,7 @@ def encode_documents(spark: SparkSession, source: str, model: str | None = None)
     documents = read_corpus(spark, source, "documents").select("doc_id", "text")
     loaded = pieces.PieceModel.load(model or tokenizer_path(PIECE_MODEL))
     encoded = pieces.encode(documents, loaded, verify=True)
-    return encoded.withColumn("n_tokens", F.coalesce(F.array_size("token_ids"), F.lit(0)).cast("long"))
+    return encoded.withColumn("n_tokens", F.zeroifnull(F.array_size("token_ids")).cast("long"))
 
 
 def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:

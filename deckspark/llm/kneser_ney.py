@@ -41,7 +41,7 @@ _TEXT_MASK = 2**_TEXT_BITS - 1
 _COST_BITS = 20
 _UNITS_PER_NAT = 1024
 _SLABS = 64
-# Per word: pairs that end in it; occurrences as a first word; followers seen 1, 2, 3, 4, more times.
+# Per word: pairs that end in it; occurrences as a first word; followers seen 1 to 4 or more times.
 _CONTINUATIONS, _TOTAL, _FOLLOWERS, _TALLIES = 0, 1, 2, 7
 
 

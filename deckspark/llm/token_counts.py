@@ -105,7 +105,7 @@ def count_tokens(documents: DataFrame, vocabulary: list[str]) -> DataFrame:
 
         def measure(unit: str) -> tuple[int, int, int]:
             word = unit.lstrip(" ")
-            counts = [automaton.count(each) for each in ([word] if word.isalnum() else words_of(word))]
+            counts = list(map(automaton.count, [word] if word.isalnum() else words_of(word)))
             return len(counts), sum(counts) + counts.count(0), counts.count(0)
 
         cached = lru_cache(CACHED_UNITS)(measure)
@@ -113,7 +113,7 @@ def count_tokens(documents: DataFrame, vocabulary: list[str]) -> DataFrame:
         def compute(texts: pa.Array) -> list[pa.Array]:
             units, offsets = split_units(texts, joins)
             distinct = units.dictionary.to_numpy(zero_copy_only=False)
-            found = ((cached if len(unit) <= LONGEST_CACHED else measure)(unit) for unit in distinct)
+            found = (measure(u) if len(u) > LONGEST_CACHED else cached(u) for u in distinct)
             table = np.fromiter(found, np.dtype((np.int64, 3)), len(distinct)).T
             indices = units.indices.to_numpy()
             return [pa.array(sums_between(counts.take(indices), offsets)) for counts in table]

@@ -39,7 +39,7 @@ class UrlModel:
 
 
 def host_and_path(url: Column) -> dict[str, Column]:
-    """The host after the first ``://`` with A-Z lowered, and the path; both empty if there is none."""
+    """The host after the first ``://`` with A-Z lowered, and the path; without it, both empty."""
     host, path = (
         F.coalesce(F.regexp_extract(url, r"://([^/?#]*)([^?#]*)", group), F.lit(""))
         for group in (1, 2)

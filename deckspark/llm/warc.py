@@ -29,7 +29,9 @@ ARCHIVE_BYTES = 2**28
 DICTIONARY_BYTES = 2**15
 BATCH_BYTES = 2**22
 UNKNOWN_DATE = "1970-01-01T00:00:00Z"
-HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORDS = (
     "archive string, offset long, stored_bytes long, headers map<string, string>,"
@@ -174,7 +176,9 @@ def page_index(records: DataFrame) -> DataFrame:
     index = materialize(described)
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     responses = index.where(~is_revisit).groupBy(F.col("record_id").alias("original_id"))
-    originals = responses.agg(F.min("page_id").alias("refers_to"), F.min("own_bytes").alias("bytes"))
+    originals = responses.agg(
+        F.min("page_id").alias("refers_to"), F.min("own_bytes").alias("bytes")
+    )
     revisits = attach(index.where(is_revisit), originals, ["original_id"])
     dangling = F.when(is_revisit & F.col("bytes").isNull(), "no_original")
     return revisits.unionByName(index.where(~is_revisit), allowMissingColumns=True).select(

@@ -50,7 +50,7 @@ def odd_rows() -> list[tuple]:
 
 
 def documents(spark, rows, clashing: bool = False):
-    """A frame of (id, text) or (id, text, language) rows, if asked with a column per clashing name."""
+    """A frame of (id, text) or (id, text, language) rows, perhaps with the clashing columns."""
     result = frame(spark, DOCUMENTS, [(*row, "en")[:3] for row in rows])
     return with_clashing(result) if clashing else result
 

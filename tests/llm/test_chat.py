@@ -38,7 +38,8 @@ def test_no_text_or_role_can_forge_a_turn(spark):
     said = {n: [(forged() + "x", forged()), ("assistant", forged())] for n in range(500)}
     rows = [(n, at, *turn) for n, turns in said.items() for at, turn in enumerate(turns)]
     examples = chat.prefix_examples(frame(spark, TURNS, rows))
-    read = examples.select("conv_id", "text", chat.parse_turns(F.col("text")), chat.trainable_text())
+    parsed = chat.parse_turns(F.col("text"))
+    read = examples.select("conv_id", "text", parsed, chat.trainable_text())
     for conv_id, text, turns, reply in read.collect():
         assert list(map(tuple, turns)) == said[conv_id] and reply == said[conv_id][1][1]
         assert text.count("<|") == 4
@@ -47,12 +48,13 @@ def test_no_text_or_role_can_forge_a_turn(spark):
 def test_odd_turns_read_back_in_a_defined_order(spark):
     long = "<" + "\\" * 200_000 + "|"
     ordered = [(None, "user", "first"), (0, None, None), (1, "assistant", long)]
-    ordered += [(1, "assistant", "b"), (1, "assistant", "b"), (1, "user", ""), (2, "assistant", None)]
+    ordered += [*[(1, "assistant", "b")] * 2, (1, "user", ""), (2, "assistant", None)]
     turns = with_clashing(frame(spark, TURNS, [(None, *turn) for turn in reversed(ordered)]))
     digests = chat.example_digests(chat.prefix_examples(turns, keep_unanswered=True))
     whole = "".join(f"{role or ''}\n{text or ''}\n" for _, role, text in ordered)
     sums = [hashlib.sha256(text.encode()).hexdigest() for text in (whole, long + "bb")]
-    assert rows_of(digests.drop("formatted_chars")) == {(None, 7, sums[0], len(long) + 2, sums[1], 4): 1}
+    expected = (None, 7, sums[0], len(long) + 2, sums[1], 4)
+    assert rows_of(digests.drop("formatted_chars")) == {expected: 1}
 
 
 def test_long_conversation_is_expanded_by_several_tasks_without_python(spark):

@@ -29,7 +29,8 @@ def test_any_two_substitutions_are_caught_and_three_are_not(spark, monkeypatch,
     for number, places in enumerate(changes):
         quoted = item[number % 28 :][:13]
         copy = ["other" if at in places else word for at, word in enumerate(quoted)]
-        rows.append((number, " ".join(invented(number, number % 3) + copy + invented(0, number % 2))))
+        words = invented(number, number % 3) + copy + invented(0, number % 2)
+        rows.append((number, " ".join(words)))
     benchmark = frame(spark, BENCHMARK, [(7, " ".join(item))])
     found = leaks(decontamination.flag_contamination(documents(spark, rows), benchmark))
     assert found == {number: [7] for number, places in enumerate(changes) if len(places) <= 2}
@@ -42,7 +43,8 @@ def test_case_and_punctuation_are_ignored_and_short_items_must_occur_whole(spark
         (2, "où est l été mon très cher voisin"),
         (3, "too short to tell"),
     ]
-    found = decontamination.benchmark_overlaps(documents(spark, rows), frame(spark, BENCHMARK, items))
+    benchmark = frame(spark, BENCHMARK, items)
+    found = decontamination.benchmark_overlaps(documents(spark, rows), benchmark)
     assert rows_of(found) == {(1, 1, 1, 0): 1, (1, 2, 1, 1): 1}
 
 
@@ -60,7 +62,8 @@ def test_each_odd_row_is_judged_by_its_own_text(spark):
 def test_empty_tables_contaminate_nothing(spark):
     text = [(1, " ".join(invented(1, 20)))]
     for rows, items in (text, []), ([], text):
-        clean = decontamination.drop_contaminated(documents(spark, rows), frame(spark, BENCHMARK, items))
+        benchmark = frame(spark, BENCHMARK, items)
+        clean = decontamination.drop_contaminated(documents(spark, rows), benchmark)
         assert clean.count() == len(rows)
 
 
@@ -84,7 +87,7 @@ def test_supplied_documents_leak_what_a_full_search_finds(spark, data_folders):
                 aligned[item_id, at - item_at].append(item_at)
         for (item_id, shift), equal in aligned.items():
             room = min(lengths[item_id], len(words) - shift) - max(0, -shift)
-            if len(equal) > 10 and room >= 13 and any(b - a < 13 for a, b in zip(equal, equal[10:])):
+            if room >= 13 and any(b - a < 13 for a, b in zip(equal, equal[10:])):
                 expected[row["doc_id"]].add(item_id)
     assert expected
     assert leaks(jobs.benchmark_leaks(spark, folder)) == {n: sorted(s) for n, s in expected.items()}

@@ -41,7 +41,7 @@ def test_containment_is_exact_and_must_be_reached_in_one_place(spark):
     texts = [gap + reworded + gap, terms[:81], terms[:80], terms[:50] + gap + terms[49:]]
     rows = documents(spark, enumerate(map(" ".join, texts)))
     found = licenses.scan_licenses(rows, frame(spark, TEMPLATES, [("Own", " ".join(terms))]))
-    assert set(rows_of(found, "doc_id", "containment")) == {(0, 0.9), (1, 0.8), (2, None), (3, None)}
+    assert [row.containment for row in found.sort("doc_id").collect()] == [0.9, 0.8, None, None]
 
 
 @pytest.mark.parametrize("shingles", [1, 2, 3, 50])
@@ -69,6 +69,7 @@ def test_empty_tables_match_nothing(spark):
 
 def test_supplied_documents_get_the_licence_that_a_full_check_gives(spark, data_folders):
     folder = data_folders["sf0.01"]
-    expected = {(row["doc_id"], *plain_best(row["text"])): 1 for row in supplied(folder, "documents")}
+    rows = supplied(folder, "documents")
+    expected = {(row["doc_id"], *plain_best(row["text"])): 1 for row in rows}
     found = jobs.document_licenses(spark, folder)
     assert rows_of(found, "doc_id", "license", "containment") == expected

@@ -42,7 +42,7 @@ def edited(words, edits, draw):
     return words
 
 
-@pytest.mark.parametrize("layout", [hamming.Layout(4, 0), hamming.Layout(3, 1), hamming.Layout(2, 2)])
+@pytest.mark.parametrize("layout", [hamming.Layout(4 - errors, errors) for errors in range(3)])
 def test_hamming_join_finds_every_pair_within_the_radius(spark, layout):
     draw = random.Random(layout.errors)
     symbols = [draw.choices([0, 1, 1024, 2047], k=layout.symbols)]

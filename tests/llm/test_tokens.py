@@ -42,7 +42,8 @@ def test_ids_are_those_of_the_models_own_encoder(spark, model, data_folders):
 
 
 def test_unigram_paths_score_as_well_as_the_librarys_viterbi(spark, model, data_folders):
-    words = {w for row in supplied(data_folders["sf0.001"], "documents") for w in row["text"].split()}
+    rows = supplied(data_folders["sf0.001"], "documents")
+    words = {word for row in rows for word in row["text"].split()}
     texts = sorted(words)[:3000]
     library = SentencePieceProcessor(model_proto=Path(MODEL_PATH).read_bytes() + AS_UNIGRAM)
     unigram = dataclasses.replace(model, merge_ranks=False)
@@ -104,7 +105,8 @@ def test_counts_are_those_of_a_word_piece_tokenizer(spark, data_folders):
     folder, made_up = data_folders["sf0.001"], list(enumerate(jumbled(500)))
     stored = [(row["doc_id"], row["text"]) for row in supplied(folder, "documents")]
     assert rows_of(jobs.word_piece_counts(spark, folder)) == expected(stored)
-    assert rows_of(count_tokens(documents(spark, made_up), vocabulary).drop("lang")) == expected(made_up)
+    counted = count_tokens(documents(spark, made_up), vocabulary)
+    assert rows_of(counted.drop("lang")) == expected(made_up)
 
 
 def test_odd_rows_are_counted_whole_under_a_listed_vocabulary(spark, tmp_path):

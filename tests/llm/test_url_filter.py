@@ -39,7 +39,7 @@ def test_model_learns_hosts_and_paths_apart_from_a_bounded_sample(spark):
 def test_longest_fitting_rule_wins_over_the_model(spark):
     long = "/en/" + "x" * 100_000
     expected = [
-        ("http://A.Example.NET/en/1?q=/de/#x", "a.example.net", "/en/1", "example.net/en/", "allow"),
+        ("http://A.Example.NET/en/1?/de/#x", "a.example.net", "/en/1", "example.net/en/", "allow"),
         ("http://example.net/EN/", "example.net", "/EN/", "net/", "block"),
         ("http://badexample.net/en/", "badexample.net", "/en/", "net/", "block"),
         ("http://example.net?/en/", "example.net", "", None, "allow"),

@@ -1,4 +1,4 @@
-"""Writing and reading Zstandard web archives. The pages and the damage are made up for the tests."""
+"""Writing and reading Zstandard web archives. The pages and the damage are made up."""
 
 import random
 import struct
