@@ -23,6 +23,7 @@ from deckspark.plans.staging import materialize, materialize_and_measure
 
 MAIN_DECK_SIZE = 60
 SIDEBOARD_SIZE = 15
+LONG_LIST_CARDS = 100
 MIN_DECKS_TOGETHER = 5
 NO_COMPANION = "(none)"
 
@@ -160,10 +161,18 @@ def consensus_decklists(lines: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def card_pairs(lines: DataFrame, min_decks: int = MIN_DECKS_TOGETHER) -> DataFrame:
-    """Pairs of cards that at least ``min_decks`` main decks share, and their lift over chance."""
-    sets, counted = materialize_and_measure(main_sets(lines).select("cards"), decks=F.count("*"))
+    """Pairs of cards that at least ``min_decks`` main decks share, and their lift over chance.
+
+    A card in fewer decks is in no such pair. Long lists lose those cards before they are paired.
+    """
+    sets, counted = materialize_and_measure(main_sets(lines), decks=F.count("*"))
     singles = sets.select(F.explode("cards").alias("card")).groupBy("card").count()
-    pairs = count_together(sets, "cards").toDF("card_a", "card_b", "decks")
+    singles = materialize(singles.where(F.col("count") >= min_decks))
+    is_long = F.size("cards") > LONG_LIST_CARDS
+    listed = sets.where(is_long).select("deck_id", F.explode("cards").alias("card"))
+    trimmed = attach(listed, singles, ["card"], "left_semi").groupBy("deck_id")
+    baskets = sets.where(~is_long).unionByName(trimmed.agg(F.collect_list("card").alias("cards")))
+    pairs = count_together(baskets, "cards").toDF("card_a", "card_b", "decks")
     pairs = pairs.where(F.col("decks") >= min_decks)
     for side in "ab":
         pairs = attach(pairs, singles.toDF(f"card_{side}", f"decks_{side}"), [f"card_{side}"])

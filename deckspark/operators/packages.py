@@ -8,7 +8,7 @@ is no option: it can't stop at four cards, and one much-copied list has a millio
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deckspark.operators.lines import main_sets, with_format
@@ -33,9 +33,13 @@ def _sets_by_format(lines: DataFrame, tournaments: DataFrame) -> DataFrame:
     )
 
 
+def _shards() -> Column:
+    return F.ceil(F.col("field") / _DECKS_PER_SHARD)
+
+
 def _bitmaps(sets: DataFrame, fields: DataFrame, items: DataFrame) -> DataFrame:
     """One row per block of decks, mapping each frequent item to the decks that hold it."""
-    shard = F.pmod(F.xxhash64("deck_id"), F.ceil(F.col("field") / _DECKS_PER_SHARD))
+    shard = F.pmod(F.xxhash64("deck_id"), _shards())
     seat = F.row_number().over(Window.partitionBy("game_format", "shard").orderBy("deck_id")) - 1
     word = F.shiftright("seat", 6)
     seated = (
@@ -61,7 +65,7 @@ def _bitmaps(sets: DataFrame, fields: DataFrame, items: DataFrame) -> DataFrame:
         .agg(F.struct(*words).alias("bitmap"))
         .groupBy(*_BLOCK)
         .agg(F.map_from_entries(F.collect_list(F.struct("item", "bitmap"))).alias("bitmaps"))
-        .select("game_format", "bitmaps")
+        .select("game_format", "shard", "bitmaps")
     )
 
 
@@ -81,14 +85,33 @@ def _candidates(frequent: DataFrame, size: int) -> DataFrame:
     return grown.where(F.col(names[0]) < F.col(names[-1]))
 
 
-def _count(bitmaps: DataFrame, candidates: DataFrame, size: int) -> DataFrame:
+def _tiles(bitmaps: DataFrame, candidates: DataFrame, fields: DataFrame) -> DataFrame:
+    """Each candidate beside each block of its format, in tiles of one shard and one lane.
+
+    A large format has many shards of decks. One with few has its candidates cut into lanes, so
+    that the work is spread however few bytes the bitmaps take.
+    """
+    tasks = bitmaps.sparkSession.sparkContext.defaultParallelism
+    lanes, tile = F.ceil(2 * tasks / _shards()), ["game_format", "shard", "lane"]
+
+    def every(count: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), count - 1))
+
+    blocks = attach(bitmaps, fields, ["game_format"]).withColumn("lane", every(lanes))
+    asked = attach(candidates, fields, ["game_format"]).withColumn("shard", every(_shards()))
+    asked = asked.withColumn("lane", F.pmod(F.xxhash64(*candidates.columns), lanes))
+    blocks, asked = (side.drop("field").repartition(2 * tasks, *tile) for side in (blocks, asked))
+    return blocks.join(asked, tile)
+
+
+def _count(bitmaps: DataFrame, candidates: DataFrame, fields: DataFrame, size: int) -> DataFrame:
     """Each candidate's decks, summed up in the task as it meets the blocks of its format."""
     names = _items(size)
     held = {f"held_{name}": F.try_element_at("bitmaps", F.col(name)) for name in names}
     together = (" & ".join(f"{item}.{word}" for item in held) for word in _WORDS)
     decks = F.expr(" + ".join(f"bit_count({bits})" for bits in together))
     return (
-        attach(bitmaps, candidates, ["game_format"], "inner")
+        _tiles(bitmaps, candidates, fields)
         .withColumns(held)
         .groupBy("game_format", *names)
         .agg(F.sum(decks).alias("decks"))
@@ -120,7 +143,8 @@ def frequent_packages(
 
     frequent, found = items.withColumnRenamed("item", "item_0"), []
     for size in range(2, sizes.stop):
-        frequent = materialize(frequent_among(_count(bitmaps, _candidates(frequent, size), size)))
+        counts = _count(bitmaps, _candidates(frequent, size), fields, size)
+        frequent = materialize(frequent_among(counts))
         if size in sizes:
             found.append(frequent.withColumn("items", F.array(*_items(size))).drop(*_items(size)))
 

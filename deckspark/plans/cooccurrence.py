@@ -1,5 +1,7 @@
 """Counting which items occur together, without making a row for each pair in each basket."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 from deckspark.plans.staging import combine_in_chunks
 
 BASKETS_PER_CHUNK = 250_000
+PAIRS_PER_BATCH = 100_000
 
 
 def count_together(baskets: DataFrame, first: str, second: str | None = None) -> DataFrame:
@@ -24,13 +27,13 @@ def count_together(baskets: DataFrame, first: str, second: str | None = None) ->
         names = pc.unique(items).sort()
         return names, pc.index_in(items, names).to_numpy()
 
-    def stripes(chunk: pa.Table) -> pa.Table:
+    def stripes(chunk: pa.Table) -> Iterator[pa.Table]:
         names_a, items_a = numbered(chunk[first])
         names_b, items_b = numbered(chunk[second]) if second else (names_a, items_a)
         sizes = pc.list_value_length(chunk[second or first]).to_numpy()
         ends = np.cumsum(sizes)
         holders = pc.list_parent_indices(chunk[first]).to_numpy()[np.argsort(items_a)]
-        found = []
+        found, held = [], 0
         for item, rows in enumerate(np.split(holders, np.cumsum(np.bincount(items_a))[:-1])):
             taken = sizes[rows]
             positions = np.repeat(ends[rows] - np.cumsum(taken), taken) + np.arange(taken.sum())
@@ -39,8 +42,12 @@ def count_together(baskets: DataFrame, first: str, second: str | None = None) ->
                 beside = beside[beside > item]
             partners, counts = np.unique(beside, return_counts=True)
             found.append((np.full(len(partners), item), partners, counts))
-        a, b, counts = map(np.concatenate, zip(*found))
-        return pa.table({"item_a": names_a.take(a), "item_b": names_b.take(b), "baskets": counts})
+            held += len(partners)
+            if held >= PAIRS_PER_BATCH or item >= len(names_a) - 1:
+                a, b, sums = map(np.concatenate, zip(*found))
+                pairs = {"item_a": names_a.take(a), "item_b": names_b.take(b)}
+                yield pa.table({**pairs, "baskets": sums})
+                found, held = [], 0
 
     baskets = baskets.select(*filter(None, (first, second)))
     schema = "item_a string, item_b string, baskets bigint"

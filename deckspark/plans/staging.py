@@ -1,7 +1,7 @@
 """Deciding where and how often work is evaluated."""
 
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from weakref import WeakKeyDictionary
 
@@ -100,14 +100,15 @@ def evaluated_once(rows: DataFrame, **columns: Column) -> DataFrame:
 
 def combine_in_chunks(
     rows: DataFrame,
-    combine: Callable[[pa.Table], pa.Table],
+    combine: Callable[[pa.Table], pa.Table | Iterable[pa.Table]],
     schema: StructType | str,
     chunk_rows: int,
 ) -> DataFrame:
     """Shrink each task's rows with ``combine``, about ``chunk_rows`` at a time.
 
     Bigger chunks than Arrow's batches combine better, and bounded ones bound a task's memory.
-    Give a nested function, which travels with the job, so that executors needn't import it.
+    Give a nested function, which travels with the job, so that executors needn't import it. It
+    may yield a large result in pieces.
     """
 
     def chunks(batches):
@@ -122,7 +123,9 @@ def combine_in_chunks(
 
     def combined(batches):
         for chunk in chunks(batches):
-            yield from combine(pa.Table.from_batches(chunk)).to_batches(max_chunksize=100_000)
+            result = combine(pa.Table.from_batches(chunk))
+            for piece in [result] if isinstance(result, pa.Table) else result:
+                yield from piece.to_batches(max_chunksize=100_000)
 
     return rows.mapInArrow(combined, schema)
 

@@ -4,7 +4,9 @@ import itertools
 import random
 
 from deckspark.jobs import cards, decks
+from deckspark.operators import metagame
 from deckspark.operators.neighbours import similar_decks
+from deckspark.plans.cooccurrence import count_together
 from deckspark.sources.inputs import read_table
 from tests import expectations
 from tests.support import database, deck, rows_of, write_tables
@@ -34,6 +36,28 @@ def test_forest_that_starts_too_small_grows_until_it_finds_the_neighbours(spark,
     assert {"deck_id": "long", "neighbour_id": "longer", "similarity": 330 / 400} in rows
 
 
+def test_rare_neighbours_are_found_among_lists_that_have_none(spark, tmp_path):
+    dice = random.Random(2)
+    shuffled = [dice.sample(POOL[:66], 40) for _ in range(6000)]
+    lines = [row for n, cards in enumerate(shuffled) for row in deck(str(n), cards[:36])]
+    lines += [row for n in range(20) for row in deck(f"twin{n}", shuffled[n][4:])]
+    stored = read_table(spark, write_tables(tmp_path, deck_lines=lines), "deck_lines")
+    found = rows_of(similar_decks(stored, trees=1, split_above=8), "similarity")
+    assert found.keys() == {(0.8,)} and found.total() >= 38
+
+
+def test_rare_cards_of_a_very_long_deck_are_not_paired(spark, tmp_path, monkeypatch):
+    def only_short_lists(baskets, column):
+        assert baskets.where(f"size({column}) > 2").isEmpty()
+        return count_together(baskets, column)
+
+    monkeypatch.setattr(metagame, "count_together", only_short_lists)
+    lines = [row for n in range(4) for row in deck(str(n), "AB")]
+    lines += deck("long", ["A", "B", *map(str, range(6000))])
+    pairs = cards.card_pairs(spark, write_tables(tmp_path, deck_lines=lines))
+    assert rows_of(pairs, "card_a", "card_b", "decks") == {("A", "B", 5): 1}
+
+
 def test_packages_count_long_decks_in_full_across_several_blocks(spark, tmp_path):
     lines = [row for n in range(2500) for row in deck(str(n), POOL[:4] if n < 123 else [POOL[-1]])]
     lines += [row for n in range(3) for row in deck(f"long{n}", POOL)]
