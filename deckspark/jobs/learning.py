@@ -111,3 +111,16 @@ def card_substitutes(
     """Suggest replacements for each card: cards of its type that are played in its place."""
     lines, catalog = read_tables(spark, source, "deck_lines", "card_catalog")
     return substitutes.card_substitutes(lines, catalog, k)
+
+
+def substitute_hit_rates(
+    spark: SparkSession, source: str, k: int = substitutes.SUBSTITUTES
+) -> DataFrame:
+    """Score the suggested replacements on the deck editor's swaps, which they never see.
+
+    The baseline offers the commonest cards of the same type.
+    """
+    lines, catalog, swaps = read_tables(spark, source, "deck_lines", "card_catalog", "card_swaps")
+    suggested = substitutes.card_substitutes(lines, catalog, k)
+    baseline = substitutes.commonest_of_type(lines, catalog, k)
+    return substitutes.swap_hit_rates(suggested, baseline, swaps, catalog)

@@ -21,21 +21,24 @@ CARDS_PER_CLUSTER = 5
 # Cards are hashed, so a model's size doesn't grow with the misspellings in the data.
 _CLASSIFIER_FEATURES = 2**14
 _CLUSTER_FEATURES = 2**12
-# Further copies say no more about a deck, and a mistyped quantity mustn't drown the rest.
-_TELLING_COPIES = 4
+# A card weighs so many times log(1 + copies), so that a mistyped quantity can't drown the rest.
+_TOKENS_PER_LOG_COPY = 3
 _SMOOTHING = 0.02
 _SEEDS_PER_CLUSTER = 5
-_CLUSTER_PASSES = 3
+# K-means runs until no centre moves further than this, however many passes that takes.
+_CENTRE_TOLERANCE = 1e-4
+_ANY_PASSES = 2**31 - 1
 _LISTS_PER_PARTITION = 250_000
 _MIN_PARTITIONS = 8
 
 
 def deck_features(lines: DataFrame) -> DataFrame:
-    """Per deck, ``tokens`` for its cards by zone and copy, and ``since``, its earliest line."""
+    """Per deck, ``tokens`` for its cards by zone and weight, and ``since``, its earliest line."""
 
     def tokens_of(entry: Column) -> Column:
         token = F.concat(entry["sideboard"].cast("string"), entry["card"])
-        return F.array_repeat(token, F.least(entry["copies"], F.lit(_TELLING_COPIES)).cast("int"))
+        weight = F.round(_TOKENS_PER_LOG_COPY * F.log1p(entry["copies"]))
+        return F.array_repeat(token, weight.cast("int"))
 
     tokens = F.flatten(F.transform("cards", tokens_of)).alias("tokens")
     return deck_cards(listed_lines(lines), ZONE_AND_CARD).select("deck_id", tokens, "since")
@@ -110,7 +113,8 @@ def _with_clusters(decks: DataFrame, clusters: int) -> DataFrame:
     # or 1, so the centres' sums are exact in any order.
     partitions = _MIN_PARTITIONS + counted["lists"] // _LISTS_PER_PARTITION
     points = points.repartition(partitions, "deck_id").sortWithinPartitions("deck_id")
-    model = KMeans(k=k, initMode="random", seed=1, maxIter=_CLUSTER_PASSES).fit(points)
+    k_means = KMeans(k=k, initMode="random", seed=1, maxIter=_ANY_PASSES, tol=_CENTRE_TOLERANCE)
+    model = k_means.fit(points)
     centres, sizes = np.array(model.clusterCenters()), np.array(model.summary.clusterSizes)
     merged = F.lit(_merge_alike(centres, sizes, clusters))
     return model.transform(decks).withColumn("cluster_id", F.get(merged, "prediction"))

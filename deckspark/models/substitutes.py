@@ -5,8 +5,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deckspark.operators.lines import main_sets
 from deckspark.operators.metagame import card_pairs
 from deckspark.plans.joins import attach
+from deckspark.plans.ranking import top_per_group
 
 SUBSTITUTES = 5
 MIN_DECKS_TOGETHER = 3
@@ -63,3 +65,30 @@ def card_substitutes(lines: DataFrame, catalog: DataFrame, k: int = SUBSTITUTES)
     )
     typed = attach(company, catalog.select("card", "card_type"), ["card"])
     return typed.groupBy("card_type").applyInPandas(rank, _RESULT)
+
+
+def commonest_of_type(lines: DataFrame, catalog: DataFrame, k: int = SUBSTITUTES) -> DataFrame:
+    """The baseline: for each catalog card, the ``k`` others of its type in most main decks."""
+    typed = catalog.select("card", "card_type")
+    decks = main_sets(lines).select(F.explode("cards").alias("card")).groupBy("card").count()
+    order = [F.desc("count"), "substitute"]
+    known = decks.join(typed, "card").withColumnRenamed("card", "substitute")
+    leaders = top_per_group(known, ["card_type"], order, k + 1).drop("place")
+    others = typed.join(leaders, "card_type").where(F.col("card") != F.col("substitute"))
+    return top_per_group(others, ["card"], order, k).select("card", "place", "substitute")
+
+
+def swap_hit_rates(
+    suggested: DataFrame, baseline: DataFrame, swaps: DataFrame, catalog: DataFrame
+) -> DataFrame:
+    """Per card type, how many distinct swaps put in a card that either list had offered."""
+    swapped = swaps.select(
+        "swap_id", F.col("card_out").alias("card"), F.col("card_in").alias("substitute")
+    )
+    swapped = swapped.where(F.col("card") != F.col("substitute")).distinct()
+    swapped = attach(swapped, catalog.select("card", "card_type"), ["card"], "inner")
+    pair, offers = ["card", "substitute"], {"hits": suggested, "baseline_hits": baseline}
+    for name, offered in offers.items():
+        swapped = attach(swapped, offered.select(*pair, F.lit(True).alias(name)), pair)
+    counts = (F.count(name).alias(name) for name in offers)
+    return swapped.groupBy("card_type").agg(F.count("*").alias("swaps"), *counts)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from deckspark.functions.periods import utc_month
 from deckspark.operators.matches import duel_sides
 from deckspark.plans.joins import attach
-from deckspark.plans.staging import materialize, materialize_and_measure
+from deckspark.plans.staging import materialize, materialize_and_measure, release
 
 # Elo: the starting rating, the gap that means ten-to-one odds, the most that one duel can move
 # a rating, and the most that one month can.
@@ -148,10 +148,12 @@ def player_strength(matches: DataFrame, tolerance: float = STRENGTH_TOLERANCE) -
     influence = step * (F.col("duels") + 2 * PRIOR_WINS)
     with_earlier = (F.sum(influence * F.get("steps", age)) for age in range(REMEMBERED_STEPS))
     metrics = {"bound": F.max("bound"), "products": F.array(*with_earlier)}
-    products = np.empty((0, 0))
+    products, written = np.empty((0, 0)), []
     for _ in range(MAX_STEPS):
         stepped = _strength_step(pairings, players).withColumns(memory)
         players, measured = materialize_and_measure(stepped, **metrics)
+        release(*written)
+        written = [players]
         if (measured["bound"] or 0) <= tolerance:
             return players.select("player", "duels", F.exp("rating").alias("strength"))
         products = np.pad(products, (1, 0))[:REMEMBERED_STEPS, :REMEMBERED_STEPS]

@@ -34,4 +34,6 @@ TABLES = {
     "tournaments": "tournament_number string, game_format string, starts_on date",
     "deck_labels": "deck_id string, archetype string",
     "card_catalog": "card string, card_type string, max_copies int",
+    "card_swaps": "swap_id bigint, deck_id string, card_out string, card_in string, "
+    "swapped_at timestamp",
 }

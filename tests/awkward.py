@@ -11,7 +11,7 @@ import random
 from datetime import UTC, date, datetime, timedelta
 
 from deckspark.schemas import DECKLIST_LAYOUT
-from tests.support import card_row, cell, page, section, tab
+from tests.support import card_row, cell, moment, page, section, tab
 
 NAMES = ["Ann", "Anna", "Bo", "Cy", "Di", "Guest"]
 ODD_NAMES = [
@@ -208,7 +208,7 @@ def _match_reports(dice):
 
 
 def awkward_tables(seed: int = 1) -> dict[str, list]:
-    """All ten input tables as lists of rows."""
+    """All input tables as lists of rows."""
     dice = _Dice(seed)
     chain = [(1_500_000_000 + (step + 1) // 2, f"link{step // 2 * 7 % 20}") for step in range(40)]
     loose = [(dice.choice(IDS), dice.choice(ACCOUNTS[3:])) for _ in range(10)]
@@ -234,4 +234,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list]:
             (card, dice.choice(["Unit", "Spell"]), None if card == "Oak" else dice.choice([1, 4]))
             for card in [*CARDS[1:], "Red Bolt", "RED BOLT", "Ox", "🎲 Dice"]
         ],
+        "card_swaps": dice.with_repeats(
+            [(n, str(n % 70), *dice.choices([*CARDS, None], k=2), moment(n)) for n in range(200)]
+        ),
     }

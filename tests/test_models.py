@@ -3,11 +3,12 @@
 import random
 
 import pytest
+from pyspark.ml.clustering import KMeans
 
 from deckspark.jobs import learning
 from deckspark.models import outcomes
 from deckspark.sources.tables import open_table
-from tests.support import deck, frame, moment, report, rows_of, write_tables
+from tests.support import deck, frame, line, moment, report, rows_of, write_tables
 
 LATER_HOURS = 24 * 120
 LATER = {"submitted_at": moment(LATER_HOURS)}
@@ -99,6 +100,26 @@ def test_forecast_follows_a_trend_without_seeing_the_target_month(spark, tmp_pat
     assert forecast.where("card = 'A'").first()[1:] == pytest.approx((0, 0.7))
 
 
+def test_classifier_tells_four_copies_from_many(spark, tmp_path):
+    copies = {"Few": (4, 24), "Many": (24, 4)}
+    lines = [
+        line(kind + split, pos, "AB"[pos], qty, **when)
+        for kind, quantities in copies.items()
+        for pos, qty in enumerate(quantities)
+        for split, when in (("", {}), (" later", LATER))
+    ]
+    source = write_tables(tmp_path, deck_lines=lines, deck_labels=[(kind, kind) for kind in copies])
+    named = rows_of(learning.archetype_classifier(spark, source), "deck_id", "predicted")
+    assert len(named) == 4 and all(deck_id.startswith(kind) for deck_id, kind in named)
+
+
+def test_clustering_stops_because_it_has_converged(spark, data_folders, monkeypatch):
+    fit, models = KMeans.fit, []
+    monkeypatch.setattr(KMeans, "fit", lambda *given: models.append(fit(*given)) or models[-1])
+    learning.archetype_clusters(spark, data_folders["sf0.01"])
+    assert 3 < models[0].summary.numIter < models[0].getMaxIter()
+
+
 def test_substitutes_are_the_cards_that_share_a_slot(spark, tmp_path):
     dice = random.Random(1)
 
