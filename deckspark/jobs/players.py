@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deckspark.operators import audits, players
 from deckspark.operators.lines import distinct_lines
-from deckspark.plans.staging import materialize, scratch_folder
+from deckspark.plans.staging import scratch_folder
 from deckspark.schemas import TABLES
-from deckspark.sources.inputs import read_registry, read_table
+from deckspark.sources.inputs import read_registry, read_table, read_tables
 from deckspark.sources.tables import Table, publish
 
 
@@ -29,11 +29,8 @@ def player_id_assign(spark: SparkSession, source: str, output: str | None = None
     output = output or scratch_folder(spark)
     copy = Table(spark, f"{output}/id_registry", TABLES["id_registry"])
     registry = read_registry(spark, source).unionByName(copy.read())
-    accounts = materialize(_accounts(spark, source).distinct())
-    candidates = read_table(spark, source, "id_candidates").select("username")
-    usernames = candidates.unionByName(accounts.select("username"))
-
-    assigned = players.assign_player_ids(usernames, registry, reserved=accounts)
+    candidates, lines = read_tables(spark, source, "id_candidates", "deck_lines")
+    assigned = players.ids_for_everyone(candidates, lines, registry)
     players.verify_assignment(assigned)
     copy.replace(registry.unionByName(assigned.where("is_new").drop("is_new")).distinct())
     return assigned

@@ -1,5 +1,2 @@
--- uses: extract_card_lines, section_facts
-SELECT deck_id, fetched_at, pos, qty, card,
-       CAST(sum(qty) OVER (PARTITION BY deck_id, fetched_at ORDER BY pos DESC) - qty < stated_qty
-            AS INT) AS sideboard
-FROM extract_card_lines JOIN section_facts USING (deck_id, fetched_at)
+-- uses: fetched_lines
+SELECT deck_id, fetched_at, pos, qty, card, sideboard FROM fetched_lines

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deckspark.jobs.sheets import deck_id_list
 from deckspark.operators import exports, lines, matches, pages, players, reports, sheets
-from deckspark.operators.page_parsing import FETCH, extract_headers, parse_pages
+from deckspark.operators.page_parsing import FETCH, PLAYER, TOURNAMENT, parse_pages
 from deckspark.plans.staging import materialize, scratch_folder
 from deckspark.schemas import LINE_COLUMNS
 from deckspark.sources import deck_texts, decklists
-from deckspark.sources.inputs import read_registry, read_table
+from deckspark.sources.inputs import read_registry, read_table, read_tables
 from deckspark.sources.pages import read_deck_pages
 from deckspark.sources.sheets import read_results_sheet, read_standings_sheet
 
@@ -21,9 +21,8 @@ def _played(spark: SparkSession, source: str, *columns: str) -> DataFrame:
     return lines.played_lines(_stored(spark, source), *columns)
 
 
-def _lines_and_sections(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
-    fetches = materialize(pages.usable_fetches(parse_pages(read_deck_pages(spark, source))))
-    return pages.paired_cells(fetches), pages.section_rows(fetches)
+def _fetches(spark: SparkSession, source: str) -> DataFrame:
+    return materialize(pages.usable_fetches(parse_pages(read_deck_pages(spark, source))))
 
 
 def drop_blanks(spark: SparkSession, source: str) -> DataFrame:
@@ -83,12 +82,15 @@ def extract_sections(spark: SparkSession, source: str) -> DataFrame:
 
 def flag_sideboard(spark: SparkSession, source: str) -> DataFrame:
     """Mark the sideboard among every usable fetch's paired lines."""
-    return pages.flag_sideboard(*_lines_and_sections(spark, source))
+    fetches = _fetches(spark, source)
+    cells = pages.cell_pairs(fetches).select(*FETCH, "pos", "qty", "card")
+    return pages.flag_sideboard(cells, pages.section_rows(fetches)).where(pages.is_paired())
 
 
 def flag_companion(spark: SparkSession, source: str) -> DataFrame:
     """Mark the companion among every usable fetch's paired lines."""
-    return pages.flag_companion(*_lines_and_sections(spark, source))
+    fetches = _fetches(spark, source)
+    return pages.flag_companion(pages.paired_cells(fetches), pages.section_rows(fetches))
 
 
 def build_decklists(spark: SparkSession, source: str) -> DataFrame:
@@ -98,9 +100,9 @@ def build_decklists(spark: SparkSession, source: str) -> DataFrame:
 
 def attach_deck_metadata(spark: SparkSession, source: str) -> DataFrame:
     """Put each fetch's player and tournament on its card lines."""
-    stored = read_deck_pages(spark, source)
-    cards, headers = pages.extract_card_lines(stored), extract_headers(stored)
-    return lines.attach_deck_metadata(cards, headers, FETCH)
+    fetches = _fetches(spark, source)
+    headers = fetches.select(*FETCH, *PLAYER, *TOURNAMENT)
+    return lines.attach_deck_metadata(pages.paired_cells(fetches), headers, FETCH)
 
 
 def page_card_report(spark: SparkSession, source: str, k: int = reports.TOP_CARDS) -> DataFrame:
@@ -186,6 +188,6 @@ def write_decklists(spark: SparkSession, source: str, output: str | None = None)
 
 
 def assign_player_ids(spark: SparkSession, source: str) -> DataFrame:
-    """Show the ids that the waiting candidates would get, without registering them."""
-    candidates = read_table(spark, source, "id_candidates")
-    return players.assign_player_ids(candidates, read_registry(spark, source))
+    """Show the ids that ``player_id_assign`` would give, without registering them."""
+    candidates, stored = read_tables(spark, source, "id_candidates", "deck_lines")
+    return players.ids_for_everyone(candidates, stored, read_registry(spark, source))

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from deckspark.functions.arrays import sum_copies
 from deckspark.functions.zones import is_listed, is_main_card, is_played
-from deckspark.plans.joins import attach
-from deckspark.plans.staging import evaluated_once, materialize_and_measure
+from deckspark.plans.joins import attach, sieve_of, sift
+from deckspark.plans.staging import evaluated_once, materialize
 
 UNKNOWN_FORMAT = "unknown"
 ZONE_AND_CARD = ("sideboard", "card")
@@ -17,33 +17,23 @@ ZONE_AND_CARD = ("sideboard", "card")
 COPIES_PER_CHUNK = 10_000
 GATHERED_POSITIONS = 1_000
 
-# The largest hash table that is broadcast, and what a row takes in it beside its key.
-LARGEST_BROADCAST_BYTES = 64 * 2**20
-_BYTES_PER_BROADCAST_ROW = 64
-
 
 def distinct_lines(lines: DataFrame, *columns: str) -> DataFrame:
     """``deck_id, pos`` and the given columns, or all, once per line however often it came.
 
     Few decks are delivered twice, so shuffling every line to find them would dwarf the reports
     that follow. A narrow pass finds the decks with more rows than positions, which shuffles a
-    count and a bit mask per deck. If their ids measure small, only their lines are shuffled.
+    count and a bit mask per deck. A sieve of their ids lets the other lines pass unshuffled.
     """
     if columns:
         lines = lines.select("deck_id", "pos", *columns)
     positions = F.expr("bit_count(bit_or(shiftleft(1L, pos & 63)))")
-    repeated, measured = materialize_and_measure(
+    repeated = (
         lines.groupBy("deck_id", F.shiftright("pos", 6))
         .agg((F.count("*") > positions).alias("has_repeats"))
         .where("has_repeats")
-        .select("deck_id"),
-        size=F.zeroifnull(F.sum(F.octet_length("deck_id") + _BYTES_PER_BROADCAST_ROW)),
-    )
-    if measured["size"] > LARGEST_BROADCAST_BYTES:
-        return lines.distinct()
-    once, again = (
-        lines.join(F.broadcast(repeated), "deck_id", how) for how in ("left_anti", "left_semi")
     )
+    again, once = sift(lines, materialize(sieve_of(repeated, "deck_id")), "deck_id")
     return once.unionByName(again.distinct())
 
 
@@ -93,13 +83,13 @@ def main_sets(lines: DataFrame, *keys: str) -> DataFrame:
     return lines.where(is_main_card()).groupBy("deck_id", *keys).agg(cards)
 
 
-def expand_copies(lines: DataFrame) -> DataFrame:
+def expand_copies(lines: DataFrame, weight: str = "qty") -> DataFrame:
     """One row per physical card, with ``copy_no`` from 0; a qty that isn't positive gives none.
 
     Every copy keeps its line's qty, so count the rows rather than summing it. Lines expand
     where they are, except that a huge qty is cut into chunks and dealt out between tasks.
     """
-    qty, first = F.col("qty"), F.col("_first")
+    qty, first = F.col(weight), F.col("_first")
     usual = lines.where(qty.between(1, COPIES_PER_CHUNK)).withColumn("_first", F.lit(0))
     chunks = (
         lines.where(qty > COPIES_PER_CHUNK)

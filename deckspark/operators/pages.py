@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from deckspark.operators.lines import distinct_lines, newer_decks
 from deckspark.operators.page_parsing import (
     COMPANION_LABEL,
     FETCH,
@@ -14,9 +15,10 @@ from deckspark.operators.page_parsing import (
     parse_pages,
 )
 from deckspark.operators.players import registered_ids
-from deckspark.plans.joins import attach
+from deckspark.plans.joins import attach, sieve_of, sift
 from deckspark.plans.ordered import with_previous
 from deckspark.plans.ranking import latest_per_group
+from deckspark.plans.staging import materialize, materialize_lookup
 from deckspark.schemas import LINE_COLUMNS
 
 DECK_URL_PREFIX = "https://decks.example/Decklist/View/"
@@ -49,7 +51,7 @@ def latest_usable(parsed: DataFrame) -> DataFrame:
     return latest_per_group(usable, ["deck_id"], ["fetched_at"])
 
 
-def _cell_pairs(fetches: DataFrame) -> DataFrame:
+def cell_pairs(fetches: DataFrame) -> DataFrame:
     """Quantity and card cells side by side, the shorter list padded with nulls."""
     zipped = F.arrays_zip("quantities", "cards")
     pairs = fetches.select("*", F.posexplode(zipped).alias("pos", "pair"))
@@ -57,7 +59,7 @@ def _cell_pairs(fetches: DataFrame) -> DataFrame:
     return pairs.withColumns(cells).drop("pair", "quantities", "cards", "sections")
 
 
-def _is_paired() -> Column:
+def is_paired() -> Column:
     return F.col("qty").isNotNull() & F.col("card").isNotNull()
 
 
@@ -81,8 +83,8 @@ def card_lines(fetches: DataFrame) -> DataFrame:
         "has_companion": F.array_contains("sections.label", COMPANION_LABEL),
     }
     marks = {"sideboard": _sideboard_mark(FETCH), "companion": _companion_mark()}
-    lines = _cell_pairs(fetches.withColumns(facts)).withColumns(marks)
-    return lines.where(_is_paired()).drop(*facts)
+    lines = cell_pairs(fetches.withColumns(facts)).withColumns(marks)
+    return lines.where(is_paired()).drop(*facts)
 
 
 def section_rows(fetches: DataFrame) -> DataFrame:
@@ -93,7 +95,7 @@ def section_rows(fetches: DataFrame) -> DataFrame:
 
 def paired_cells(fetches: DataFrame) -> DataFrame:
     """Unmarked ``pos, qty, card`` of each fetch, cut to the shorter list of cells."""
-    return _cell_pairs(fetches).where(_is_paired()).select(*FETCH, "pos", "qty", "card")
+    return cell_pairs(fetches).where(is_paired()).select(*FETCH, "pos", "qty", "card")
 
 
 def extract_card_lines(pages: DataFrame) -> DataFrame:
@@ -147,6 +149,17 @@ def pages_for_ids(ids: DataFrame, pages: DataFrame) -> DataFrame:
     return attach(pages, ids.select("deck_id").distinct(), ["deck_id"], "left_semi")
 
 
+def parse_listed(ids: DataFrame, pages: DataFrame) -> DataFrame:
+    """``parse_pages`` of the listed decks. Only parsed values are joined, never whole pages.
+
+    A sieve drops most other pages first. The join is an inner one, because Catalyst would push
+    a semi-join below the parsing.
+    """
+    listed = ids.select("deck_id").distinct()
+    likely, _ = sift(pages, sieve_of(listed, "deck_id"), "deck_id")
+    return attach(parse_pages(likely), listed, ["deck_id"], "inner")
+
+
 def deck_urls(ids: DataFrame, base_url: str = DECK_URL_PREFIX) -> DataFrame:
     """Add ``url``, the address of each deck's page."""
     return ids.withColumn("url", F.concat(F.lit(base_url), "deck_id"))
@@ -164,7 +177,7 @@ def decks_without_page(ids: DataFrame, parsed: DataFrame) -> DataFrame:
 def revision_diffs(pages: DataFrame) -> DataFrame:
     """The cards whose copies differ between a deck's successive usable fetches."""
     spans = pages.groupBy("deck_id").agg((F.min("fetched_at") < F.max("fetched_at")).alias("again"))
-    lines = card_lines(usable_fetches(parse_pages(pages_for_ids(spans.where("again"), pages))))
+    lines = card_lines(usable_fetches(parse_listed(spans.where("again"), pages)))
 
     counted = F.when((F.col("qty") > 0) & ~F.col("companion"), F.col("qty"))
     entry = F.when(F.col("copies").isNotNull(), F.struct(F.struct("sideboard", "card"), "copies"))
@@ -188,3 +201,12 @@ def revision_diffs(pages: DataFrame) -> DataFrame:
         .select(*FETCH, "previous_fetched_at", "key.*", "value.*")
         .where(F.col("old_qty") != F.col("new_qty"))
     )
+
+
+def with_newer_pages(stored: DataFrame, parsed: DataFrame, registry: DataFrame) -> DataFrame:
+    """The distinct stored lines, with each deck that has a newer usable page taken from that."""
+    fetches = parsed.drop("html").withColumn("submitted_at", F.col("fetched_at"))
+    newer = materialize(current_decklists(newer_decks(fetches, stored, "submitted_at"), registry))
+    replaced = materialize_lookup(newer.select("deck_id").distinct(), 64)
+    kept = attach(distinct_lines(stored.select(*LINE_COLUMNS)), replaced, ["deck_id"], "left_anti")
+    return kept.unionByName(newer.select(*LINE_COLUMNS))

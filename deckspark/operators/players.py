@@ -106,6 +106,13 @@ def assign_player_ids(
     return settled.unionByName(_lowest_free_ids(waiting, counts["waiting"], taken, ids))
 
 
+def ids_for_everyone(candidates: DataFrame, lines: DataFrame, registry: DataFrame) -> DataFrame:
+    """``assign_player_ids`` for the usernames of both tables, keeping clear of the lines' ids."""
+    accounts = materialize(accounts_on_lines(lines).distinct())
+    usernames = candidates.select("username").unionByName(accounts.select("username"))
+    return assign_player_ids(usernames, registry, reserved=accounts)
+
+
 def verify_assignment(assigned: DataFrame) -> None:
     """Raise unless each new player has an id that no other new player has."""
     counts = assigned.where("is_new").agg(F.count("*"), F.count_distinct("player_id"))

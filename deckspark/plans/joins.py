@@ -1,10 +1,13 @@
-"""Lookup joins whose hot keys adaptive execution can always split."""
+"""Lookup joins whose hot keys can be split, and a sieve that spares most rows a shuffle."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A sieve has at most this many rows of 64 bits, which bounds its broadcast.
+SIEVE_WORDS = 2**20
+
 _KEY_HASH = "_key_hash"
 
 
@@ -23,3 +26,26 @@ def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "le
     )
     own = rows.columns
     return joined.select(*own, *(name for name in joined.columns if name not in (*own, _KEY_HASH)))
+
+
+def _word_and_bit(key: str) -> tuple[Column, Column]:
+    hashed = F.xxhash64(key)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
+    return F.pmod(F.shiftright(hashed, 6), SIEVE_WORDS), bit
+
+
+def sieve_of(keys: DataFrame, key: str) -> DataFrame:
+    """A Bloom filter of the values of ``key``, as a table of bounded size."""
+    word, bit = _word_and_bit(key)
+    return keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+
+
+def sift(rows: DataFrame, sieve: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` may be in the sieve, and those whose key isn't, without a shuffle.
+
+    The plan is the same at any size: a fuller sieve only puts more rows in the first part.
+    """
+    word, bit = _word_and_bit(key)
+    joined = rows.join(F.broadcast(sieve), word == F.col("_word"), "left")
+    maybe = F.zeroifnull("_bits").bitwiseAND(bit) != 0
+    return joined.where(maybe).select(rows.columns), joined.where(~maybe).select(rows.columns)

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from deckspark.jobs import players as jobs
+from deckspark.jobs import steps
 from deckspark.operators import players
 from deckspark.sources.tables import open_table
 from tests.support import frame, line, moment, rows_of, write_tables
@@ -33,6 +34,14 @@ def test_collisions_are_resolved_until_the_range_is_exactly_full(spark):
     }
 
 
+def test_preview_avoids_the_ids_on_stored_lines_as_the_assignment_does(spark, tmp_path):
+    drawn = players.assign_player_ids(usernames(spark, 1)).first().player_id
+    holder = line("1", 0, "A", player_id=drawn)
+    source = write_tables(tmp_path, id_candidates=[(None, "Ann", "user0")], deck_lines=[holder])
+    for job in steps.assign_player_ids, jobs.player_id_assign:
+        assert rows_of(job(spark, source)) == {("user0", 1_000_000_001, True): 1}
+
+
 def test_assignment_fails_rather_than_leave_a_player_out(spark):
     registry = frame(spark, "id_registry", [(100, "taken")])
     with pytest.raises(players.AssignmentError, match="are free"):

@@ -6,6 +6,7 @@ from hypothesis import strategies as st
 
 from deckspark.functions.zones import zone_named
 from deckspark.operators import lines, reports
+from deckspark.plans import joins
 from tests.support import frame, line, rows_of
 
 OWL = "Owl, the Guide"
@@ -76,9 +77,9 @@ def test_totals_do_not_overflow_an_int(spark):
     assert rows_of(reports.card_totals(deck)) == {("A", 3, 3 * most, 3 * most, 0, 0): 1}
 
 
-@pytest.mark.parametrize("largest_broadcast", [0, lines.LARGEST_BROADCAST_BYTES])
-def test_repeats_are_dropped_with_and_without_a_broadcast(spark, monkeypatch, largest_broadcast):
-    monkeypatch.setattr(lines, "LARGEST_BROADCAST_BYTES", largest_broadcast)
+@pytest.mark.parametrize("sieve_words", [1, joins.SIEVE_WORDS])
+def test_repeats_are_dropped_however_full_the_sieve_is(spark, monkeypatch, sieve_words):
+    monkeypatch.setattr(joins, "SIEVE_WORDS", sieve_words)
     positions = [-(2**31), -65, -1, 0, 31, 32, 63, 64, 127, 2**31 - 1]
     once = [(str(deck), pos) for deck in [*positions, "clean"] for pos in positions]
     twice = [(str(pos), pos) for pos in positions]
