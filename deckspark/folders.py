@@ -42,6 +42,15 @@ def names_in(spark: SparkSession, path: str) -> Iterator[str]:
     return (entry.getPath().getName() for entry in entries)
 
 
+def files_below(spark: SparkSession, path: str) -> Iterator[tuple[str, int, int]]:
+    """The path, size and modification time in milliseconds of each file, one at a time."""
+    file_system, location = _locate(spark, path)
+    files = file_system.listFiles(location, True)
+    while files.hasNext():
+        status = files.next()
+        yield status.getPath().toUri().getPath(), status.getLen(), status.getModificationTime()
+
+
 def size_of(spark: SparkSession, path: str) -> int:
     """The bytes of all files below ``path``."""
     file_system, location = _locate(spark, path)
@@ -90,19 +99,26 @@ def move_into_place(spark: SparkSession, finished: str, target: str) -> None:
         raise OSError(f"could not rename {finished} to {target}")
 
 
-class TemporaryFolder:
-    """A folder made here under a new name, and removed at the latest when the application ends.
+class OwnFolder:
+    """A folder whose name is made up here, by filling ``{}`` in ``name`` with a random id.
 
-    It is the only thing that the library ever removes.
+    Such folders are the only things that the library ever removes.
     """
 
-    def __init__(self, spark: SparkSession, parent: str):
-        self.path = f"{parent.rstrip('/')}/deckspark-{uuid.uuid4().hex}"
+    def __init__(self, spark: SparkSession, parent: str, name: str):
+        self.path = f"{parent.rstrip('/')}/{name.format(uuid.uuid4().hex)}"
         self._file_system, self._location = _locate(spark, self.path)
         self._file_system.mkdirs(self._location)
-        self._file_system.deleteOnExit(self._location)
 
     def remove(self) -> None:
         """Remove the folder now."""
         self._file_system.delete(self._location, True)
         self._file_system.cancelDeleteOnExit(self._location)
+
+
+class TemporaryFolder(OwnFolder):
+    """An ``OwnFolder`` that is removed at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, parent, "deckspark-{}")
+        self._file_system.deleteOnExit(self._location)

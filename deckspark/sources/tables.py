@@ -2,16 +2,17 @@
 
 Plain Parquet can't replace rows, and overwriting a folder destroys it before the new rows are
 there. So every write goes to a new numbered folder, which counts once Spark has left its
-``_SUCCESS`` marker in it. Nothing is changed or removed in place. One job writes a table at a
-time.
+``_SUCCESS`` marker in it. Nothing is changed in place. One job writes a table at a time.
+
+A table that has grown large is kept in buckets by a hash of its key, so that a lookup reads only
+the buckets of its keys.
 """
 
 import re
-import uuid
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,14 +25,20 @@ from deckspark.sources.inputs import no_rows
 CHANGES_PER_CHECK = 24
 SHARE_WORTH_FOLDING = 0.1
 MOST_CHANGES = 1_000
+BUCKET_BYTES = 2**28
+MOST_BUCKETS = 2**14
+# Superseded versions this recent are left for readers that may still be on them.
+VERSIONS_KEPT = 100
 
-_FOLDER_NAME = re.compile(r"v([0-9]+)-(snapshot|changes)-[0-9a-f]+")
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+_FOLDER_NAME = re.compile(r"v([0-9]+)-(snapshot|changes)-[0-9a-f]+(?:-in([0-9]+))?")
 
 
 class _Version(NamedTuple):
     number: int
     kind: str
     path: str
+    buckets: int
 
 
 class Table:
@@ -54,6 +61,7 @@ class Table:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.key = list(key)
         self.changes_per_check = changes_per_check
+        self._own: dict[str, folders.OwnFolder] = {}
 
     def next_version(self) -> int:
         """The number that the next write takes; 0 for a table never written."""
@@ -61,28 +69,23 @@ class Table:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a version; empty if unwritten."""
-        versions = self._live(before)
-        if not versions:
-            return no_rows(self.spark, self.schema)
-        snapshot = self.spark.read.schema(self.schema).parquet(versions[0].path)
-        if len(versions) == 1:
-            return snapshot
-        marked = StructType(list(self.schema)).add("_version", "long").add("_removed", "boolean")
-        changes = self.spark.read.schema(marked).parquet(*(each.path for each in versions[1:]))
-        return self._merged(snapshot, changes)
+        return self._rows(self._live(before))
 
     def lookup(self, keys: DataFrame, before: int | None = None) -> DataFrame:
         """``read``, but only for ``keys``, which holds the key or its first columns.
 
-        The keys' range is pushed down. A delivery mostly holds recent ids, and both changes and
-        compacted snapshots keep nearby keys together, so most of a long history is skipped.
+        For a whole key, only its buckets are read. The keys' range is pushed down as well: a
+        delivery mostly holds recent ids, and compacted snapshots keep nearby keys together.
         """
-        if not self._live(before):
+        versions, touched = self._live(before), None
+        if not versions:
             return no_rows(self.spark, self.schema)
         given = [name for name in self.key if name in keys.columns]
+        if given == self.key and versions[0].buckets > 1:
+            (touched,) = keys.agg(F.collect_set(self._bucket(versions[0].buckets))).first()
         leading = F.col(self.key[0])
         lowest, highest = keys.agg(F.min(leading), F.max(leading)).first()
-        nearby = self.read(before).where(leading.between(lowest, highest))
+        nearby = self._rows(versions, touched).where(leading.between(lowest, highest))
         return attach(nearby, keys.select(*given).distinct(), given, "left_semi")
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
@@ -113,22 +116,57 @@ class Table:
         # The key travels with the changes, so that ``open_table`` can apply them unaided.
         number = F.lit(version).cast("long").alias("_version", metadata={"key": self.key})
         changes = changes.select("*", number)
-        if self._is_due_for_snapshot(*versions):
-            self._write(self._merged(self.read(), changes).sort(*self.key), version, "snapshot")
+        buckets = self._buckets_if_due(*versions)
+        if buckets is None:
+            self._write(changes, version, "changes", versions[0].buckets)
         else:
-            self._write(changes, version, "changes")
+            merged = self._merged(self.read(), changes)
+            ordered = merged if buckets > 1 else merged.sort(*self.key)
+            self._write(ordered, version, "snapshot", buckets)
 
-    def superseded(self) -> list[str]:
-        """Folders that neither a reader nor a replay of the last write needs, for expiry."""
-        needed = self._live(before=self.next_version() - 1)
+    def superseded(self, kept: int = 1) -> list[str]:
+        """Folders needed neither to read the last ``kept`` versions nor to replay them."""
+        needed = self._live(before=self.next_version() - kept)
         oldest = needed[0].number if needed else 0
         return [version.path for version in self._listed() if version.number < oldest]
 
-    def _is_due_for_snapshot(self, snapshot: _Version, *changes: _Version) -> bool:
-        if not changes or len(changes) % self.changes_per_check:
-            return False
+    def expire(self, kept: int = VERSIONS_KEPT) -> None:
+        """Remove those ``superseded`` folders that this very object wrote, as a stream must."""
+        if len(self._own) > kept:
+            for path in self._own.keys() & self.superseded(kept):
+                self._own.pop(path).remove()
+
+    def _buckets_if_due(self, snapshot: _Version, *changes: _Version) -> int | None:
+        """The buckets of a new snapshot, if changes have piled up or the old ones are too few."""
+        if len(changes) % self.changes_per_check:
+            return None
         whole, *parts = (folders.size_of(self.spark, each.path) for each in (snapshot, *changes))
-        return sum(parts) >= SHARE_WORTH_FOLDING * whole or len(parts) >= MOST_CHANGES
+        buckets = min(1 + (whole + sum(parts)) // BUCKET_BYTES, MOST_BUCKETS)
+        piled_up = sum(parts) >= SHARE_WORTH_FOLDING * whole or len(parts) >= MOST_CHANGES
+        return buckets if (parts and piled_up) or buckets > 2 * snapshot.buckets else None
+
+    def _bucket(self, buckets: int) -> Column:
+        typed = (F.col(name).cast(self.schema[name].dataType) for name in self.key)
+        return F.pmod(F.xxhash64(*typed), buckets)
+
+    def _rows(self, versions: list[_Version], touched: list[int] | None = None) -> DataFrame:
+        def scan(of: list[_Version], schema: StructType) -> DataFrame:
+            paths = [version.path for version in of]
+            if touched is not None:
+                wanted = {f"_bucket={bucket}" for bucket in touched}
+                paths = [
+                    f"{path}/{name}"
+                    for path in paths
+                    for name in wanted.intersection(folders.names_in(self.spark, path))
+                ]
+            reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
+            return reader.parquet(*paths) if paths else no_rows(self.spark, schema)
+
+        snapshot = scan(versions[:1], self.schema)
+        if len(versions) <= 1:
+            return snapshot
+        marked = StructType(list(self.schema)).add("_version", "long").add("_removed", "boolean")
+        return self._merged(snapshot, scan(versions[1:], marked))
 
     def _merged(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         newest = changes.groupBy(*self.key).agg(F.max("_version").alias("_version"))
@@ -139,7 +177,9 @@ class Table:
 
     def _listed(self) -> list[_Version]:
         matches = map(_FOLDER_NAME.fullmatch, folders.names_in(self.spark, self.path))
-        return sorted(_Version(int(m[1]), m[2], f"{self.path}/{m[0]}") for m in matches if m)
+        return sorted(
+            _Version(int(m[1]), m[2], f"{self.path}/{m[0]}", int(m[3] or 1)) for m in matches if m
+        )
 
     def _newest_first(self) -> Iterator[_Version]:
         for version in reversed(self._listed()):
@@ -156,10 +196,16 @@ class Table:
                     break
         return live
 
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        folder = f"{self.path}/v{version:08d}-{kind}-{uuid.uuid4().hex[:12]}"
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(folder)
+    def _write(self, rows: DataFrame, version: int, kind: str, buckets: int = 1) -> None:
+        name = f"v{version:08d}-{kind}-{{}}" + f"-in{buckets}" * (buckets > 1)
+        folder, writer = folders.OwnFolder(self.spark, self.path, name), rows.write
+        self._own[folder.path] = folder
+        if buckets > 1:
+            # Without rows there would be no bucket, and so no file to tell the schema.
+            rows.limit(0).write.option(_MARK_SUCCESS, "false").parquet(folder.path, mode="append")
+            dealt = rows.withColumn("_bucket", self._bucket(buckets)).hint("rebalance", "_bucket")
+            writer = dealt.sortWithinPartitions("_bucket", *self.key).write.partitionBy("_bucket")
+        writer.option(_MARK_SUCCESS, "true").parquet(folder.path, mode="append")
 
 
 def open_table(spark: SparkSession, path: str) -> Table:
@@ -167,7 +213,8 @@ def open_table(spark: SparkSession, path: str) -> Table:
     versions = Table(spark, path, StructType())._live()
     if not versions:
         raise FileNotFoundError(f"no table has been written to {path}")
-    fields = {field.name: field for field in spark.read.parquet(versions[-1].path).schema}
+    newest = spark.read.parquet(f"{versions[-1].path}/*.parquet")
+    fields = {field.name: field for field in newest.schema}
     key = fields["_version"].metadata["key"] if len(versions) > 1 else ()
     own = (field for name, field in fields.items() if name not in ("_version", "_removed"))
     return Table(spark, path, StructType(list(own)), key)

@@ -55,7 +55,7 @@ def data_folders(tmp_path_factory):
     """The supplied tables by scale, beside awkward and empty ones that the tests build."""
     supplied = Path(os.environ["TEST_DATA_DIR"])
     return {
-        **{scale: str(supplied / scale) for scale in ("sf0.001", "sf0.01", "sf0.1")},
+        **{scale: str(supplied / scale) for scale in ("sf0.001", "sf0.01", "sf0.1", "odd")},
         "awkward": write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables()),
         "empty": write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(TABLES, ())),
     }
@@ -69,8 +69,8 @@ def stop_at_write(monkeypatch):
     def stopping(nth: int):
         write, attempts = Table._write, itertools.count(1)
 
-        def dying(table, rows, version, kind):
-            write(table, rows, version, kind)
+        def dying(table, rows, version, *layout):
+            write(table, rows, version, *layout)
             if next(attempts) == nth:
                 for marker in Path(table.path).glob(f"v{version:08d}-*/_SUCCESS"):
                     marker.unlink()
