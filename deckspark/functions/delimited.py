@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _RECORD_FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"(?!\A\x{{FEFF}}|\r?\n|\z){_RECORD_FIELD}(?:,{_RECORD_FIELD})*+"
+_WHOLE_LINES = rf'\A(?:(?:{_QUOTED}|(?!"))[^,\n]*+[,\n])*+\z'
 _FIELD_AND_COMMA = rf"((?:{_QUOTED})?+[^,]*+),"
 
 
@@ -27,6 +28,11 @@ def first_record(text: Column) -> Column:
     return F.regexp_substr(text, F.lit(_RECORD))
 
 
+def ends_outside_quotes(lines: Column) -> Column:
+    """Whether every quoted field that these LF-terminated lines open is also closed in them."""
+    return ~lines.contains('"') | lines.rlike(_WHOLE_LINES)
+
+
 def _unquoted(field: Column) -> Column:
     inside = field.substr(F.lit(2), F.length(field) - 2)
     is_quoted = field.startswith('"') & field.endswith('"')

@@ -95,7 +95,8 @@ def _reject_reason() -> Column:
     labels = F.size("labels")
     uncounted = (F.size("counts") < labels) | F.exists(F.slice("counts", 1, labels), F.isnull)
     return (
-        F.when(F.col("is_blank"), "no_html")
+        F.when(F.col("hidden"), "hidden_file")
+        .when(F.col("is_blank"), "no_html")
         .when(any_null(PLAYER), "no_player")
         .when(any_null(TOURNAMENT), "no_tournament")
         .when(F.array_contains("cards", ""), "bad_card")
@@ -116,6 +117,8 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     kinds, contents = markup.table_cells(F.col("page"), f"({cell_classes})")
     texts = F.transform(F.zip_with("kinds", contents, _cell_value), markup.without_tags)
 
+    if "hidden" not in pages.columns:
+        pages = pages.withColumn("hidden", F.lit(False))
     parsed = pages.withColumn("is_blank", F.coalesce("html", F.lit("")) == "")
     parsed = evaluated_once(_with_links(parsed), kinds=kinds)
     parsed = evaluated_once(parsed, texts=texts)

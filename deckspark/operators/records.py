@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deckspark.functions.arrays import let, map_runs
-from deckspark.functions.delimited import csv_fields, csv_records, first_record
+from deckspark.functions.delimited import csv_fields, csv_records, ends_outside_quotes, first_record
 from deckspark.functions.text import blank_to_null, to_flag, to_integer
 from deckspark.plans.joins import attach
 from deckspark.plans.ordered import with_previous, with_total_before
-from deckspark.plans.staging import evaluated_once, materialize
+from deckspark.plans.staging import evaluated_once, materialize, release
 from deckspark.schemas import DECKLIST_COLUMNS, DECKLIST_LAYOUT
 
 # The columns without which neither reports nor exports can use a file.
@@ -18,7 +18,7 @@ REQUIRED_HEADERS = ("Card", "Sideboard", "Companion", "Player_Name")
 
 LINES_PER_BLOCK = 5_000
 
-RECORD_PLACE = ("file_name", "part", "record_no")
+RECORD_PLACE = ("file_name", "record_no")
 
 
 def _joined_in_order(*order: str) -> Column:
@@ -26,42 +26,59 @@ def _joined_in_order(*order: str) -> Column:
     return F.array_join(ordered["text"], "").alias("text")
 
 
-def _ends_outside_quotes(text: Column) -> Column:
-    """True if the last undoubled quote can't have opened a field; null if there is none."""
-    undoubled = F.replace(text, F.lit('""'))
-    before = F.split_part(undoubled, F.lit('"'), F.lit(-2))
-    may_open = F.right(before, F.lit(1)).isin("", ",", "\n")
-    return F.when(undoubled.contains('"'), ~may_open)
+def _with_parts(outline: DataFrame, file: list[str], order: list[str]) -> DataFrame:
+    """Number the ``part`` of each block, starting a new one wherever no quoted field is open.
+
+    A block says whether it leaves a field open, both ``if_closed`` and ``if_open`` before it. So
+    it settles the matter, passes it on or flips it, and running values give the true state.
+    """
+    flips = (F.col("if_closed") & ~F.col("if_open")).cast("int")
+    outline = with_total_before(outline, file, order, flips, "flips")
+    flipped = (F.col("flips") + flips) % 2 == 1
+    settled = F.when(F.col("if_closed") == F.col("if_open"), F.col("if_open") != flipped)
+    outline = with_previous(outline.withColumn("settled", settled), file, order, "settled", "was")
+    ends_part = F.coalesce("settled", "was", F.lit(False)) == flipped
+    parts = with_total_before(outline, file, order, ends_part.cast("int"), "part")
+    return parts.select(*file, *order, "part")
 
 
 def parts_from_lines(lines: DataFrame) -> DataFrame:
-    """Regroup the lines of large files into small CSV texts: ``file_name, part, csv_text``.
+    """Regroup the lines of large files into small CSV texts: ``file_name, skipped, csv_text``.
 
     ``lines`` has ``file_name, text``, in the order of ``split, at``. They are gathered into
-    blocks, and a block that may end inside a quoted field stays with the next. Telling that by
-    the nearest quote, not by a count from the start, confines the effect of a stray one. Each
-    part gets a copy of the header.
+    blocks, and a block that ends inside a quoted field stays with the next. Each later part gets
+    a copy of the header, and the number of records ``skipped`` between that and its own.
     """
-    file, order = ["file_name"], ["split", "block"]
+    file, order, text = ["file_name"], ["split", "block"], F.col("text")
     blocks = materialize(
         lines.withColumn("text", F.concat("text", F.lit("\n")))
         .groupBy(*file, "split", F.floor(F.col("at") / LINES_PER_BLOCK).alias("block"))
         .agg(_joined_in_order("at"))
-        .withColumn("closes", _ends_outside_quotes(F.col("text")))
+        .withColumn("if_closed", ~ends_outside_quotes(text))
+        .withColumn("if_open", ~ends_outside_quotes(F.concat(F.lit('"'), text)))
     )
-    outline = with_previous(blocks.drop("text"), file, order, "closes", "was_closed")
-    ends_part = F.coalesce("closes", "was_closed", F.lit(True)).cast("int")
-    parts = (
-        blocks.join(with_total_before(outline, file, order, ends_part, "part"), [*file, *order])
+    parts = materialize(
+        blocks.join(_with_parts(blocks.drop("text"), file, order), [*file, *order])
         .groupBy(*file, "part")
         .agg(_joined_in_order(*order))
-        .withColumn("opening", first_record(F.col("text")))
-        .dropna()
+        .withColumns({"opening": first_record(text), "records": F.size(csv_records(text))})
+    )
+    release(blocks)
+    outline = with_total_before(parts.drop("text"), file, ["part"], F.col("records"), "before")
+    leading = outline.where(F.col("before") == 0)
+    headers = leading.groupBy(*file).agg(F.max("opening").alias("header"))
+    headed = attach(outline.select(*file, "part", "before"), headers, file)
+    is_later = F.col("before") > 0
+    stands_for_blank_file = F.col("header").isNull() & (F.col("part") == 0)
+    return (
+        parts.join(headed, [*file, "part"])
+        .where((F.col("records") > 0) | stands_for_blank_file)
+        .select(
+            *file,
+            F.when(is_later, F.col("before") - 1).alias("skipped"),
+            F.concat_ws("\n", F.when(is_later, F.col("header")), text).alias("csv_text"),
+        )
     )
-    headers = parts.groupBy(*file).agg(F.min(F.struct("part", "opening")).alias("header"))
-    header = F.when(F.col("part") > F.col("header.part"), F.col("header.opening"))
-    text = F.concat_ws("\n", header, "text").alias("csv_text")
-    return attach(parts, headers, file).select(*file, "part", text)
 
 
 def _typed(field: Column, kind: str) -> Column:
@@ -76,7 +93,11 @@ def _with_headers(files: DataFrame) -> DataFrame:
     files = evaluated_once(files, records=csv_records(text))
     files = evaluated_once(files, header=csv_fields(F.get("records", 0)))
     missing = F.array_except(F.lit(list(REQUIRED_HEADERS)), "header")
-    fault = F.when(F.size("records") == 0, "empty_file").when(F.size(missing) > 0, "missing_column")
+    fault = (
+        F.when(F.col("hidden"), "hidden_file")
+        .when(F.size("records") == 0, "empty_file")
+        .when(F.size(missing) > 0, "missing_column")
+    )
     places = [F.array_position("header", title).cast("int") - 1 for _, title, _ in DECKLIST_LAYOUT]
     return files.withColumns({"fault": fault, "places": F.array(*places)})
 
@@ -90,7 +111,7 @@ def _runs(files: DataFrame) -> DataFrame:
     def runs_of(records: Column) -> Column:
         def run(start: Column, length: Column) -> Column:
             return F.struct(
-                (start + is_readable.cast("int")).alias("record_no"),
+                (start + is_readable.cast("int") + F.zeroifnull("skipped")).alias("record_no"),
                 length.alias("repeats"),
                 F.get(records, start).alias("record"),
             )
@@ -98,20 +119,21 @@ def _runs(files: DataFrame) -> DataFrame:
         return map_runs(records, operator.eq, run)
 
     runs = F.inline(let(shown, runs_of))
-    return files.select("file_name", "part", "header", "places", "fault", runs)
+    once = files.where(is_readable | F.col("skipped").isNull())
+    return once.select("file_name", "header", "places", "fault", runs)
 
 
 def parse_decklist_files(files: DataFrame) -> DataFrame:
     """Split and type ``file_name, csv_text`` rows, each file under its own header.
 
     Files hold a record per physical card, so equal records come in runs. A run is parsed once
-    and gives one row: ``record_no`` is where it starts in its ``part`` of the file (the header
-    is 0), and ``repeats`` is its length, which reports can use as a weight. ``reason`` is null
-    if it is readable, else ``empty_file``, ``missing_column``, ``repeated_header`` or
+    and gives one row: ``record_no`` is where it starts in the file (the header is 0), and
+    ``repeats`` is its length, which reports can use as a weight. ``reason`` is null if it is
+    readable, else ``hidden_file``, ``empty_file``, ``missing_column``, ``repeated_header`` or
     ``field_count``; only then is the text kept, in ``record``.
     """
-    if "part" not in files.columns:
-        files = files.withColumn("part", F.lit(0).cast("bigint"))
+    optional = {"hidden": F.lit(False), "skipped": F.lit(None).cast("bigint")}
+    files = files.withColumns({n: value for n, value in optional.items() if n not in files.columns})
     runs = evaluated_once(_runs(_with_headers(files)), fields=csv_fields(F.col("record")))
     reason = F.coalesce(
         "fault",
@@ -132,14 +154,18 @@ def accepted_runs(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNull()).drop("record", "reason")
 
 
-def accepted_records(parsed: DataFrame, numbered: bool = False) -> DataFrame:
-    """One typed row per readable record; ``numbered`` keeps its ``part`` and ``record_no``."""
+def _each_record(runs: DataFrame) -> DataFrame:
     numbers = F.sequence("record_no", F.col("record_no") + F.col("repeats") - 1)
-    records = accepted_runs(parsed).withColumn("record_no", F.explode(numbers))
+    return runs.withColumn("record_no", F.explode(numbers))
+
+
+def accepted_records(parsed: DataFrame, numbered: bool = False) -> DataFrame:
+    """One typed row per readable record; ``numbered`` keeps its ``record_no``."""
+    records = _each_record(accepted_runs(parsed))
     return records.select(*(RECORD_PLACE if numbered else ["file_name"]), *DECKLIST_COLUMNS)
 
 
 def rejected_records(parsed: DataFrame) -> DataFrame:
-    """The files and records set aside, with their text and reason."""
-    rejected = parsed.where(F.col("reason").isNotNull())
-    return rejected.select(*RECORD_PLACE, "repeats", "reason", "record")
+    """One row per file or record set aside, with its text and reason."""
+    rejected = _each_record(parsed.where(F.col("reason").isNotNull()))
+    return rejected.select(*RECORD_PLACE, "reason", "record")

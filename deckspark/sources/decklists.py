@@ -1,15 +1,22 @@
 """Decklist files: headed CSV coming in, comma- or space-separated records going out."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deckspark.functions.text import blank_to_null
-from deckspark.operators.records import accepted_records, parse_decklist_files, parts_from_lines
+from deckspark.operators.records import (
+    RECORD_PLACE,
+    accepted_records,
+    parse_decklist_files,
+    parts_from_lines,
+)
 from deckspark.plans.staging import spread
 from deckspark.schemas import DECKLIST_LAYOUT, DECKLIST_RECORD
 from deckspark.session import batched_listing
-from deckspark.sources.documents import load_texts
-from deckspark.sources.inputs import has_table, read_table, stream_table
+from deckspark.sources.documents import load_texts, passed_over
+from deckspark.sources.inputs import file_stream, has_table, read_table, stream_table
 
 # Field separator of each file extension.
 SEPARATORS = {"csv": ",", "txt": " "}
@@ -18,9 +25,8 @@ SEPARATORS = {"csv": ",", "txt": " "}
 RECORDS_PER_FILE = 500_000
 LARGEST_WHOLE_FILE = 64 * 2**20
 
-_CSV_FILES = "*.[cC][sS][vV]"
 _FOLDER_SAFE = r"\A[A-Za-z0-9_-]{1,100}\z"
-_RECORD_ORDER = ("deck_id", "pos", "copy_no", "player_name", "sideboard", "card")
+_RECORD_ORDER = ("deck_id", "pos", *RECORD_PLACE, "copy_no", "player_name", "sideboard", "card")
 _DIALECT = {
     "escape": '"',
     # Left unset, this is NUL, which the writer then drops from quoted values.
@@ -32,34 +38,46 @@ _DIALECT = {
 }
 
 
-def _as_files(texts: DataFrame) -> DataFrame:
-    return texts.select(F.col("name").alias("file_name"), F.col("text").alias("csv_text"))
+def _files_and_lines(spark: SparkSession, reader: Callable, source: str) -> DataFrame:
+    """A row for each small CSV file, and for each line of a large one."""
+    is_small = F.col("size") <= LARGEST_WHOLE_FILE
+    files, lines = (load_texts(spark, reader(), source, ["csv"], whole) for whole in (True, False))
+    return files.where(is_small).union(lines.where(~is_small))
 
 
-def read_decklist_files(spark: SparkSession, source: str) -> DataFrame:
-    """``file_name, csv_text`` from a CSV file, a folder of them, or a data folder's table.
+def as_decklist_files(rows: DataFrame, source: str) -> DataFrame:
+    """Turn a batch of what was read from ``source`` into ``file_name, csv_text``.
 
-    A file above ``LARGEST_WHOLE_FILE`` is read by many tasks, and comes as several rows that
-    ``part`` numbers and that each start with its header.
+    A file above ``LARGEST_WHOLE_FILE`` is read by many tasks, and comes as several parts that
+    each start with its header. Empty and ``hidden`` files get a row without text.
     """
-    if has_table(spark, source, "decklist_files"):
-        return spread(read_table(spark, source, "decklist_files"))
+    if "csv_text" in rows.columns:
+        return spread(rows)
+    rows = rows.withColumnRenamed("name", "file_name")
     is_small = F.col("size") <= LARGEST_WHOLE_FILE
-    files = _as_files(load_texts(spark, spark.read, source, _CSV_FILES).where(is_small))
-    lines = load_texts(spark, spark.read, source, _CSV_FILES, whole=False).where(~is_small)
+    unread = passed_over(rows.sparkSession, source, ["csv"]).withColumnRenamed("name", "file_name")
+    files = rows.where(is_small).select("file_name", F.col("text").alias("csv_text"))
+    files = files.unionByName(unread.drop("modified_at"), allowMissingColumns=True)
+    lines = rows.where(~is_small)
     if lines.isEmpty():
         return files
     position = F.monotonically_increasing_id().alias("at")
-    numbered = lines.select(F.col("name").alias("file_name"), "split", position, "text")
-    return files.withColumn("part", F.lit(0)).unionByName(parts_from_lines(numbered))
+    numbered = lines.select("file_name", "split", position, "text")
+    return files.unionByName(parts_from_lines(numbered), allowMissingColumns=True)
+
+
+def read_decklist_files(spark: SparkSession, source: str) -> DataFrame:
+    """``as_decklist_files`` of a CSV file, a folder of them, or a data folder's table."""
+    if has_table(spark, source, "decklist_files"):
+        return as_decklist_files(read_table(spark, source, "decklist_files"), source)
+    return as_decklist_files(_files_and_lines(spark, lambda: spark.read, source), source)
 
 
 def stream_decklist_files(spark: SparkSession, source: str, **options) -> DataFrame:
-    """``read_decklist_files`` as a stream of new files; ``options`` go to the file source."""
+    """New CSV files as a stream, whose batches are for ``as_decklist_files``."""
     if has_table(spark, source, "decklist_files"):
         return stream_table(spark, source, "decklist_files", **options)
-    reader = spark.readStream.options(**options)
-    return _as_files(load_texts(spark, reader, source, _CSV_FILES))
+    return _files_and_lines(spark, lambda: file_stream(spark, **options), source)
 
 
 def read_decklists(spark: SparkSession, source: str) -> DataFrame:
@@ -80,9 +98,9 @@ def write_decklists(
 ) -> None:
     """Append the nine decklist columns to files in ``path/tournament=<number>/``.
 
-    Tasks get even ranges of the sorted records, so a small tournament makes about one file and
-    a league is shared between many tasks. With ``header``, csv output can be read again by
-    ``read_decklists``.
+    The rows are evaluated once. They are dealt out by tournament and rebalanced by measured size,
+    so a small tournament makes one file and a league is shared between many tasks. With
+    ``header``, csv output can be read again by ``read_decklists``.
     """
     kind = file_type(extension)
     number = F.col("tournament_number")
@@ -91,7 +109,7 @@ def write_decklists(
     order = [name for name in _RECORD_ORDER if name in rows.columns]
     (
         rows.withColumns({"tournament": folder, "companion": spelled})
-        .repartitionByRange("tournament", *order)
+        .hint("rebalance", "tournament")
         .sortWithinPartitions("tournament", *order)
         .select("tournament", *(F.col(name).alias(title) for name, title, _ in DECKLIST_LAYOUT))
         .write.mode("append")

@@ -1,7 +1,11 @@
-"""Folders of text files, read as one row per file or per line."""
+"""Folders of text files, read as one row per file or per line, with every file accounted for."""
 
 import re
+from collections.abc import Sequence
+from itertools import chain
 
+import pyarrow as pa
+from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -10,27 +14,34 @@ from deckspark import folders
 from deckspark.session import batched_listing
 
 _SCHEME_AND_HOST = r"\A[^/]*(?://[^/]*)?"
+# The names of files and folders that Spark's readers don't look at.
+_HIDDEN = r"(?:\A|/)(?:\.|_[^=/]*(?:/|\Z))"
+
+
+def _root(spark: SparkSession, source: str) -> str:
+    return re.sub(_SCHEME_AND_HOST, "", folders.full_path(spark, source)).rstrip("/")
 
 
 def load_texts(
     spark: SparkSession,
     reader: DataFrameReader | DataStreamReader,
     source: str,
-    pattern: str,
+    extensions: Sequence[str],
     whole: bool = True,
 ) -> DataFrame:
-    """The ``text`` of one UTF-8 file, or of a folder's files matching ``pattern``.
+    """The ``text`` of one UTF-8 file, or of a folder's files with these extensions in any case.
 
     A row is a ``whole`` file or else one line, with the file's ``name`` below ``source``, its
     ``size`` and ``modified_at``, and the offset of the ``split`` that the row was read from.
-    Spark passes over files of zero bytes and those whose name starts with ``_`` or ``.``.
+    The files that give no row are those of ``passed_over``.
     """
     address = F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, "")
     path = F.url_decode(F.replace(address, F.lit("+"), F.lit("%2B")))
     if folders.is_folder(spark, source):
+        either_case = ("".join(f"[{c}{c.upper()}]" for c in each) for each in extensions)
+        pattern = f"*.{{{','.join(either_case)}}}"
         reader = reader.options(recursiveFileLookup=True, pathGlobFilter=pattern)
-        root = re.sub(_SCHEME_AND_HOST, "", folders.full_path(spark, source)).rstrip("/")
-        name = F.substr(path, F.lit(len(root) + 2))
+        name = F.substr(path, F.lit(len(_root(spark, source)) + 2))
     else:
         name = F.substring_index(path, "/", -1)
     with batched_listing(spark):
@@ -42,3 +53,47 @@ def load_texts(
         F.col("_metadata.file_block_start").alias("split"),
         F.make_valid_utf8("value").alias("text"),
     )
+
+
+def passed_over(spark: SparkSession, source: str, extensions: Sequence[str]) -> DataFrame:
+    """``name, modified_at, hidden`` of the files that ``load_texts`` doesn't see.
+
+    They have zero bytes, or are ``hidden`` by a leading ``_`` or ``.`` in their path. Such names
+    usually mark drafts and backups, so these files are reported and not read. Tasks list the
+    subfolders; a store that only Spark can reach is gone through here, an entry at a time.
+    """
+    suffixes = tuple(f".{extension}" for extension in extensions)
+    layout = pa.schema({"name": pa.string(), "millis": pa.int64(), "hidden": pa.bool_()})
+
+    def among(files, root: str) -> pa.RecordBatch:
+        rows = []
+        for path, size, millis in files:
+            name = path[len(root) + 1 :] or path.rpartition("/")[2]
+            hidden = re.search(_HIDDEN, name) is not None
+            if name.lower().endswith(suffixes) and (hidden or size == 0):
+                rows.append({"name": name, "millis": millis, "hidden": hidden})
+        return pa.RecordBatch.from_pylist(rows, layout)
+
+    def subfolders(batches):
+        for _ in batches:
+            is_file = file_system.get_file_info(root).is_file
+            entries = [] if is_file else file_system.get_file_info(FileSelector(root))
+            yield pa.record_batch({"path": [root, *(e.path for e in entries if not e.is_file)]})
+
+    def listed(batches):
+        for path in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
+            entries = [file_system.get_file_info(path)]
+            if not entries[0].is_file:
+                entries = file_system.get_file_info(FileSelector(path, recursive=path != root))
+            yield among(((e.path, e.size, e.mtime_ns // 10**6) for e in entries if e.is_file), root)
+
+    try:
+        file_system, root = folders.task_storage(spark, source)
+    except OSError:
+        batch = among(folders.files_below(spark, source), _root(spark, source))
+        found = spark.createDataFrame(pa.Table.from_batches([batch]))
+    else:
+        places = spark.range(0, 1, 1, 1).mapInArrow(subfolders, "path string")
+        dealt = places.repartition(spark.sparkContext.defaultParallelism)
+        found = dealt.mapInArrow(listed, "name string, millis long, hidden boolean")
+    return found.select("name", F.timestamp_millis("millis").alias("modified_at"), "hidden")

@@ -2,11 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from deckspark import folders
 from deckspark.schemas import TABLES
 
+# Left to itself, Spark ignores files dated more than a week before the newest that it has seen.
+ANY_FILE_AGE = "3650000d"
+
 
 class SchemaError(ValueError):
     """An input table is missing, lacks a column or holds it under another type."""
@@ -46,13 +50,18 @@ def read_registry(spark: SparkSession, source: str) -> DataFrame:
     return no_rows(spark, TABLES["id_registry"])
 
 
+def file_stream(spark: SparkSession, **options) -> DataStreamReader:
+    """The reader behind every stream, which takes each new path however old its file is."""
+    return spark.readStream.options(maxFileAge=ANY_FILE_AGE, **options)
+
+
 def stream_table(spark: SparkSession, source: str, name: str, **options) -> DataFrame:
     """Follow an input table as files are added to it; ``options`` go to the file source."""
     path = table_path(source, name)
     if not folders.is_folder(spark, path):
         # The file source wants a folder or a pattern, so a single file is named by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
-    return spark.readStream.schema(TABLES[name]).options(**options).parquet(path)
+    return file_stream(spark, **options).schema(TABLES[name]).parquet(path)
 
 
 def check_tables(spark: SparkSession, source: str, *names: str) -> None:

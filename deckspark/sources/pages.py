@@ -1,33 +1,44 @@
-"""Stored deck pages: the ``deck_pages`` table, or a folder of ``<deck id>.html`` files."""
+"""Stored deck pages: the ``deck_pages`` table, or a folder of ``<deck id>.html`` files.
+
+Give every fetch a path of its own, in any subfolder: ``2024-05-01T09/123.html``. A stream knows
+files by their path, so it doesn't notice a page that is overwritten in place.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deckspark.plans.staging import spread
-from deckspark.sources.documents import load_texts
-from deckspark.sources.inputs import has_table, read_table, stream_table
+from deckspark.sources.documents import load_texts, passed_over
+from deckspark.sources.inputs import file_stream, has_table, read_table, stream_table
 
-_PAGE_FILES = "*.{html,htm}"
+EXTENSIONS = ("html", "htm")
 
 
 def _as_pages(documents: DataFrame) -> DataFrame:
-    return documents.select(
-        F.regexp_extract("name", r"([^/]*)\.html?\z", 1).alias("deck_id"),
-        F.col("modified_at").alias("fetched_at"),
-        F.col("text").alias("html"),
-    )
+    deck_id = F.regexp_extract("name", r"([^/]*)\.\w+\z", 1)
+    pages = documents.withColumn("name", deck_id).drop("size", "split")
+    names = {"name": "deck_id", "modified_at": "fetched_at", "text": "html"}
+    return pages.withColumnsRenamed(names)
+
+
+def with_unread_pages(pages: DataFrame, source: str) -> DataFrame:
+    """Make a batch of pages ready for parsing, with a row for each empty or ``hidden`` file."""
+    spark = pages.sparkSession
+    if has_table(spark, source, "deck_pages"):
+        return spread(pages)
+    unread = _as_pages(passed_over(spark, source, EXTENSIONS))
+    return pages.unionByName(unread, allowMissingColumns=True)
 
 
 def read_deck_pages(spark: SparkSession, source: str) -> DataFrame:
     """``deck_id, fetched_at, html``. A file's modification time is its fetch time."""
     if has_table(spark, source, "deck_pages"):
-        return spread(read_table(spark, source, "deck_pages"))
-    return _as_pages(load_texts(spark, spark.read, source, _PAGE_FILES))
+        return with_unread_pages(read_table(spark, source, "deck_pages"), source)
+    return with_unread_pages(_as_pages(load_texts(spark, spark.read, source, EXTENSIONS)), source)
 
 
 def stream_deck_pages(spark: SparkSession, source: str, **options) -> DataFrame:
-    """``read_deck_pages`` as a stream; ``options`` go to the file source."""
+    """The pages as a stream, whose batches are for ``with_unread_pages``."""
     if has_table(spark, source, "deck_pages"):
         return stream_table(spark, source, "deck_pages", **options)
-    reader = spark.readStream.options(**options)
-    return _as_pages(load_texts(spark, reader, source, _PAGE_FILES))
+    return _as_pages(load_texts(spark, file_stream(spark, **options), source, EXTENSIONS))

@@ -5,5 +5,6 @@ and returns the table; run it again to take in what came since. With ``every``,
 as ``30 seconds``, it keeps running. ``files_per_batch`` bounds a batch when catching up.
 
 Deliveries come late and twice, with no limit on either, so there are no watermarks: a watermark
-would drop rows. State is kept in RocksDB, off the heap.
+would drop rows. For the same reason no file is too old to be read. State is kept off the heap, in
+RocksDB or in tables of which a batch reads only the buckets that it touches.
 """

@@ -9,13 +9,14 @@ from deckspark.functions.zones import is_played
 from deckspark.operators import exports, pages, records, reports
 from deckspark.operators.lines import ZONE_AND_CARD, newer_decks
 from deckspark.operators.page_parsing import FETCH, parse_pages
+from deckspark.plans.joins import attach
 from deckspark.plans.ranking import latest_per_group
-from deckspark.plans.staging import scratch_folder, spread
+from deckspark.plans.staging import materialized_for_block, scratch_folder
 from deckspark.schemas import CARD_LINE
-from deckspark.sources.decklists import stream_decklist_files
+from deckspark.sources.decklists import as_decklist_files, stream_decklist_files
 from deckspark.sources.inputs import stream_table
-from deckspark.sources.pages import stream_deck_pages
-from deckspark.sources.tables import Table, publish_by_key
+from deckspark.sources.pages import stream_deck_pages, with_unread_pages
+from deckspark.sources.tables import Table
 from deckspark.streaming.runner import batch_limit, run_stream
 
 
@@ -28,20 +29,25 @@ def stream_page_ingest(
 ) -> DataFrame:
     """Keep ``live_card_lines`` at each deck's latest usable page while pages arrive.
 
-    A newer page replaces its deck whole; unusable ones go to ``live_page_quarantine``.
+    A newer page replaces its deck whole; unusable ones go to ``live_page_quarantine``. In a
+    folder, each fetch needs a new path, such as ``<crawl>/<deck id>.html``.
     """
     output = output or scratch_folder(spark)
     schema = f"{CARD_LINE}, fetched_at timestamp"
     table = Table(spark, f"{output}/live_card_lines", schema, ["deck_id"])
+    rejects = "deck_id string, fetched_at timestamp, reason string, html string"
+    quarantine = Table(spark, f"{output}/live_page_quarantine", rejects, FETCH)
+
+    def parse(batch: DataFrame) -> DataFrame:
+        return parse_pages(with_unread_pages(batch, source))
 
     def update(parsed: DataFrame, number: int) -> None:
-        quarantine = f"{output}/live_page_quarantine"
-        publish_by_key(pages.rejected_fetches(parsed), quarantine, FETCH, version=number)
+        quarantine.upsert(pages.rejected_fetches(parsed), version=number)
         newer = newer_decks(parsed, table.lookup(parsed, before=number), "fetched_at")
         table.upsert(pages.current_decklists(newer), version=number)
 
     arriving = stream_deck_pages(spark, source, **batch_limit(files_per_batch))
-    run_stream(arriving, table, update, every, lambda batch: parse_pages(spread(batch)))
+    run_stream(arriving, [table, quarantine], update, every, parse)
     return table.read().drop("player_id")
 
 
@@ -58,19 +64,20 @@ def stream_csv_card_totals(
     """
     output = output or scratch_folder(spark)
     table = Table(spark, f"{output}/live_card_totals", "zone string, card string, total bigint")
+    rejects = "file_name string, record_no bigint, reason string, record string"
+    quarantine = Table(spark, f"{output}/live_decklist_quarantine", rejects, ["file_name"])
 
-    def parse(files: DataFrame) -> DataFrame:
-        return records.parse_decklist_files(spread(files))
+    def parse(batch: DataFrame) -> DataFrame:
+        return records.parse_decklist_files(as_decklist_files(batch, source))
 
     def update(parsed: DataFrame, number: int) -> None:
-        quarantine = f"{output}/live_decklist_quarantine"
-        publish_by_key(records.rejected_records(parsed), quarantine, ["file_name"], version=number)
+        quarantine.upsert(records.rejected_records(parsed), version=number)
         added = reports.zone_totals(records.accepted_runs(parsed), "repeats")
         both = table.read(before=number).unionByName(added)
         table.replace(both.groupBy("zone", "card").agg(F.sum("total").alias("total")), number)
 
     arriving = stream_decklist_files(spark, source, **batch_limit(files_per_batch))
-    run_stream(arriving, table, update, every, parse)
+    run_stream(arriving, [table, quarantine], update, every, parse)
     return table.read()
 
 
@@ -83,28 +90,42 @@ def stream_daily_top_cards(
 ) -> DataFrame:
     """Keep each day's most played cards in ``daily_top_cards``, revising days as late lines come.
 
-    Totals only grow, so a day's new leaders are among its old leaders and the changed cards.
+    ``counted_positions`` remembers which lines have been counted, as a bit mask per deck. Totals
+    only grow, so a day's new leaders are among its old leaders and the changed cards.
     """
     output = output or scratch_folder(spark)
     day = ["submitted_on"]
     schema = "submitted_on date, place int, card string, total bigint"
     table = Table(spark, f"{output}/daily_top_cards", schema, day)
+    card, block = [*day, "card"], ["deck_id", "block"]
+    totals = Table(spark, f"{output}/daily_card_totals", schema.replace("place int, ", ""), card)
+    positions = "deck_id string, block int, mask bigint"
+    masks = Table(spark, f"{output}/counted_positions", positions, block)
 
-    def update(changed: DataFrame, number: int) -> None:
+    def rank(changed: DataFrame, number: int) -> None:
         leaders = table.lookup(changed, before=number).drop("place")
-        contenders = leaders.unionByName(changed).groupBy(*day, "card")
-        totals = contenders.agg(F.max("total").alias("total"))
-        table.upsert(reports.rank_totals(totals, day), version=number)
-
-    totals = (
+        contenders = leaders.unionByName(changed).groupBy(card).agg(F.max("total").alias("total"))
+        table.upsert(reports.rank_totals(contenders, day), version=number)
+
+    def update(lines: DataFrame, number: int) -> None:
+        counted = masks.lookup(lines, before=number)
+        is_new = F.zeroifnull("mask").bitwiseAND(F.col("bit")) == 0
+        new = attach(lines, counted, block).where(is_new).select(*card, F.col("qty").alias("total"))
+        both = totals.lookup(lines, before=number).unionByName(new)
+        sums = both.groupBy(card).agg(F.sum("total").alias("total"))
+        with materialized_for_block(sums, spark) as changed:
+            totals.upsert(changed, version=number)
+            rank(changed, number)
+        bits = counted.unionByName(lines.select(*block, F.col("bit").alias("mask")))
+        masks.upsert(bits.groupBy(block).agg(F.bit_or("mask").alias("mask")), version=number)
+
+    arriving = (
         stream_table(spark, source, "deck_lines", **batch_limit(files_per_batch))
         .where(is_played())
-        .select("deck_id", "pos", "qty", "card", utc_date("submitted_at").alias("submitted_on"))
-        .dropDuplicates(["deck_id", "pos"])
-        .groupBy(*day, "card")
-        .agg(F.sum("qty").alias("total"))
+        .withColumn("submitted_on", utc_date("submitted_at"))
+        .selectExpr(*card, "qty", "deck_id", "pos >> 6 AS block", "1L << (pos & 63) AS bit")
     )
-    run_stream(totals, table, update, every)
+    run_stream(arriving, [table, totals, masks], update, every, lambda batch: batch.distinct())
     return table.read()
 
 
@@ -117,15 +138,30 @@ def stream_current_deck_texts(
 ) -> DataFrame:
     """Keep each account's newest deck as upload text in ``current_deck_texts``.
 
-    A deck's lines may come in several batches, so the state gathers them per deck, and a batch
-    hands on the whole of each deck that it touched.
+    A deck's lines may come in several batches, and a late one may make an old deck the newest. So
+    they are gathered in the table ``deck_contents``, of which a batch reads only its own decks.
     """
     output = output or scratch_folder(spark)
     account, recency = ["player_username"], ["submitted_at", "deck_id"]
     schema = "player_username string, deck_id string, submitted_at timestamp, deck_text string"
     table = Table(spark, f"{output}/current_deck_texts", schema, account)
-
-    def update(touched: DataFrame, number: int) -> None:
+    deck = [*account, "deck_id"]
+    lines = "lines array<struct<sideboard: int, card: string, copies: int, pos: int>>"
+    gathered = schema.replace("deck_text string", lines)
+    contents = Table(spark, f"{output}/deck_contents", gathered, deck)
+
+    def gather(rows: DataFrame) -> DataFrame:
+        latest = F.max("submitted_at").alias("submitted_at")
+        return rows.groupBy(deck).agg(latest, F.collect_set("line").alias("lines"))
+
+    def update(arrived: DataFrame, number: int) -> None:
+        both = contents.lookup(arrived, before=number).unionByName(arrived)
+        whole = gather(both.withColumn("line", F.explode("lines")))
+        with materialized_for_block(whole, spark) as touched:
+            contents.upsert(touched, version=number)
+            show(touched, number)
+
+    def show(touched: DataFrame, number: int) -> None:
         shown = table.lookup(touched, before=number)
         shown = shown.select(*account, F.struct(*recency).alias("shown"))
         text = let(sum_copies(F.col("lines"), ZONE_AND_CARD), exports.deck_text)
@@ -137,12 +173,11 @@ def stream_current_deck_texts(
         table.upsert(newest.withColumn("deck_text", text), version=number)
 
     line = F.struct(*ZONE_AND_CARD, F.col("qty").alias("copies"), "pos")
-    decks = (
+    arriving = (
         stream_table(spark, source, "deck_lines", **batch_limit(files_per_batch))
         .where(F.col("player_username").isNotNull())
         .transform(exports.blank_unexported, "qty")
-        .groupBy(*account, "deck_id")
-        .agg(F.max("submitted_at").alias("submitted_at"), F.collect_set(line).alias("lines"))
+        .select(*deck, "submitted_at", line.alias("line"))
     )
-    run_stream(decks, table, update, every)
+    run_stream(arriving, [table, contents], update, every, gather)
     return table.read()

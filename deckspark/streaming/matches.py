@@ -59,7 +59,7 @@ def stream_live_standings(
             add_to_standings(given_by(new, 1).union(given_by(old, -1)), number)
 
     reports = stream_table(spark, source, "match_reports", **batch_limit(files_per_batch))
-    run_stream(reports, standings, update, every, current_matches)
+    run_stream(reports, [standings, matches], update, every, current_matches)
     return standings.read()
 
 
@@ -101,7 +101,7 @@ def stream_result_codes_hourly(
             F.when(~F.col("of_report"), F.col("tournament_number")).alias("tournament_number"),
         )
     )
-    run_stream(sightings.dropDuplicates(), table, update, every, tally)
+    run_stream(sightings.dropDuplicates(), [table], update, every, tally)
     return table.read()
 
 
@@ -147,5 +147,5 @@ def stream_missing_decks(
             F.min("submitted_at").alias("first_deck_at"),
         )
     )
-    run_stream(firsts, table, update, every)
+    run_stream(firsts, [table], update, every)
     return table.read()

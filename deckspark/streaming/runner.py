@@ -1,6 +1,6 @@
 """Running a stream into versioned tables, exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -24,14 +24,14 @@ def batch_limit(files_per_batch: int | None) -> dict:
 
 def run_stream(
     rows: DataFrame,
-    table: Table,
+    tables: Sequence[Table],
     update: Callable[[DataFrame, int], None],
     every: str | None = None,
     prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> None:
     """Call ``update(batch, number)`` for each batch of ``rows``, after ``prepare``.
 
-    The checkpoint lies in the folder of the ``table`` being kept, so the two stay together.
+    The checkpoint lies in the folder of the first of the ``tables``, so the two stay together.
     Spark replays an unfinished batch under the same number. An ``update`` that reads its tables
     as they were before that number and writes them under it is therefore applied exactly once.
     The batch is written down first: that computes it once, commits any state behind it even if
@@ -42,11 +42,13 @@ def run_stream(
     def apply(batch: DataFrame, number: int) -> None:
         with materialized_for_block(prepare(batch), spark) as written:
             update(written, number)
+        for table in tables:
+            table.expire()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = rows.writeStream.outputMode("update").foreachBatch(apply).trigger(**trigger)
     with unless_set(spark, STATE_SETTINGS):
-        query = writer.start(checkpointLocation=f"{table.path}/_checkpoint")
+        query = writer.start(checkpointLocation=f"{tables[0].path}/_checkpoint")
     try:
         query.awaitTermination()
     finally:

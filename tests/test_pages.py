@@ -1,10 +1,13 @@
 """Page parsing on hand-worked cases. The pages are made up, and some deliberately broken."""
 
 import os
+import re
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from deckspark.jobs import collection, steps
 from deckspark.jobs import pages as jobs
 from deckspark.operators import pages
 from deckspark.operators.page_parsing import parse_pages
@@ -145,15 +148,38 @@ def test_folder_of_html_files_is_ingested_and_quarantined(spark, tmp_path):
     source, output = tmp_path / "pages é", str(tmp_path / "out")
     (source / "later").mkdir(parents=True)
     files = {"1 é.html": page(MAIN), "later/1 é.html": owl_deck(), "2.htm": "Oops", "x.txt": "no"}
+    files |= {"3.html": "", "_4.html": page(MAIN)}
     for age, (name, text) in enumerate(files.items()):
         (source / name).write_text(text)
         os.utime(source / name, (age, age))
-    assert read_deck_pages(spark, str(source)).count() == 3
+    assert read_deck_pages(spark, str(source)).count() == 5
     for _ in range(2):
         lines = jobs.deck_page_ingest(spark, str(source), output)
         assert rows_of(lines, "deck_id") == {("1 é",): 5}
     quarantine = open_table(spark, f"{output}/page_quarantine").read()
-    assert rows_of(quarantine, "deck_id", "reason", "html") == {("2", "no_player", "Oops"): 1}
+    assert rows_of(quarantine, "deck_id", "reason", "html") == {
+        ("2", "no_player", "Oops"): 1,
+        ("3", "no_html", None): 1,
+        ("_4", "hidden_file", None): 1,
+    }
+
+
+def test_quantity_without_a_card_counts_towards_the_sideboard_in_every_job(spark, tmp_path):
+    html = page(MAIN + section("Sideboard", 3, (1, "Owl")) + cell("card-quantity", 2))
+    source = write_tables(tmp_path, deck_pages=[("1", moment(), html)])
+    for job in steps.flag_sideboard, steps.build_decklists:
+        assert set(rows_of(job(spark, source), "pos", "sideboard")) == {(0, 0), (1, 0), (2, 1)}
+
+
+@pytest.mark.parametrize(
+    "job", [collection.deck_fetch_list, collection.qualified_card_usage, jobs.deck_revision_diff]
+)
+def test_pages_are_parsed_before_any_join_shuffles_them(spark, data_folders, configure, job):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    execution = job(spark, data_folders["sf0.001"])._jdf.queryExecution()
+    plan = spark._jvm.PythonSQLUtils.explainString(execution, "formatted")
+    shuffled = re.findall(r"\) Exchange\nInput (.*)\nArguments: hashpartitioning", plan)
+    assert shuffled and not any("html" in columns for columns in shuffled)
 
 
 def test_merge_replaces_whole_decks_and_finishes_after_a_stop(spark, tmp_path, stop_at_write):

@@ -1,26 +1,44 @@
 """Each stream ends at its batch definition, however its input is cut, repeated and stopped."""
 
+import os
+import time
+
 import pytest
 
 from deckspark.cli import JOBS
+from deckspark.sources import decklists
 from deckspark.sources.tables import open_table
 from tests.awkward import awkward_tables
-from tests.support import assert_as_defined, line, moment, report, rows_of, write_tables
+from tests.support import (
+    assert_as_defined,
+    line,
+    moment,
+    page,
+    report,
+    rows_of,
+    section,
+    write_tables,
+)
 
 # Each stream's input tables, and how many table writes one of its batches makes.
 STREAMS = {
     "stream_page_ingest": (["deck_pages"], 2),
     "stream_csv_card_totals": (["decklist_files"], 2),
-    "stream_daily_top_cards": (["deck_lines"], 1),
-    "stream_current_deck_texts": (["deck_lines"], 1),
+    "stream_daily_top_cards": (["deck_lines"], 3),
+    "stream_current_deck_texts": (["deck_lines"], 2),
     "stream_live_standings": (["match_reports"], 2),
     "stream_result_codes_hourly": (["match_reports"], 1),
     "stream_missing_decks": (["match_reports", "deck_lines"], 1),
 }
 
 
+def backdate(files, days=30):
+    for file in files:
+        os.utime(file, (time.time() - days * 86_400,) * 2)
+
+
 @pytest.mark.parametrize("name", STREAMS)
-def test_stream_survives_a_stop_in_the_middle_of_a_batch(spark, tmp_path, stop_at_write, name):
+def test_stream_survives_a_stop_and_counts_month_old_files(spark, tmp_path, stop_at_write, name):
     (inputs, writes), tables = STREAMS[name], awkward_tables(seed=2)
     output = str(tmp_path / "out")
 
@@ -30,7 +48,9 @@ def test_stream_survives_a_stop_in_the_middle_of_a_batch(spark, tmp_path, stop_a
     deliver(0)
     with stop_at_write(2 * writes):
         JOBS[name](spark, deliver(1), output, files_per_batch=1)
+    earlier = set(tmp_path.glob("*.parquet/*"))
     source = deliver(2)
+    backdate(set(tmp_path.glob("*.parquet/*")) - earlier)
     assert_as_defined(JOBS[name](spark, source, output, files_per_batch=1), source, name)
 
 
@@ -63,13 +83,34 @@ def test_timely_deck_that_arrives_late_withdraws_its_alert(spark, tmp_path):
     assert rows_of(job(spark, source, output), "player", "status") == {("Bo", "late"): 1}
 
 
-def test_folder_is_watched_for_csv_files(spark, tmp_path):
+@pytest.mark.parametrize("largest_whole_file", [10, decklists.LARGEST_WHOLE_FILE])
+def test_folder_is_watched_for_csv_files(spark, tmp_path, monkeypatch, largest_whole_file):
+    monkeypatch.setattr(decklists, "LARGEST_WHOLE_FILE", largest_whole_file)
     job, folder, output = JOBS["stream_csv_card_totals"], tmp_path / "in", str(tmp_path / "out")
     folder.mkdir()
     (folder / "a.csv").write_text("Card,Sideboard,Companion,Player_Name\nA,0,0,x\nshort\n")
     job(spark, str(folder), output)
     (folder / "b.csv").write_text("Player_Name,Companion,Sideboard,Card\nx,0,1,A\nx,0,1,A\n")
+    (folder / "c.csv").touch()
+    backdate([folder / "b.csv"])
     totals = job(spark, str(folder), output)
     assert sorted(rows_of(totals)) == [("all", "A", 3), ("main", "A", 1), ("sideboard", "A", 2)]
     quarantine = open_table(spark, f"{output}/live_decklist_quarantine").read()
-    assert rows_of(quarantine, "file_name", "reason") == {("a.csv", "field_count"): 1}
+    expected = {("a.csv", "field_count"): 1, ("c.csv", "empty_file"): 1}
+    assert rows_of(quarantine, "file_name", "reason") == expected
+
+
+def test_refetch_under_a_new_path_replaces_its_deck_and_a_late_page_counts(spark, tmp_path):
+    job, folder, output = JOBS["stream_page_ingest"], tmp_path / "in", str(tmp_path / "out")
+
+    def fetch(path, days_ago, *cards):
+        (folder / path).parent.mkdir(parents=True, exist_ok=True)
+        (folder / path).write_text(page(section("Main", 0, *((1, card) for card in cards))))
+        backdate([folder / path], days_ago)
+
+    fetch("first/1.html", 1, "Old", "Older")
+    job(spark, str(folder), output)
+    fetch("second/1.html", 0, "New")
+    fetch("second/2.html", 30, "Late")
+    lines = job(spark, str(folder), output)
+    assert rows_of(lines, "deck_id", "card") == {("1", "New"): 1, ("2", "Late"): 1}
