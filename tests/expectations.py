@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from deckspark.definitions import sql_for
+from deckspark.jobs.decklists import SECOND_DELIVERY
 from deckspark.models import HOLDOUT_START
 from deckspark.operators.players import PLAYER_IDS
 from tests.support import fetch
@@ -214,8 +215,7 @@ def _check_ids(rows, db, usernames, taken):
 
 
 def assign_player_ids(rows, db):
-    usernames = "SELECT username FROM id_registry UNION SELECT username FROM id_candidates"
-    _check_ids(rows, db, usernames, "SELECT player_id FROM id_registry")
+    player_id_assign(rows, db)
 
 
 def player_id_assign(rows, db):
@@ -349,3 +349,37 @@ def card_substitutes(rows, db):
     if len(known) >= 1000:
         usual = {card: uses.most_common(1)[0][0] for card, uses in homes.items()}
         assert np.mean([usual[r["card"]] in homes.get(r["substitute"], ()) for r in known]) >= 0.7
+
+
+def substitute_hit_rates(rows, db):
+    counted = """SELECT card_type, count(DISTINCT swap_id) FROM card_swaps
+                 JOIN card_catalog ON card = card_out WHERE card_in <> card_out GROUP BY ALL"""
+    assert {row["card_type"]: row["swaps"] for row in rows} == dict(db.sql(counted).fetchall())
+    swaps, hits, baseline = (sum(r[n] for r in rows) for n in ("swaps", "hits", "baseline_hits"))
+    assert max(hits, baseline) <= swaps
+    if swaps >= 1000:
+        assert hits >= 2 * baseline > 0
+
+
+def decklist_warehouse_load(rows, db):
+    joined = """
+        WITH names AS (
+            SELECT player_username, first(player_name ORDER BY submitted_at DESC, player_name)
+                AS current_name
+            FROM deck_lines WHERE player_name IS NOT NULL GROUP BY ALL
+        )
+        SELECT deck_id, pos, qty, sideboard, companion, submitted_at, card, card_type,
+               player_username, current_name, tournament_number, game_format
+        FROM (SELECT DISTINCT * FROM deck_lines) LEFT JOIN card_catalog USING (card)
+        LEFT JOIN names USING (player_username) LEFT JOIN tournaments USING (tournament_number)"""
+    expected, found = keyed(fetch(db, joined), "deck_id", "pos"), keyed(rows, "deck_id", "pos")
+    assert found.keys() == expected.keys()
+    assert all(row.items() <= found[key].items() for key, row in expected.items())
+    values = {"card": "card", "account": "player_username", "tournament": "tournament_number"}
+    for table, name in values.items():
+        keys = {row[name]: row[f"{table}_key"] for row in rows}
+        assert all(keys[row[name]] == row[f"{table}_key"] for row in rows)
+        assert keys.pop(None, 0) == 0 and len(set(keys.values()) - {0}) == len(keys)
+        early = {row[name] for row in rows if row["submitted_at"] < SECOND_DELIVERY}
+        highest = max((keys[value] for value in keys.keys() & early), default=0)
+        assert all(keys[value] > highest for value in keys.keys() - early)

@@ -114,11 +114,9 @@ def database(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of each table in a data folder."""
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
-        table = Path(folder, f"{name}.parquet")
-        if table.exists():
-            files = table / "*.parquet" if table.is_dir() else table
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+    for table in Path(folder).glob("*.parquet"):
+        files = table / "*.parquet" if table.is_dir() else table
+        connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{files}'")
     return connection
 
 

@@ -9,6 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from deckspark import folders
 from deckspark.functions.delimited import csv_fields, csv_records
 from deckspark.jobs import decklists as jobs
 from deckspark.operators import exports, records
@@ -16,7 +17,7 @@ from deckspark.schemas import DECKLIST_COLUMNS
 from deckspark.sources import deck_texts, decklists
 from deckspark.sources.tables import open_table
 from tests.awkward import awkward_tables
-from tests.support import frame, line, rows_of
+from tests.support import frame, line, rows_of, write_tables
 
 HEADER = "Card,Sideboard,Companion,Player_Name\n"
 TRICKY_TEXT = st.text(st.sampled_from(list('ab ,"\n\r\t\\#\'é🎲\u2028\x85\x00')), max_size=6)
@@ -49,6 +50,9 @@ def test_large_files_are_split_between_tasks_but_not_inside_records(
 ):
     files = [(f"a+b/{name}", text) for name, text in awkward_tables()["decklist_files"] if text]
     files.append(("stray.csv", HEADER + '5" Disk,0,0,Ann\n' + "Elm,0,0,Bo\n" * 300))
+    files.append(("comma.csv", HEADER + '"x,",0,0,Ann\n' + "Elm,0,0,Bo\nbad\nbad\n" * 150))
+    files.append(("headless.csv", "\n" * 9 + "Elm,0,0,Bo\n" * 300))
+    files.append(("blank.csv", "\n" * 2001))
     (tmp_path / "a+b").mkdir()
     for name, text in files:
         (tmp_path / name).write_bytes(text.encode())
@@ -56,11 +60,13 @@ def test_large_files_are_split_between_tasks_but_not_inside_records(
     monkeypatch.setattr(records, "LINES_PER_BLOCK", 3)
     configure({"spark.sql.files.maxPartitionBytes": "1500"})
     parts = rows_of(decklists.read_decklist_files(spark, str(tmp_path)), "file_name")
-    assert parts.total() > 10 * len(files) and parts["stray.csv",] >= 100
+    assert parts.total() > 10 * len(files) and min(parts["stray.csv",], parts["comma.csv",]) >= 100
     whole = records.parse_decklist_files(frame(spark, "decklist_files", files))
     in_order = records.accepted_records(whole, numbered=True).sort(*records.RECORD_PLACE)
     found = jobs.decklist_preview(spark, str(tmp_path), n=1000).sort("file_name", "record_no")
-    assert found.drop("record_no").collect() == in_order.drop("part", "record_no").collect()
+    assert found.drop("record_no").collect() == in_order.drop("record_no").collect()
+    split = records.parse_decklist_files(decklists.read_decklist_files(spark, str(tmp_path)))
+    assert rows_of(records.rejected_records(split)) == rows_of(records.rejected_records(whole))
 
 
 def test_import_quarantines_and_a_second_import_replaces(spark, tmp_path):
@@ -73,14 +79,15 @@ def test_import_quarantines_and_a_second_import_replaces(spark, tmp_path):
     from_b = ("b.CSV", None, "C", 1, False, "Bo")
 
     def quarantine():
-        return set(rows_of(open_table(spark, f"{output}/decklist_quarantine").read().drop("part")))
+        return set(rows_of(open_table(spark, f"{output}/decklist_quarantine").read()))
 
     table = jobs.decklist_csv_import(spark, str(source), output)
     assert set(rows_of(table, *columns)) == {("a.csv", None, "NA", 0, True, "NA"), from_b}
     assert quarantine() == {
-        ("a.csv", 2, 1, "repeated_header", HEADER.strip()),
-        ("a.csv", 3, 2, "field_count", "B,1"),
-        ("c.csv", 0, 1, "missing_column", "Card,Qty"),
+        ("a.csv", 2, "repeated_header", HEADER.strip()),
+        ("a.csv", 3, "field_count", "B,1"),
+        ("a.csv", 4, "field_count", "B,1"),
+        ("c.csv", 0, "missing_column", "Card,Qty"),
     }
 
     (source / "a.csv").write_text(HEADER)
@@ -89,6 +96,50 @@ def test_import_quarantines_and_a_second_import_replaces(spark, tmp_path):
     assert {row[0] for row in quarantine()} == {"c.csv"}
 
 
+@pytest.mark.parametrize("only_spark_reaches_it", [False, True])
+def test_empty_and_hidden_files_are_reported(spark, tmp_path, monkeypatch, only_spark_reaches_it):
+    def unreachable(*_):
+        raise OSError("no such store")
+
+    if only_spark_reaches_it:
+        monkeypatch.setattr(folders, "task_storage", unreachable)
+    source, output = tmp_path / "in é", str(tmp_path / "out")
+    (source / "deep" / ".old").mkdir(parents=True)
+    for name in "deep/a.csv", "b.csv", "_c.csv", "deep/.old/d.CSV":
+        (source / name).write_text(HEADER + "Elm,0,0,Bo\n")
+    assert jobs.decklist_csv_import(spark, str(source), output).count() == 2
+    (source / "deep/a.csv").write_text("")
+    table = jobs.decklist_csv_import(spark, str(source), output)
+    assert rows_of(table, "file_name") == {("b.csv",): 1}
+    quarantine = open_table(spark, f"{output}/decklist_quarantine").read()
+    assert sorted(rows_of(quarantine, "file_name", "reason").elements()) == [
+        ("_c.csv", "hidden_file"),
+        ("deep/.old/d.CSV", "hidden_file"),
+        ("deep/a.csv", "empty_file"),
+    ]
+
+
+def test_decks_are_recovered_from_either_grain_and_pasted_ones_undone(spark, tmp_path):
+    pasted = ["2,Elm,0,0,Ann", "2,Elm,0,0,Ann", "bad", "1,Owl,1,0,Ann"] * 4
+    mirrored = [f"1,{card},0,0," for card in ("Elm", "Owl", "Fir", "Owl", "Elm", "Fir")]
+    source = tmp_path / "decks.csv"
+    source.write_text("\n".join(["Qty," + HEADER, *pasted, *mirrored, "4,Elm,0,0,Ann"]))
+    found = rows_of(jobs.csv_deck_recovery(spark, str(source)), "deck_no", "pos", "qty", "pastes")
+    expected = [(1, 0, 2, 4), (1, 1, 1, 4), *((2, pos, 1, 1) for pos in range(6)), (3, 0, 4, 1)]
+    assert found == dict.fromkeys(expected, 1)
+
+
+def test_combining_again_doubles_nothing_and_a_per_copy_export_ranks_alike(spark, tmp_path):
+    filed = [("a.csv", f"Qty,{HEADER}3,Elm,1,0,Bo\n")]
+    stored = [line("1", 0, "Elm", 4, 1)] * 2
+    source = write_tables(tmp_path / "in", deck_lines=stored, deck_pages=[], decklist_files=filed)
+    for _ in range(2):
+        report = jobs.combined_decklist_report(spark, source, str(tmp_path), selectors=["SB"])
+        assert rows_of(report) == {("SB", "sideboard", 1, "Elm", 7): 1}
+    jobs.decklist_delimited_export(spark, source, str(tmp_path), ["csv"], True, per_copy=True)
+    assert jobs.zone_report(spark, str(tmp_path / "decklists_csv"), ["board"]).first().total == 4
+
+
 def test_records_are_written_byte_for_byte_and_appended(spark, tmp_path):
     rows = [
         line(
@@ -170,6 +221,14 @@ def test_name_too_long_for_the_file_system_is_still_found(spark, tmp_path):
     assert sorted(rows_of(deck_texts.read_deck_texts(texts, str(tmp_path)))) == rows
 
 
+def test_index_gives_the_name_under_which_each_text_is_stored(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(f"{HEADER}Elm,0,0,Ann\nOwl,0,0,{'é' * 200}\n")
+    jobs.deck_text_export(spark, str(tmp_path / "a.csv"), str(tmp_path))
+    index = open_table(spark, str(tmp_path / "deck_text_index")).read()
+    on_disk = {(file.name, file.read_text()): 1 for file in (tmp_path / "deck_texts").iterdir()}
+    assert len(on_disk) == 2 and rows_of(index, "stored_name", "deck_text") == on_disk
+
+
 def test_file_name_cannot_leave_the_folder(spark, tmp_path):
     texts = frame(spark, "file_name string, deck_text string", [("../escaped.txt", "x")])
     deck_texts.write_deck_texts(texts, str(tmp_path / "texts"))

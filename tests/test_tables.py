@@ -6,9 +6,11 @@ from urllib.parse import urlparse
 
 import pytest
 
+from deckspark.jobs.decklists import decklist_warehouse_load
 from deckspark.plans import staging
+from deckspark.sources import tables
 from deckspark.sources.tables import Table, open_table
-from tests.support import frame, rows_of
+from tests.support import frame, line, moment, rows_of, write_tables
 
 SCHEMA = "deck string, pos int"
 
@@ -40,6 +42,41 @@ def test_large_table_is_not_rewritten_for_a_few_small_changes(spark, tmp_path):
     assert sorted(rows_of(table.lookup(asked, before=3))) == [("new", 0), ("new", 1)]
 
 
+def test_small_lookup_in_a_long_history_reads_only_its_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "BUCKET_BYTES", 10_000)
+    table = Table(spark, str(tmp_path), SCHEMA, ["deck"])
+    table.replace(spark.range(20_000).selectExpr("string(id) AS deck", "int(id) AS pos"))
+    table.upsert(frame(spark, SCHEMA, [("1", -1)]))
+    table.upsert(frame(spark, SCHEMA, [(str(n), -2) for n in range(9990, 10_010)]))
+    table.upsert(frame(spark, SCHEMA, []))
+    found = table.lookup(frame(spark, "deck string", [("1",), ("250",), ("9999",)]))
+    assert set(rows_of(found)) == {("1", -1), ("250", 250), ("9999", -2)}
+    assert len({Path(file).parent.name for file in found.inputFiles()}) <= 3
+    assert len(list(tmp_path.glob("*snapshot*/_bucket=*"))) >= 12
+    assert open_table(spark, str(tmp_path)).read().count() == 20_000
+
+
+def test_table_expires_only_superseded_versions_that_it_wrote_itself(spark, tmp_path):
+    Table(spark, str(tmp_path), SCHEMA).replace(frame(spark, SCHEMA, []))
+    table = Table(spark, str(tmp_path), SCHEMA)
+    for pos in range(4):
+        table.replace(frame(spark, SCHEMA, [("a", pos)]))
+    table.expire(kept=1)
+    assert sorted(int(folder.name[1:9]) for folder in tmp_path.iterdir()) == [0, 3, 4]
+
+
+def test_warehouse_keeps_its_keys_through_a_stop_and_a_repeat(spark, tmp_path, stop_at_write):
+    early = line("1", 0, "Owl", player_username="u", player_name="Old")
+    late = line("2", 0, "Elm", player_username="u", player_name="New", submitted_at=moment(4000))
+    lookups = {"card_catalog": [], "tournaments": []}
+    source = write_tables(tmp_path / "in", deck_lines=[early, late], **lookups)
+    with stop_at_write(7):
+        decklist_warehouse_load(spark, source, str(tmp_path))
+    loaded = decklist_warehouse_load(spark, source, str(tmp_path))
+    found = rows_of(loaded, "card", "card_key", "account_key", "current_name")
+    assert found == {("Owl", 1, 1, "New"): 1, ("Elm", 2, 1, "New"): 1}
+
+
 def test_version_is_written_once_and_only_when_complete(spark, tmp_path, stop_at_write):
     table = Table(spark, str(tmp_path), SCHEMA, ["deck"])
     table.upsert(frame(spark, SCHEMA, [("a", 0)]), version=0)
