@@ -4,6 +4,7 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from types import ModuleType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +28,20 @@ from deckspark.sources.tables import publish
 from deckspark.streaming import decks as deck_streams
 from deckspark.streaming import matches as match_streams
 
-_MODULES = (
+Jobs = dict[str, Callable[..., DataFrame]]
+
+
+def jobs_in(*modules: ModuleType) -> Jobs:
+    """The public functions that these modules define, by name."""
+    return {
+        name: job
+        for module in modules
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
+    }
+
+
+JOBS = jobs_in(
     pages,
     decklists,
     sheets,
@@ -42,13 +56,6 @@ _MODULES = (
     steps,
 )
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: job
-    for module in _MODULES
-    for name, job in vars(module).items()
-    if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
-}
-
 
 def _moment(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
@@ -68,11 +75,11 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     command.add_argument(flag, default=parameter.default, help="default: %(default)s", **reading)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
     """One subcommand per job, described by the job's own docstring and parameters."""
-    parser = argparse.ArgumentParser(prog="deckspark", description="Run one tournament data job.")
+    parser = argparse.ArgumentParser(prog="deckspark", description="Run one job.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("source", help="data folder, or the files that the job reads")
@@ -83,18 +90,21 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def run_job(spark: SparkSession, job: str, source: str, output: str, **options) -> DataFrame:
+def run_job(
+    spark: SparkSession, job: str, source: str, output: str, jobs: Jobs = JOBS, **options
+) -> DataFrame:
     """Run a job. One that writes nothing itself has its result put in ``output/results/<job>``.
 
     The source's tables are checked first, since a missing column would just be read as null.
     """
     check_tables(spark, source, *(name for name in TABLES if has_table(spark, source, name)))
-    if "output" in inspect.signature(JOBS[job]).parameters:
-        return JOBS[job](spark, source, output, **options)
-    return publish(JOBS[job](spark, source, **options), f"{output}/results/{job}")
+    if "output" in inspect.signature(jobs[job]).parameters:
+        return jobs[job](spark, source, output, **options)
+    return publish(jobs[job](spark, source, **options), f"{output}/results/{job}")
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
     """Run the job named on the command line and show the first rows of its result."""
-    request = build_parser().parse_args(arguments)
-    run_job(SparkSession.getActiveSession() or build_session(), **vars(request)).show(truncate=40)
+    request = build_parser(jobs).parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session()
+    run_job(spark, jobs=jobs, **vars(request)).show(truncate=40)
