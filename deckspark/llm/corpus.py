@@ -17,6 +17,7 @@ TABLES = {
     "pages": "page_id bigint, url string, html string",
     "benchmark": "item_id bigint, text string",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
+    "url_labels": "url string, blocked boolean",
 }
 ROW_KEYS = ["id_key", "text_key"]
 LARGEST_ID = 2**63 - 1

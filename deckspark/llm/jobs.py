@@ -1,9 +1,12 @@
 """The operators, each run over the whole tables of a data folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deckspark.llm import pieces, warc
+from deckspark.llm.chat import prefix_examples
 from deckspark.llm.corpus import read_corpus, tokenizer_path
 from deckspark.llm.decontamination import flag_contamination
 from deckspark.llm.license_notices import standard_templates
@@ -12,6 +15,7 @@ from deckspark.llm.line_dedup import remove_repeated_runs
 from deckspark.llm.near_dedup import near_duplicates
 from deckspark.llm.quality import judge_quality
 from deckspark.llm.token_counts import count_tokens, read_vocabulary
+from deckspark.llm.url_filter import Rule, judge_urls, train_url_model
 from deckspark.plans.staging import scratch_folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -36,6 +40,15 @@ def word_piece_counts(spark: SparkSession, source: str, vocabulary: str | None =
     return count_tokens(documents, read_vocabulary(vocabulary or tokenizer_path(PIECE_MODEL)))
 
 
+def filter_urls(
+    spark: SparkSession, source: str, allow: Sequence[str] = (), block: Sequence[str] = ()
+) -> DataFrame:
+    """Judge every page's address by rules like ``example.org/en/``, or else by ``url_labels``."""
+    rules = [Rule.parse("allow", text) for text in allow] + [Rule.parse("block", t) for t in block]
+    model = train_url_model(read_corpus(spark, source, "url_labels"))
+    return judge_urls(read_corpus(spark, source, "pages").drop("html"), model, rules)
+
+
 def document_licenses(spark: SparkSession, source: str) -> DataFrame:
     """Name the licence whose standard notice each document carries, if any."""
     return scan_licenses(read_corpus(spark, source, "documents"), standard_templates(spark))
@@ -49,6 +62,11 @@ def encode_documents(spark: SparkSession, source: str, model: str | None = None)
     return encoded.withColumn("n_tokens", F.zeroifnull(F.array_size("token_ids")).cast("long"))
 
 
+def chat_examples(spark: SparkSession, source: str) -> DataFrame:
+    """Make a training example of every assistant turn, with the turns before it as context."""
+    return prefix_examples(read_corpus(spark, source, "conversations"))
+
+
 def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
     """Group the documents whose three-word shingles are at least 85% alike."""
     return near_duplicates(read_corpus(spark, source, "documents"), shingle_words=3, percent=85)

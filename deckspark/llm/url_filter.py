@@ -29,6 +29,12 @@ class Rule(NamedTuple):
     host: str
     path: str
 
+    @classmethod
+    def parse(cls, verdict: str, text: str) -> "Rule":
+        """The rule for a host followed by its path, such as ``example.org/en/``."""
+        host, slash, rest = text.partition("/")
+        return cls(verdict, host.lower(), slash + rest)
+
 
 @dataclass(frozen=True)
 class UrlModel:

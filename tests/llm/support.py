@@ -4,11 +4,9 @@ import random
 import re
 from pathlib import Path
 
-import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from deckspark.llm.corpus import TABLES
 from tests.support import frame
 
 DOCUMENTS = "doc_id bigint, text string, lang string"
@@ -61,10 +59,3 @@ def with_clashing(rows):
 
 def supplied(folder: str, table: str) -> list[dict]:
     return pq.read_table(Path(folder, f"{table}.parquet")).to_pylist()
-
-
-def corpus_database(folder: str) -> duckdb.DuckDBPyConnection:
-    connection = duckdb.connect()
-    for name in TABLES:
-        connection.execute(f"CREATE VIEW {name} AS FROM '{Path(folder, f'{name}.parquet')}'")
-    return connection

@@ -8,8 +8,8 @@ import pytest
 from deckspark.definitions import sql_for
 from deckspark.llm import hamming, jobs
 from deckspark.llm.near_dedup import drop_near_duplicates, layout_for, near_duplicates
-from tests.llm.support import corpus_database, documents, invented, odd_rows, words_of
-from tests.support import assert_equals_sql, rows_of
+from tests.llm.support import documents, invented, odd_rows, words_of
+from tests.support import assert_equals_sql, database, rows_of
 
 
 def smallest_reachable(nodes, links):
@@ -116,4 +116,4 @@ def test_layout_grows_as_the_threshold_falls():
 def test_supplied_documents_are_grouped_as_defined(spark, data_folders):
     folder = data_folders["sf0.01"]
     found = jobs.near_duplicate_groups(spark, folder).toArrow()
-    assert_equals_sql(found, corpus_database(folder), sql_for("near_duplicate_groups"))
+    assert_equals_sql(found, database(folder), sql_for("near_duplicate_groups"))

@@ -2,11 +2,16 @@
 
 import random
 
+import pyarrow.parquet as pq
 import pytest
 
+from deckspark import cli
+from deckspark.llm import jobs
+from deckspark.llm.corpus import TABLES
 from deckspark.llm.url_filter import Rule, UrlModel, judge_urls, train_url_model
+from deckspark.sources.tables import open_table
 from tests.llm.support import with_clashing
-from tests.support import frame, rows_of
+from tests.support import arrow_table, frame, rows_of
 
 LABELLED = "url string, blocked boolean"
 RULES = [
@@ -60,3 +65,13 @@ def test_table_without_both_labels_gives_one_verdict_for_all(spark, rows, verdic
     pages = frame(spark, "url string", [("http://b.example/",)])
     assert judge_urls(pages, model).first().verdict == verdict
     assert judge_urls(pages.limit(0), model).count() == 0
+
+
+def test_command_line_takes_rules_and_a_table_of_labels(spark, tmp_path):
+    pages = [(1, "http://a.example/en/1", ""), (2, "http://a.example/de/2", "")]
+    for name, rows in ("pages", pages), ("url_labels", []):
+        pq.write_table(arrow_table(TABLES[name], rows), tmp_path / f"{name}.parquet")
+    rules = ["--block", "example/", "--allow", "A.example/en/"]
+    cli.main(["filter_urls", str(tmp_path), str(tmp_path), *rules], cli.jobs_in(jobs))
+    judged = open_table(spark, str(tmp_path / "results" / "filter_urls")).read()
+    assert set(rows_of(judged, "page_id", "verdict")) == {(1, "allow"), (2, "block")}

@@ -10,8 +10,8 @@ import zstandard
 from deckspark.definitions import sql_for
 from deckspark.llm import jobs, warc, warc_format
 from deckspark.llm.corpus import TABLES
-from tests.llm.support import corpus_database, prose, with_clashing
-from tests.support import arrow_table, assert_equals_sql, frame, rows_of
+from tests.llm.support import prose, with_clashing
+from tests.support import arrow_table, assert_equals_sql, database, frame, rows_of
 
 RECORD = (
     b"WARC/1.0\r\nWARC-Type: resource\r\nwarc-record-id: <urn:x:1>\r\n"
@@ -104,5 +104,5 @@ def test_empty_table_gives_no_archive(spark, tmp_path):
 def test_supplied_pages_are_archived_as_defined(spark, data_folders, tmp_path):
     folder = data_folders["sf0.01"]
     index = jobs.archive_pages(spark, folder, str(tmp_path)).toArrow()
-    assert_equals_sql(index, corpus_database(folder), sql_for("archive_pages"))
+    assert_equals_sql(index, database(folder), sql_for("archive_pages"))
     assert all(file.read_bytes()[:4] == b"\x5d\x2a\x4d\x18" for file in tmp_path.iterdir())
