@@ -9,6 +9,7 @@ pair hashes with their counts, and a text is scored by sending its pairs to the
 up the replies. Frequent pairs are scored where they are read, so that no shard gets a hot key.
 """
 
+import zlib
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
@@ -22,7 +23,7 @@ from pyspark.sql.types import StructType
 from deckspark.llm.packing import pack, pack_ascending, unpack, unpack_ascending
 from deckspark.llm.words import Words, run_starts, slices, sums_between
 from deckspark.plans.staging import materialize, release
-from deckspark.session import shuffles_dropped
+from deckspark.session import shuffles_dropped, unless_set
 
 WORD_BITS = 20
 VOCABULARY = 2**WORD_BITS
@@ -41,6 +42,8 @@ _TEXT_MASK = 2**_TEXT_BITS - 1
 _COST_BITS = 20
 _UNITS_PER_NAT = 1024
 _SLABS = 64
+# A task that is run again may cut its chunks elsewhere. Spark then also repeats what read them.
+_FULL_RETRY = {"spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true"}
 # Per word: pairs that end in it; occurrences as a first word; followers seen 1 to 4 or more times.
 _CONTINUATIONS, _TOTAL, _FOLLOWERS, _TALLIES = 0, 1, 2, 7
 
@@ -210,7 +213,7 @@ def count_model(documents: DataFrame, frequent_pairs: int = FREQUENT_PAIRS) -> P
     spark, texts = documents.sparkSession, documents.select("text")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // TEXT_BYTES_PER_SHARD)
-    with shuffles_dropped(spark):
+    with shuffles_dropped(spark), unless_set(spark, _FULL_RETRY):
         counted = materialize(_count_pairs(texts, shards))
         words = _tally_words(counted)
     pairs = materialize(counted.drop("once"))
@@ -257,7 +260,10 @@ def _costs(hashes: np.ndarray, counts: np.ndarray, estimates: dict) -> np.ndarra
 
 
 def _requests(documents: DataFrame, shards: int, shared, measure: Callable) -> DataFrame:
-    """Per chunk of texts: a row of (pair, text) postings for each shard, and one of the texts."""
+    """Per chunk of texts: a row of (pair, text) postings for each shard, and one of the texts.
+
+    The ``balance`` of a chunk's rows sums to zero only if all come from the same attempt.
+    """
 
     def pairs_of(batch):
         words = Words(batch["text"])
@@ -286,18 +292,18 @@ def _requests(documents: DataFrame, shards: int, shared, measure: Callable) -> D
             with pa.ipc.new_stream(sink, texts.schema) as stream:
                 stream.write_batch(texts)
             shard, offsets = _by_shard(postings >> _TEXT_BITS, shards)
-            task = TaskContext.get().partitionId()
+            task, seal = TaskContext.get().partitionId(), zlib.crc32(texts["word_cost"].to_numpy())
             yield pa.record_batch(
                 {
                     "shard": np.append(shard, hash((task, number)) % shards),
                     "chunk": np.full(len(offsets), task << 32 | number),
-                    "sent": np.append(np.diff(offsets), -len(postings)),
+                    "balance": np.append(np.diff(offsets), -len(postings)) * (seal | 1),
                     "hashes": pack_ascending(postings, np.append(offsets, len(postings))),
                     "texts": pa.array([None] * len(shard) + [sink.getvalue().to_pybytes()]),
                 }
             )
 
-    schema = "shard long, chunk long, sent long, hashes binary, texts binary"
+    schema = "shard long, chunk long, balance long, hashes binary, texts binary"
     return documents.mapInArrow(request, schema)
 
 
@@ -315,7 +321,7 @@ def _replies(requests: DataFrame, pairs: DataFrame, shared) -> DataFrame:
         sums = sums_between(entries & (2**_COST_BITS - 1), np.append(firsts, len(entries)))
         offsets = np.searchsorted(cells >> _TEXT_BITS, np.arange(len(asked) + 1))
         scored = pack_ascending(cells & _TEXT_MASK, offsets)
-        own = {name: asked[name] for name in ("chunk", "sent", "texts")}
+        own = {name: asked[name] for name in ("chunk", "balance", "texts")}
         return pa.record_batch({**own, "scored": scored, "costs": pack(sums, offsets)})
 
     def reply(batches):
@@ -334,14 +340,14 @@ def _replies(requests: DataFrame, pairs: DataFrame, shared) -> DataFrame:
 
     both = requests.unionByName(pairs, allowMissingColumns=True)
     ordered = both.repartition("shard").sortWithinPartitions("shard", F.asc_nulls_first("chunk"))
-    schema = "chunk long, sent long, texts binary, scored binary, costs binary"
+    schema = "chunk long, balance long, texts binary, scored binary, costs binary"
     return ordered.mapInArrow(reply, schema)
 
 
 def _add_replies(replies: pa.Table) -> pa.Table:
     listed = replies["texts"].drop_null()
-    if len(listed) != 1 or replies["sent"].to_numpy().sum():
-        raise RuntimeError("the input changed between two attempts of a task; write it out first")
+    if len(listed) != 1 or replies["balance"].to_numpy().sum():
+        raise RuntimeError("the replies for a chunk stem from different attempts of its task")
     texts = pa.ipc.open_stream(listed[0].as_py()).read_all()
     cost = texts["cost"].to_numpy().copy()
     scored, _ = unpack_ascending(replies["scored"].combine_chunks())
@@ -368,15 +374,17 @@ def perplexities(
     as though that occurrence had been left out, or nonsense would vouch for itself.
 
     ``measure`` may add the integer columns ``measures`` from the words that are at hand anyway.
-    A retried task must read its rows in the same order, as a scan of files does.
     """
     frequent = {"frequent": (model.frequent_hashes, model.frequent_counts)}
-    context = documents.sparkSession.sparkContext
-    shared = context.broadcast(_estimates(model.words, counted) | frequent)
+    spark = documents.sparkSession
+    shared = spark.sparkContext.broadcast(_estimates(model.words, counted) | frequent)
     schema = StructType(list(documents.drop("text").schema))
     for name in (*measures, "n_words"):
         schema.add(name, "long")
     schema.add("perplexity", "double").add("word_perplexity", "double")
     requests = _requests(documents, model.shards, shared, measure)
     replies = _replies(requests, model.pairs, shared)
-    return replies.groupBy("chunk").applyInArrow(_add_replies, schema)
+    with shuffles_dropped(spark), unless_set(spark, _FULL_RETRY):
+        scores = materialize(replies.groupBy("chunk").applyInArrow(_add_replies, schema))
+    shared.destroy()
+    return scores

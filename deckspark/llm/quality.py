@@ -10,8 +10,7 @@ from deckspark.llm.corpus import ROW_KEYS, row_keys, without
 from deckspark.llm.kneser_ney import PairModel, count_model, perplexities
 from deckspark.llm.words import Lines, Words, mix, sums_between
 from deckspark.plans.joins import attach
-from deckspark.plans.staging import materialize, materialize_lookup, release, spread
-from deckspark.session import shuffles_dropped
+from deckspark.plans.staging import materialize_lookup, release, spread
 
 SYMBOLS = b"#*$%&|<>"
 FEWEST_WORDS = 10
@@ -64,8 +63,7 @@ def _language() -> Column:
 def _judged(documents: DataFrame, band_ratio: float, model: PairModel | None) -> DataFrame:
     texts = spread(documents.select("doc_id", "lang", *row_keys("lang"), "text"))
     used = model or count_model(texts)
-    with shuffles_dropped(documents.sparkSession):
-        scores = materialize(perplexities(texts, used, model is None, _counts, COUNTS))
+    scores = perplexities(texts, used, model is None, _counts, COUNTS)
     if model is None:
         release(used.pairs)
 
