@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from deckspark.functions.zones import MAIN, SIDEBOARD
 from deckspark.operators.lines import listed_lines
-from deckspark.plans.cooccurrence import count_together
+from deckspark.plans.cooccurrence import count_together, without_rare_items
 from deckspark.plans.joins import attach
 from deckspark.plans.ranking import top_per_group
 
@@ -42,9 +42,11 @@ def fit_rules(decks: DataFrame, k: int = SUGGESTIONS) -> DataFrame:
     """``main_card, card, confidence``: each main card's ``k`` surest rules.
 
     A suggestion scores its surest rule, so no rule beyond these could reach a deck's first k.
+    A card of just one sideboard can only win a tie, by being among its first ``k`` by name.
     """
     holders = decks.select(F.explode("main").alias("main_card")).groupBy("main_card").count()
-    together = count_together(decks, "main", "side").toDF("main_card", "card", "decks")
+    paired = without_rare_items(decks, "deck_id", "side", min_baskets=2, spared=k)
+    together = count_together(paired, "main", "side").toDF("main_card", "card", "decks")
     confidence = F.col("decks") / (F.col("count") + _DOUBTING_DECKS)
     rules = attach(together, holders, ["main_card"]).withColumn("confidence", confidence)
     surest = top_per_group(rules, ["main_card"], [F.desc("confidence"), "card"], k)

@@ -16,14 +16,13 @@ from deckspark.operators.lines import (
     with_format,
 )
 from deckspark.operators.sheets import with_qualified
-from deckspark.plans.cooccurrence import count_together
+from deckspark.plans.cooccurrence import count_together, without_rare_items
 from deckspark.plans.joins import attach
 from deckspark.plans.ranking import top_per_group
 from deckspark.plans.staging import materialize, materialize_and_measure
 
 MAIN_DECK_SIZE = 60
 SIDEBOARD_SIZE = 15
-LONG_LIST_CARDS = 100
 MIN_DECKS_TOGETHER = 5
 NO_COMPANION = "(none)"
 
@@ -167,11 +166,7 @@ def card_pairs(lines: DataFrame, min_decks: int = MIN_DECKS_TOGETHER) -> DataFra
     """
     sets, counted = materialize_and_measure(main_sets(lines), decks=F.count("*"))
     singles = sets.select(F.explode("cards").alias("card")).groupBy("card").count()
-    singles = materialize(singles.where(F.col("count") >= min_decks))
-    is_long = F.size("cards") > LONG_LIST_CARDS
-    listed = sets.where(is_long).select("deck_id", F.explode("cards").alias("card"))
-    trimmed = attach(listed, singles, ["card"], "left_semi").groupBy("deck_id")
-    baskets = sets.where(~is_long).unionByName(trimmed.agg(F.collect_list("card").alias("cards")))
+    baskets = without_rare_items(sets, "deck_id", "cards", min_decks)
     pairs = count_together(baskets, "cards").toDF("card_a", "card_b", "decks")
     pairs = pairs.where(F.col("decks") >= min_decks)
     for side in "ab":

@@ -8,10 +8,29 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deckspark.plans.joins import attach
 from deckspark.plans.staging import combine_in_chunks
 
 BASKETS_PER_CHUNK = 250_000
 PAIRS_PER_BATCH = 100_000
+LONG_BASKET = 100
+
+
+def without_rare_items(
+    baskets: DataFrame, key: str, column: str, min_baskets: int, spared: int = 0
+) -> DataFrame:
+    """Shorten the long arrays ``column`` by the items that are in under ``min_baskets`` baskets.
+
+    For a caller whose result can't hold such items, this only saves pairing them. The first
+    ``spared`` items of a basket by name always stay.
+    """
+    is_long = F.size(column) > LONG_BASKET
+    counts = baskets.select(F.explode(column).alias("item")).groupBy("item").count()
+    long = baskets.where(is_long)
+    items = long.select(key, F.posexplode(F.sort_array(column)).alias("place", "item"))
+    staying = F.when((F.col("count") >= min_baskets) | (F.col("place") < spared), F.col("item"))
+    short = attach(items, counts, ["item"]).groupBy(key).agg(F.collect_list(staying).alias(column))
+    return baskets.where(~is_long).unionByName(long.drop(column).join(short, key))
 
 
 def count_together(baskets: DataFrame, first: str, second: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.ml.clustering import KMeans
 
 from deckspark.jobs import learning
-from deckspark.models import outcomes
+from deckspark.models import outcomes, sideboards
 from deckspark.sources.tables import open_table
 from tests.support import deck, frame, line, moment, report, rows_of, write_tables
 
@@ -120,6 +120,12 @@ def test_clustering_stops_because_it_has_converged(spark, data_folders, monkeypa
     assert 3 < models[0].summary.numIter < models[0].getMaxIter()
 
 
+def test_very_long_sideboard_gives_its_shared_cards_and_then_its_first(spark):
+    lines = deck("1", "A", [f"{n:04}" for n in range(3000)]) + deck("2", "A", ["2999"])
+    rules = sideboards.fit_rules(sideboards.deck_zones(frame(spark, "deck_lines", lines)), k=3)
+    assert set(rows_of(rules, "card")) == {("2999",), ("0000",), ("0001",)}
+
+
 def test_substitutes_are_the_cards_that_share_a_slot(spark, tmp_path):
     dice = random.Random(1)
 
