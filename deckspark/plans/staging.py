@@ -3,7 +3,7 @@
 import tempfile
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
-from weakref import WeakKeyDictionary
+from weakref import WeakKeyDictionary, WeakSet
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -15,6 +15,7 @@ from deckspark import folders
 LARGEST_BROADCAST_BYTES = 32 * 2**20
 
 _FOLDER_OF: WeakKeyDictionary[DataFrame, folders.TemporaryFolder] = WeakKeyDictionary()
+_BROADCAST: WeakSet[DataFrame] = WeakSet()
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -85,9 +86,15 @@ def materialize_lookup(rows: DataFrame, row_bytes: Column | int = 32) -> DataFra
         return table
     hinted = F.broadcast(table)
     _FOLDER_OF[hinted] = _FOLDER_OF.pop(table)
+    _BROADCAST.add(hinted)
     return hinted
 
 
+def is_broadcast(lookup: DataFrame) -> bool:
+    """Whether ``materialize_lookup`` found this table small."""
+    return lookup in _BROADCAST
+
+
 def evaluated_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that later filters and projections read them, not repeat them.
 
