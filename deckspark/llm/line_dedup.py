@@ -137,7 +137,7 @@ def repeated_runs(
         positions = materialize(texts.mapInArrow(winnow, _POSITIONS))
         seen = positions.groupBy("fingerprint").count()
         twice = materialize_lookup(seen.where(F.col("count") > 1).select("fingerprint"))
-        shared = positions.join(twice, "fingerprint", "left_semi")
+        shared = attach(positions, twice, ["fingerprint"], "left_semi")
         matches = materialize(_extended_matches(shared, min_lines))
 
         def uncovered(window: Column) -> Column:

@@ -7,7 +7,7 @@ from sentencepiece import SentencePieceProcessor
 import corpus_pipeline
 from deckspark.llm.corpus import TABLES, tokenizer_path
 from deckspark.llm.jobs import PIECE_MODEL
-from deckspark.plans.staging import materialize
+from deckspark.plans import staging
 from tests.llm.support import odd_rows, prose, with_clashing
 from tests.support import arrow_table, frame
 
@@ -21,7 +21,13 @@ def data_folder(folder, rows):
     return str(folder)
 
 
-def test_every_stage_takes_effect_and_clean_documents_pass(spark, tmp_path):
+@pytest.mark.parametrize("broadcasts", [True, False])
+def test_every_stage_takes_effect_and_clean_documents_pass(
+    spark, tmp_path, monkeypatch, configure, broadcasts
+):
+    if not broadcasts:
+        monkeypatch.setattr(staging, "LARGEST_BROADCAST_BYTES", -1)
+        configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     expected = {n: prose(n, 200) for n in range(60)}
     expected[60] = f"{prose(60, 100)}\n{PASSAGE}"
     planted = {
@@ -46,6 +52,6 @@ def test_each_stage_takes_odd_input_and_keeps_the_columns(spark, tmp_path, rows)
     docs = with_clashing(frame(spark, TABLES["documents"], [(*row, None, None) for row in rows]))
     *filters, (_, last) = corpus_pipeline.STAGES
     for _, stage in filters:
-        result = materialize(stage(spark, docs, folder))
+        result = staging.materialize(stage(spark, docs, folder))
         assert result.dtypes == docs.dtypes and len(rows) // 2 <= result.count() <= len(rows)
     assert last(spark, docs, folder).where("round_trip").count() == len(rows)
