@@ -50,15 +50,10 @@ def _pastes(lines: DataFrame) -> DataFrame:
         F.sequence(F.lit(2).cast("long"), "rarest"),
         lambda pastes: (F.col("rarest") % pastes == 0) & (F.col("lines") % pastes == 0),
     )
-    line = F.struct(*LINE)
+    doubtful, line = lines.where(F.col("rarest") > 1), F.struct(*LINE)
+    tried = doubtful.where(F.col("pos") == 0).select(*DECK, F.explode(possible).alias("pastes"))
     return (
-        lines.where(F.col("rarest") > 1)
-        .join(
-            lines.where((F.col("rarest") > 1) & (F.col("pos") == 0)).select(
-                *DECK, F.explode(possible).alias("pastes")
-            ),
-            list(DECK),
-        )
+        attach(doubtful, tried, DECK, "inner")
         .groupBy(*DECK, "pastes", F.expr("pos % (lines div pastes)"))
         .agg((F.min(line) == F.max(line)).alias("agrees"))
         .groupBy(*DECK, "pastes")
