@@ -1,5 +1,7 @@
 """Rejecting documents by plain counts, and by perplexity bands that each language sets itself."""
 
+from math import log
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -16,11 +18,12 @@ SYMBOLS = b"#*$%&|<>"
 FEWEST_WORDS = 10
 REPEAT_WINDOW = 5
 MOST_REPEATED_PERCENT = 20
-BAND_RATIO = 4.0
-# How far the mean cost of a few words may stray by chance, in nats times the root of their number.
-SAMPLING_ALLOWANCE = 8.0
+BAND_RATIO = 3.0
+# Over five standard deviations of one word's cost, in nats. A mean of n words strays by 1/sqrt(n).
+SAMPLING_ALLOWANCE = 18.0
 
 COUNTS = ("word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+PERPLEXITIES = ("perplexity", "word_perplexity")
 _IS_SYMBOL = bytes(byte in SYMBOLS for byte in range(256))
 
 
@@ -67,23 +70,26 @@ def _judged(documents: DataFrame, band_ratio: float, model: PairModel | None) ->
     if model is None:
         release(used.pairs)
 
-    # Rounded, the exact median needs only a small histogram per language and task.
-    median = F.median(F.round(F.log("perplexity"), 2)).alias("typical")
-    typical = materialize_lookup(scores.where(~_base_failed()).groupBy(_language()).agg(median))
-    width = np.log(band_ratio) + SAMPLING_ALLOWANCE / F.sqrt(F.greatest("n_words", F.lit(1)))
-    lower, upper = F.exp(F.col("typical") - width), F.exp(F.col("typical") + width)
-    inside = (F.greatest("perplexity", "word_perplexity") >= lower) & (F.col("perplexity") <= upper)
-    return attach(scores.select("*", _language()), typical, ["language"]).select(
+    # Rounded, an exact median needs only a small histogram per language and task.
+    medians = (F.median(F.round(F.log(name), 2)).alias(f"usual_{name}") for name in PERPLEXITIES)
+    usual = materialize_lookup(scores.where(~_base_failed()).groupBy(_language()).agg(*medians))
+    by_chance = SAMPLING_ALLOWANCE / F.sqrt(F.greatest("n_words", F.lit(1)))
+    width = F.greatest(F.lit(log(band_ratio)), by_chance)
+    upper = F.exp(F.col("usual_perplexity") + width)
+    word_lower, word_upper = (F.exp(F.col("usual_word_perplexity") + w) for w in (-width, width))
+    inside = F.col("word_perplexity").between(word_lower, word_upper)
+    inside &= F.col("perplexity") <= upper
+    return attach(scores.select("*", _language()), usual, ["language"]).select(
         "doc_id",
         "n_words",
         *COUNTS,
         _base_failed().alias("base_failed"),
         (~_base_failed() & inside).alias("kept"),
         "lang",
-        "perplexity",
-        "word_perplexity",
-        lower.alias("lower_band"),
+        *PERPLEXITIES,
         upper.alias("upper_band"),
+        word_lower.alias("lower_word_band"),
+        word_upper.alias("upper_word_band"),
         *ROW_KEYS,
     )
 
@@ -96,11 +102,11 @@ def judge_quality(
     A word is a run of anything but ASCII white space. A text has ``base_failed`` if it has fewer
     than ten words, or if over a fifth of them lie in five-word windows that occur twice in it.
 
-    The others are kept if their perplexity is within ``band_ratio`` times the median of their
-    language, either way; short texts get more room, since their mean is less sure. A text that
-    is predictable only because the corpus holds copies of it is left to deduplication: to fall
-    below the band, its ``word_perplexity`` must do so too. The model is counted from these very
-    documents, unless a ``model`` of other text is given.
+    The others are rejected if their perplexity under either order of the model is over
+    ``band_ratio`` times the median of their language, or if that under the lower order is as far
+    below it. Only the lower order has a lower band, because the higher one also finds any text
+    predictable of which the corpus holds copies. Short texts get more room, since their mean is
+    less sure. The model is counted from these very documents, unless another ``model`` is given.
 
     There is one result row per input row, repeats included; other columns are ignored. A null
     text has no words, and null is a language like any other. Texts of any length count whole.
