@@ -3,7 +3,8 @@
 The large-star and small-star steps are those of Kiveris et al., "Connected Components in
 MapReduce and Beyond" (2014). Each is an aggregate and a join, so no neighbour list is ever
 gathered, and a chain takes about log(length) passes. Between passes each task also contracts
-the edges that it happens to hold, as a combiner would.
+the edges that it happens to hold, as a combiner would. Edges that are measured to fit one
+such chunk need no pass at all.
 """
 
 import numpy as np
@@ -13,7 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deckspark.plans.joins import attach
-from deckspark.plans.staging import combine_in_chunks, materialize, release
+from deckspark.plans.staging import (
+    combine_in_chunks,
+    materialize,
+    materialize_and_measure,
+    materialize_lookup,
+    release,
+)
 
 COMBINER_EDGES = 1_000_000
 
@@ -35,7 +42,7 @@ def _combine(edges: DataFrame, chunk_edges: int) -> DataFrame:
         leaves = nodes[root != nodes]
         return pa.table({"node": names.take(leaves), "root": names.take(root[leaves])})
 
-    return combine_in_chunks(edges.distinct(), stars, edges.schema, chunk_edges)
+    return combine_in_chunks(edges, stars, edges.schema, chunk_edges)
 
 
 def _smallest_roots(edges: DataFrame) -> DataFrame:
@@ -68,11 +75,19 @@ def connected_components(links: DataFrame, combiner_edges: int = COMBINER_EDGES)
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    edges = materialize(_combine(edges.where(F.col("node") != F.col("root")), combiner_edges))
-    while not _only_stars(edges):
-        former = edges
-        edges = materialize(_combine(_small_star(_large_star(former)), combiner_edges))
-        release(former)
+    edges = edges.where(F.col("node") != F.col("root"))
+    former, counted = materialize_and_measure(edges, edges=F.count("*"))
+    if counted["edges"] <= combiner_edges:
+        row_bytes = 32 + 2 * F.octet_length(F.col("node").cast("string"))
+        edges = materialize_lookup(_combine(former.coalesce(1), combiner_edges), row_bytes)
+    else:
+        edges = materialize(_combine(former.distinct(), combiner_edges))
+        while not _only_stars(edges):
+            release(former)
+            former = edges
+            contracted = _small_star(_large_star(former)).distinct()
+            edges = materialize(_combine(contracted, combiner_edges))
+    release(former)
     return edges
 
 
