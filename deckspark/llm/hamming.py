@@ -92,8 +92,8 @@ def _pairs_across(
         F.ceil(F.sum("count") / tile_rows).alias("columns"),
         F.ceil((F.sum("count") - F.max("count")) / tile_rows).alias("rows"),
     )
-    mixed = attach(members, buckets.where(F.col("rows") > 0), ["key"], "inner")
-    mixed = materialize(mixed.join(signatures, "node"))
+    buckets = materialize_lookup(buckets.where(F.col("rows") > 0), 64)
+    mixed = materialize(members.join(buckets, "key").join(signatures, "node"))
 
     def own(count: str) -> Column:
         return F.pmod(F.xxhash64("node"), F.col(count))
@@ -103,7 +103,7 @@ def _pairs_across(
 
     common = F.col("label") == F.col("commonest")
     left = mixed.where(~common).select(
-        "key", own("rows").alias("row"), every("columns").alias("column"), "node", "label", "signature"
+        *members.columns, "signature", own("rows").alias("row"), every("columns").alias("column")
     )
     right = mixed.select(
         "key",
@@ -119,7 +119,7 @@ def _pairs_across(
     )
     ends = F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")
     pairs = materialize(close.select(*ends).distinct())
-    release(mixed)
+    release(buckets, mixed)
     return pairs
 
 
@@ -141,6 +141,8 @@ def close_groups(signatures: DataFrame, layout: Layout, tile_rows: int = TILE_RO
     """
     signatures = signatures.select("node", "signature")
     members = _shared_buckets(signatures, layout)
+    involved = signatures.join(members.select("node").distinct(), "node")
+    signatures = materialize_lookup(involved, 48 + 8 * layout.chunks)
     spokes = members.where(F.col("node") != F.col("hub")).select("node", "hub").distinct()
     hubs = signatures.toDF("hub", "hub_signature")
     compared = attach(spokes.join(signatures, "node"), hubs, ["hub"], "inner")
@@ -153,5 +155,5 @@ def close_groups(signatures: DataFrame, layout: Layout, tile_rows: int = TILE_RO
     if not missed.isEmpty():
         partial, groups = groups, connected_components(groups.union(missed))
         release(partial)
-    release(members, missed)
+    release(members, signatures, missed)
     return groups

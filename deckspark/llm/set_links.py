@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from deckspark.llm.words import run_starts
 from deckspark.plans.components import connected_components
 from deckspark.plans.joins import attach
-from deckspark.plans.staging import materialize, materialize_and_measure, release
+from deckspark.plans.staging import materialize, materialize_lookup, release
 
 BLOCK_SETS = 1024
 # A set counts as one, and one more for every so many items, towards the size of a block.
@@ -127,11 +127,10 @@ def similar_components(
     """
     sets = materialize(sets)
     counts = sets.groupBy("group").agg(_blocks(block_sets).alias("blocks"))
-    large, found = materialize_and_measure(counts.where(F.col("blocks") > 1), groups=F.count("*"))
+    large = materialize_lookup(counts.where(F.col("blocks") > 1))
     staged = [sets, large]
-    small = sets.join(large, "group", "left_anti") if found["groups"] else sets
-    links = _tile_links(small.withColumn("tile", F.lit(0)), percent)
-    if found["groups"]:
+    links = _tile_links(sets.join(large, "group", "left_anti").withColumn("tile", F.lit(0)), percent)
+    if not large.isEmpty():
         staged.append(_large_group_links(sets.join(large, "group"), percent, block_sets))
         links = links.union(staged[-1])
     components = connected_components(links.union(known_links))
