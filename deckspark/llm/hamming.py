@@ -68,7 +68,7 @@ def _index(signatures: DataFrame, layout: Layout) -> DataFrame:
     return variants.select("node", key.alias("key"))
 
 
-def _shared_buckets(signatures: DataFrame, layout: Layout) -> DataFrame:
+def shared_buckets(signatures: DataFrame, layout: Layout) -> DataFrame:
     """The index entries whose key is not unique, with its smallest node, ``hub``, and ``size``."""
     index = _index(signatures, layout)
     buckets = index.groupBy("key").agg(F.min("node").alias("hub"), F.count("*").alias("size"))
@@ -126,21 +126,23 @@ def _pairs_across(
 def close_pairs(signatures: DataFrame, layout: Layout, tile_rows: int = TILE_ROWS) -> DataFrame:
     """Every ``node < other`` within the layout's radius. For large cliques use ``close_groups``."""
     signatures = signatures.select("node", "signature")
-    members = _shared_buckets(signatures, layout)
+    members = shared_buckets(signatures, layout)
     labelled = members.select("key", "node", F.col("node").alias("label"))
     pairs = _pairs_across(labelled, signatures, layout, tile_rows)
     release(members)
     return pairs
 
 
-def close_groups(signatures: DataFrame, layout: Layout, tile_rows: int = TILE_ROWS) -> DataFrame:
+def close_groups(
+    signatures: DataFrame, members: DataFrame, layout: Layout, tile_rows: int = TILE_ROWS
+) -> DataFrame:
     """The connected components of ``close_pairs`` as ``node, root``, without listing the pairs.
 
-    Members are first compared with their bucket's hub alone, which connects a clique of any size.
-    All pairs are then sought only between nodes that this left unconnected. Roots get no row.
+    The ``members`` of ``shared_buckets`` are first compared with their hub alone, which connects a
+    clique of any size. All pairs are then sought only between nodes that this left unconnected.
+    Roots get no row.
     """
     signatures = signatures.select("node", "signature")
-    members = _shared_buckets(signatures, layout)
     involved = signatures.join(members.select("node").distinct(), "node")
     signatures = materialize_lookup(involved, 48 + 8 * layout.chunks)
     spokes = members.where(F.col("node") != F.col("hub")).select("node", "hub").distinct()
@@ -155,5 +157,5 @@ def close_groups(signatures: DataFrame, layout: Layout, tile_rows: int = TILE_RO
     if not missed.isEmpty():
         partial, groups = groups, connected_components(groups.union(missed))
         release(partial)
-    release(members, signatures, missed)
+    release(signatures, missed)
     return groups

@@ -12,7 +12,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from deckspark.llm.hamming import CHUNK_SYMBOLS, LANE_BITS, SYMBOL_BITS, Layout, close_groups
+from deckspark.llm.hamming import (
+    CHUNK_SYMBOLS,
+    LANE_BITS,
+    SYMBOL_BITS,
+    Layout,
+    close_groups,
+    shared_buckets,
+)
 from deckspark.llm.set_links import BLOCK_SETS, similar_components
 from deckspark.llm.words import LOWER_CASE, Words, hash_at, mix, offsets_of, slices, sums_between
 from deckspark.plans.joins import attach
@@ -83,13 +90,14 @@ def _sketches(texts: DataFrame, size: int, layout: Layout) -> DataFrame:
             hashes, offsets = _shingle_sets(batch["text"], size)
             filled = np.diff(offsets) > 0
             chunks = _signatures(hashes, offsets[:-1][filled], layout)
+            signatures = pa.ListArray.from_arrays(offsets_of(filled) * layout.chunks, chunks)
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
                     "n_shingles": np.diff(offsets),
                     "low": sums_between(hashes.view(np.int64), offsets),
                     "high": sums_between(mix(hashes).view(np.int64), offsets),
-                    "signature": pa.ListArray.from_arrays(offsets_of(filled) * layout.chunks, chunks),
+                    "signature": signatures,
                 }
             )
 
@@ -140,16 +148,16 @@ def near_duplicates(
         )
         distinct = materialize(distinct)
 
-        groups = close_groups(distinct, layout)
+        buckets = shared_buckets(distinct, layout)
+        groups = close_groups(distinct, buckets, layout)
         ends = F.explode(F.array("node", "root")).alias("node")
         members = materialize_lookup(groups.select(F.col("root").alias("group"), ends).distinct())
         candidates = texts.withColumnRenamed("doc_id", "node").join(members, "node")
         copied = distinct.where(F.col("node") < F.col("last")).select("low", "high", "node")
         copies = attach(usable.select("low", "high", "doc_id"), copied, ["low", "high"], "inner")
-        components = similar_components(
-            _full_sets(candidates, shingle_words), copies.select("doc_id", "node"), percent, block_sets
-        )
-    release(distinct, groups, members)
+        sets, equal = _full_sets(candidates, shingle_words), copies.select("doc_id", "node")
+        components = similar_components(sets, buckets, equal, percent, block_sets)
+    release(distinct, buckets, groups, members)
 
     rows = sketches.select("doc_id", "n_shingles")
     component = F.coalesce("root", "doc_id")
@@ -176,6 +184,7 @@ def drop_near_duplicates(
     repeated = special.where("kept")
     if not repeated.isEmpty():
         same = Window.partitionBy("doc_id", F.xxhash64("row.text")).orderBy(F.to_json("row"))
-        ranked = rows.join(repeated, "doc_id", "left_semi").withColumn("n", F.row_number().over(same))
+        again = rows.join(repeated, "doc_id", "left_semi")
+        ranked = again.withColumn("n", F.row_number().over(same))
         result = result.unionByName(ranked.where(F.col("n") == 1).drop("n"))
     return result.select("row.*")

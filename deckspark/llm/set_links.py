@@ -2,7 +2,8 @@
 
 A group that fits one block is settled in one task, to which each set travels once. A larger one
 first loses the sets that provably match nothing. The rest are dealt into blocks twice over, which
-connects any dense core, and only those left outside the core are then compared with everyone.
+connects any dense core. Only the sets left outside the core are then compared further, and only
+with the blocks in which they have a bucket mate, so neither a clique nor a chain costs all pairs.
 """
 
 import numpy as np
@@ -72,9 +73,12 @@ def _tile_links(tiles: DataFrame, percent: int) -> DataFrame:
     return narrow.groupBy("group", "tile").applyInArrow(spanning, "node long, root long")
 
 
-def _blocks(block_sets: int, among: Column | bool = True) -> Column:
-    weight = F.least(1 + F.floor(F.size("items") / ITEMS_PER_SET), F.lit(block_sets))
-    return F.ceil(F.sum(F.when(F.lit(among), weight).otherwise(0)) / block_sets)
+def _weight(block_sets: int) -> Column:
+    return F.least(1 + F.floor(F.size("items") / ITEMS_PER_SET), F.lit(block_sets))
+
+
+def _block(count: str, deal: int = 0) -> Column:
+    return F.pmod(F.xxhash64("node", F.lit(deal)), F.col(count))
 
 
 def _without_loners(sets: DataFrame, percent: int) -> DataFrame:
@@ -91,47 +95,63 @@ def _without_loners(sets: DataFrame, percent: int) -> DataFrame:
     return measured.where(possible).select("group", "node", "items", "blocks")
 
 
-def _large_group_links(sets: DataFrame, percent: int, block_sets: int) -> DataFrame:
-    def block(count: str, deal: int = 0) -> Column:
-        return F.pmod(F.xxhash64("node", F.lit(deal)), F.col(count))
+def _blocks_around_cores(sets: DataFrame, cores: DataFrame, block_sets: int) -> DataFrame:
+    """Each node's ``block``: from -1 down in its group's largest component, else from 0 up."""
+    nodes = sets.select("group", "node", _weight(block_sets).alias("weight"))
+    nodes = nodes.join(cores, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    components = nodes.groupBy("group", "root").agg(F.sum("weight").alias("weight"))
+    groups = components.groupBy("group").agg(
+        F.max(F.struct("weight", "root"))["root"].alias("core"),
+        F.ceil(F.max("weight") / block_sets).alias("inner"),
+        F.ceil((F.sum("weight") - F.max("weight")) / block_sets).alias("outer"),
+    )
+    block = F.when(F.col("root") == F.col("core"), -1 - _block("inner")).otherwise(_block("outer"))
+    unsettled = attach(nodes, groups.where(F.col("outer") > 0), ["group"], "inner")
+    return unsettled.select("group", "node", block.alias("block"))
+
+
+def _tiles_with_bucket_mates(blocks: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Per node, the ``tiles`` that pair its block with those of its mates, unless both are core."""
+    members, own = buckets.select("key", "node").join(blocks, "node"), F.col("block")
+    present = members.groupBy("group", "key").agg(F.collect_set("block").alias("others"))
+    met = attach(members, present, ["group", "key"]).withColumn("other", F.explode("others"))
+    tile = F.greatest(own, "other") * 2**32 + F.least(own, "other")
+    wanted = met.where(F.greatest(own, "other") >= 0)
+    return wanted.groupBy("node").agg(F.collect_set(tile).alias("tiles"))
 
+
+def _large_group_links(
+    sets: DataFrame, buckets: DataFrame, percent: int, block_sets: int
+) -> DataFrame:
     sets = materialize(_without_loners(sets, percent))
-    deals = F.array(block("blocks"), -1 - block("blocks", 1))
+    deals = F.array(_block("blocks"), -1 - _block("blocks", 1))
     cores = connected_components(_tile_links(sets.withColumn("tile", F.explode(deals)), percent))
-
-    labelled = sets.join(cores, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    sizes = labelled.groupBy("group", "root").count()
-    largest = sizes.groupBy("group").agg(F.max(F.struct("count", "root"))["root"].alias("core"))
-    outside = F.col("root") != F.col("core")
-    marked = materialize(attach(labelled, largest, ["group"]))
-    counts = marked.groupBy("group").agg(
-        _blocks(block_sets, outside).alias("outer"), _blocks(block_sets, ~outside).alias("inner")
-    )
-    # Blocks outside the core are numbered from 0 up, and those of the core from -1 down.
-    own = F.when(outside, block("outer")).otherwise(-1 - block("inner"))
-    others = F.sequence(F.when(outside, -F.col("inner")).otherwise(0), F.col("outer") - 1)
-    tiles = F.transform(others, lambda other: F.greatest(own, other) * 2**32 + F.least(own, other))
-    dealt = attach(marked, counts.where(F.col("outer") > 0), ["group"], "inner")
-    links = materialize(cores.union(_tile_links(dealt.withColumn("tile", F.explode(tiles)), percent)))
-    release(sets, cores, marked)
+    tiles = _tiles_with_bucket_mates(_blocks_around_cores(sets, cores, block_sets), buckets)
+    dealt = sets.join(tiles, "node").withColumn("tile", F.explode("tiles"))
+    links = materialize(cores.union(_tile_links(dealt, percent)))
+    release(sets, cores)
     return links
 
 
 def similar_components(
-    sets: DataFrame, known_links: DataFrame, percent: int, block_sets: int = BLOCK_SETS
+    sets: DataFrame,
+    buckets: DataFrame,
+    known_links: DataFrame,
+    percent: int,
+    block_sets: int = BLOCK_SETS,
 ) -> DataFrame:
     """``connected_components`` of the sets of a group that are at least ``percent`` alike.
 
-    ``sets`` has ``group``, ``node`` and ``items``, a non-empty array of distinct longs.
-    ``known_links`` holds further pairs of nodes, which need no check.
+    ``sets`` has ``group``, ``node`` and ``items``, a non-empty array of distinct longs. Similar
+    nodes share a ``key`` in ``buckets``. ``known_links`` holds pairs of nodes that need no check.
     """
     sets = materialize(sets)
-    counts = sets.groupBy("group").agg(_blocks(block_sets).alias("blocks"))
-    large = materialize_lookup(counts.where(F.col("blocks") > 1))
-    staged = [sets, large]
-    links = _tile_links(sets.join(large, "group", "left_anti").withColumn("tile", F.lit(0)), percent)
+    blocks = F.ceil(F.sum(_weight(block_sets)) / block_sets).alias("blocks")
+    large = materialize_lookup(sets.groupBy("group").agg(blocks).where(F.col("blocks") > 1))
+    small, crowded = (attach(sets, large, ["group"], how) for how in ("left_anti", "inner"))
+    staged, links = [sets, large], _tile_links(small.withColumn("tile", F.lit(0)), percent)
     if not large.isEmpty():
-        staged.append(_large_group_links(sets.join(large, "group"), percent, block_sets))
+        staged.append(_large_group_links(crowded, buckets, percent, block_sets))
         links = links.union(staged[-1])
     components = connected_components(links.union(known_links))
     release(*staged)

@@ -6,7 +6,7 @@ from itertools import combinations
 import pytest
 
 from deckspark.definitions import sql_for
-from deckspark.llm import hamming, jobs
+from deckspark.llm import hamming, jobs, set_links
 from deckspark.llm.near_dedup import drop_near_duplicates, layout_for, near_duplicates
 from tests.llm.support import documents, invented, odd_rows, words_of
 from tests.support import assert_equals_sql, database, rows_of
@@ -65,7 +65,8 @@ def test_hamming_join_finds_every_pair_within_the_radius(spark, layout):
     }
     assert set(rows_of(hamming.close_pairs(signatures, layout, tile_rows=8))) == expected
     roots = smallest_reachable(range(len(symbols)), expected)
-    groups = hamming.close_groups(signatures, layout, tile_rows=8)
+    members = hamming.shared_buckets(signatures, layout)
+    groups = hamming.close_groups(signatures, members, layout, tile_rows=8)
     assert set(rows_of(groups)) == {(n, root) for n, root in roots.items() if n != root}
 
 
@@ -84,6 +85,23 @@ def test_groups_equal_those_of_all_pairs(spark, size, percent, block_sets):
     assert rows_of(found) == plain_groups(rows, size, percent)
 
 
+@pytest.mark.parametrize("shape", ["clique", "chain"])
+def test_large_group_is_not_compared_block_by_block(spark, monkeypatch, shape):
+    draw, texts, compare, sent = random.Random(0), [invented(0, 100)], set_links._tile_links, []
+    while len(texts) < 1500:
+        texts.append(edited(texts[0], 1, draw) if shape == "clique" else edited(texts[-1], 2, draw))
+
+    def counted(tiles, percent):
+        sent.append(tiles.count())
+        return compare(tiles, percent)
+
+    monkeypatch.setattr(set_links, "_tile_links", counted)
+    found = near_duplicates(documents(spark, enumerate(map(" ".join, texts))), 3, 85, block_sets=10)
+    assert rows_of(found, "component_id") == {(0,): len(texts)}
+    # With 150 blocks, comparing every two would send each set 150 times.
+    assert sum(sent) <= {"clique": 2, "chain": 40}[shape] * len(texts)
+
+
 def test_pairs_exactly_at_the_threshold_are_linked_and_those_below_are_not(spark):
     rows = []
     for pair in range(300):
@@ -103,6 +121,13 @@ def test_odd_rows_link_with_nothing_and_a_repeated_row_stays_once(spark):
     assert rows_of(kept, "doc_id", "text", "lang") == dict.fromkeys(rows[:-1], 1)
 
 
+def test_id_with_two_texts_is_linked_through_both(spark):
+    one, other = (invented(seed, 100) for seed in "ab")
+    texts = [(5, one), (5, other), (2, one + ["more"]), (9, other + ["more"]), (7, one[:50])]
+    found = near_duplicates(documents(spark, [(n, " ".join(words)) for n, words in texts]))
+    assert rows_of(found, "doc_id", "component_id") == {(5, 2): 2, (2, 2): 1, (9, 2): 1, (7, 7): 1}
+
+
 def test_empty_table_gives_no_rows(spark):
     assert drop_near_duplicates(documents(spark, [])).count() == 0
 
