@@ -1,8 +1,9 @@
 """Finding licence notices in documents, with SQL functions only.
 
 Texts become word pairs, the shingles. Overlapping windows of them get MinHash bands, which are
-joined to the bands of the templates' windows. Each template that is retrieved is then verified by
-the exact share of its shingles that the text contains around that place.
+joined to the bands of the templates' windows. A collision retrieves the template unless it is due
+to a stray pair such as "of the". The template is then verified by the exact share of its shingles
+that the text contains around that place.
 
 Windows overlap so that any three shingles in a row lie in one of them. If a text has three in a
 row from a template, or all of a shorter one, some two windows have a known least Jaccard
@@ -17,13 +18,7 @@ from pyspark.sql import functions as F
 
 from deckspark.llm.corpus import ROW_KEYS, row_keys
 from deckspark.plans.joins import attach
-from deckspark.plans.staging import (
-    evaluated_once,
-    materialize_and_measure,
-    materialize_lookup,
-    release,
-    spread,
-)
+from deckspark.plans.staging import evaluated_once, materialize_lookup, release
 
 WINDOW = 4
 STRIDE = 2
@@ -31,12 +26,13 @@ BAND_ROWS = 2
 MISS_PROBABILITY = 1e-4
 MIN_CONTAINMENT = 0.8
 
+_SHINGLES = [f"shingle_{place}" for place in range(WINDOW)]
 _HASH_BITS = 31
 _HASH_MASK = 2**_HASH_BITS - 1
 
 
 def least_similarity(template_shingles: int) -> float:
-    """The Jaccard similarity that a template is sure to reach with a window of a text quoting it."""
+    """The Jaccard similarity that a template is sure to reach with a window of a quotation."""
     shared = min(template_shingles, WINDOW - STRIDE + 1)
     return shared / (WINDOW + min(template_shingles, WINDOW) - shared)
 
@@ -51,22 +47,19 @@ def _with_words(rows: DataFrame) -> DataFrame:
     return evaluated_once(rows, words=words).drop("text").where(F.size("words") > 1)
 
 
-def _shingles(first: Column, last: Column) -> Column:
-    """The word pairs that start from word ``first`` to word ``last``, as far as there are any."""
-    words = F.col("words")
-    starts = F.sequence(F.greatest(first, F.lit(0)), F.least(last, F.size(words) - 2))
+def _shingles(words: Column) -> Column:
+    starts = F.sequence(F.lit(0), F.size(words) - 2)
     return F.transform(starts, lambda start: F.concat_ws(" ", words[start], words[start + 1]))
 
 
 def _band_keys(rows: DataFrame, stride: int, bands: int) -> DataFrame:
-    """Replace ``words`` by a row per window and band, with the window's ``start`` and a ``key``."""
+    """Replace ``words`` by a row per window and band: its ``start``, shingle hashes and ``key``."""
     words, last = F.col("words"), F.size("words") - 2
     final = F.greatest(last + 1 - WINDOW, F.lit(0))
     starts = F.explode(F.sequence(F.lit(0), final + stride - 1, F.lit(stride)))
-    names = [f"shingle_{place}" for place in range(WINDOW)]
     places = (F.least(F.col("start") + place, last) for place in range(WINDOW))
     hashes = (F.xxhash64(words[at], words[at + 1]).bitwiseAND(_HASH_MASK) for at in places)
-    windows = evaluated_once(rows.select("*", starts.alias("start")), **dict(zip(names, hashes)))
+    windows = evaluated_once(rows.withColumn("start", starts), **dict(zip(_SHINGLES, hashes)))
 
     # Multiplying by an odd number permutes the hashes. A band's numbers are packed into one long.
     random = Random(0)
@@ -75,50 +68,73 @@ def _band_keys(rows: DataFrame, stride: int, bands: int) -> DataFrame:
     key = F.lit(0)
     for shift in range(0, _HASH_BITS * BAND_ROWS, _HASH_BITS):
         factor = F.shiftright("factors", shift).bitwiseAND(_HASH_MASK)
-        least = F.least(*((F.col(name) * factor).bitwiseAND(_HASH_MASK) for name in names))
+        least = F.least(*((F.col(name) * factor).bitwiseAND(_HASH_MASK) for name in _SHINGLES))
         key = key + F.shiftleft(least, shift)
     banded = windows.drop("words").select("*", F.explode(factors).alias("factors"))
-    return banded.withColumn("key", key).drop("factors", *names)
+    return banded.withColumn("key", key).drop("factors")
+
+
+def _retrieved(texts: DataFrame, known: DataFrame, min_containment: float) -> DataFrame:
+    """Per text, the ``regions`` in which a template may be quoted.
+
+    A region is as long as its template, so verifying all of a text's regions takes linear time.
+    """
+    shortest = known.agg(F.min(F.size("wanted"))).first()[0] or WINDOW
+    bands = bands_needed(min(least_similarity(shortest), least_similarity(WINDOW)))
+    # However a quotation's missing shingles are placed, this many of the others stand in a row.
+    missing = F.floor(F.size("wanted") * (1 - min_containment) + 1e-9)
+    run = F.least(F.floor(F.size("wanted") / (missing + 1)), F.lit(WINDOW - STRIDE + 1))
+    windows = _band_keys(known.select("template", "length", run.alias("run"), "words"), 1, bands)
+    theirs = {name: f"template_{name}" for name in _SHINGLES}
+    index = materialize_lookup(windows.withColumnsRenamed(theirs).drop("start").distinct(), 96)
+
+    shared = sum(F.col(name).isin(*map(F.col, _SHINGLES)).cast("int") for name in theirs.values())
+    hits = _band_keys(_with_words(texts), STRIDE, bands).join(index, "key")
+    start = F.col("start") - F.col("start") % F.col("length")
+    regions = F.collect_set(F.struct("template", "length", start.alias("start"))).alias("regions")
+    per_text = hits.where(shared >= F.col("run")).groupBy(ROW_KEYS).agg(regions)
+    retrieved = materialize_lookup(per_text, 64 + 32 * F.size("regions"))
+    release(index)
+    return retrieved
+
+
+def _verified(candidates: DataFrame, known: DataFrame, min_containment: float) -> DataFrame:
+    """Per text, the licences of the templates that its regions contain, the best first."""
+
+    def excerpt(region: Column) -> Column:
+        first = F.greatest(region["start"] - region["length"], F.lit(0))
+        words = F.slice("words", first + 1, 3 * region["length"] + WINDOW)
+        return F.struct(region["template"].alias("template"), words.alias("excerpt"))
+
+    regions = _with_words(candidates).select(*ROW_KEYS, F.inline(F.transform("regions", excerpt)))
+    found = F.array_intersect("wanted", _shingles(F.col("excerpt")))
+    paired = attach(regions, known.drop("words"), ["template"], "inner")
+    containment = (F.col("shingles") / F.size("wanted")).alias("containment")
+    match = F.struct("license", containment).alias("match")
+    ranked = F.struct(-containment, -F.col("shingles"), match)
+    return (
+        evaluated_once(paired, shingles=F.size(found))
+        .where(containment >= min_containment)
+        .groupBy(*ROW_KEYS, "license")
+        .agg(F.min(ranked).alias("best"))
+        .groupBy(ROW_KEYS)
+        .agg(F.sort_array(F.collect_list("best"))["match"].alias("matches"))
+    )
 
 
 def _matches(documents: DataFrame, templates: DataFrame, min_containment: float) -> DataFrame:
     named = templates.where(F.col("license").isNotNull()).select("license", "text").distinct()
     worded = _with_words(named.withColumn("template", F.xxhash64("license", "text")))
-    shingled = worded.withColumn("wanted", F.array_distinct(_shingles(F.lit(0), F.size("words"))))
-    known, found = materialize_and_measure(shingled, shortest=F.min(F.size("wanted")))
-    similarity = min(least_similarity(found["shortest"] or WINDOW), least_similarity(WINDOW))
-    bands = bands_needed(similarity)
-    sized = known.select("template", F.size("words").alias("length"), "words")
-    index = materialize_lookup(_band_keys(sized, 1, bands).drop("start").distinct(), 48)
-
-    # A region is as long as its template, so verifying all of a text's regions takes linear time.
-    texts = spread(documents.select(*row_keys(), "text"))
-    hits = _band_keys(_with_words(texts), STRIDE, bands).join(index, "key")
-    region = F.struct("template", (F.col("start") - F.col("start") % F.col("length")).alias("start"))
-    retrieved = hits.groupBy(ROW_KEYS).agg(F.collect_set(region).alias("regions"))
-    candidates = materialize_lookup(retrieved, 64 + 32 * F.size("regions"))
-
-    regions = _with_words(texts.join(candidates, ROW_KEYS))
-    regions = regions.select(*ROW_KEYS, "words", F.inline("regions"))
-    lookup = known.select("template", "license", "wanted", F.size("words").alias("length"))
-    lookup = materialize_lookup(lookup, 64 + 32 * F.size("wanted"))
-    nearby = _shingles(F.col("start") - F.col("length"), F.col("start") + 2 * F.col("length") + WINDOW)
-    verified = evaluated_once(
-        attach(regions, lookup, ["template"], "inner"),
-        shingles=F.size(F.array_intersect("wanted", nearby)),
-    )
-    scored = verified.withColumn("containment", F.col("shingles") / F.size("wanted"))
-    best = F.max(F.struct("containment", "shingles")).alias("best")
-    matches = scored.where(F.col("containment") >= min_containment).groupBy(*ROW_KEYS, "license")
-    ranked = F.struct(-F.col("best.containment"), -F.col("best.shingles"), "license", "best.*")
-    listed = F.transform(
-        F.sort_array(F.collect_list(ranked)),
-        lambda match: F.struct(match["license"].alias("license"), match["containment"].alias("containment")),
-    )
-    per_text = matches.agg(best).groupBy(ROW_KEYS).agg(listed.alias("matches"))
-    result = materialize_lookup(per_text, 64 + 64 * F.size("matches"))
-    release(known, index, candidates, lookup)
-    return result
+    wanted = F.array_distinct(_shingles(F.col("words")))
+    described = worded.withColumns({"wanted": wanted, "length": F.size("words")})
+    known = materialize_lookup(described, 64 + 48 * F.col("length"))
+
+    texts = documents.select(*row_keys(), "text")
+    retrieved = _retrieved(texts, known, min_containment)
+    verified = _verified(texts.join(retrieved, ROW_KEYS), known, min_containment)
+    matches = materialize_lookup(verified, 64 + 64 * F.size("matches"))
+    release(known, retrieved)
+    return matches
 
 
 def scan_licenses(

@@ -52,7 +52,7 @@ def test_bands_reach_the_promised_collision_probability(shingles):
 
 
 def test_each_odd_row_is_judged_by_its_own_text(spark):
-    marked = [(None, "No copying", "en"), (9007, "filler " * 50_000 + "no, copying!", "en")]
+    marked = [(None, "No copying " * 50_000), (9007, "filler " * 50_000 + "no, copying!")]
     templates = [("Own", "No copying")] * 2 + [(None, "w1 w1"), ("Word", "w1"), ("None", None)]
     found = licenses.scan_licenses(
         documents(spark, odd_rows() + marked * 2, clashing=True),
