@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deckspark.llm.corpus import ROW_KEYS, row_keys
-from deckspark.plans.joins import attach
-from deckspark.plans.staging import evaluated_once, materialize_lookup, release
+from deckspark.plans.joins import attach, sieve_of, sift
+from deckspark.plans.staging import evaluated_once, is_broadcast, materialize_lookup, release
 
 WINDOW = 4
 STRIDE = 2
@@ -89,7 +89,10 @@ def _retrieved(texts: DataFrame, known: DataFrame, min_containment: float) -> Da
     index = materialize_lookup(windows.withColumnsRenamed(theirs).drop("start").distinct(), 96)
 
     shared = sum(F.col(name).isin(*map(F.col, _SHINGLES)).cast("int") for name in theirs.values())
-    hits = _band_keys(_with_words(texts), STRIDE, bands).join(index, "key")
+    banded = _band_keys(_with_words(texts), STRIDE, bands)
+    if not is_broadcast(index):
+        banded, _ = sift(banded, sieve_of(index, "key"), "key")
+    hits = banded.join(index, "key")
     start = F.col("start") - F.col("start") % F.col("length")
     regions = F.collect_set(F.struct("template", "length", start.alias("start"))).alias("regions")
     per_text = hits.where(shared >= F.col("run")).groupBy(ROW_KEYS).agg(regions)

@@ -6,6 +6,7 @@ import pytest
 
 from deckspark.llm import jobs, licenses
 from deckspark.llm.license_notices import notice_texts, standard_templates
+from deckspark.plans import staging
 from tests.llm.support import documents, invented, odd_rows, supplied, with_clashing
 from tests.support import frame, rows_of
 
@@ -35,7 +36,9 @@ def test_every_notice_is_found_at_every_alignment(spark):
     assert rows_of(found, "doc_id", "license", "containment") == expected
 
 
-def test_containment_is_exact_and_must_be_reached_in_one_place(spark):
+@pytest.mark.parametrize("broadcast_bytes", [0, staging.LARGEST_BROADCAST_BYTES])
+def test_containment_is_exact_and_must_be_reached_in_one_place(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(staging, "LARGEST_BROADCAST_BYTES", broadcast_bytes)
     terms, gap = invented("terms", 101), invented("gap", 1000)
     reworded = ["other" if at % 20 == 10 else word for at, word in enumerate(terms)]
     texts = [gap + reworded + gap, terms[:81], terms[:80], terms[:50] + gap + terms[49:]]
