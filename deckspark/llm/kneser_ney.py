@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from deckspark.llm.packing import pack, pack_ascending, unpack, unpack_ascending
-from deckspark.llm.words import Words, run_starts, slices, sums_between
+from deckspark.llm.words import SLICE_ROWS, Words, run_starts, slices, sums_between
 from deckspark.plans.staging import materialize, release
 from deckspark.session import shuffles_dropped, unless_set
 
@@ -36,8 +36,8 @@ FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 _PAIR_BITS = 2 * WORD_BITS
 _SCRAMBLE = 0x9E3779B97F
 _UNSCRAMBLE = pow(_SCRAMBLE, -1, 2**_PAIR_BITS)
-# A chunk's texts are numbered in 16 bits. Costs are whole 1/1024 nats, so sums are exact.
-_TEXT_BITS = 16
+# A chunk has under two slices of texts. Costs are whole 1/1024 nats, so their sums are exact.
+_TEXT_BITS = SLICE_ROWS.bit_length()
 _TEXT_MASK = 2**_TEXT_BITS - 1
 _COST_BITS = 20
 _UNITS_PER_NAT = 1024
@@ -114,7 +114,7 @@ def _chunks(parts: Iterable[tuple[pa.RecordBatch, np.ndarray]]) -> Iterator[tupl
     for batch, part in parts:
         rows.append(batch)
         hashes.append(part)
-        if sum(map(len, hashes)) >= CHUNK_WORDS or sum(map(len, rows)) > _TEXT_MASK // 2:
+        if sum(map(len, hashes)) >= CHUNK_WORDS or sum(map(len, rows)) >= SLICE_ROWS:
             yield pa.concat_batches(rows), np.concatenate(hashes)
             rows, hashes = [], []
     if rows:
