@@ -1,5 +1,7 @@
 """A star schema of card lines, whose cards, accounts and tournaments keep their keys for good."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,14 +61,19 @@ class Warehouse:
             values = delivery.select(name).distinct()
             return values.join(source.select(name, attribute), name, "left")
 
-        arriving = {
-            "cards": described("card", catalog, "card_type"),
-            "accounts": self._current_names(delivery),
-            "tournaments": described("tournament_number", calendar, "game_format"),
-        }
+        def extend(table: Table, values: DataFrame) -> None:
+            table.upsert(_with_keys(values, table))
+
+        arriving = (
+            described("card", catalog, "card_type"),
+            self._current_names(delivery),
+            described("tournament_number", calendar, "game_format"),
+        )
+        with ThreadPoolExecutor(len(arriving)) as pool:
+            list(pool.map(extend, self.dimensions.values(), arriving))
+
         lines, dangling = distinct_lines(delivery), F.lit(False)
-        for dimension, table in self.dimensions.items():
-            table.upsert(_with_keys(arriving[dimension], table))
+        for table in self.dimensions.values():
             key, name = table.schema.names[:2]
             keys = table.read().select(key, F.struct(name).alias("_value"))
             lines = attach(lines.withColumn("_value", F.struct(name)), keys, ["_value"])
