@@ -75,4 +75,7 @@ def with_computed(
                 others.columns + compute(batch[place]), others.column_names + new.names
             )
 
-    return rows.mapInArrow(apply, StructType([*rows.drop(column).schema, *new]))
+    # Only plain names pass through Arrow, so the columns go by their numbers meanwhile.
+    numbered = rows.toDF(*(f"_{number}" for number in range(len(rows.columns))))
+    result = numbered.mapInArrow(apply, StructType([*numbered.drop(f"_{place}").schema, *new]))
+    return result.toDF(*rows.drop(column).columns, *new.names)

@@ -64,7 +64,10 @@ def _language() -> Column:
 
 
 def _judged(documents: DataFrame, band_ratio: float, model: PairModel | None) -> DataFrame:
-    texts = spread(documents.select("doc_id", "lang", *row_keys("lang"), "text"))
+    texts = documents.select("doc_id", "lang", *row_keys("lang"), "text")
+    if (dealt := spread(texts)) is not texts:
+        # In a fixed order, a task that is run again sends the same requests as before.
+        texts = dealt.sortWithinPartitions(ROW_KEYS)
     used = model or count_model(texts)
     scores = perplexities(texts, used, model is None, _counts, COUNTS)
     if model is None:

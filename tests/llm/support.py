@@ -13,7 +13,7 @@ DOCUMENTS = "doc_id bigint, text string, lang string"
 # Names that the operators use for their own working and result columns.
 CLASHING = (
     "row id_key text_key words lines deleted node root group key n_words kept perplexity"
-    " n_tokens token_ids license matches seed host verdict turns payload sha1"
+    " n_tokens token_ids license matches seed host verdict turns payload sha1 row.text"
 ).split()
 
 
