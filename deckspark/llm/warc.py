@@ -22,10 +22,17 @@ from deckspark import folders
 from deckspark.llm import warc_format
 from deckspark.llm.words import slices
 from deckspark.plans.joins import attach
-from deckspark.plans.staging import materialize, materialize_lookup, release, spread
+from deckspark.plans.staging import (
+    materialize,
+    materialize_and_measure,
+    materialize_lookup,
+    release,
+    spread,
+)
 
 SUFFIX = ".warc.zst"
 ARCHIVE_BYTES = 2**28
+SPLIT_BYTES = 2**29
 DICTIONARY_BYTES = 2**15
 BATCH_BYTES = 2**22
 UNKNOWN_DATE = "1970-01-01T00:00:00Z"
@@ -112,8 +119,8 @@ def write_archives(
     return written
 
 
-def _record_rows(name: str, stream) -> Iterator[dict]:
-    for offset, stored_bytes, content, fault in warc_format.read_frames(stream):
+def _record_rows(name: str, stream, start: int, end: int) -> Iterator[dict]:
+    for offset, stored_bytes, content, fault in warc_format.read_frames(stream, start, end):
         headers, payload, fault = ({}, None, fault) if fault else warc_format.parse_record(content)
         yield {
             "archive": name,
@@ -125,7 +132,12 @@ def _record_rows(name: str, stream) -> Iterator[dict]:
         }
 
 
-def read_archives(spark: SparkSession, folder: str, archives: DataFrame | None = None) -> DataFrame:
+def read_archives(
+    spark: SparkSession,
+    folder: str,
+    archives: DataFrame | None = None,
+    split_bytes: int = SPLIT_BYTES,
+) -> DataFrame:
     """One row per record of the listed ``archives``, or else of every ``.warc.zst`` in a folder.
 
     The columns are those of ``RECORDS``. ``headers`` has lower-case names. ``payload`` is the
@@ -133,20 +145,29 @@ def read_archives(spark: SparkSession, folder: str, archives: DataFrame | None =
     ``bad_version``, ``bad_header``, ``missing_header``, ``bad_date``, ``bad_length`` or
     ``bad_digest``. Bytes that can't be decoded get a row too, as ``bad_dictionary``, ``bad_frame``
     or ``truncated``, and reading goes on at the next frame. An empty file has no rows.
+
+    A file above ``split_bytes`` is shared between tasks, each of which loads its dictionary.
     """
     file_system, root = folders.task_storage(spark, folder)
     if archives is None:
         files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{SUFFIX}").load(folder)
         archives = files.select(F.substring_index("path", "/", -1).alias("archive"))
-    else:
-        archives = archives.select("archive").repartition(max(archives.count(), 1))
     schema = to_arrow_schema(StructType.fromDDL(RECORDS))
 
+    def opened(name: str) -> io.BufferedReader:
+        return io.BufferedReader(file_system.open_input_file(f"{root}/{name}"), 2**20)
+
+    def split(batches):
+        for name in chain.from_iterable(batch["archive"].to_pylist() for batch in batches):
+            with opened(name) as stream:
+                starts, ends = zip(*warc_format.split_frames(stream, split_bytes))
+            yield pa.record_batch({"archive": [name] * len(starts), "start": starts, "end": ends})
+
     def read(batches):
         held, size = [], 0
-        for name in chain.from_iterable(batch["archive"].to_pylist() for batch in batches):
-            with io.BufferedReader(file_system.open_input_file(f"{root}/{name}"), 2**20) as stream:
-                for row in _record_rows(name, stream):
+        for name, start, end in (row.values() for batch in batches for row in batch.to_pylist()):
+            with opened(name) as stream:
+                for row in _record_rows(name, stream, start, end):
                     held.append(row)
                     size += len(row["payload"] or b"") + 2**10
                     if size >= BATCH_BYTES:
@@ -154,7 +175,9 @@ def read_archives(spark: SparkSession, folder: str, archives: DataFrame | None =
                         held, size = [], 0
         yield pa.RecordBatch.from_pylist(held, schema)
 
-    return archives.mapInArrow(read, RECORDS)
+    ranges = archives.select("archive").mapInArrow(split, "archive string, start long, end long")
+    ranges, counted = materialize_and_measure(ranges, tasks=F.count("*"))
+    return ranges.repartition(max(counted["tasks"], 1)).mapInArrow(read, RECORDS)
 
 
 def page_index(records: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ BLANK_LINE = b"\r\n\r\n"
 LARGEST_RECORD_BYTES = 2**31 - 2**20
 
 _READ_BYTES = 2**13
+_LONGEST_FRAME_HEADER = 18
 _FRAME_START = struct.pack("<I", FRAME_MAGIC)
 _TIMESTAMP = r"\d{4}(-\d\d(-\d\d(T\d\d:\d\d(:\d\d(\.\d{1,9})?)?Z)?)?)?"
 
@@ -104,33 +105,81 @@ def _next_frame(stream: BinaryIO, position: int, end: int) -> int:
         stream.seek(start)
         found = stream.read(_READ_BYTES + len(_FRAME_START) - 1).find(_FRAME_START)
         if found >= 0:
-            return start + found
+            return min(start + found, end)
     return end
 
 
-def read_frames(stream: BinaryIO) -> Iterator[tuple[int, int, bytes | None, str | None]]:
-    """The offset, stored length, content and fault of each record frame of a seekable file."""
-    decompressor, offset, end = zstandard.ZstdDecompressor(), 0, stream.seek(0, 2)
+def _frame_end(stream: BinaryIO, offset: int, end: int) -> int | None:
+    """Where the frame at ``offset`` ends by its block headers alone; None if none starts there."""
+    stream.seek(offset)
+    head = stream.read(_LONGEST_FRAME_HEADER).ljust(8, b"\0")
+    magic, size = struct.unpack_from("<II", head)
+    if magic in SKIPPABLE_MAGICS:
+        return offset + 8 + size
+    try:
+        checksum = 4 * zstandard.get_frame_parameters(head).has_checksum
+        offset += zstandard.frame_header_size(head)
+    except zstandard.ZstdError:
+        return None
+    while offset + 3 <= end:
+        stream.seek(offset)
+        block = int.from_bytes(stream.read(3), "little")
+        is_last, is_one_repeated_byte, size = block & 1, block >> 1 & 3 == 1, block >> 3
+        offset += 3 + (1 if is_one_repeated_byte else size)
+        if is_last:
+            return offset + checksum
+    return None
+
+
+def split_frames(stream: BinaryIO, split_bytes: int) -> Iterator[tuple[int, int]]:
+    """Cut a file between frames into ranges of about ``split_bytes``, without decoding any."""
+    start, offset, end = 0, 0, stream.seek(0, 2)
+    while end - start > split_bytes and offset < end:
+        if offset - start >= split_bytes:
+            yield start, offset
+            start = offset
+        offset = _frame_end(stream, offset, end) or _next_frame(stream, offset + 1, end)
+    yield start, end
+
+
+def _decompressor(stream: BinaryIO) -> zstandard.ZstdDecompressor | None:
+    """A decoder with the dictionary that the file opens with, if any; None if that is damaged."""
+    plain = zstandard.ZstdDecompressor()
+    stream.seek(0)
+    magic, size, inner = struct.unpack("<III", stream.read(12).ljust(12, b"\0"))
+    if magic != DICTIONARY_MAGIC:
+        return plain
+    if 8 + size > stream.seek(0, 2):
+        return None
+    stream.seek(8)
+    try:
+        content = _decompressed(stream, plain) if inner == FRAME_MAGIC else stream.read(size)
+        return zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(content))
+    except (EOFError, zstandard.ZstdError):
+        return None
+
+
+def read_frames(
+    stream: BinaryIO, offset: int, end: int
+) -> Iterator[tuple[int, int, bytes | None, str | None]]:
+    """The offset, stored length, content and fault of each record frame in a range of a file."""
+    decompressor, plain = _decompressor(stream), zstandard.ZstdDecompressor()
     while offset < end:
         stream.seek(offset)
         magic, size = struct.unpack("<II", stream.read(8).ljust(8, b"\0"))
-        opens = offset == 0 and magic == DICTIONARY_MAGIC
+        content = fault = None
         try:
             if magic not in SKIPPABLE_MAGICS:
                 stream.seek(offset)
-                content = _decompressed(stream, decompressor)
-                following = stream.tell()
-                yield offset, following - offset, content, None
+                content, following = _decompressed(stream, decompressor or plain), stream.tell()
             elif (following := offset + 8 + size) > end:
                 raise EOFError
-            elif opens:
-                packed = stream.read(len(_FRAME_START)) == _FRAME_START
-                stream.seek(8)
-                content = _decompressed(stream, decompressor) if packed else stream.read(size)
-                dictionary = zstandard.ZstdCompressionDict(content)
-                decompressor = zstandard.ZstdDecompressor(dictionary)
         except (EOFError, zstandard.ZstdError) as error:
-            following = _next_frame(stream, offset + (12 if opens else 1), end)
+            # A compressed dictionary, at byte 8 of its frame, mustn't be taken for a record.
+            following = _next_frame(stream, offset + (9 if magic in SKIPPABLE_MAGICS else 1), end)
             fault = "truncated" if isinstance(error, EOFError) else "bad_frame"
-            yield offset, following - offset, None, "bad_dictionary" if opens else fault
+        if offset == 0 and decompressor is None:
+            fault = "bad_dictionary"
+        if content is not None or fault:
+            yield offset, following - offset, content, fault
         offset = following

@@ -46,7 +46,8 @@ def test_records_are_validated(old, new, fault):
     assert warc_format.parse_record(RECORD.replace(old, new))[2] == fault
 
 
-def test_foreign_and_damaged_archives_are_read_as_far_as_possible(spark, tmp_path):
+@pytest.mark.parametrize("split_bytes", [1, warc.SPLIT_BYTES])
+def test_foreign_and_damaged_archives_are_read_as_far_as_possible(spark, tmp_path, split_bytes):
     opening = skippable(0x184D2A5D, DICTIONARY.as_bytes())
     packed = skippable(0x184D2A5D, zstandard.compress(DICTIONARY.as_bytes()))
     unsized = zstandard.ZstdCompressor(write_content_size=False).compress(RECORD)
@@ -63,13 +64,27 @@ def test_foreign_and_damaged_archives_are_read_as_far_as_possible(spark, tmp_pat
     }
     for name, (content, _) in files.items():
         (tmp_path / f"{name}.warc.zst").write_bytes(content)
-    rows = warc.read_archives(spark, str(tmp_path)).sort("offset").collect()
+    rows = warc.read_archives(spark, str(tmp_path), None, split_bytes).sort("offset").collect()
     for name, (_, faults) in files.items():
         assert [row.fault for row in rows if row.archive == f"{name}.warc.zst"] == faults, name
     valid = {(bytes(row.payload), row.headers["note"]) for row in rows if row.fault is None}
     assert valid == {(b"hello", "folded line")}
 
 
+def test_large_archive_is_shared_between_tasks_and_never_cut_inside_a_frame(spark, tmp_path):
+    noise = random.Random(0).randbytes
+    blocks = [noise(150_000) + FRAME + noise(150_000), bytes(400_000), b""] * 6
+    headers = {"WARC-Type": "resource", "WARC-Record-ID": "<urn:x:2>", "WARC-Date": "2024"}
+    compress = zstandard.ZstdCompressor(dict_data=DICTIONARY, write_checksum=True).compress
+    frames = b"".join(compress(warc_format.record_bytes(headers, block)) for block in blocks)
+    assert FRAME in frames
+    opening = warc_format.dictionary_frame(DICTIONARY.as_bytes())
+    (tmp_path / "large.warc.zst").write_bytes(opening + frames)
+    records = warc.read_archives(spark, str(tmp_path), split_bytes=100_000)
+    rows = sorted(records.selectExpr("offset", "payload", "spark_partition_id() AS task").collect())
+    assert [row.payload for row in rows] == blocks and len({row.task for row in rows}) >= 6
+
+
 def test_odd_pages_make_the_round_trip_over_several_files(spark, tmp_path):
     long = random.Random(0).randbytes(1_500_000).hex()
     rows = [
