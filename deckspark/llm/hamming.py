@@ -22,7 +22,7 @@ CHUNK_SYMBOLS = 5
 SYMBOL_BITS = 11
 # Each symbol has a spare bit above it, into which a difference is carried to be counted.
 LANE_BITS = SYMBOL_BITS + 1
-TILE_ROWS = 512
+TILE_MEMBERS = 512
 
 _SYMBOL = 2**SYMBOL_BITS - 1
 
@@ -58,104 +58,90 @@ class Layout:
         return F.expr(" + ".join(differing)) <= self.radius
 
 
-def _index(signatures: DataFrame, layout: Layout) -> DataFrame:
-    """``node, key`` for every chunk and every choice of symbols to blank in it."""
+def index(signatures: DataFrame, layout: Layout) -> DataFrame:
+    """Repeat each row with a ``key`` for every chunk and every choice of symbols to blank in it."""
     choices = combinations(range(CHUNK_SYMBOLS), layout.errors)
     blanks = F.array(*(F.lit(_in_lanes(2**LANE_BITS - 1, lanes)) for lanes in choices))
-    chunks = signatures.select("node", F.posexplode("signature").alias("number", "chunk"))
+    chunks = signatures.select("*", F.posexplode("signature").alias("number", "chunk"))
     variants = chunks.select("*", F.explode(blanks.cast("array<long>")).alias("blank"))
     key = F.xxhash64("number", F.col("chunk").bitwiseOR(F.col("blank")))
-    return variants.select("node", key.alias("key"))
+    return variants.select(*signatures.columns, key.alias("key"))
 
 
-def shared_buckets(signatures: DataFrame, layout: Layout) -> DataFrame:
-    """The index entries whose key is not unique, with its smallest node, ``hub``, and ``size``."""
-    index = _index(signatures, layout)
-    buckets = index.groupBy("key").agg(F.min("node").alias("hub"), F.count("*").alias("size"))
-    shared = materialize_lookup(buckets.where(F.col("size") > 1), 48)
-    members = materialize(index.join(shared, "key"))
-    release(shared)
-    return members
-
+def _pairs_across(labelled: DataFrame, layout: Layout, tile_members: int) -> DataFrame:
+    """Every close pair of signatures whose ``label`` differs.
 
-def _pairs_across(
-    members: DataFrame, signatures: DataFrame, layout: Layout, tile_rows: int
-) -> DataFrame:
-    """Every close pair of a bucket's ``key, node, label`` rows whose labels differ.
-
-    The members with a bucket's commonest label are never compared with each other. The other
-    comparisons are cut into tiles, so that a large bucket is spread over many tasks.
+    The members with a bucket's commonest label are never compared with each other. A large bucket
+    is cut into tiles for different tasks, and its other members are streamed past each tile.
     """
-    labels = members.groupBy("key", "label").count()
+    entries = index(labelled, layout)
+    labels = entries.groupBy("key", "label").count()
     buckets = labels.groupBy("key").agg(
+        F.count("*").alias("labels"),
         F.max_by("label", "count").alias("commonest"),
-        F.ceil(F.sum("count") / tile_rows).alias("columns"),
-        F.ceil((F.sum("count") - F.max("count")) / tile_rows).alias("rows"),
+        F.ceil(F.sum("count") / tile_members).alias("tiles"),
     )
-    buckets = materialize_lookup(buckets.where(F.col("rows") > 0), 64)
-    mixed = materialize(members.join(buckets, "key").join(signatures, "node"))
-
-    def own(count: str) -> Column:
-        return F.pmod(F.xxhash64("node"), F.col(count))
+    mixed = materialize_lookup(buckets.where(F.col("labels") > 1).drop("labels"), 48)
+    members, common = entries.join(mixed, "key"), F.col("label") == F.col("commonest")
 
-    def every(count: str) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
-
-    common = F.col("label") == F.col("commonest")
-    left = mixed.where(~common).select(
-        *members.columns, "signature", own("rows").alias("row"), every("columns").alias("column")
-    )
-    right = mixed.select(
+    every_tile = F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1))
+    visitors = members.where(~common).withColumn("tile", every_tile)
+    residents = members.select(
         "key",
-        every("rows").alias("row"),
-        own("columns").alias("column"),
+        F.pmod(F.xxhash64("node"), F.col("tiles")).alias("tile"),
         F.col("node").alias("other"),
         F.when(~common, F.col("label")).alias("other_label"),
         F.col("signature").alias("other_signature"),
     )
     once = F.coalesce(F.col("label") < F.col("other_label"), F.lit(True))
-    close = left.join(right, ["key", "row", "column"]).where(
+    close = visitors.join(residents, ["key", "tile"]).where(
         once & layout.close("signature", "other_signature")
     )
     ends = F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")
     pairs = materialize(close.select(*ends).distinct())
-    release(buckets, mixed)
+    release(mixed)
     return pairs
 
 
-def close_pairs(signatures: DataFrame, layout: Layout, tile_rows: int = TILE_ROWS) -> DataFrame:
+def close_pairs(
+    signatures: DataFrame, layout: Layout, tile_members: int = TILE_MEMBERS
+) -> DataFrame:
     """Every ``node < other`` within the layout's radius. For large cliques use ``close_groups``."""
-    signatures = signatures.select("node", "signature")
-    members = shared_buckets(signatures, layout)
-    labelled = members.select("key", "node", F.col("node").alias("label"))
-    pairs = _pairs_across(labelled, signatures, layout, tile_rows)
-    release(members)
-    return pairs
+    labelled = signatures.select("node", "signature", F.col("node").alias("label"))
+    return _pairs_across(labelled, layout, tile_members)
+
+
+def _spokes(signatures: DataFrame, layout: Layout) -> DataFrame:
+    """Each ``node`` that shares a bucket, with the ``hubs``, or smallest nodes, of all such."""
+    entries = index(signatures, layout)
+    buckets = entries.groupBy("key").agg(F.min("node").alias("hub"), F.count("*").alias("size"))
+    shared = materialize_lookup(buckets.where(F.col("size") > 1).drop("size"))
+    hubs = entries.join(shared, "key").groupBy("node").agg(F.collect_set("hub").alias("hubs"))
+    row_bytes = 64 + 8 * (layout.chunks + F.size("hubs"))
+    spokes = materialize_lookup(signatures.join(hubs, "node"), row_bytes)
+    release(shared)
+    return spokes
 
 
 def close_groups(
-    signatures: DataFrame, members: DataFrame, layout: Layout, tile_rows: int = TILE_ROWS
+    signatures: DataFrame, layout: Layout, tile_members: int = TILE_MEMBERS
 ) -> DataFrame:
     """The connected components of ``close_pairs`` as ``node, root``, without listing the pairs.
 
-    The ``members`` of ``shared_buckets`` are first compared with their hub alone, which connects a
-    clique of any size. All pairs are then sought only between nodes that this left unconnected.
-    Roots get no row.
+    Nodes are first compared with their buckets' hubs alone, which connects a clique of any size.
+    All pairs are then sought only between nodes that this left unconnected. Roots get no row.
     """
-    signatures = signatures.select("node", "signature")
-    involved = signatures.join(members.select("node").distinct(), "node")
-    signatures = materialize_lookup(involved, 48 + 8 * layout.chunks)
-    spokes = members.where(F.col("node") != F.col("hub")).select("node", "hub").distinct()
-    hubs = signatures.toDF("hub", "hub_signature")
-    compared = attach(spokes.join(signatures, "node"), hubs, ["hub"], "inner")
-    near = compared.where(layout.close("signature", "hub_signature"))
+    nodes = _spokes(signatures.select("node", "signature"), layout)
+    hubs = nodes.select(F.col("node").alias("hub"), F.col("signature").alias("hub_signature"))
+    spokes = nodes.select("node", "signature", F.explode("hubs").alias("hub"))
+    near = attach(spokes, hubs, ["hub"], "inner").where(layout.close("signature", "hub_signature"))
     groups = connected_components(near.select("node", "hub"))
 
-    labelled = members.where(F.col("size") > 2).join(groups, "node", "left")
-    labelled = labelled.select("key", "node", F.coalesce("root", "node").alias("label"))
-    missed = _pairs_across(labelled, signatures, layout, tile_rows)
+    label = F.coalesce("root", "node").alias("label")
+    labelled = nodes.join(groups, "node", "left").select("node", "signature", label)
+    missed = _pairs_across(labelled, layout, tile_members)
     if not missed.isEmpty():
         partial, groups = groups, connected_components(groups.union(missed))
         release(partial)
-    release(signatures, missed)
+    release(nodes, missed)
     return groups

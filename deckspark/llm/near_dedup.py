@@ -12,14 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from deckspark.llm.hamming import (
-    CHUNK_SYMBOLS,
-    LANE_BITS,
-    SYMBOL_BITS,
-    Layout,
-    close_groups,
-    shared_buckets,
-)
+from deckspark.llm.hamming import CHUNK_SYMBOLS, LANE_BITS, SYMBOL_BITS, Layout, close_groups, index
 from deckspark.llm.set_links import BLOCK_SETS, similar_components
 from deckspark.llm.words import LOWER_CASE, Words, hash_at, mix, offsets_of, slices, sums_between
 from deckspark.plans.joins import attach
@@ -148,16 +141,18 @@ def near_duplicates(
         )
         distinct = materialize(distinct)
 
-        buckets = shared_buckets(distinct, layout)
-        groups = close_groups(distinct, buckets, layout)
+        def in_buckets(nodes: DataFrame) -> DataFrame:
+            return index(nodes.join(distinct, "node"), layout)
+
+        groups = close_groups(distinct, layout)
         ends = F.explode(F.array("node", "root")).alias("node")
         members = materialize_lookup(groups.select(F.col("root").alias("group"), ends).distinct())
         candidates = texts.withColumnRenamed("doc_id", "node").join(members, "node")
         copied = distinct.where(F.col("node") < F.col("last")).select("low", "high", "node")
         copies = attach(usable.select("low", "high", "doc_id"), copied, ["low", "high"], "inner")
         sets, equal = _full_sets(candidates, shingle_words), copies.select("doc_id", "node")
-        components = similar_components(sets, buckets, equal, percent, block_sets)
-    release(distinct, buckets, groups, members)
+        components = similar_components(sets, in_buckets, equal, percent, block_sets)
+    release(distinct, groups, members)
 
     rows = sketches.select("doc_id", "n_shingles")
     component = F.coalesce("root", "doc_id")

@@ -6,6 +6,8 @@ connects any dense core. Only the sets left outside the core are then compared f
 with the blocks in which they have a bucket mate, so neither a clique nor a chain costs all pairs.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -110,23 +112,24 @@ def _blocks_around_cores(sets: DataFrame, cores: DataFrame, block_sets: int) ->
     return unsettled.select("group", "node", block.alias("block"))
 
 
-def _tiles_with_bucket_mates(blocks: DataFrame, buckets: DataFrame) -> DataFrame:
+def _tiles_with_bucket_mates(members: DataFrame) -> DataFrame:
     """Per node, the ``tiles`` that pair its block with those of its mates, unless both are core."""
-    members, own = buckets.select("key", "node").join(blocks, "node"), F.col("block")
+    members, own = members.select("group", "key", "node", "block"), F.col("block")
     present = members.groupBy("group", "key").agg(F.collect_set("block").alias("others"))
-    met = attach(members, present, ["group", "key"]).withColumn("other", F.explode("others"))
-    tile = F.greatest(own, "other") * 2**32 + F.least(own, "other")
-    wanted = met.where(F.greatest(own, "other") >= 0)
-    return wanted.groupBy("node").agg(F.collect_set(tile).alias("tiles"))
+    met = attach(members, present, ["group", "key"]).groupBy("node", "block")
+    others = F.array_distinct(F.flatten(F.collect_set("others")))
+    wanted = F.filter(others, lambda other: F.greatest(own, other) >= 0)
+    tiles = F.transform(wanted, lambda other: F.greatest(own, other) * 2**32 + F.least(own, other))
+    return met.agg(tiles.alias("tiles"))
 
 
 def _large_group_links(
-    sets: DataFrame, buckets: DataFrame, percent: int, block_sets: int
+    sets: DataFrame, in_buckets: Callable, percent: int, block_sets: int
 ) -> DataFrame:
     sets = materialize(_without_loners(sets, percent))
     deals = F.array(_block("blocks"), -1 - _block("blocks", 1))
     cores = connected_components(_tile_links(sets.withColumn("tile", F.explode(deals)), percent))
-    tiles = _tiles_with_bucket_mates(_blocks_around_cores(sets, cores, block_sets), buckets)
+    tiles = _tiles_with_bucket_mates(in_buckets(_blocks_around_cores(sets, cores, block_sets)))
     dealt = sets.join(tiles, "node").withColumn("tile", F.explode("tiles"))
     links = materialize(cores.union(_tile_links(dealt, percent)))
     release(sets, cores)
@@ -135,15 +138,16 @@ def _large_group_links(
 
 def similar_components(
     sets: DataFrame,
-    buckets: DataFrame,
+    in_buckets: Callable[[DataFrame], DataFrame],
     known_links: DataFrame,
     percent: int,
     block_sets: int = BLOCK_SETS,
 ) -> DataFrame:
     """``connected_components`` of the sets of a group that are at least ``percent`` alike.
 
-    ``sets`` has ``group``, ``node`` and ``items``, a non-empty array of distinct longs. Similar
-    nodes share a ``key`` in ``buckets``. ``known_links`` holds pairs of nodes that need no check.
+    ``sets`` has ``group``, ``node`` and ``items``, a non-empty array of distinct longs.
+    ``in_buckets`` repeats rows with each ``key`` of their ``node``; similar nodes share one.
+    ``known_links`` holds pairs of nodes that need no check.
     """
     sets = materialize(sets)
     blocks = F.ceil(F.sum(_weight(block_sets)) / block_sets).alias("blocks")
@@ -151,7 +155,7 @@ def similar_components(
     small, crowded = (attach(sets, large, ["group"], how) for how in ("left_anti", "inner"))
     staged, links = [sets, large], _tile_links(small.withColumn("tile", F.lit(0)), percent)
     if not large.isEmpty():
-        staged.append(_large_group_links(crowded, buckets, percent, block_sets))
+        staged.append(_large_group_links(crowded, in_buckets, percent, block_sets))
         links = links.union(staged[-1])
     components = connected_components(links.union(known_links))
     release(*staged)

@@ -63,10 +63,9 @@ def test_hamming_join_finds_every_pair_within_the_radius(spark, layout):
         for a, b in combinations(range(len(symbols)), 2)
         if sum(x != y for x, y in zip(symbols[a], symbols[b])) <= layout.radius
     }
-    assert set(rows_of(hamming.close_pairs(signatures, layout, tile_rows=8))) == expected
+    assert set(rows_of(hamming.close_pairs(signatures, layout, tile_members=8))) == expected
     roots = smallest_reachable(range(len(symbols)), expected)
-    members = hamming.shared_buckets(signatures, layout)
-    groups = hamming.close_groups(signatures, members, layout, tile_rows=8)
+    groups = hamming.close_groups(signatures, layout, tile_members=8)
     assert set(rows_of(groups)) == {(n, root) for n, root in roots.items() if n != root}
 
 
