@@ -44,6 +44,14 @@ def batched_listing(spark: SparkSession):
     return unless_set(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
 
 
-def shuffles_dropped(spark: SparkSession):
-    """A block in which each query's shuffle files go when it ends, not at some later collection."""
-    return unless_set(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+def small_footprint(spark: SparkSession):
+    """A block for queries over long texts, which would else hold much disk and off-heap memory.
+
+    Shuffle files go when their query ends, not at some later collection, and Python gets its rows
+    in small batches.
+    """
+    settings = {
+        "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+        "spark.sql.execution.arrow.maxBytesPerBatch": str(2**22),
+    }
+    return unless_set(spark, settings)
