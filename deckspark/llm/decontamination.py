@@ -19,6 +19,7 @@ from deckspark.llm.corpus import ROW_KEYS, row_keys, without
 from deckspark.llm.words import UNPUNCTUATED, Words, hash_at, slices
 from deckspark.plans.joins import attach
 from deckspark.plans.staging import evaluated_once, materialize_lookup, release, spread
+from deckspark.session import small_footprint
 
 # Typographic spaces, dashes, quotes and stops, which separate words as their ASCII kin do.
 TYPOGRAPHIC_SEPARATORS = r"[\x{a0}¡«»¿\x{2000}-\x{206f}\x{3000}-\x{3003}]"
@@ -162,7 +163,8 @@ def flag_contamination(
     items = _item_seeds(benchmark, seeds)
     found = F.array_sort(F.collect_set("item_id")).alias("item_ids")
     per_text = _verified_hits(documents, items, seeds).groupBy(ROW_KEYS).agg(found)
-    leaks = materialize_lookup(per_text, 64 + 8 * F.size("item_ids"))
+    with small_footprint(documents.sparkSession):
+        leaks = materialize_lookup(per_text, 64 + 8 * F.size("item_ids"))
     release(items)
     rows = documents.select("doc_id", *row_keys()).join(leaks, ROW_KEYS, "left")
     return rows.select(
@@ -177,6 +179,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows that ``flag_contamination`` finds clean, unchanged and with all their columns."""
     items = _item_seeds(benchmark, seeds)
-    clean = without(documents, _verified_hits(documents, items, seeds))
+    with small_footprint(documents.sparkSession):
+        clean = without(documents, _verified_hits(documents, items, seeds))
     release(items)
     return clean

@@ -23,13 +23,13 @@ from pyspark.sql.types import StructType
 from deckspark.llm.packing import pack, pack_ascending, unpack, unpack_ascending
 from deckspark.llm.words import SLICE_ROWS, Words, run_starts, slices, sums_between
 from deckspark.plans.staging import materialize, release
-from deckspark.session import shuffles_dropped, unless_set
+from deckspark.session import small_footprint, unless_set
 
 WORD_BITS = 20
 VOCABULARY = 2**WORD_BITS
 START = 0
 TEXT_BYTES_PER_SHARD = 2**24
-CHUNK_WORDS = 1_500_000
+CHUNK_WORDS = 1_000_000
 FREQUENT_PAIRS = 2**20
 FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 
@@ -213,12 +213,12 @@ def count_model(documents: DataFrame, frequent_pairs: int = FREQUENT_PAIRS) -> P
     spark, texts = documents.sparkSession, documents.select("text")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // TEXT_BYTES_PER_SHARD)
-    with shuffles_dropped(spark):
+    with small_footprint(spark):
         counted = materialize(_count_pairs(texts, shards))
         words = _tally_words(counted)
-    pairs = materialize(counted.drop("once"))
-    release(counted)
-    frequent = _pairs_above(pairs, words[_TOTAL].sum() / frequent_pairs)
+        pairs = materialize(counted.drop("once"))
+        release(counted)
+        frequent = _pairs_above(pairs, words[_TOTAL].sum() / frequent_pairs)
     return PairModel(pairs, shards, words, *frequent)
 
 
@@ -384,7 +384,7 @@ def perplexities(
     schema.add("perplexity", "double").add("word_perplexity", "double")
     requests = _requests(documents, model.shards, shared, measure)
     replies = _replies(requests, model.pairs, shared)
-    with shuffles_dropped(spark), unless_set(spark, _FULL_RETRY):
+    with small_footprint(spark), unless_set(spark, _FULL_RETRY):
         scores = materialize(replies.groupBy("chunk").applyInArrow(_add_replies, schema))
     shared.destroy()
     return scores

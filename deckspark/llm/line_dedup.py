@@ -25,7 +25,7 @@ from deckspark.plans.staging import (
     release,
     spread,
 )
-from deckspark.session import shuffles_dropped
+from deckspark.session import small_footprint
 
 MIN_LINES = 3
 MIN_WORDS = 50
@@ -132,7 +132,7 @@ def repeated_runs(
     def winnow(batches):
         return (_winnow(batch, min_lines, min_words) for batch in slices(batches))
 
-    with shuffles_dropped(documents.sparkSession):
+    with small_footprint(documents.sparkSession):
         texts = spread(documents.select(*row_keys(), "text"))
         positions = materialize(texts.mapInArrow(winnow, _POSITIONS))
         seen = positions.groupBy("fingerprint").count()

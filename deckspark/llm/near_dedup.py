@@ -17,7 +17,7 @@ from deckspark.llm.set_links import BLOCK_SETS, similar_components
 from deckspark.llm.words import LOWER_CASE, Words, hash_at, mix, offsets_of, slices, sums_between
 from deckspark.plans.joins import attach
 from deckspark.plans.staging import materialize, materialize_lookup, release, spread
-from deckspark.session import shuffles_dropped
+from deckspark.session import small_footprint
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
@@ -130,7 +130,7 @@ def near_duplicates(
     """
     layout = layout_for(percent)
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    with shuffles_dropped(documents.sparkSession):
+    with small_footprint(documents.sparkSession):
         sketches = materialize(_sketches(spread(texts), shingle_words, layout))
         usable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
         chunks = (F.min(F.col("signature")[chunk]) for chunk in range(layout.chunks))
