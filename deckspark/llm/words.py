@@ -1,6 +1,8 @@
 """Finding and hashing the words and lines of an Arrow batch without making Python strings."""
 
+import ctypes
 import string
+import sys
 from collections.abc import Iterable, Iterator, Sequence
 from functools import cached_property
 
@@ -27,6 +29,13 @@ LOWER_CASE = _byte_map(string.whitespace, lower=True)
 UNPUNCTUATED = _byte_map(string.whitespace + string.punctuation, lower=True)
 
 
+def _return_free_memory() -> None:
+    """A Python worker outlives its task, and would hold on to its peak while the JVM needs it."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def slices(
     batches: Iterable[pa.RecordBatch], column: str | int = "text", limit: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
@@ -40,6 +49,7 @@ def slices(
             rows = int(np.clip(fitting - start, 1, SLICE_ROWS))
             yield batch.slice(start, rows)
             start += rows
+    _return_free_memory()
 
 
 def buffers(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
