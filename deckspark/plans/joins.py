@@ -5,10 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deckspark.plans.staging import is_broadcast
+
 # A sieve has at most this many rows of 64 bits, which bounds its broadcast.
 SIEVE_WORDS = 2**20
+# With more keys than bits, a sieve would hold back too few rows to be worth a second scan.
+MOST_SIEVED_KEYS = 64 * SIEVE_WORDS
 
 _KEY_HASH = "_key_hash"
+_SIEVE_KEY = "_sieve_key"
 
 
 def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -49,3 +54,25 @@ def sift(rows: DataFrame, sieve: DataFrame, key: str) -> tuple[DataFrame, DataFr
     joined = rows.join(F.broadcast(sieve), word == F.col("_word"), "left")
     maybe = F.zeroifnull("_bits").bitwiseAND(bit) != 0
     return joined.where(maybe).select(rows.columns), joined.where(~maybe).select(rows.columns)
+
+
+def attach_sparse(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Join wide ``rows`` to a ``materialize_lookup`` that matches only some of them.
+
+    No row is shuffled if the lookup is broadcast. Beyond that, only the rows that pass a sieve of
+    its keys are, until it has too many keys for a sieve. The result is the same in all three cases.
+    """
+    if is_broadcast(lookup):
+        joined = rows.join(lookup, list(on), how)
+        return joined.select(*rows.columns, *joined.drop(*rows.columns).columns)
+    if lookup.count() > MOST_SIEVED_KEYS:
+        return attach(rows, lookup, on, how)
+    key = F.xxhash64(*(F.col(name).cast("string") for name in on))
+    sieve = sieve_of(lookup.select(key.alias(_SIEVE_KEY)), _SIEVE_KEY)
+    maybe, unmatched = sift(rows.withColumn(_SIEVE_KEY, key), sieve, _SIEVE_KEY)
+    joined = attach(maybe.drop(_SIEVE_KEY), lookup, on, how)
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(unmatched.drop(_SIEVE_KEY), allowMissingColumns=True)

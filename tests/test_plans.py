@@ -8,9 +8,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from deckspark.cli import JOBS
-from deckspark.plans import cooccurrence
+from deckspark.plans import cooccurrence, joins, staging
 from deckspark.plans.components import connected_components
-from deckspark.plans.joins import attach
+from deckspark.plans.joins import attach, attach_sparse
 from deckspark.plans.ordered import with_previous, with_total_before
 from deckspark.plans.ranking import with_shared_place
 from tests import expectations
@@ -91,6 +91,33 @@ def test_hot_key_is_split_even_against_an_aggregate_and_before_one(spark, config
     assert "SortMergeJoin(skew=true)" in plan_of(result)
 
 
+@pytest.mark.parametrize("size", ["broadcast", "sieved", "shuffled"])
+def test_sparse_join_equals_a_plain_one_at_every_size(spark, configure, monkeypatch, size):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    # So small a sieve lets many rows through that match nothing.
+    monkeypatch.setattr(joins, "SIEVE_WORDS", 1)
+    if size != "broadcast":
+        monkeypatch.setattr(staging, "LARGEST_BROADCAST_BYTES", -1)
+    if size == "shuffled":
+        monkeypatch.setattr(joins, "MOST_SIEVED_KEYS", 0)
+    rows = spark.range(400).selectExpr("id", "int(nullif(id % 200, 0)) AS a", "id % 2 AS b")
+    found = spark.range(60).selectExpr("nullif(id % 50 * 3, 0) AS a", "1L AS b", "id AS value")
+    lookup = staging.materialize_lookup(found)
+    for how in ("left", "inner", "left_semi", "left_anti"):
+        result, plain = attach_sparse(rows, lookup, "ab", how), rows.join(found, ["a", "b"], how)
+        assert result.columns[:3] == rows.columns and len(result.columns) == len(plain.columns)
+        assert rows_of(result) == rows_of(plain, *result.columns)
+
+
+def test_sparse_join_shuffles_little_more_than_the_rows_that_match(spark, monkeypatch):
+    monkeypatch.setattr(staging, "LARGEST_BROADCAST_BYTES", -1)
+    joined = []
+    monkeypatch.setattr(joins, "attach", lambda rows, *rest: joined.append(rows) or rows)
+    lookup = staging.materialize_lookup(spark.range(0, 100_000, 100))
+    attach_sparse(spark.range(100_000), lookup, ["id"], "left_anti")
+    assert 1000 <= joined[0].count() <= 1020
+
+
 def test_components_of_a_long_chain_a_hub_and_noise_across_many_tasks(spark, configure):
     configure({**MANY_SLICES, "spark.sql.shuffle.partitions": "5"})
     dice = random.Random(2)
