@@ -36,6 +36,12 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# On a mounted disk Hadoop would put a hidden checksum file beside each file, which doubles the
+# files to create and makes one unreadable once it is edited. Other stores are not affected.
+_NO_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+}
 
 
 def _files_and_lines(spark: SparkSession, reader: Callable, source: str) -> DataFrame:
@@ -114,7 +120,8 @@ def write_decklists(
         .select("tournament", *(F.col(name).alias(title) for name, title, _ in DECKLIST_LAYOUT))
         .write.mode("append")
         .partitionBy("tournament")
-        .options(**_DIALECT, extension=kind, maxRecordsPerFile=RECORDS_PER_FILE)
+        .options(**_DIALECT, **_NO_CHECKSUM_FILES)
+        .options(extension=kind, maxRecordsPerFile=RECORDS_PER_FILE)
         .csv(path, sep=SEPARATORS[kind], header=header)
     )
 

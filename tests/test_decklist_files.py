@@ -140,6 +140,14 @@ def test_combining_again_doubles_nothing_and_a_per_copy_export_ranks_alike(spark
     assert jobs.zone_report(spark, str(tmp_path / "decklists_csv"), ["board"]).first().total == 4
 
 
+def test_exported_file_can_be_edited_and_read_again(spark, tmp_path):
+    decklists.write_decklists(frame(spark, "deck_lines", [line("1", 0, "Ilsand")]), str(tmp_path))
+    (file,) = (tmp_path / "tournament=1").iterdir()
+    file.write_text(file.read_text().replace("Ilsand", "Island"))
+    written = decklists.read_written_decklists(spark, str(tmp_path))
+    assert rows_of(written, "card") == {("Island",): 1}
+
+
 def test_records_are_written_byte_for_byte_and_appended(spark, tmp_path):
     rows = [
         line(
