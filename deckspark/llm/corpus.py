@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from deckspark.llm.words import slices
+from deckspark.plans.joins import attach_sparse
 from deckspark.plans.staging import materialize_lookup, spread
 from deckspark.sources.inputs import table_path
 
@@ -52,7 +53,7 @@ def keyed_rows(documents: DataFrame, *also: str) -> DataFrame:
 def without(documents: DataFrame, dropped: DataFrame, *also: str) -> DataFrame:
     """The documents whose ``row_keys`` are not in ``dropped``, with all their columns."""
     keys = materialize_lookup(dropped.select(ROW_KEYS).distinct())
-    return keyed_rows(documents, *also).join(keys, ROW_KEYS, "left_anti").select("row.*")
+    return attach_sparse(keyed_rows(documents, *also), keys, ROW_KEYS, "left_anti").select("row.*")
 
 
 def with_computed(

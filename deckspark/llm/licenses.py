@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deckspark.llm.corpus import ROW_KEYS, row_keys
-from deckspark.plans.joins import attach, sieve_of, sift
+from deckspark.plans.joins import attach, attach_sparse, sieve_of, sift
 from deckspark.plans.staging import evaluated_once, is_broadcast, materialize_lookup, release
 
 WINDOW = 4
@@ -134,7 +134,8 @@ def _matches(documents: DataFrame, templates: DataFrame, min_containment: float)
 
     texts = documents.select(*row_keys(), "text")
     retrieved = _retrieved(texts, known, min_containment)
-    verified = _verified(texts.join(retrieved, ROW_KEYS), known, min_containment)
+    candidates = attach_sparse(texts, retrieved, ROW_KEYS, "inner")
+    verified = _verified(candidates, known, min_containment)
     matches = materialize_lookup(verified, 64 + 64 * F.size("matches"))
     release(known, retrieved)
     return matches

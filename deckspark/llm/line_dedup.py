@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from deckspark.llm.corpus import LARGEST_ID, ROW_KEYS, keyed_rows, row_keys
 from deckspark.llm.words import Lines, Words, offsets_of, run_starts, slices
-from deckspark.plans.joins import attach
+from deckspark.plans.joins import attach, attach_sparse
 from deckspark.plans.staging import (
     evaluated_once,
     materialize,
@@ -182,7 +182,7 @@ def remove_repeated_runs(
     release(runs)
 
     touched = F.col("deleted").isNotNull()
-    rows = keyed_rows(documents).join(deletions, ROW_KEYS, "left")
+    rows = attach_sparse(keyed_rows(documents), deletions, ROW_KEYS)
     rows = evaluated_once(rows, lines=F.when(touched, F.split("row.text", "\n")))
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "deleted")
     shorter = F.array_join(F.transform(staying, lambda number: F.col("lines")[number]), "\n")

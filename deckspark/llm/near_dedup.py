@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from deckspark.llm.hamming import CHUNK_SYMBOLS, LANE_BITS, SYMBOL_BITS, Layout, close_groups, index
 from deckspark.llm.set_links import BLOCK_SETS, similar_components
 from deckspark.llm.words import LOWER_CASE, Words, hash_at, mix, offsets_of, slices, sums_between
-from deckspark.plans.joins import attach
+from deckspark.plans.joins import attach, attach_sparse
 from deckspark.plans.staging import materialize, materialize_lookup, release, spread
 from deckspark.session import small_footprint
 
@@ -147,7 +147,8 @@ def near_duplicates(
         groups = close_groups(distinct, layout)
         ends = F.explode(F.array("node", "root")).alias("node")
         members = materialize_lookup(groups.select(F.col("root").alias("group"), ends).distinct())
-        candidates = texts.withColumnRenamed("doc_id", "node").join(members, "node")
+        nodes = texts.withColumnRenamed("doc_id", "node")
+        candidates = attach_sparse(nodes, members, ["node"], "inner")
         copied = distinct.where(F.col("node") < F.col("last")).select("low", "high", "node")
         copies = attach(usable.select("low", "high", "doc_id"), copied, ["low", "high"], "inner")
         sets, equal = _full_sets(candidates, shingle_words), copies.select("doc_id", "node")
@@ -174,12 +175,11 @@ def drop_near_duplicates(
     judged = near_duplicates(documents, shingle_words, percent).where(F.col("doc_id").isNotNull())
     ids = judged.groupBy("doc_id", "kept").count().where(~F.col("kept") | (F.col("count") > 1))
     special = materialize_lookup(ids.drop("count"))
-    rows = documents.select(F.struct("*").alias("row"), "doc_id")
-    result = rows.join(special, "doc_id", "left_anti")
-    repeated = special.where("kept")
-    if not repeated.isEmpty():
+    rows = documents.select(F.struct("*").alias("row"), F.col("doc_id").cast("long"))
+    result = attach_sparse(rows, special, ["doc_id"], "left_anti")
+    if not special.where("kept").isEmpty():
         same = Window.partitionBy("doc_id", F.xxhash64("row.text")).orderBy(F.to_json("row"))
-        again = rows.join(repeated, "doc_id", "left_semi")
+        again = attach_sparse(rows, special, ["doc_id"], "inner").where("kept").drop("kept")
         ranked = again.withColumn("n", F.row_number().over(same))
         result = result.unionByName(ranked.where(F.col("n") == 1).drop("n"))
     return result.select("row.*")
