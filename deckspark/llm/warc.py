@@ -1,8 +1,8 @@
 """Reading and writing web archives in which every record is its own Zstandard frame.
 
-Tasks stream the files, so their memory doesn't depend on an archive's size. A writing task names
-its files afresh on every attempt, and only the files that a finished task reports are listed in
-the result. A lost executor therefore leaves at most unlisted files behind.
+Tasks stream the files, so their memory doesn't depend on an archive's size. A writing task makes
+hidden drafts, named afresh on every attempt. Only when all have finished do the drafts that they
+reported get their real names, so a lost executor leaves nothing that a reader would count twice.
 """
 
 import io
@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from deckspark import folders
 from deckspark.llm import warc_format
 from deckspark.llm.words import slices
-from deckspark.plans.joins import attach
+from deckspark.plans.joins import attach, attach_sparse
 from deckspark.plans.staging import (
     materialize,
     materialize_and_measure,
@@ -45,6 +45,7 @@ RECORDS = (
     " payload binary, fault string"
 )
 
+_ARCHIVES = "archive string, n_records long"
 _URL_SIGNS = "%/:?#[]@!$&'()*+,;="
 
 
@@ -110,12 +111,23 @@ def write_archives(
                     count += len(records)
                     if stream.tell() >= archive_bytes:
                         break
-            file_system.move(f"{root}/.{name}", f"{root}/{name}")
             yield pa.record_batch({"archive": [name], "n_records": [count]})
 
-    marked = attach(rows, originals, ["sha1"])
-    written = materialize(marked.mapInArrow(write, "archive string, n_records long"))
-    release(originals)
+    def publish(batches):
+        for batch in batches:
+            for name in batch["archive"].to_pylist():
+                try:
+                    file_system.move(f"{root}/.{name}", f"{root}/{name}")
+                except OSError:
+                    # An earlier attempt of this task may have moved it.
+                    if not file_system.get_file_info(f"{root}/{name}").is_file:
+                        raise
+            yield batch
+
+    marked = attach_sparse(rows, originals, ["sha1"])
+    drafts = materialize(marked.mapInArrow(write, _ARCHIVES))
+    written = materialize(drafts.mapInArrow(publish, _ARCHIVES))
+    release(originals, drafts)
     return written
 
 
@@ -132,6 +144,13 @@ def _record_rows(name: str, stream, start: int, end: int) -> Iterator[dict]:
         }
 
 
+def _archives_below(spark: SparkSession, folder: str) -> DataFrame:
+    search = {"pathGlobFilter": f"*{SUFFIX}", "recursiveFileLookup": True}
+    files = spark.read.load(folder, "binaryFile", **search)
+    prefix = folders.full_path(spark, folder).rstrip("/") + "/"
+    return files.select(F.substr("path", F.lit(len(prefix) + 1)).alias("archive"))
+
+
 def read_archives(
     spark: SparkSession,
     folder: str,
@@ -146,12 +165,13 @@ def read_archives(
     ``bad_digest``. Bytes that can't be decoded get a row too, as ``bad_dictionary``, ``bad_frame``
     or ``truncated``, and reading goes on at the next frame. An empty file has no rows.
 
-    A file above ``split_bytes`` is shared between tasks, each of which loads its dictionary.
+    Subfolders are searched too, and ``archive`` is the path below ``folder``. Names that start
+    with ``.`` or ``_`` mark unfinished files, which are read only if listed. A file above
+    ``split_bytes`` is shared between tasks, each of which loads its dictionary.
     """
     file_system, root = folders.task_storage(spark, folder)
     if archives is None:
-        files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{SUFFIX}").load(folder)
-        archives = files.select(F.substring_index("path", "/", -1).alias("archive"))
+        archives = _archives_below(spark, folder)
     schema = to_arrow_schema(StructType.fromDDL(RECORDS))
 
     def opened(name: str) -> io.BufferedReader:

@@ -10,6 +10,7 @@ import zstandard
 from deckspark.definitions import sql_for
 from deckspark.llm import jobs, warc, warc_format
 from deckspark.llm.corpus import TABLES
+from deckspark.plans import staging
 from tests.llm.support import prose, with_clashing
 from tests.support import arrow_table, assert_equals_sql, database, frame, rows_of
 
@@ -55,6 +56,7 @@ def test_foreign_and_damaged_archives_are_read_as_far_as_possible(spark, tmp_pat
         "plain dictionary": (opening + FRAME + skippable(0x184D2A50, b"x") + FRAME, [None, None]),
         "packed+100%": (packed + FRAME, [None]),
         "no dictionary": (unsized * 2, [None, None]),
+        "crawl é/segment=1/no dictionary": (unsized, [None]),
         "lost dictionary": (FRAME, ["bad_frame"]),
         "broken dictionary": (packed[:20] + bytes(len(packed) - 20), ["bad_dictionary"]),
         "flipped": (opening + FRAME[:-1] + bytes([FRAME[-1] ^ 1]) + FRAME, ["bad_frame", None]),
@@ -62,6 +64,7 @@ def test_foreign_and_damaged_archives_are_read_as_far_as_possible(spark, tmp_pat
         "cut off": (opening + FRAME + FRAME[:-9], [None, "truncated"]),
         "empty": (b"", []),
     }
+    (tmp_path / "crawl é/segment=1").mkdir(parents=True)
     for name, (content, _) in files.items():
         (tmp_path / f"{name}.warc.zst").write_bytes(content)
     rows = warc.read_archives(spark, str(tmp_path), None, split_bytes).sort("offset").collect()
@@ -111,6 +114,20 @@ def test_odd_pages_make_the_round_trip_over_several_files(spark, tmp_path):
     assert rows_of(revisits, "fault") == {("no_original",): 3}
 
 
+def test_folder_holds_each_page_once_though_every_task_ran_twice(spark, tmp_path, monkeypatch):
+    def after_a_lost_attempt(rows):
+        rows.collect()
+        return staging.materialize(rows)
+
+    monkeypatch.setattr(warc, "materialize", after_a_lost_attempt)
+    monkeypatch.setattr(staging, "LARGEST_BROADCAST_BYTES", -1)
+    rows = [(n, f"http://a.example/{n}", prose(n % 30, 20)) for n in range(40)]
+    warc.write_archives(frame(spark, TABLES["pages"], rows), str(tmp_path))
+    index = warc.page_index(warc.read_archives(spark, str(tmp_path)))
+    expected = {(n, n - 30 if n >= 30 else None, None): 1 for n in range(40)}
+    assert rows_of(index, "page_id", "refers_to", "fault") == expected
+
+
 def test_empty_table_gives_no_archive(spark, tmp_path):
     written = warc.write_archives(frame(spark, TABLES["pages"], []), str(tmp_path))
     assert warc.page_index(warc.read_archives(spark, str(tmp_path), written)).count() == 0
