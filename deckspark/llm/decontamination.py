@@ -112,11 +112,10 @@ def _sieve(items: DataFrame) -> np.ndarray:
     return sieve.view(np.uint8)
 
 
-def _most_equal(window: int) -> Column:
-    """The most equal words in any window that both sides have whole around the hit."""
+def _equal_words(window: int) -> list[Column]:
+    """The equal words in each window around the hit; null unless both sides have it whole."""
     equal = F.col("equal")
-    sums = (sum(equal[start + step] for step in range(window)) for start in range(window))
-    return F.greatest(F.lit(0), *sums)
+    return [sum(equal[start + step] for step in range(window)) for start in range(window)]
 
 
 def _verified_hits(documents: DataFrame, items: DataFrame, seeds: SpacedSeeds) -> DataFrame:
@@ -126,10 +125,9 @@ def _verified_hits(documents: DataFrame, items: DataFrame, seeds: SpacedSeeds) -
     equal = F.zip_with("around", "item_around", lambda own, item: (own == item).cast("int"))
     hits = evaluated_once(hits, equal=equal)
     whole_item = F.size(F.filter("equal", lambda same: same == 1)) == F.col("n_words")
-    enough = _most_equal(seeds.window) >= seeds.window - seeds.substitutions
+    enough = F.greatest(F.lit(0), *_equal_words(seeds.window)) >= seeds.window - seeds.substitutions
     shortest = max(mask.count("1") for mask in seeds.masks)
-    found = hits.where(enough | (whole_item & (F.col("n_words") >= shortest)))
-    return found.select("doc_id", "word", "item_id", "item_word", *ROW_KEYS)
+    return hits.where(enough | (whole_item & (F.col("n_words") >= shortest)))
 
 
 def _item_seeds(benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
@@ -149,7 +147,48 @@ def benchmark_overlaps(
     texts. Repeated rows of either table count once.
     """
     hits = _verified_hits(documents, _item_seeds(benchmark, seeds), seeds)
-    return hits.distinct().drop(*ROW_KEYS)
+    places = hits.select("doc_id", "word", "item_id", "item_word", *ROW_KEYS)
+    return places.distinct().drop(*ROW_KEYS)
+
+
+def benchmark_passages(
+    documents: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()
+) -> DataFrame:
+    """The ``benchmark_overlaps`` as spans, one for each way that an item lines up with a text.
+
+    ``first_word`` to ``last_word`` of ``doc_id`` quote ``item_id`` from its ``item_word`` on.
+    ``equal_words`` counts the words that agree within verified windows, and ``item_share`` is
+    their share of the item. Rows and items that overlap nothing get no span.
+    """
+    centre = seeds.window - 1
+
+    def if_verified(same: Column, place: Column) -> Column:
+        first, last = F.greatest(place - centre, F.lit(0)), F.least(place, F.lit(centre))
+        best = F.array_max(F.slice("windows", first + 1, last - first + 1))
+        verified = (best >= seeds.window - seeds.substitutions) | (F.col("n_words") < seeds.window)
+        return F.when((same == 1) & verified, F.col("word") + place - centre)
+
+    hits = _verified_hits(documents, _item_seeds(benchmark, seeds), seeds)
+    aligned = evaluated_once(
+        hits,
+        windows=F.array(*_equal_words(seeds.window)),
+        offset=F.col("word") - F.col("item_word"),
+    )
+    words = aligned.withColumn("word", F.explode(F.transform("equal", if_verified)))
+    spans = words.groupBy("doc_id", *ROW_KEYS, "item_id", "n_words", "offset").agg(
+        F.min("word").alias("first_word"),
+        F.max("word").alias("last_word"),
+        F.count_distinct("word").alias("equal_words"),
+    )
+    return spans.select(
+        "doc_id",
+        "first_word",
+        "last_word",
+        "item_id",
+        (F.col("first_word") - F.col("offset")).alias("item_word"),
+        "equal_words",
+        (F.col("equal_words") / F.col("n_words")).alias("item_share"),
+    )
 
 
 def flag_contamination(

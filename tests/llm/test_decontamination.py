@@ -48,6 +48,29 @@ def test_case_and_punctuation_are_ignored_and_short_items_must_occur_whole(spark
     assert rows_of(found) == {(1, 1, 1, 0): 1, (1, 2, 1, 1): 1}
 
 
+def test_hits_merge_into_one_span_for_each_quotation(spark):
+    item, short, filler = invented("item", 40), invented("short", 8), invented("filler", 5)
+    reworded = ["other" if at in (0, 17, 18) else word for at, word in enumerate(item)]
+    texts = {
+        1: filler + reworded + filler,
+        2: item[10:30] + filler + item[10:30],
+        3: filler + short,
+        # The last word lines up too, but in no window that has enough equal ones.
+        4: item[:20] + filler + item[25:26],
+        5: item[:10] + filler,
+    }
+    rows = [(n, " ".join(words)) for n, words in texts.items()] * 2 + odd_rows()
+    benchmark = frame(spark, BENCHMARK, [(7, " ".join(item)), (8, " ".join(short)), (9, None)])
+    spans = decontamination.benchmark_passages(documents(spark, rows, clashing=True), benchmark)
+    assert rows_of(spans) == {
+        (1, 6, 44, 7, 1, 37, 37 / 40): 1,
+        (2, 0, 19, 7, 10, 20, 0.5): 1,
+        (2, 25, 44, 7, 10, 20, 0.5): 1,
+        (3, 5, 12, 8, 0, 8, 1.0): 1,
+        (4, 0, 19, 7, 0, 20, 0.5): 1,
+    }
+
+
 def test_each_odd_row_is_judged_by_its_own_text(spark):
     item = " ".join(invented("item", 20))
     leaking = [(None, item, "en"), (9007, item, "en"), (1, "filler " * 100_000 + item, "en")]
