@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from deckspark.llm import pieces, warc
 from deckspark.llm.chat import prefix_examples
 from deckspark.llm.corpus import read_corpus, tokenizer_path
-from deckspark.llm.decontamination import flag_contamination
+from deckspark.llm.decontamination import benchmark_passages, flag_contamination
+from deckspark.llm.kneser_ney import PairModel, count_model
 from deckspark.llm.license_notices import standard_templates
 from deckspark.llm.licenses import scan_licenses
 from deckspark.llm.line_dedup import remove_repeated_runs
@@ -16,7 +17,7 @@ from deckspark.llm.near_dedup import near_duplicates
 from deckspark.llm.quality import judge_quality
 from deckspark.llm.token_counts import count_tokens, read_vocabulary
 from deckspark.llm.url_filter import Rule, judge_urls, train_url_model
-from deckspark.plans.staging import scratch_folder
+from deckspark.plans.staging import release, scratch_folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
 
@@ -72,12 +73,32 @@ def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
     return near_duplicates(read_corpus(spark, source, "documents"), shingle_words=3, percent=85)
 
 
-def document_quality(spark: SparkSession, source: str) -> DataFrame:
-    """Measure every document, and judge it by its counts and its language's perplexity band."""
-    return judge_quality(read_corpus(spark, source, "documents"))
+def language_model(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Count the documents' word pairs into the folder ``language_model``, and list its shards."""
+    folder = f"{output or scratch_folder(spark)}/language_model"
+    model = count_model(read_corpus(spark, source, "documents"))
+    model.save(folder)
+    release(model.pairs)
+    stored_bytes = (F.length("hashes") + F.length("counts")).alias("stored_bytes")
+    return PairModel.load(spark, folder).pairs.select("shard", stored_bytes)
+
+
+def document_quality(spark: SparkSession, source: str, model: str | None = None) -> DataFrame:
+    """Measure every document, and judge it by its counts and its language's perplexity band.
+
+    ``model`` is the folder of a ``language_model``; without it, one is counted from the documents.
+    """
+    loaded = PairModel.load(spark, model) if model else None
+    return judge_quality(read_corpus(spark, source, "documents"), model=loaded)
 
 
 def benchmark_leaks(spark: SparkSession, source: str) -> DataFrame:
     """Tell for every document which benchmark items it overlaps."""
     documents, benchmark = (read_corpus(spark, source, name) for name in ("documents", "benchmark"))
     return flag_contamination(documents, benchmark)
+
+
+def leaked_passages(spark: SparkSession, source: str) -> DataFrame:
+    """Locate the benchmark passages in the documents, with the share of each item that leaked."""
+    documents, benchmark = (read_corpus(spark, source, name) for name in ("documents", "benchmark"))
+    return benchmark_passages(documents, benchmark)

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -46,6 +46,7 @@ _SLABS = 64
 _FULL_RETRY = {"spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true"}
 # Per word: pairs that end in it; occurrences as a first word; followers seen 1 to 4 or more times.
 _CONTINUATIONS, _TOTAL, _FOLLOWERS, _TALLIES = 0, 1, 2, 7
+_ARRAYS = ("words", "frequent_hashes", "frequent_counts")
 
 
 @dataclass(frozen=True)
@@ -63,6 +64,25 @@ class PairModel:
     frequent_hashes: np.ndarray
     frequent_counts: np.ndarray
 
+    def save(self, path: str) -> None:
+        """Store the model in a new folder, to judge other corpora by it in later runs."""
+        self.pairs.write.parquet(f"{path}/pairs")
+        summary = {
+            name: [zlib.compress(getattr(self, name).astype("<i8").tobytes(), 1)]
+            for name in _ARRAYS
+        }
+        # Written last, so that a folder without it is known to be unfinished.
+        table = pa.table({"shards": [self.shards], **summary})
+        self.pairs.sparkSession.createDataFrame(table).write.parquet(f"{path}/summary")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "PairModel":
+        """The model that ``save`` stored. Its pairs stay where they are."""
+        summary = spark.read.parquet(f"{path}/summary").first()
+        words, *frequent = (np.frombuffer(zlib.decompress(summary[n]), "<i8") for n in _ARRAYS)
+        pairs = spark.read.parquet(f"{path}/pairs")
+        return cls(pairs, summary["shards"], words.reshape(_TALLIES, VOCABULARY), *frequent)
+
 
 def word_ids(words: Words) -> np.ndarray:
     """Each word's place in the vocabulary; place 0 stands for the start of a text."""
