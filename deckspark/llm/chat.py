@@ -55,21 +55,8 @@ def trainable_text() -> Column:
     return unescape(F.col("text").substr(start + 1, end - start))
 
 
-def prefix_examples(turns: DataFrame, keep_unanswered: bool = False) -> DataFrame:
-    """One example per assistant row of ``conv_id, turn, role, text``, with all turns up to it.
-
-    The columns are ``conv_id``, ``example`` (from 0), ``n_turns``, ``text``, and the loss mask
-    from ``loss_start`` up to ``loss_end`` in code points, which covers only the last reply's text.
-    With ``keep_unanswered``, a conversation that doesn't end in a reply gets one more example with
-    all its turns and an empty mask, so that nothing is lost.
-
-    Null roles and texts are empty, and null ids make one conversation. Null turn numbers come
-    first, ties go by role and text, and a repeated row is a repeated turn. Nothing is shortened,
-    and other columns are ignored. A long conversation's examples are shared among several tasks.
-    """
-    role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    ordered = F.sort_array(F.collect_list(F.struct("turn", role, text)))
-    conversations = turns.groupBy("conv_id").agg(ordered.alias("turns"))
+def _with_ends(conversations: DataFrame, keep_unanswered: bool) -> DataFrame:
+    """Replace ``turns`` by their ``written`` forms, and by the ``ends`` of the examples."""
 
     def ends_example(turn: Column, place: Column) -> Column:
         reply = turn["role"] == TARGET_ROLE
@@ -82,17 +69,48 @@ def prefix_examples(turns: DataFrame, keep_unanswered: bool = False) -> DataFram
         conversations,
         written=F.transform("turns", _written),
         ends=F.array_compact(F.transform("turns", ends_example)),
-    ).drop("turns")
-    few = prepared.where(F.size("ends") <= EXAMPLES_PER_TASK).withColumn("first", F.lit(0))
-    firsts = F.sequence(F.lit(0), F.size("ends") - 1, F.lit(EXAMPLES_PER_TASK))
-    many = prepared.where(F.size("ends") > EXAMPLES_PER_TASK).withColumn("first", F.explode(firsts))
-    tasks = turns.sparkSession.sparkContext.defaultParallelism
-    blocks = few.unionByName(many.repartition(tasks, "conv_id", "first"))
-
-    ends = F.posexplode(F.slice("ends", F.col("first") + 1, EXAMPLES_PER_TASK))
-    examples = blocks.select("conv_id", "written", "first", ends.alias("place", "end")).select(
+    )
+    return prepared.drop("turns").withColumns({"n_examples": F.size("ends"), "first": F.lit(0)})
+
+
+def _in_blocks(conversations: DataFrame) -> DataFrame:
+    """Deal out the ``ends`` from each ``first`` on, with only the turns that they need."""
+    last = F.greatest(F.col("n_examples") - 1, F.lit(0))
+    firsts = F.explode(F.sequence(F.lit(0), last, F.lit(EXAMPLES_PER_TASK)))
+    needed = F.zeroifnull(F.array_max("ends.n_turns"))
+    return (
+        conversations.withColumn("first", firsts)
+        .withColumn("ends", F.slice("ends", F.col("first") + 1, EXAMPLES_PER_TASK))
+        .withColumn("written", F.slice("written", 1, needed))
+        .repartition(conversations.sparkSession.sparkContext.defaultParallelism, "conv_id", "first")
+    )
+
+
+def prefix_examples(turns: DataFrame, keep_unanswered: bool = False) -> DataFrame:
+    """One example per assistant row of ``conv_id, turn, role, text``, with all turns up to it.
+
+    The columns are ``conv_id``, ``example`` (from 0) of the conversation's ``n_examples``,
+    ``n_turns``, ``text``, and the loss mask from ``loss_start`` up to ``loss_end`` in code points,
+    which covers only the last reply's text. With ``keep_unanswered``, a conversation that doesn't
+    end in a reply gets one more example with all its turns and an empty mask, so nothing is lost.
+
+    Null roles and texts are empty, and null ids make one conversation. Null turn numbers come
+    first, ties go by role and text, and a repeated row is a repeated turn. Nothing is shortened,
+    and other columns are ignored. A long conversation's examples are shared among several tasks.
+    An empty table gives no examples.
+    """
+    role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
+    ordered = F.sort_array(F.collect_list(F.struct("turn", role, text)))
+    conversations = turns.groupBy("conv_id").agg(ordered.alias("turns"))
+    is_short = F.size("turns") <= EXAMPLES_PER_TASK
+    short = _with_ends(conversations.where(is_short), keep_unanswered)
+    long = _with_ends(conversations.where(~is_short), keep_unanswered)
+
+    blocks = short.unionByName(_in_blocks(long))
+    examples = blocks.select("*", F.posexplode("ends").alias("place", "end")).select(
         "conv_id",
         (F.col("first") + F.col("place")).alias("example"),
+        "n_examples",
         "end.*",
         F.array_join(F.slice("written", 1, F.col("end.n_turns")), "").alias("text"),
     )
@@ -100,6 +118,7 @@ def prefix_examples(turns: DataFrame, keep_unanswered: bool = False) -> DataFram
     return examples.select(
         "conv_id",
         "example",
+        "n_examples",
         "n_turns",
         "text",
         (loss_end - F.col("trainable")).alias("loss_start"),
@@ -118,7 +137,8 @@ def example_digests(examples: DataFrame) -> DataFrame:
     def digest(texts: Column) -> Column:
         return F.sha2(F.array_join(texts, ""), 256)
 
-    parsed = evaluated_once(examples, turns=parse_turns(F.col("text")))
+    is_longest = F.col("example") == F.col("n_examples") - 1
+    parsed = evaluated_once(examples, turns=F.when(is_longest, parse_turns(F.col("text"))))
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
     read = F.struct(
         "example",

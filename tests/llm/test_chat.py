@@ -67,5 +67,16 @@ def test_long_conversation_is_expanded_by_several_tasks_without_python(spark):
     assert "Python" not in found._jdf.queryExecution().executedPlan().toString()
 
 
+def test_conversations_around_the_size_of_a_block_and_a_long_one_without_reply(spark):
+    sizes = [chat.EXAMPLES_PER_TASK * blocks + more for blocks in (1, 2) for more in (-1, 0, 1)]
+    rows = [(size, n, "assistant", str(n)) for size in sizes for n in range(size)]
+    turns = frame(spark, TURNS, rows + [(0, n, "user", "anyone?") for n in range(100)])
+    found = chat.prefix_examples(turns).withColumn("reply", chat.trainable_text())
+    expected = {(size, n, size, n + 1, text): 1 for size, n, _, text in rows}
+    assert rows_of(found, "conv_id", "example", "n_examples", "n_turns", "reply") == expected
+    digests = chat.example_digests(chat.prefix_examples(turns, keep_unanswered=True))
+    assert set(rows_of(digests, "conv_id", "n_turns")) == {(0, 100), *zip(sizes, sizes)}
+
+
 def test_empty_table_gives_no_rows(spark):
     assert chat.example_digests(chat.prefix_examples(frame(spark, TURNS, []), True)).count() == 0
