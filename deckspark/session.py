@@ -14,6 +14,12 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Card lines and pages compress twentyfold and more, so small files are worth splitting.
     "spark.sql.files.openCostInBytes": str(256 * 1024),
+    # Staged and iterative jobs run many short queries, whose cost is mostly in building,
+    # describing and compiling their plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
 }
 
 

@@ -34,11 +34,6 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
-            # Tiny jobs spend their time compiling and describing plans, so do less of that.
-            "spark.sql.codegen.cache.maxEntries": "5000",
-            "spark.sql.artifact.isolation.enabled": "false",
-            "spark.sql.ui.explainMode": "simple",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.driver.extraJavaOptions": (
                 "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"
             ),
