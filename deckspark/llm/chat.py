@@ -65,12 +65,13 @@ def _with_ends(conversations: DataFrame, keep_unanswered: bool) -> DataFrame:
         end = F.struct((place + 1).alias("n_turns"), trainable.alias("trainable"))
         return F.when(reply | last, end)
 
-    prepared = evaluated_once(
-        conversations,
-        written=F.transform("turns", _written),
-        ends=F.array_compact(F.transform("turns", ends_example)),
+    both = F.struct(
+        F.transform("turns", _written).alias("written"),
+        F.array_compact(F.transform("turns", ends_example)).alias("ends"),
     )
-    return prepared.drop("turns").withColumns({"n_examples": F.size("ends"), "first": F.lit(0)})
+    # Explode evaluates them once, and still lets the optimizer drop a branch that is filtered out.
+    prepared = conversations.select("conv_id", F.explode(F.array(both))).select("conv_id", "col.*")
+    return prepared.withColumns({"n_examples": F.size("ends"), "first": F.lit(0)})
 
 
 def _in_blocks(conversations: DataFrame) -> DataFrame:
@@ -96,21 +97,23 @@ def prefix_examples(turns: DataFrame, keep_unanswered: bool = False) -> DataFram
 
     Null roles and texts are empty, and null ids make one conversation. Null turn numbers come
     first, ties go by role and text, and a repeated row is a repeated turn. Nothing is shortened,
-    and other columns are ignored. A long conversation's examples are shared among several tasks.
-    An empty table gives no examples.
+    other columns are ignored, and an empty table gives no examples. If a conversation ``is_long``,
+    its examples are shared among several tasks.
     """
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     ordered = F.sort_array(F.collect_list(F.struct("turn", role, text)))
     conversations = turns.groupBy("conv_id").agg(ordered.alias("turns"))
-    is_short = F.size("turns") <= EXAMPLES_PER_TASK
-    short = _with_ends(conversations.where(is_short), keep_unanswered)
-    long = _with_ends(conversations.where(~is_short), keep_unanswered)
 
-    blocks = short.unionByName(_in_blocks(long))
+    def chosen(is_long: bool) -> DataFrame:
+        some = conversations.where((F.size("turns") > EXAMPLES_PER_TASK) == is_long)
+        return _with_ends(some, keep_unanswered).withColumn("is_long", F.lit(is_long))
+
+    blocks = chosen(is_long=False).unionByName(_in_blocks(chosen(is_long=True)))
     examples = blocks.select("*", F.posexplode("ends").alias("place", "end")).select(
         "conv_id",
         (F.col("first") + F.col("place")).alias("example"),
         "n_examples",
+        "is_long",
         "end.*",
         F.array_join(F.slice("written", 1, F.col("end.n_turns")), "").alias("text"),
     )
@@ -119,6 +122,7 @@ def prefix_examples(turns: DataFrame, keep_unanswered: bool = False) -> DataFram
         "conv_id",
         "example",
         "n_examples",
+        "is_long",
         "n_turns",
         "text",
         (loss_end - F.col("trainable")).alias("loss_start"),
@@ -126,14 +130,7 @@ def prefix_examples(turns: DataFrame, keep_unanswered: bool = False) -> DataFram
     )
 
 
-def example_digests(examples: DataFrame) -> DataFrame:
-    """Read ``prefix_examples`` back into one row per conversation, to check them against a source.
-
-    ``n_turns`` and ``turns_sha256`` describe the turns of the longest example, each as role, LF,
-    text, LF. ``loss_chars`` and ``loss_sha256`` describe all masked text in order, and
-    ``formatted_chars`` is the length of all ``n_examples`` together.
-    """
-
+def _digests(examples: DataFrame) -> DataFrame:
     def digest(texts: Column) -> Column:
         return F.sha2(F.array_join(texts, ""), 256)
 
@@ -160,3 +157,15 @@ def example_digests(examples: DataFrame) -> DataFrame:
         "formatted_chars",
         F.size("read").cast("long").alias("n_examples"),
     )
+
+
+def example_digests(examples: DataFrame) -> DataFrame:
+    """Read ``prefix_examples`` back into one row per conversation, to check them against a source.
+
+    ``n_turns`` and ``turns_sha256`` describe the turns of the longest example, each as role, LF,
+    text, LF. ``loss_chars`` and ``loss_sha256`` describe all masked text in order, and
+    ``formatted_chars`` is the length of all ``n_examples`` together.
+    """
+    # Taken by themselves, the short conversations are still grouped and need no second shuffle.
+    is_long = F.col("is_long")
+    return _digests(examples.where(~is_long)).unionByName(_digests(examples.where(is_long)))

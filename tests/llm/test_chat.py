@@ -78,5 +78,12 @@ def test_conversations_around_the_size_of_a_block_and_a_long_one_without_reply(s
     assert set(rows_of(digests, "conv_id", "n_turns")) == {(0, 100), *zip(sizes, sizes)}
 
 
+def test_only_long_conversations_are_shuffled_again_for_their_digests(spark):
+    turns = frame(spark, TURNS, [(n, 0, "assistant", "Hi") for n in range(10)])
+    digests = chat.example_digests(chat.prefix_examples(turns))
+    branches = digests._jdf.queryExecution().executedPlan().initialPlan().children()
+    assert branches.size() == 2 and branches.head().toString().count("Exchange") == 1
+
+
 def test_empty_table_gives_no_rows(spark):
     assert chat.example_digests(chat.prefix_examples(frame(spark, TURNS, []), True)).count() == 0
