@@ -78,7 +78,7 @@ def language_model(spark: SparkSession, source: str, output: str | None = None)
     folder = f"{output or scratch_folder(spark)}/language_model"
     model = count_model(read_corpus(spark, source, "documents"))
     model.save(folder)
-    release(model.pairs)
+    release(*model.tables)
     stored_bytes = (F.length("hashes") + F.length("counts")).alias("stored_bytes")
     return PairModel.load(spark, folder).pairs.select("shard", stored_bytes)
 

@@ -3,37 +3,41 @@
 The smoothing is that of Chen and Goodman, "An Empirical Study of Smoothing Techniques for
 Language Modeling" (1998): three discounts per order, and continuation counts for the lower one.
 
-Words are hashed into a fixed vocabulary, so what is known per word has a fixed size and can be
-broadcast. The pairs grow with the corpus. They stay in a table of shards, each a sorted array of
-pair hashes with their counts, and a text is scored by sending its pairs to the shards and adding
-up the replies. Frequent pairs are scored where they are read, so that no shard gets a hot key.
+Words are told apart by their 64-bit hashes, however many there are. The commonest get short ids,
+and what is known of them is broadcast. Their pairs stay in a table of shards, each a sorted array
+of scrambled id pairs with their counts, and a text is scored by sending its pairs to the shards and
+adding up the replies. Frequent pairs are scored where they are read, so that no shard gets a hot
+key. Each other, rare word has a row in a table, with its pairs, and is looked up by a join.
 """
 
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from deckspark.llm.packing import pack, pack_ascending, unpack, unpack_ascending
-from deckspark.llm.words import SLICE_ROWS, Words, run_starts, slices, sums_between
+from deckspark.llm.words import SLICE_ROWS, Words, offsets_of, run_starts, slices, sums_between
+from deckspark.plans.joins import attach
 from deckspark.plans.staging import materialize, release
 from deckspark.session import small_footprint, unless_set
 
-WORD_BITS = 20
-VOCABULARY = 2**WORD_BITS
+ID_BITS = 20
+COMMON_WORDS = 2**ID_BITS
 START = 0
 TEXT_BYTES_PER_SHARD = 2**24
 CHUNK_WORDS = 1_000_000
 FREQUENT_PAIRS = 2**20
 FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 
-_PAIR_BITS = 2 * WORD_BITS
+_RARE = -1
+_PAIR_BITS = 2 * ID_BITS
 _SCRAMBLE = 0x9E3779B97F
 _UNSCRAMBLE = pow(_SCRAMBLE, -1, 2**_PAIR_BITS)
 # A chunk has under two slices of texts. Costs are whole 1/1024 nats, so their sums are exact.
@@ -42,31 +46,48 @@ _TEXT_MASK = 2**_TEXT_BITS - 1
 _COST_BITS = 20
 _UNITS_PER_NAT = 1024
 _SLABS = 64
+_BLOCK_POSTINGS = 2**16
 # A task that is run again may cut its chunks elsewhere. Spark then also repeats what read them.
 _FULL_RETRY = {"spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true"}
 # Per word: pairs that end in it; occurrences as a first word; followers seen 1 to 4 or more times.
 _CONTINUATIONS, _TOTAL, _FOLLOWERS, _TALLIES = 0, 1, 2, 7
-_ARRAYS = ("words", "frequent_hashes", "frequent_counts")
+_TALLY_NAMES = ("continuations", "total", *(f"followers_{count}" for count in range(1, 6)))
+_TABLES = ("pairs", "rare_words")
+_ARRAYS = ("words", "common_hashes", "rare_sums", "frequent_hashes", "frequent_counts")
+_TEXT_HASH = "_text_hash"
 
 
 @dataclass(frozen=True)
 class PairModel:
     """The counts of a corpus.
 
-    ``pairs`` has a row per ``shard`` with the packed ``hashes`` and ``counts`` of the pairs seen
-    more than once. Pairs seen once are only tallied in ``words``: scoring the counted corpus
-    loses nothing by that, since any pair of it that the table lacks must be one of them.
+    ``pairs`` has a row per ``shard`` with the packed ``hashes`` and ``counts`` of the pairs of
+    common words seen more than once. Pairs seen once are only tallied per word: scoring the counted
+    corpus loses nothing by that, since any pair of it that the tables lack must be one of them.
+
+    ``words`` has the tallies of the sorted ``common_hashes``, among them ``START``. ``rare_words``
+    has those of every other word, with the counts of the repeated pairs that are filed under it.
+    ``rare_sums`` adds its tallies up, then counts its words with 1 to 4 or more continuations.
     """
 
     pairs: DataFrame
+    rare_words: DataFrame
     shards: int
     words: np.ndarray
+    common_hashes: np.ndarray
+    rare_sums: np.ndarray
     frequent_hashes: np.ndarray
     frequent_counts: np.ndarray
 
+    @property
+    def tables(self) -> list[DataFrame]:
+        """The parts that grow with the corpus."""
+        return [getattr(self, name) for name in _TABLES]
+
     def save(self, path: str) -> None:
         """Store the model in a new folder, to judge other corpora by it in later runs."""
-        self.pairs.write.parquet(f"{path}/pairs")
+        for name, rows in zip(_TABLES, self.tables):
+            rows.write.parquet(f"{path}/{name}")
         summary = {
             name: [zlib.compress(getattr(self, name).astype("<i8").tobytes(), 1)]
             for name in _ARRAYS
@@ -77,16 +98,13 @@ class PairModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "PairModel":
-        """The model that ``save`` stored. Its pairs stay where they are."""
+        """The model that ``save`` stored. Its tables stay where they are."""
         summary = spark.read.parquet(f"{path}/summary").first()
-        words, *frequent = (np.frombuffer(zlib.decompress(summary[n]), "<i8") for n in _ARRAYS)
-        pairs = spark.read.parquet(f"{path}/pairs")
-        return cls(pairs, summary["shards"], words.reshape(_TALLIES, VOCABULARY), *frequent)
-
-
-def word_ids(words: Words) -> np.ndarray:
-    """Each word's place in the vocabulary; place 0 stands for the start of a text."""
-    return np.maximum((words.hashes >> np.uint64(64 - WORD_BITS)).view(np.int64), START + 1)
+        if "common_hashes" not in summary:
+            raise ValueError(f"the model in {path} doesn't tell all words apart; count it again")
+        words, *others = (np.frombuffer(zlib.decompress(summary[n]), "<i8") for n in _ARRAYS)
+        tables = (spark.read.parquet(f"{path}/{name}") for name in _TABLES)
+        return cls(*tables, summary["shards"], words.reshape(_TALLIES, -1), *others)
 
 
 def discounts(counts_of_counts: Iterable[int]) -> np.ndarray:
@@ -103,15 +121,61 @@ def discounts(counts_of_counts: Iterable[int]) -> np.ndarray:
     return np.array(FALLBACK_DISCOUNTS)
 
 
-def _pair_hashes(words: Words, ids: np.ndarray) -> np.ndarray:
-    before = np.roll(ids, 1)
-    before[words.offsets[:-1][words.counts > 0]] = START
-    return (before << WORD_BITS | ids) * _SCRAMBLE & (2**_PAIR_BITS - 1)
+class _Common:
+    """Finds words among the sorted common hashes, most of them at once by their leading bits."""
+
+    def __init__(self, hashes: np.ndarray):
+        self.hashes, self.bits = hashes, len(hashes).bit_length() + 1
+        lowest = np.arange(2**self.bits) << (64 - self.bits)
+        self.firsts = self._search(lowest).astype(np.int32)
+        self.start = self._search(START)
+
+    def _search(self, hashes: np.ndarray | int) -> np.ndarray:
+        return np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+
+    def ids(self, hashes: np.ndarray) -> np.ndarray:
+        """Each word's place, or ``_RARE``."""
+        hashes = hashes.view(np.int64)
+        ids = self.firsts.take(hashes >> (64 - self.bits)).astype(np.int64)
+        ids += self.hashes.take(ids) < hashes
+        found = self.hashes.take(ids, mode="clip")
+        further = np.flatnonzero(found < hashes)
+        ids[further] = self._search(hashes[further])
+        found[further] = self.hashes[ids[further]]
+        ids[found != hashes] = _RARE
+        return ids
+
+
+class _Pairs:
+    """Each word with the one before it. A pair is ``rare`` if either of its words is."""
+
+    def __init__(self, words: Words, common: _Common):
+        self.words = words
+        self.ids = common.ids(words.hashes)
+        self.ids_before = self._before(self.ids, common.start)
+        self.rare = (self.ids == _RARE) | (self.ids_before == _RARE)
+
+    def _before(self, values: np.ndarray, start: int) -> np.ndarray:
+        before = np.roll(values, 1)
+        before[self.words.offsets[:-1][self.words.counts > 0]] = start
+        return before
+
+    def common_hashes(self) -> np.ndarray:
+        """A one-to-one scramble of the two ids of each pair that isn't rare."""
+        return (self.ids_before << ID_BITS | self.ids)[~self.rare] * _SCRAMBLE & (2**_PAIR_BITS - 1)
+
+    def rare_rows(self) -> dict[str, np.ndarray]:
+        """Each rare pair by its last rare ``word``, and whether that ``leads`` the ``other``."""
+        hashes = self.words.hashes.view(np.int64)
+        before, word = self._before(hashes, START)[self.rare], hashes[self.rare]
+        leads = self.ids[self.rare] != _RARE
+        filed, other = np.where(leads, before, word), np.where(leads, word, before)
+        return {"word": filed, "other": other, "leads": leads}
 
 
 def _words_of(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     pairs = hashes * _UNSCRAMBLE & (2**_PAIR_BITS - 1)
-    return pairs >> WORD_BITS, pairs & (VOCABULARY - 1)
+    return pairs >> ID_BITS, pairs & (2**ID_BITS - 1)
 
 
 def _by_shard(hashes: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
@@ -131,20 +195,46 @@ def _look_up(hashes: np.ndarray, stored: np.ndarray, counts: np.ndarray) -> np.n
 def _chunks(parts: Iterable[tuple[pa.RecordBatch, np.ndarray]]) -> Iterator[tuple]:
     """Gather (texts, pair hashes) until there are enough to be worth sorting and sending."""
     rows, hashes = [], []
+
+    def emptied() -> tuple:
+        chunk = pa.concat_batches(rows), np.concatenate(hashes)
+        rows.clear()
+        hashes.clear()
+        return chunk
+
     for batch, part in parts:
         rows.append(batch)
         hashes.append(part)
         if sum(map(len, hashes)) >= CHUNK_WORDS or sum(map(len, rows)) >= SLICE_ROWS:
-            yield pa.concat_batches(rows), np.concatenate(hashes)
-            rows, hashes = [], []
+            yield emptied()
     if rows:
-        yield pa.concat_batches(rows), np.concatenate(hashes)
+        yield emptied()
+
+
+def _common_words(texts: DataFrame, most: int) -> np.ndarray:
+    """The sorted hashes of ``START`` and the commonest words, no more than ``most`` in all."""
+
+    def words_of(batch):
+        words = Words(batch["text"])
+        return pa.record_batch({"words": words.counts}), words.hashes.view(np.int64)
+
+    def count(batches):
+        for _, chunk in _chunks(map(words_of, slices(batches))):
+            yield pa.record_batch([*np.unique(chunk, return_counts=True)], ["word", "n"])
 
+    partial = texts.mapInArrow(count, "word long, n long")
+    counts = materialize(partial.groupBy("word").agg(F.sum("n").alias("n")))
+    levels = counts.groupBy("n").count().toArrow().sort_by([("n", "descending")])
+    too_low = levels["n"].to_numpy()[levels["count"].to_numpy().cumsum() >= most]
+    common = counts.where(F.col("n") > int(too_low.max(initial=0))).select("word").toArrow()
+    release(counts)
+    return np.union1d(common["word"].to_numpy(), [START])
 
-def _count_pairs(texts: DataFrame, shards: int) -> DataFrame:
+
+def _count_pairs(texts: DataFrame, shards: int, common) -> DataFrame:
     def pairs_of(batch):
         words = Words(batch["text"])
-        return pa.record_batch({"words": words.counts}), _pair_hashes(words, word_ids(words))
+        return pa.record_batch({"words": words.counts}), _Pairs(words, common.value).common_hashes()
 
     def count(batches):
         for _, chunk in _chunks(map(pairs_of, slices(batches))):
@@ -175,9 +265,56 @@ def _count_pairs(texts: DataFrame, shards: int) -> DataFrame:
     return partial.groupBy("shard").applyInArrow(merge, f"{schema}, once binary")
 
 
-def _tally_words(pairs: DataFrame) -> np.ndarray:
-    """The per-word tallies. They are summed in slabs, and their size is fixed by the vocabulary."""
-    edges = np.arange(_SLABS + 1) * (_TALLIES * VOCABULARY // _SLABS)
+def _count_rare_pairs(texts: DataFrame, common) -> DataFrame:
+    def occurrences(batches):
+        for batch in slices(batches):
+            pairs = _Pairs(Words(batch["text"]), common.value)
+            both_rare = (pairs.ids == pairs.ids_before)[pairs.rare]
+            yield pa.record_batch(pairs.rare_rows() | {"both_rare": both_rare})
+
+    found = texts.mapInArrow(occurrences, "word long, other long, leads boolean, both_rare boolean")
+    # Nearly all are distinct, so counting them before the shuffle would save nothing.
+    return found.repartition("word").groupBy(found.columns).agg(F.count("*").alias("n"))
+
+
+def _repeated_pairs(pairs: DataFrame) -> DataFrame:
+    """Per rare ``word``, the counts above one of the pairs in which it is first, and last."""
+    entry = F.struct("other", "n")
+    maps = (
+        F.map_from_entries(F.collect_list(F.when(F.col("leads") == leads, entry))).alias(name)
+        for name, leads in (("as_first", True), ("as_last", False))
+    )
+    return pairs.where(F.col("n") > 1).groupBy("word").agg(*maps)
+
+
+def _tally_rare_pairs(pairs: DataFrame) -> DataFrame:
+    """What the rare pairs add to the tallies of each ``word``, ``rare`` or not."""
+
+    def end(word: str, rare: Column, is_first: Column) -> Column:
+        count = F.when(is_first, F.col("n")).otherwise(0)
+        return F.struct(F.col(word).alias("word"), rare.alias("rare"), count.alias("n"))
+
+    leads = F.col("leads")
+    both = F.array(end("word", F.lit(True), leads), end("other", F.col("both_rare"), ~leads))
+    followers = (F.count_if(F.least("n", F.lit(5)) == count) for count in range(1, 6))
+    tallies = (F.count_if(F.col("n") == 0), F.sum("n"), *followers)
+    ends = pairs.select(F.inline(both)).groupBy("word", "rare")
+    return ends.agg(*(tally.alias(name) for tally, name in zip(tallies, _TALLY_NAMES)))
+
+
+def _sum_tallies(words: DataFrame) -> np.ndarray:
+    levels = (F.count_if(F.least("continuations", F.lit(5)) == count) for count in range(1, 6))
+    sums = words.agg(*map(F.sum, _TALLY_NAMES), *levels).first()
+    return np.array([value or 0 for value in sums], np.int64)
+
+
+def _tallies_of(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return np.stack([rows[name].fill_null(0).to_numpy() for name in _TALLY_NAMES])
+
+
+def _tally_words(pairs: DataFrame, common_words: int) -> np.ndarray:
+    """What the pairs of common words add to their tallies, summed in slabs."""
+    edges = np.arange(_SLABS + 1) * _TALLIES * -(-common_words // _SLABS)
 
     def packed(slab: int, tallies: np.ndarray) -> pa.RecordBatch:
         used = np.flatnonzero(tallies)
@@ -186,7 +323,7 @@ def _tally_words(pairs: DataFrame) -> np.ndarray:
         return pa.record_batch({"slab": [slab], **values})
 
     def tally(batches):
-        tallies = np.zeros((VOCABULARY, _TALLIES), np.int64).ravel()
+        tallies = np.zeros(edges[-1], np.int64)
         for batch in slices(batches, "once"):
             once, again = unpack_ascending(batch["once"])[0], unpack_ascending(batch["hashes"])[0]
             for hashes, counts in (once, 1), (again, unpack(batch["counts"])[0]):
@@ -211,7 +348,7 @@ def _tally_words(pairs: DataFrame) -> np.ndarray:
         places, offsets = unpack_ascending(slabs["places"])
         places += np.repeat(edges[slabs["slab"].to_numpy()], np.diff(offsets))
         words[places] = unpack(slabs["tallies"])[0]
-    return words.reshape(VOCABULARY, _TALLIES).T
+    return words.reshape(-1, _TALLIES)[:common_words].T
 
 
 def _pairs_above(pairs: DataFrame, count: float) -> tuple[np.ndarray, np.ndarray]:
@@ -224,40 +361,69 @@ def _pairs_above(pairs: DataFrame, count: float) -> tuple[np.ndarray, np.ndarray
     return found["hash"].to_numpy(), found["n"].to_numpy()
 
 
-def count_model(documents: DataFrame, frequent_pairs: int = FREQUENT_PAIRS) -> PairModel:
+def count_model(
+    documents: DataFrame, frequent_pairs: int = FREQUENT_PAIRS, common_words: int = COMMON_WORDS
+) -> PairModel:
     """Count every word pair of every ``text``. Null and blank texts add nothing.
 
     A pair is frequent if it makes up more than one ``frequent_pairs``-th of the corpus, so there
     are fewer of those than that. The number decides where a pair is scored, never its score.
+    Nor does any score depend on ``common_words``, the most words whose tallies are broadcast.
     """
+    if not 1 <= common_words <= 2**ID_BITS:
+        raise ValueError(f"common_words must be from 1 to {2**ID_BITS}")
     spark, texts = documents.sparkSession, documents.select("text")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // TEXT_BYTES_PER_SHARD)
     with small_footprint(spark):
-        counted = materialize(_count_pairs(texts, shards))
-        words = _tally_words(counted)
+        common = _common_words(texts, common_words)
+        shared = spark.sparkContext.broadcast(_Common(common))
+        counted = materialize(_count_pairs(texts, shards, shared))
+        words = _tally_words(counted, len(common))
         pairs = materialize(counted.drop("once"))
         release(counted)
-        frequent = _pairs_above(pairs, words[_TOTAL].sum() / frequent_pairs)
-    return PairModel(pairs, shards, words, *frequent)
+
+        counted = materialize(_count_rare_pairs(texts, shared))
+        tallies = materialize(_tally_rare_pairs(counted))
+        beside = tallies.where(~F.col("rare")).toArrow()
+        words[:, np.searchsorted(common, beside["word"].to_numpy())] += _tallies_of(beside)
+        rare = tallies.where("rare").drop("rare")
+        rare_words = materialize(rare.join(_repeated_pairs(counted), "word", "left"))
+        release(counted, tallies)
+        shared.destroy()
+        sums = _sum_tallies(rare_words)
+        frequent = _pairs_above(pairs, (words[_TOTAL].sum() + sums[_TOTAL]) / frequent_pairs)
+    return PairModel(pairs, rare_words, shards, words, common, sums, *frequent)
+
+
+def _estimates(model: PairModel, counted: bool) -> dict:
+    """The smoothing, which follows from all words, and the ``_per_word`` of the common ones."""
+    levels = np.bincount(np.minimum(model.words[_CONTINUATIONS], 5), minlength=6)[1:]
+    sums, levels = np.split(np.append(model.words.sum(1), levels) + model.rare_sums, [_TALLIES])
+    off_word, distinct_pairs = discounts(levels[:4]), max(sums[_CONTINUATIONS], 1)
+    freed = off_word[[1, 2, 3, 3, 3]] @ levels or 1.0
+    smoothing = {
+        "counted": counted,
+        "discounts": discounts(sums[_FOLLOWERS:][:4]),
+        "word_discounts": off_word,
+        "distinct_pairs": distinct_pairs,
+        # What was taken off is shared by the words of the corpus and one unknown word.
+        "unseen": freed / distinct_pairs / (levels.sum() + 1),
+    }
+    return smoothing | _per_word(model.words, smoothing)
 
 
-def _estimates(words: np.ndarray, counted: bool) -> dict:
-    """The arrays that ``_costs`` needs, each with at most two entries per word."""
-    continuations, followers = words[_CONTINUATIONS], words[_FOLLOWERS:]
-    off_word = discounts(np.count_nonzero(continuations == count) for count in range(1, 5))
-    off_pair = discounts(followers[:4].sum(axis=1))
-    distinct_pairs = max(continuations.sum(), 1)
-    unseen = (off_word[np.minimum(continuations, 3)].sum() or 1.0) / distinct_pairs / VOCABULARY
+def _per_word(tallies: np.ndarray, smoothing: dict) -> dict[str, np.ndarray]:
+    """Two values per word as the ``word`` of a pair, and two as the one ``before``."""
+    off_word, off_pair = smoothing["word_discounts"], smoothing["discounts"]
     # The second column is for a pair that is left out, and with it one continuation.
-    left = np.maximum(continuations[:, None] - np.arange(2), 0)
+    left = np.maximum(tallies[_CONTINUATIONS][:, None] - np.arange(2), 0)
+    own = (left - off_word[np.minimum(left, 3)]) / smoothing["distinct_pairs"]
     # New text can't be matched with the pairs seen once, so all their weight goes to backing off.
-    freed = np.array([off_pair[1] if counted else 1.0, off_pair[2], *[off_pair[3]] * 3])
+    freed = np.array([off_pair[1] if smoothing["counted"] else 1.0, *off_pair[[2, 3, 3, 3]]])
     return {
-        "counted": counted,
-        "discounts": off_pair,
-        "word": ((left - off_word[np.minimum(left, 3)]) / distinct_pairs + unseen).astype("f4"),
-        "context": np.stack([words[_TOTAL], freed @ followers], axis=1).astype("f4"),
+        "word": (own + smoothing["unseen"]).astype("f4"),
+        "before": np.stack([tallies[_TOTAL], freed @ tallies[_FOLLOWERS:]], axis=1).astype("f4"),
     }
 
 
@@ -266,19 +432,90 @@ def _units(probabilities: np.ndarray) -> np.ndarray:
 
 
 def _costs(hashes: np.ndarray, counts: np.ndarray, estimates: dict) -> np.ndarray:
+    """``_pair_costs`` for pairs of common words."""
+    ends = zip(("before", "word"), _words_of(hashes))
+    return _pair_costs({n: estimates[n].take(ids, axis=0) for n, ids in ends}, counts, estimates)
+
+
+def _pair_costs(ends: dict, counts: np.ndarray, estimates: dict) -> np.ndarray:
     """Minus the log probability of each pair's second word, given the pair's stored count."""
-    before, word = _words_of(hashes)
-    total, freed = estimates["context"].take(before, axis=0).astype(float).T
+    total, freed = ends["before"].astype(float).T
     off, only = estimates["discounts"], 0
     if estimates["counted"]:
         counts = np.maximum(counts - 1, 0)
         freed = freed - off[np.minimum(counts + 1, 3)] + off[np.minimum(counts, 3)]
         total, only = total - 1, counts == 0
-    alone = estimates["word"].take(2 * word + only)
+    alone = np.where(only, ends["word"][:, 1], ends["word"][:, 0])
     mixed = (counts - off[np.minimum(counts, 3)] + freed * alone) / np.maximum(total, 1)
     return _units(np.where(total > 0, mixed, alone))
 
 
+def _score_by_rare_word(documents: DataFrame, rare_words: DataFrame, shared) -> DataFrame:
+    """Sum, per distinct text, the costs that follow from the word a rare pair is filed under.
+
+    A pair of two rare words keeps a row of its own, without a cost, to look up its first ``word``.
+    """
+
+    def occurrences(batches):
+        for batch in slices(batches):
+            pairs = _Pairs(Words(batch["text"]), shared.value["common"])
+            text = pairs.words.text[pairs.rare]
+            own = {_TEXT_HASH: batch[_TEXT_HASH].take(text), "first": np.diff(text, prepend=-1) > 0}
+            yield pa.record_batch(own | pairs.rare_rows())
+
+    def score(batches):
+        estimates = shared.value
+        for batch in batches:
+            tallies, other = _tallies_of(batch), batch["other"].to_numpy()
+            filed, ids = _per_word(tallies, estimates), estimates["common"].ids(other)
+            leads = batch["leads"].to_numpy(zero_copy_only=False)[:, None]
+            ends = {
+                name: np.where(is_filed, filed[name], estimates[name].take(ids, axis=0))
+                for name, is_filed in (("before", leads), ("word", ~leads))
+            }
+            counts, done = batch["n"].fill_null(0).to_numpy(), ids != _RARE
+            own = {name: batch[name] for name in (_TEXT_HASH, "first")}
+            own["cost"] = np.zeros(len(batch), np.int64)
+            known = {name: values[done] for name, values in ends.items()}
+            own["cost"][done] = _pair_costs(known, counts[done], estimates)
+            own["word_cost"] = _units(ends["word"][:, int(estimates["counted"])])
+            for name, values in zip(left, (other, counts, tallies[_CONTINUATIONS])):
+                own[name] = pa.array(values, mask=done)
+            yield pa.record_batch(own)
+
+    keys, left = f"{_TEXT_HASH} long, first boolean", ("word", "n", "continuations")
+    texts = documents.select(_TEXT_HASH, "text")
+    rows = texts.mapInArrow(occurrences, f"{keys}, word long, other long, leads boolean")
+    repeated = F.when(F.col("leads"), F.col("as_first")).otherwise(F.col("as_last"))
+    count = F.try_element_at(repeated, F.col("other"))
+    rows = attach(rows, rare_words, ["word"]).withColumn("n", count)
+    schema = f"{keys}, cost long, word_cost long, word long, n long, continuations long"
+    scored = rows.drop("word", "as_first", "as_last").mapInArrow(score, schema)
+    return scored.groupBy(_TEXT_HASH, *left).agg(
+        *(F.sum(name).alias(name) for name in ("cost", "word_cost")),
+        F.count_if("first").alias("copies"),
+        F.count("*").alias("times"),
+    )
+
+
+def _rare_costs(begun: DataFrame, rare_words: DataFrame, shared) -> DataFrame:
+    """Finish ``_score_by_rare_word``: what a text's rare pairs cost, under both orders."""
+
+    def score(batches):
+        for batch in batches:
+            ends = _per_word(_tallies_of(batch), shared.value)
+            costs = _pair_costs(ends, batch["n"].to_numpy(), shared.value)
+            own = {_TEXT_HASH: batch[_TEXT_HASH], "cost": costs * batch["times"].to_numpy()}
+            yield pa.record_batch(own)
+
+    contexts = rare_words.select("word", *_TALLY_NAMES[_TOTAL:])
+    waiting = begun.where(F.col("word").isNotNull()).drop("cost", "word_cost", "copies")
+    rest = attach(waiting, contexts, ["word"]).mapInArrow(score, f"{_TEXT_HASH} long, cost long")
+    # Copies of a text cost the same, and each has one first rare pair.
+    each = (F.expr(f"sum({n}) div sum(copies) AS rare_{n}") for n in ("cost", "word_cost"))
+    return begun.unionByName(rest, allowMissingColumns=True).groupBy(_TEXT_HASH).agg(*each)
+
+
 def _requests(documents: DataFrame, shards: int, shared, measure: Callable) -> DataFrame:
     """Per chunk of texts: a row of (pair, text) postings for each shard, and one of the texts.
 
@@ -287,28 +524,35 @@ def _requests(documents: DataFrame, shards: int, shared, measure: Callable) -> D
 
     def pairs_of(batch):
         words = Words(batch["text"])
-        ids = word_ids(words)
-        alone = shared.value["word"].take(2 * ids + shared.value["counted"])
+        pairs = _Pairs(words, shared.value["common"])
+        alone = shared.value["word"].take(2 * pairs.ids[~pairs.rare] + shared.value["counted"])
         own = {name: batch[name] for name in batch.column_names if name != "text"}
         own |= measure(words) | {"n_words": words.counts}
-        own["word_cost"] = sums_between(_units(alone), words.offsets)
-        return pa.record_batch(own), _pair_hashes(words, ids)
-
-    def request(batches):
-        for number, (texts, hashes) in enumerate(_chunks(map(pairs_of, slices(batches)))):
-            text = np.repeat(np.arange(len(texts)), texts["n_words"].to_numpy())
-            postings = np.sort(hashes << _TEXT_BITS | text)
-            firsts = run_starts(postings >> _TEXT_BITS)
-            hashes, repeats = postings[firsts] >> _TEXT_BITS, np.diff(firsts, append=len(postings))
+        own["common_pairs"] = sums_between(~pairs.rare, words.offsets)
+        own["word_cost"] = sums_between(_units(alone), offsets_of(own["common_pairs"]))
+        return pa.record_batch(own), pairs.common_hashes()
+
+    def score_frequent(texts, postings):
+        """Add the ``cost`` of the frequent pairs, and leave the postings of the others."""
+        postings <<= _TEXT_BITS
+        postings |= np.repeat(np.arange(len(texts)), texts["common_pairs"].to_numpy())
+        postings.sort()
+        cost, others = np.zeros(len(texts), np.int64), []
+        for block in np.array_split(postings, len(postings) // _BLOCK_POSTINGS + 1):
+            firsts = run_starts(block >> _TEXT_BITS)
+            hashes, repeats = block[firsts] >> _TEXT_BITS, np.diff(firsts, append=len(block))
             counts = _look_up(hashes, *shared.value["frequent"])
             frequent = counts > 0
             costs = _costs(hashes[frequent], counts[frequent], shared.value)
             here = np.repeat(frequent, repeats)
-            cost = np.zeros(len(texts), np.int64)
-            np.add.at(cost, postings[here] & _TEXT_MASK, np.repeat(costs, repeats[frequent]))
-            postings = postings[~here]
+            np.add.at(cost, block[here] & _TEXT_MASK, np.repeat(costs, repeats[frequent]))
+            others.append(block[~here])
+        return texts.append_column("cost", pa.array(cost)), np.concatenate(others)
 
-            sink, texts = pa.BufferOutputStream(), texts.append_column("cost", pa.array(cost))
+    def request(batches):
+        chunks = starmap(score_frequent, _chunks(map(pairs_of, slices(batches))))
+        for number, (texts, postings) in enumerate(chunks):
+            sink = pa.BufferOutputStream()
             with pa.ipc.new_stream(sink, texts.schema) as stream:
                 stream.write_batch(texts)
             shard, offsets = _by_shard(postings >> _TEXT_BITS, shards)
@@ -372,12 +616,12 @@ def _add_replies(replies: pa.Table) -> pa.Table:
     cost = texts["cost"].to_numpy().copy()
     scored, _ = unpack_ascending(replies["scored"].combine_chunks())
     np.add.at(cost, scored, unpack(replies["costs"].combine_chunks())[0])
-    words = texts["n_words"].to_numpy()
-    result = texts.drop_columns(["word_cost", "cost"])
-    for name, units in ("perplexity", cost), ("word_perplexity", texts["word_cost"].to_numpy()):
-        value = np.exp(units / _UNITS_PER_NAT / np.maximum(words, 1))
-        result = result.append_column(name, pa.array(value, mask=words == 0))
-    return result
+    return texts.drop_columns(["common_pairs", "cost"]).append_column("cost", pa.array(cost))
+
+
+def _perplexity(cost: str) -> Column:
+    units = F.col(cost) + F.zeroifnull(f"rare_{cost}")
+    return F.exp(F.try_divide(units / _UNITS_PER_NAT, "n_words"))
 
 
 def perplexities(
@@ -395,16 +639,24 @@ def perplexities(
 
     ``measure`` may add the integer columns ``measures`` from the words that are at hand anyway.
     """
-    frequent = {"frequent": (model.frequent_hashes, model.frequent_counts)}
+    frequent = (model.frequent_hashes, model.frequent_counts)
+    known = {"common": _Common(model.common_hashes), "frequent": frequent}
     spark = documents.sparkSession
-    shared = spark.sparkContext.broadcast(_estimates(model.words, counted) | frequent)
+    shared = spark.sparkContext.broadcast(_estimates(model, counted) | known)
+    documents = documents.withColumn(_TEXT_HASH, F.xxhash64("text"))
     schema = StructType(list(documents.drop("text").schema))
-    for name in (*measures, "n_words"):
+    for name in (*measures, "n_words", "word_cost", "cost"):
         schema.add(name, "long")
-    schema.add("perplexity", "double").add("word_perplexity", "double")
     requests = _requests(documents, model.shards, shared, measure)
     replies = _replies(requests, model.pairs, shared)
     with small_footprint(spark), unless_set(spark, _FULL_RETRY):
-        scores = materialize(replies.groupBy("chunk").applyInArrow(_add_replies, schema))
+        common = materialize(replies.groupBy("chunk").applyInArrow(_add_replies, schema))
+        begun = materialize(_score_by_rare_word(documents, model.rare_words, shared))
+        rare = _rare_costs(begun, model.rare_words, shared)
+        both = common.join(rare, _TEXT_HASH, "left").withColumns(
+            {"perplexity": _perplexity("cost"), "word_perplexity": _perplexity("word_cost")}
+        )
+        scores = materialize(both.drop("cost", "word_cost", *rare.columns))
+    release(common, begun)
     shared.destroy()
     return scores

@@ -71,7 +71,7 @@ def _judged(documents: DataFrame, band_ratio: float, model: PairModel | None) ->
     used = model or count_model(texts)
     scores = perplexities(texts, used, model is None, _counts, COUNTS)
     if model is None:
-        release(used.pairs)
+        release(*used.tables)
 
     # Rounded, an exact median needs only a small histogram per language and task.
     medians = (F.median(F.round(F.log(name), 2)).alias(f"usual_{name}") for name in PERPLEXITIES)
