@@ -19,11 +19,21 @@ FEWEST_WORDS = 10
 REPEAT_WINDOW = 5
 MOST_REPEATED_PERCENT = 20
 BAND_RATIO = 3.0
-# Over five standard deviations of one word's cost, in nats. A mean of n words strays by 1/sqrt(n).
-SAMPLING_ALLOWANCE = 18.0
+SHORT_WORDS = 256
+STANDARD_DEVIATIONS = 3
+# Among fewer texts than this, a stray one would set the very spread that it is judged by.
+FEWEST_PEERS = 10
 
 COUNTS = ("word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 PERPLEXITIES = ("perplexity", "word_perplexity")
+# What each band limits, and on which side of the median it lies.
+_BANDS = {
+    "upper_band": ("perplexity", 1),
+    "lower_word_band": ("word_perplexity", -1),
+    "upper_word_band": ("word_perplexity", 1),
+}
+# The standard deviation of a normal distribution, over its median deviation.
+_PER_MEDIAN_DEVIATION = 1.4826
 _IS_SYMBOL = bytes(byte in SYMBOLS for byte in range(256))
 
 
@@ -63,6 +73,32 @@ def _language() -> Column:
     return F.coalesce(F.concat(F.lit("="), "lang"), F.lit("")).alias("language")
 
 
+def _with_bands(scores: DataFrame, band_ratio: float) -> DataFrame:
+    """Add the ``_BANDS``: around each language's medians, and wider where short texts scatter."""
+    length = F.floor(F.log2(F.greatest("n_words", F.lit(1)) + 0.5)).alias("length")
+    rows, root = scores.select("*", _language(), length), F.sqrt(F.greatest("n_words", F.lit(1)))
+    # Rounded, an exact median needs only a small histogram per group and task.
+    medians = (F.median(F.round(F.log(name), 2)).alias(f"usual_{name}") for name in PERPLEXITIES)
+    usual = materialize_lookup(rows.where(~_base_failed()).groupBy("language").agg(*medians))
+    rows = attach(rows, usual, ["language"])
+
+    per_length, per_language, bands = [], [], {}
+    for band, (name, side) in _BANDS.items():
+        centre = F.col(f"usual_{name}")
+        away = side * (F.round(F.log(name), 2) - centre)
+        away = F.when(away > 0, away)
+        per_length.append(F.when(F.count(away) >= FEWEST_PEERS, F.median(away)).alias(f"by_{band}"))
+        # A mean of n words strays by 1/sqrt(n), so other lengths can stand in for missing peers.
+        per_language.append(F.median(F.round(away * root, 1)).alias(f"pooled_{band}"))
+        scatter = F.coalesce(f"by_{band}", F.col(f"pooled_{band}") / root) * _PER_MEDIAN_DEVIATION
+        by_chance = F.when(F.col("n_words") < SHORT_WORDS, STANDARD_DEVIATIONS * scatter)
+        bands[band] = F.exp(centre + side * F.greatest(F.lit(log(band_ratio)), by_chance))
+    passing = rows.where(~_base_failed())
+    for keys, measures in (["language", "length"], per_length), (["language"], per_language):
+        rows = attach(rows, materialize_lookup(passing.groupBy(keys).agg(*measures)), keys)
+    return rows.withColumns(bands)
+
+
 def _judged(documents: DataFrame, band_ratio: float, model: PairModel | None) -> DataFrame:
     texts = documents.select("doc_id", "lang", *row_keys("lang"), "text")
     if (dealt := spread(texts)) is not texts:
@@ -73,16 +109,9 @@ def _judged(documents: DataFrame, band_ratio: float, model: PairModel | None) ->
     if model is None:
         release(*used.tables)
 
-    # Rounded, an exact median needs only a small histogram per language and task.
-    medians = (F.median(F.round(F.log(name), 2)).alias(f"usual_{name}") for name in PERPLEXITIES)
-    usual = materialize_lookup(scores.where(~_base_failed()).groupBy(_language()).agg(*medians))
-    by_chance = SAMPLING_ALLOWANCE / F.sqrt(F.greatest("n_words", F.lit(1)))
-    width = F.greatest(F.lit(log(band_ratio)), by_chance)
-    upper = F.exp(F.col("usual_perplexity") + width)
-    word_lower, word_upper = (F.exp(F.col("usual_word_perplexity") + w) for w in (-width, width))
-    inside = F.col("word_perplexity").between(word_lower, word_upper)
-    inside &= F.col("perplexity") <= upper
-    return attach(scores.select("*", _language()), usual, ["language"]).select(
+    inside = F.col("word_perplexity").between(F.col("lower_word_band"), F.col("upper_word_band"))
+    inside &= F.col("perplexity") <= F.col("upper_band")
+    return _with_bands(scores, band_ratio).select(
         "doc_id",
         "n_words",
         *COUNTS,
@@ -90,9 +119,7 @@ def _judged(documents: DataFrame, band_ratio: float, model: PairModel | None) ->
         (~_base_failed() & inside).alias("kept"),
         "lang",
         *PERPLEXITIES,
-        upper.alias("upper_band"),
-        word_lower.alias("lower_word_band"),
-        word_upper.alias("upper_word_band"),
+        *_BANDS,
         *ROW_KEYS,
     )
 
@@ -108,8 +135,10 @@ def judge_quality(
     The others are rejected if their perplexity under either order of the model is over
     ``band_ratio`` times the median of their language, or if that under the lower order is as far
     below it. Only the lower order has a lower band, because the higher one also finds any text
-    predictable of which the corpus holds copies. Short texts get more room, since their mean is
-    less sure. The model is counted from these very documents, unless another ``model`` is given.
+    predictable of which the corpus holds copies. The mean of a text under 256 words is less sure,
+    so each of its bands reaches at least three standard deviations, measured on that side of the
+    median among the texts of its language and length (within the same power of two).
+    The model is counted from these very documents, unless another ``model`` is given.
 
     There is one result row per input row, repeats included; other columns are ignored. A null
     text has no words, and null is a language like any other. Texts of any length count whole.
