@@ -129,6 +129,14 @@ def test_components_of_a_long_chain_a_hub_and_noise_across_many_tasks(spark, con
     assert rows_of(found) == {(n, min(group)): 1 for n, group in groups.items() if n != min(group)}
 
 
+def test_components_with_more_edges_than_one_task_combines(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    chain = random.Random(4).sample(range(40), 40)
+    links = [*zip(chain, chain[1:]), *((99, leaf) for leaf in range(50, 99))]
+    found = connected_components(frame(spark, "a int, b int", links), combiner_edges=10)
+    assert rows_of(found) == {(n, n // 50 * 50): 1 for n in (*range(1, 40), *range(51, 100))}
+
+
 def test_items_counted_together_over_several_chunks(spark, configure, monkeypatch):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     monkeypatch.setattr(cooccurrence, "BASKETS_PER_CHUNK", 20)
