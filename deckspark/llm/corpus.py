@@ -65,7 +65,7 @@ def with_computed(
     the added arrays.
     """
     new = StructType.fromDDL(added)
-    rows = spread(rows.drop(*new.names))
+    rows = spread(rows.drop(*(name for name in new.names if name != column)))
     place = [name.lower() for name in rows.columns].index(column)
 
     def apply(batches):
