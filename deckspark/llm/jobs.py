@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deckspark.llm import pieces, warc
+from deckspark.llm import byte_pairs, pieces, warc
 from deckspark.llm.chat import prefix_examples
+from deckspark.llm.conversation_trie import prefix_trie
 from deckspark.llm.corpus import read_corpus, tokenizer_path
 from deckspark.llm.decontamination import benchmark_passages, flag_contamination
 from deckspark.llm.kneser_ney import PairModel, count_model
@@ -14,12 +15,14 @@ from deckspark.llm.license_notices import standard_templates
 from deckspark.llm.licenses import scan_licenses
 from deckspark.llm.line_dedup import remove_repeated_runs
 from deckspark.llm.near_dedup import near_duplicates
+from deckspark.llm.periodic_runs import FEWEST_REPEATS, collapse_runs
 from deckspark.llm.quality import judge_quality
 from deckspark.llm.token_counts import count_tokens, read_vocabulary
 from deckspark.llm.url_filter import Rule, judge_urls, train_url_model
 from deckspark.plans.staging import release, scratch_folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_PAIR_MODEL = "byte_bpe_50k.json"
 
 
 def archive_pages(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -63,6 +66,41 @@ def encode_documents(spark: SparkSession, source: str, model: str | None = None)
     return encoded.withColumn("n_tokens", F.zeroifnull(F.array_size("token_ids")).cast("long"))
 
 
+def byte_pair_ids(
+    spark: SparkSession, source: str, model: str | None = None, packed: bool = False
+) -> DataFrame:
+    """Encode every document with a byte-level BPE ``model``, as an array or ``packed``."""
+    documents = read_corpus(spark, source, "documents").select("doc_id", "text")
+    loaded = byte_pairs.BytePairModel.load(model or tokenizer_path(BYTE_PAIR_MODEL))
+    return byte_pairs.encode(documents, loaded, packed)
+
+
+def byte_pair_digests(spark: SparkSession, source: str, model: str | None = None) -> DataFrame:
+    """Encode and decode every document with a byte-level BPE ``model``, and digest both forms.
+
+    The digests tell whether another tokenizer, or another copy of the corpus, gives the same.
+    """
+    documents = read_corpus(spark, source, "documents").select("doc_id", "text")
+    loaded = byte_pairs.BytePairModel.load(model or tokenizer_path(BYTE_PAIR_MODEL))
+    encoded = byte_pairs.encode(documents, loaded, packed=True).withColumns(
+        {"n_tokens": F.expr("length(token_ids) div 4"), "ids_sha256": F.sha2("token_ids", 256)}
+    )
+    decoded = byte_pairs.decode(encoded, loaded)
+    return decoded.withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
+
+
+def collapse_repetitions(
+    spark: SparkSession, source: str, repeats: int = FEWEST_REPEATS
+) -> DataFrame:
+    """Give every document's text with its loops cut down to one round, and list the loops."""
+    return collapse_runs(read_corpus(spark, source, "documents").select("doc_id", "text"), repeats)
+
+
+def shared_prefixes(spark: SparkSession, source: str) -> DataFrame:
+    """List every distinct beginning of a conversation, with what caching it would save."""
+    return prefix_trie(read_corpus(spark, source, "conversations")).nodes
+
+
 def chat_examples(spark: SparkSession, source: str) -> DataFrame:
     """Make a training example of every assistant turn, with the turns before it as context."""
     return prefix_examples(read_corpus(spark, source, "conversations"))

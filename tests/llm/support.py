@@ -1,10 +1,12 @@
 """Small corpora for the tests. Every text here is made up."""
 
+import os
 import random
 import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame
@@ -16,6 +18,10 @@ CLASHING = (
     " n_tokens token_ids license matches seed host verdict turns payload sha1 row.text"
 ).split()
 
+# The supplied tables at one scale, and their copy with nulls and repeats if there is one.
+SCALES = [name for name in ("sf0.01", "odd") if Path(os.environ["TEST_DATA_DIR"], name).is_dir()]
+supplied_scales = pytest.mark.parametrize("scale", SCALES)
+
 
 def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
