@@ -14,6 +14,7 @@ import zlib
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import starmap
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -121,26 +122,33 @@ def discounts(counts_of_counts: Iterable[int]) -> np.ndarray:
     return np.array(FALLBACK_DISCOUNTS)
 
 
-class _Common:
-    """Finds words among the sorted common hashes, most of them at once by their leading bits."""
+def _search(ordered: np.ndarray, values: np.ndarray | int) -> np.ndarray:
+    return np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)
 
-    def __init__(self, hashes: np.ndarray):
-        self.hashes, self.bits = hashes, len(hashes).bit_length() + 1
-        lowest = np.arange(2**self.bits) << (64 - self.bits)
-        self.firsts = self._search(lowest).astype(np.int32)
-        self.start = self._search(START)
 
-    def _search(self, hashes: np.ndarray | int) -> np.ndarray:
-        return np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+class _Common(NamedTuple):
+    """Finds words among the sorted common ``hashes``, most of them at once by their leading bits.
+
+    Broadcast it as a plain tuple: a broadcast names its classes, which executors may not have.
+    """
+
+    hashes: np.ndarray
+    firsts: np.ndarray
+
+    @classmethod
+    def of(cls, hashes: np.ndarray) -> "_Common":
+        """Index the hashes by one leading bit more than their number needs."""
+        bits = len(hashes).bit_length() + 1
+        return cls(hashes, _search(hashes, np.arange(2**bits) << (64 - bits)).astype(np.int32))
 
     def ids(self, hashes: np.ndarray) -> np.ndarray:
         """Each word's place, or ``_RARE``."""
         hashes = hashes.view(np.int64)
-        ids = self.firsts.take(hashes >> (64 - self.bits)).astype(np.int64)
+        ids = self.firsts.take(hashes >> (65 - len(self.firsts).bit_length())).astype(np.int64)
         ids += self.hashes.take(ids) < hashes
         found = self.hashes.take(ids, mode="clip")
         further = np.flatnonzero(found < hashes)
-        ids[further] = self._search(hashes[further])
+        ids[further] = _search(self.hashes, hashes[further])
         found[further] = self.hashes[ids[further]]
         ids[found != hashes] = _RARE
         return ids
@@ -149,10 +157,10 @@ class _Common:
 class _Pairs:
     """Each word with the one before it. A pair is ``rare`` if either of its words is."""
 
-    def __init__(self, words: Words, common: _Common):
-        self.words = words
+    def __init__(self, words: Words, common: tuple):
+        self.words, common = words, _Common(*common)
         self.ids = common.ids(words.hashes)
-        self.ids_before = self._before(self.ids, common.start)
+        self.ids_before = self._before(self.ids, _search(common.hashes, START))
         self.rare = (self.ids == _RARE) | (self.ids_before == _RARE)
 
     def _before(self, values: np.ndarray, start: int) -> np.ndarray:
@@ -188,7 +196,7 @@ def _by_shard(hashes: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
 def _look_up(hashes: np.ndarray, stored: np.ndarray, counts: np.ndarray) -> np.ndarray:
     if not len(stored):
         return np.zeros(len(hashes), np.int64)
-    place = np.minimum(np.searchsorted(stored, hashes), len(stored) - 1)
+    place = _search(stored, hashes)
     return np.where(stored[place] == hashes, counts[place], 0)
 
 
@@ -377,7 +385,7 @@ def count_model(
     shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // TEXT_BYTES_PER_SHARD)
     with small_footprint(spark):
         common = _common_words(texts, common_words)
-        shared = spark.sparkContext.broadcast(_Common(common))
+        shared = spark.sparkContext.broadcast(tuple(_Common.of(common)))
         counted = materialize(_count_pairs(texts, shards, shared))
         words = _tally_words(counted, len(common))
         pairs = materialize(counted.drop("once"))
@@ -467,7 +475,7 @@ def _score_by_rare_word(documents: DataFrame, rare_words: DataFrame, shared) ->
         estimates = shared.value
         for batch in batches:
             tallies, other = _tallies_of(batch), batch["other"].to_numpy()
-            filed, ids = _per_word(tallies, estimates), estimates["common"].ids(other)
+            filed, ids = _per_word(tallies, estimates), _Common(*estimates["common"]).ids(other)
             leads = batch["leads"].to_numpy(zero_copy_only=False)[:, None]
             ends = {
                 name: np.where(is_filed, filed[name], estimates[name].take(ids, axis=0))
@@ -640,7 +648,7 @@ def perplexities(
     ``measure`` may add the integer columns ``measures`` from the words that are at hand anyway.
     """
     frequent = (model.frequent_hashes, model.frequent_counts)
-    known = {"common": _Common(model.common_hashes), "frequent": frequent}
+    known = {"common": tuple(_Common.of(model.common_hashes)), "frequent": frequent}
     spark = documents.sparkSession
     shared = spark.sparkContext.broadcast(_estimates(model, counted) | known)
     documents = documents.withColumn(_TEXT_HASH, F.xxhash64("text"))
