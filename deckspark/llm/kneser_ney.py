@@ -32,7 +32,7 @@ from deckspark.session import small_footprint, unless_set
 ID_BITS = 20
 COMMON_WORDS = 2**ID_BITS
 START = 0
-TEXT_BYTES_PER_SHARD = 2**24
+WORDS_PER_SHARD = 2_500_000
 CHUNK_WORDS = 1_000_000
 FREQUENT_PAIRS = 2**20
 FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
@@ -63,17 +63,18 @@ class PairModel:
     """The counts of a corpus.
 
     ``pairs`` has a row per ``shard`` with the packed ``hashes`` and ``counts`` of the pairs of
-    common words seen more than once. Pairs seen once are only tallied per word: scoring the counted
-    corpus loses nothing by that, since any pair of it that the tables lack must be one of them.
+    common words. Without ``single_pairs``, those seen once are only tallied per word. Such a model
+    can score just the counted corpus, in which any pair that the tables lack must be one of them.
 
     ``words`` has the tallies of the sorted ``common_hashes``, among them ``START``. ``rare_words``
-    has those of every other word, with the counts of the repeated pairs that are filed under it.
+    has those of every other word, with the counts of the pairs that are filed under it.
     ``rare_sums`` adds its tallies up, then counts its words with 1 to 4 or more continuations.
     """
 
     pairs: DataFrame
     rare_words: DataFrame
     shards: int
+    single_pairs: bool
     words: np.ndarray
     common_hashes: np.ndarray
     rare_sums: np.ndarray
@@ -94,18 +95,19 @@ class PairModel:
             for name in _ARRAYS
         }
         # Written last, so that a folder without it is known to be unfinished.
-        table = pa.table({"shards": [self.shards], **summary})
+        table = pa.table({"shards": [self.shards], "single_pairs": [self.single_pairs], **summary})
         self.pairs.sparkSession.createDataFrame(table).write.parquet(f"{path}/summary")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "PairModel":
         """The model that ``save`` stored. Its tables stay where they are."""
         summary = spark.read.parquet(f"{path}/summary").first()
-        if "common_hashes" not in summary:
-            raise ValueError(f"the model in {path} doesn't tell all words apart; count it again")
+        if "single_pairs" not in summary:
+            raise ValueError(f"the model in {path} lacks the pairs seen once; count it again")
         words, *others = (np.frombuffer(zlib.decompress(summary[n]), "<i8") for n in _ARRAYS)
         tables = (spark.read.parquet(f"{path}/{name}") for name in _TABLES)
-        return cls(*tables, summary["shards"], words.reshape(_TALLIES, -1), *others)
+        settings = summary["shards"], summary["single_pairs"]
+        return cls(*tables, *settings, words.reshape(_TALLIES, -1), *others)
 
 
 def discounts(counts_of_counts: Iterable[int]) -> np.ndarray:
@@ -219,8 +221,8 @@ def _chunks(parts: Iterable[tuple[pa.RecordBatch, np.ndarray]]) -> Iterator[tupl
         yield emptied()
 
 
-def _common_words(texts: DataFrame, most: int) -> np.ndarray:
-    """The sorted hashes of ``START`` and the commonest words, no more than ``most`` in all."""
+def _common_words(texts: DataFrame, most: int) -> tuple[np.ndarray, int]:
+    """At ``most`` so many sorted hashes, of ``START`` and the commonest words; the word count."""
 
     def words_of(batch):
         words = Words(batch["text"])
@@ -236,10 +238,11 @@ def _common_words(texts: DataFrame, most: int) -> np.ndarray:
     too_low = levels["n"].to_numpy()[levels["count"].to_numpy().cumsum() >= most]
     common = counts.where(F.col("n") > int(too_low.max(initial=0))).select("word").toArrow()
     release(counts)
-    return np.union1d(common["word"].to_numpy(), [START])
+    total = int(levels["n"].to_numpy() @ levels["count"].to_numpy())
+    return np.union1d(common["word"].to_numpy(), [START]), total
 
 
-def _count_pairs(texts: DataFrame, shards: int, common) -> DataFrame:
+def _count_pairs(texts: DataFrame, shards: int, common, least_count: int) -> DataFrame:
     def pairs_of(batch):
         words = Words(batch["text"])
         return pa.record_batch({"words": words.counts}), _Pairs(words, common.value).common_hashes()
@@ -257,7 +260,7 @@ def _count_pairs(texts: DataFrame, shards: int, common) -> DataFrame:
         order = np.argsort(hashes, kind="stable")
         firsts = run_starts(hashes[order])
         hashes, counts = hashes[order[firsts]], np.add.reduceat(counts[order], firsts)
-        again = counts > 1
+        again = counts >= least_count
         repeated, single = np.array([0, again.sum()]), np.array([0, (~again).sum()])
         return pa.table(
             {
@@ -285,14 +288,14 @@ def _count_rare_pairs(texts: DataFrame, common) -> DataFrame:
     return found.repartition("word").groupBy(found.columns).agg(F.count("*").alias("n"))
 
 
-def _repeated_pairs(pairs: DataFrame) -> DataFrame:
-    """Per rare ``word``, the counts above one of the pairs in which it is first, and last."""
+def _filed_pairs(pairs: DataFrame, least_count: int) -> DataFrame:
+    """Per rare ``word``, the counts of the pairs in which it is first, and last."""
     entry = F.struct("other", "n")
     maps = (
         F.map_from_entries(F.collect_list(F.when(F.col("leads") == leads, entry))).alias(name)
         for name, leads in (("as_first", True), ("as_last", False))
     )
-    return pairs.where(F.col("n") > 1).groupBy("word").agg(*maps)
+    return pairs.where(F.col("n") >= least_count).groupBy("word").agg(*maps)
 
 
 def _tally_rare_pairs(pairs: DataFrame) -> DataFrame:
@@ -370,23 +373,27 @@ def _pairs_above(pairs: DataFrame, count: float) -> tuple[np.ndarray, np.ndarray
 
 
 def count_model(
-    documents: DataFrame, frequent_pairs: int = FREQUENT_PAIRS, common_words: int = COMMON_WORDS
+    documents: DataFrame,
+    frequent_pairs: int = FREQUENT_PAIRS,
+    common_words: int = COMMON_WORDS,
+    single_pairs: bool = True,
 ) -> PairModel:
     """Count every word pair of every ``text``. Null and blank texts add nothing.
 
     A pair is frequent if it makes up more than one ``frequent_pairs``-th of the corpus, so there
     are fewer of those than that. The number decides where a pair is scored, never its score.
     Nor does any score depend on ``common_words``, the most words whose tallies are broadcast.
+    A model that will only score these very texts needs no ``single_pairs``, and is far smaller.
     """
     if not 1 <= common_words <= 2**ID_BITS:
         raise ValueError(f"common_words must be from 1 to {2**ID_BITS}")
     spark, texts = documents.sparkSession, documents.select("text")
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // TEXT_BYTES_PER_SHARD)
+    least_count = 1 if single_pairs else 2
     with small_footprint(spark):
-        common = _common_words(texts, common_words)
+        common, total = _common_words(texts, common_words)
+        shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // WORDS_PER_SHARD)
         shared = spark.sparkContext.broadcast(tuple(_Common.of(common)))
-        counted = materialize(_count_pairs(texts, shards, shared))
+        counted = materialize(_count_pairs(texts, shards, shared, least_count))
         words = _tally_words(counted, len(common))
         pairs = materialize(counted.drop("once"))
         release(counted)
@@ -396,12 +403,12 @@ def count_model(
         beside = tallies.where(~F.col("rare")).toArrow()
         words[:, np.searchsorted(common, beside["word"].to_numpy())] += _tallies_of(beside)
         rare = tallies.where("rare").drop("rare")
-        rare_words = materialize(rare.join(_repeated_pairs(counted), "word", "left"))
+        rare_words = materialize(rare.join(_filed_pairs(counted, least_count), "word", "left"))
         release(counted, tallies)
         shared.destroy()
         sums = _sum_tallies(rare_words)
         frequent = _pairs_above(pairs, (words[_TOTAL].sum() + sums[_TOTAL]) / frequent_pairs)
-    return PairModel(pairs, rare_words, shards, words, common, sums, *frequent)
+    return PairModel(pairs, rare_words, shards, single_pairs, words, common, sums, *frequent)
 
 
 def _estimates(model: PairModel, counted: bool) -> dict:
@@ -427,8 +434,7 @@ def _per_word(tallies: np.ndarray, smoothing: dict) -> dict[str, np.ndarray]:
     # The second column is for a pair that is left out, and with it one continuation.
     left = np.maximum(tallies[_CONTINUATIONS][:, None] - np.arange(2), 0)
     own = (left - off_word[np.minimum(left, 3)]) / smoothing["distinct_pairs"]
-    # New text can't be matched with the pairs seen once, so all their weight goes to backing off.
-    freed = np.array([off_pair[1] if smoothing["counted"] else 1.0, *off_pair[[2, 3, 3, 3]]])
+    freed = off_pair[[1, 2, 3, 3, 3]]
     return {
         "word": (own + smoothing["unseen"]).astype("f4"),
         "before": np.stack([tallies[_TOTAL], freed @ tallies[_FOLLOWERS:]], axis=1).astype("f4"),
@@ -647,6 +653,8 @@ def perplexities(
 
     ``measure`` may add the integer columns ``measures`` from the words that are at hand anyway.
     """
+    if not (counted or model.single_pairs):
+        raise ValueError("a model without its single pairs can only score the counted texts")
     frequent = (model.frequent_hashes, model.frequent_counts)
     known = {"common": tuple(_Common.of(model.common_hashes)), "frequent": frequent}
     spark = documents.sparkSession

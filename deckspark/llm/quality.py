@@ -104,7 +104,7 @@ def _judged(documents: DataFrame, band_ratio: float, model: PairModel | None) ->
     if (dealt := spread(texts)) is not texts:
         # In a fixed order, a task that is run again sends the same requests as before.
         texts = dealt.sortWithinPartitions(ROW_KEYS)
-    used = model or count_model(texts)
+    used = model or count_model(texts, single_pairs=False)
     scores = perplexities(texts, used, model is None, _counts, COUNTS)
     if model is None:
         release(*used.tables)
