@@ -12,7 +12,7 @@ from deckspark.llm.corpus import ROW_KEYS, row_keys, without
 from deckspark.llm.kneser_ney import PairModel, count_model, perplexities
 from deckspark.llm.words import Lines, Words, mix, sums_between
 from deckspark.plans.joins import attach
-from deckspark.plans.staging import materialize_lookup, release, spread
+from deckspark.plans.staging import materialize, materialize_lookup, release, spread
 
 SYMBOLS = b"#*$%&|<>"
 FEWEST_WORDS = 10
@@ -73,28 +73,51 @@ def _language() -> Column:
     return F.coalesce(F.concat(F.lit("="), "lang"), F.lit("")).alias("language")
 
 
+def _usual_levels(passing: DataFrame) -> DataFrame:
+    """Per ``language``, the median logarithm of each perplexity.
+
+    Every language is given ``FEWEST_PEERS`` more texts at the median of the whole corpus. These
+    outvote a few stray texts, which would else be their own measure, and hardly move a real median.
+    """
+    # Rounded, an exact median needs only a small histogram per group and task.
+    logarithms = F.array(*(F.round(F.log(name), 2) for name in PERPLEXITIES))
+    levels = passing.select("language", F.posexplode(logarithms).alias("order", "level"))
+    histogram = materialize(levels.groupBy(levels.columns).count())
+    median = F.percentile("level", 0.5, F.col("count"))
+    overall = histogram.groupBy("order").agg(median.alias("level"))
+    # The broadcast has one row for each of the two orders.
+    lent = histogram.select("language", "order").distinct().join(F.broadcast(overall), "order")
+    both = histogram.unionByName(lent.withColumn("count", F.lit(FEWEST_PEERS)))
+    medians = both.groupBy("language").pivot("order", list(range(len(PERPLEXITIES)))).agg(median)
+    usual = materialize_lookup(medians.toDF("language", *(f"usual_{n}" for n in PERPLEXITIES)))
+    release(histogram)
+    return usual
+
+
 def _with_bands(scores: DataFrame, band_ratio: float) -> DataFrame:
     """Add the ``_BANDS``: around each language's medians, and wider where short texts scatter."""
     length = F.floor(F.log2(F.greatest("n_words", F.lit(1)) + 0.5)).alias("length")
-    rows, root = scores.select("*", _language(), length), F.sqrt(F.greatest("n_words", F.lit(1)))
-    # Rounded, an exact median needs only a small histogram per group and task.
-    medians = (F.median(F.round(F.log(name), 2)).alias(f"usual_{name}") for name in PERPLEXITIES)
-    usual = materialize_lookup(rows.where(~_base_failed()).groupBy("language").agg(*medians))
-    rows = attach(rows, usual, ["language"])
+    rows = scores.select("*", _language(), length, F.lit(0).alias("corpus"))
+    rows = attach(rows, _usual_levels(rows.where(~_base_failed())), ["language"])
 
-    per_length, per_language, bands = [], [], {}
+    root = F.sqrt(F.greatest("n_words", F.lit(1)))
+    per_length, per_language, overall, bands = [], [], [], {}
     for band, (name, side) in _BANDS.items():
         centre = F.col(f"usual_{name}")
         away = side * (F.round(F.log(name), 2) - centre)
         away = F.when(away > 0, away)
-        per_length.append(F.when(F.count(away) >= FEWEST_PEERS, F.median(away)).alias(f"by_{band}"))
         # A mean of n words strays by 1/sqrt(n), so other lengths can stand in for missing peers.
-        per_language.append(F.median(F.round(away * root, 1)).alias(f"pooled_{band}"))
-        scatter = F.coalesce(f"by_{band}", F.col(f"pooled_{band}") / root) * _PER_MEDIAN_DEVIATION
-        by_chance = F.when(F.col("n_words") < SHORT_WORDS, STANDARD_DEVIATIONS * scatter)
+        pooled, has_peers = F.median(F.round(away * root, 1)), F.count(away) >= FEWEST_PEERS
+        per_length.append(F.when(has_peers, F.median(away)).alias(f"by_{band}"))
+        per_language.append(F.when(has_peers, pooled).alias(f"pooled_{band}"))
+        overall.append(pooled.alias(f"overall_{band}"))
+        scatter = F.coalesce(f"by_{band}", F.coalesce(f"pooled_{band}", f"overall_{band}") / root)
+        reach = STANDARD_DEVIATIONS * _PER_MEDIAN_DEVIATION * scatter
+        by_chance = F.when(F.col("n_words") < SHORT_WORDS, reach)
         bands[band] = F.exp(centre + side * F.greatest(F.lit(log(band_ratio)), by_chance))
     passing = rows.where(~_base_failed())
-    for keys, measures in (["language", "length"], per_length), (["language"], per_language):
+    groups = ["language", "length"], ["language"], ["corpus"]
+    for keys, measures in zip(groups, (per_length, per_language, overall)):
         rows = attach(rows, materialize_lookup(passing.groupBy(keys).agg(*measures)), keys)
     return rows.withColumns(bands)
 
@@ -137,11 +160,13 @@ def judge_quality(
     below it. Only the lower order has a lower band, because the higher one also finds any text
     predictable of which the corpus holds copies. The mean of a text under 256 words is less sure,
     so each of its bands reaches at least three standard deviations, measured on that side of the
-    median among the texts of its language and length (within the same power of two).
+    median among the texts of its language and length (within the same power of two). A language
+    with hardly any texts is held to the medians and the spread of the whole corpus.
     The model is counted from these very documents, unless another ``model`` is given.
 
-    There is one result row per input row, repeats included; other columns are ignored. A null
-    text has no words, and null is a language like any other. Texts of any length count whole.
+    There is one result row per input row, repeats included, and none for an empty table. Other
+    columns are ignored. A null text has no words, and null is a language like any other. Texts of
+    any length count whole.
     """
     return _judged(documents, band_ratio, model).drop(*ROW_KEYS)
 
