@@ -10,6 +10,7 @@ from deckspark.sources.sheets import (
     read_results_sheet,
     read_sheet_exports,
     read_sheet_rows,
+    read_sheet_tabs,
     read_standings_sheet,
 )
 from deckspark.sources.tables import publish, publish_by_key
@@ -33,13 +34,14 @@ def standings_load(spark: SparkSession, source: str, output: str | None = None)
     """Clean the sheets' standings into the table ``standings``.
 
     Sheets without the tab and rows with unreadable points go to ``standings_problems``. Loading
-    a sheet again replaces its rows in both tables.
+    a sheet again replaces its rows in both tables, even if all its exports are now empty.
     """
     output = output or scratch_folder(spark)
-    rows, key = read_sheet_rows(spark, source), ["sheet_id"]
-    publish_by_key(sheets.standings_problems(rows), f"{output}/standings_problems", key, rows)
+    tabs, key = read_sheet_tabs(spark, source), ["sheet_id"]
+    problems = sheets.standings_problems(read_sheet_rows(spark, source), tabs)
+    publish_by_key(problems, f"{output}/standings_problems", key, tabs)
     table = _standings(spark, source).drop("points_text")
-    return publish_by_key(table, f"{output}/standings", key, rows)
+    return publish_by_key(table, f"{output}/standings", key, tabs)
 
 
 def qualified_players(spark: SparkSession, source: str, threshold: int = POINTS_CUT) -> DataFrame:
@@ -60,8 +62,8 @@ def match_results_load(
     ``tournament_id`` overrides what the sheets say. Loading a sheet again replaces its rows.
     """
     output = output or scratch_folder(spark)
-    matches, rows = _matches(spark, source, tournament_id), read_sheet_rows(spark, source)
-    return publish_by_key(matches, f"{output}/match_results", ["sheet_id"], rows)
+    matches, tabs = _matches(spark, source, tournament_id), read_sheet_tabs(spark, source)
+    return publish_by_key(matches, f"{output}/match_results", ["sheet_id"], tabs)
 
 
 def result_code_tally(spark: SparkSession, source: str) -> DataFrame:

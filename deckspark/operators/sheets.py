@@ -46,9 +46,13 @@ def result_cells(rows: DataFrame) -> DataFrame:
     return _named_cells(rows.where(F.col("tab_index") == RESULTS_TAB_INDEX), RESULT_CELLS)
 
 
-def deck_id_cells(rows: DataFrame) -> DataFrame:
-    """``deck_id`` as typed into each sheet's last tab, whatever that tab is called."""
-    last_tabs = rows.groupBy("sheet_id").agg(F.max("tab_index").alias("tab_index"))
+def deck_id_cells(rows: DataFrame, tabs: DataFrame | None = None) -> DataFrame:
+    """``deck_id`` as typed into each sheet's last tab, whatever that tab is called.
+
+    Give ``tabs`` if some may have no rows, or the tab before an empty last one would stand in.
+    """
+    tabs = rows if tabs is None else tabs
+    last_tabs = tabs.groupBy("sheet_id").agg(F.max("tab_index").alias("tab_index"))
     return attach(_named_cells(rows, DECK_ID_CELLS), last_tabs, TAB, "left_semi")
 
 
@@ -87,10 +91,11 @@ def standings(cells: DataFrame) -> DataFrame:
     )
 
 
-def standings_problems(rows: DataFrame) -> DataFrame:
-    """Sheets that lack a standings tab, and standings rows whose points can't be read."""
+def standings_problems(rows: DataFrame, tabs: DataFrame | None = None) -> DataFrame:
+    """Sheets whose ``tabs`` lack the standings, and standings rows whose points can't be read."""
+    tabs = rows if tabs is None else tabs
     tabless = (
-        rows.groupBy("sheet_id")
+        tabs.groupBy("sheet_id")
         .agg(F.bool_or(F.col("tab_name") == STANDINGS_TAB).alias("has_tab"))
         .where(~F.col("has_tab"))
         .select("sheet_id", F.lit("no_standings_tab").alias("problem"))

@@ -55,14 +55,16 @@ def load_texts(
     )
 
 
-def passed_over(spark: SparkSession, source: str, extensions: Sequence[str]) -> DataFrame:
-    """``name, modified_at, hidden`` of the files that ``load_texts`` doesn't see.
+def list_files(
+    spark: SparkSession, source: str, suffixes: Sequence[str] = ("",), only_unread: bool = False
+) -> DataFrame:
+    """``name, modified_at, hidden`` of the files below ``source``, empty ones included.
 
-    They have zero bytes, or are ``hidden`` by a leading ``_`` or ``.`` in their path. Such names
-    usually mark drafts and backups, so these files are reported and not read. Tasks list the
-    subfolders; a store that only Spark can reach is gone through here, an entry at a time.
+    A file is ``hidden`` by a leading ``_`` or ``.`` in its path. ``only_unread`` lists just those
+    and the empty ones. Tasks list the subfolders; a store that only Spark can reach is gone through
+    here, an entry at a time.
     """
-    suffixes = tuple(f".{extension}" for extension in extensions)
+    suffixes = tuple(suffixes)
     layout = pa.schema({"name": pa.string(), "millis": pa.int64(), "hidden": pa.bool_()})
 
     def among(files, root: str) -> pa.RecordBatch:
@@ -70,7 +72,7 @@ def passed_over(spark: SparkSession, source: str, extensions: Sequence[str]) ->
         for path, size, millis in files:
             name = path[len(root) + 1 :] or path.rpartition("/")[2]
             hidden = re.search(_HIDDEN, name) is not None
-            if name.lower().endswith(suffixes) and (hidden or size == 0):
+            if name.lower().endswith(suffixes) and (hidden or size == 0 or not only_unread):
                 rows.append({"name": name, "millis": millis, "hidden": hidden})
         return pa.RecordBatch.from_pylist(rows, layout)
 
@@ -97,3 +99,11 @@ def passed_over(spark: SparkSession, source: str, extensions: Sequence[str]) ->
         dealt = places.repartition(spark.sparkContext.defaultParallelism)
         found = dealt.mapInArrow(listed, "name string, millis long, hidden boolean")
     return found.select("name", F.timestamp_millis("millis").alias("modified_at"), "hidden")
+
+
+def passed_over(spark: SparkSession, source: str, extensions: Sequence[str]) -> DataFrame:
+    """``list_files`` for those that ``load_texts`` doesn't see: the empty and the hidden ones.
+
+    Hidden names usually mark drafts and backups, so these files are reported and not read.
+    """
+    return list_files(spark, source, [f".{each}" for each in extensions], only_unread=True)

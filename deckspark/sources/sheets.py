@@ -1,5 +1,8 @@
 """Organisers' spreadsheets: the ``sheet_rows`` table, or a folder of per-tab CSV exports."""
 
+from urllib.parse import unquote
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,10 +13,13 @@ from deckspark.operators import sheets
 from deckspark.plans.staging import evaluated_once
 from deckspark.schemas import SHEET_CELLS
 from deckspark.session import batched_listing
+from deckspark.sources.documents import list_files
 from deckspark.sources.inputs import has_table, no_rows, read_table
 
 _EXPORT_SCHEMA = "value string, sheet_id string, tab_index int, tab_name string"
 _BLANK_RECORD = r'\A(?:"")?(?:,(?:"")?)*+\z'
+# What stands for an empty value in the name of a partition folder.
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 def _tab_texts(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,14 +64,43 @@ def read_sheet_rows(spark: SparkSession, source: str) -> DataFrame:
     return _export_rows(spark, source, csv_records(F.col("value")))
 
 
+def _folder_value(key: str) -> Column:
+    """The value of ``key`` in a file's ``name``, unescaped just as Spark's readers do it."""
+
+    @F.arrow_udf("string")
+    def unescaped(values: pa.Array) -> pa.Array:
+        texts = (unquote(value, encoding="latin-1") for value in values.to_pylist())
+        return pa.array(["" if text == _NO_VALUE else text for text in texts], pa.string())
+
+    return unescaped(F.regexp_extract("name", rf"(?:\A|/){key}=([^/]*)/", 1))
+
+
+def read_sheet_tabs(spark: SparkSession, source: str) -> DataFrame:
+    """``sheet_id, tab_index, tab_name`` of every tab, whether or not it has rows.
+
+    In a folder of exports, they follow from the files' paths alone, so no export is opened and
+    one of zero bytes is a tab like any other. Hidden files are no tabs.
+    """
+    if has_table(spark, source, "sheet_rows"):
+        return read_table(spark, source, "sheet_rows").select(*sheets.TAB, "tab_name").distinct()
+    exports = list_files(spark, source).where(~F.col("hidden"))
+    tabs = evaluated_once(
+        exports,
+        sheet_id=_folder_value("sheet_id"),
+        tab_index=_folder_value("tab_index").try_cast("int"),
+        tab_name=_folder_value("tab_name"),
+    )
+    return tabs.select(*sheets.TAB, "tab_name").dropna().distinct()
+
+
 def read_standings_sheet(spark: SparkSession, source: str) -> DataFrame:
     """The player and points cells of every sheet's standings tab, as typed."""
     return sheets.standings_cells(read_sheet_rows(spark, source))
 
 
 def read_deck_id_sheet(spark: SparkSession, source: str) -> DataFrame:
-    """The deck id cells of every sheet's last tab, as typed."""
-    return sheets.deck_id_cells(read_sheet_rows(spark, source))
+    """The deck id cells of every sheet's last tab, as typed; an empty last tab has none."""
+    return sheets.deck_id_cells(read_sheet_rows(spark, source), read_sheet_tabs(spark, source))
 
 
 def read_results_sheet(spark: SparkSession, source: str) -> DataFrame:

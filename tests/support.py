@@ -1,10 +1,12 @@
 """Building small inputs and comparing results. Every name and page here is made up."""
 
+import csv
 import html
 import uuid
 from collections import Counter
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from urllib.parse import quote
 
 import duckdb
 import pyarrow as pa
@@ -90,6 +92,17 @@ def tab(sheet_id, tab_index, tab_name, letters, rows) -> list[dict]:
     ]
 
 
+def write_export(folder: Path, sheet_id, tab_index, tab_name, letters="", rows=()) -> str:
+    """Add one tab to a folder of exports; without rows it is a file of zero bytes."""
+    sheet, name = (quote(text, "") or "__HIVE_DEFAULT_PARTITION__" for text in (sheet_id, tab_name))
+    place = Path(folder, f"sheet_id={sheet}", f"tab_index={tab_index}", f"tab_name={name}")
+    place.mkdir(parents=True, exist_ok=True)
+    with open(place / "export.csv", "w", encoding="utf-8", newline="") as file:
+        cells = (dict(zip(letters, row)) for row in rows)
+        csv.writer(file).writerows([each.get(at) for at in "abcdefghijklm"] for each in cells)
+    return str(folder)
+
+
 def cell(kind: str, content) -> str:
     return f'<td class="decklist-builder-{kind}-cell">{content}</td>'
 

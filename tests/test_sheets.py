@@ -9,8 +9,9 @@ from deckspark.functions.text import to_integer
 from deckspark.jobs import collection
 from deckspark.jobs import sheets as jobs
 from deckspark.sources.inputs import SchemaError
+from deckspark.sources.sheets import read_sheet_tabs
 from deckspark.sources.tables import open_table
-from tests.support import frame, moment, page, rows_of, section, tab, write_tables
+from tests.support import frame, moment, page, rows_of, section, tab, write_export, write_tables
 
 
 def standings_tab(sheet_id, *rows):
@@ -50,6 +51,38 @@ def test_deck_ids_come_from_the_last_tab_even_if_it_is_blank(spark, tmp_path):
     assert [row[2] for row in sorted(rows_of(ids))] == ["Deck", "101", "#REF!", "101"]
 
 
+@pytest.mark.parametrize("tasks_reach_the_store", [True, False])
+def test_empty_last_export_gives_no_deck_ids(spark, tmp_path, monkeypatch, tasks_reach_the_store):
+    def unreachable(*_):
+        raise OSError
+
+    if not tasks_reach_the_store:
+        monkeypatch.setattr(folders, "task_storage", unreachable)
+    filled, emptied = ["007", "a/b=c +%41", ""], ["zero bytes", "blank lines"]
+    for sheet in filled + emptied:
+        write_export(tmp_path, sheet, 2, "Empty")
+        write_export(tmp_path, sheet, 9, "Links", "m", [(f"of {sheet}",)])
+    for sheet in emptied:
+        write_export(tmp_path, sheet, 10, "")
+    next(tmp_path.glob("sheet_id=blank*/tab_index=10/*/export.csv")).write_text("\ufeff\r\n\n")
+    draft = tmp_path / "sheet_id=007" / "tab_index=11" / "tab_name=Draft"
+    draft.mkdir(parents=True)
+    (draft / ".export.csv").touch()
+
+    ids = jobs.deck_id_list(spark, str(tmp_path))
+    assert rows_of(ids) == {(sheet, 1, f"of {sheet}"): 1 for sheet in filled}
+    last_tabs = read_sheet_tabs(spark, str(tmp_path)).where("tab_index > 9")
+    assert rows_of(last_tabs) == {(sheet, 10, ""): 1 for sheet in emptied}
+
+
+def test_sheet_whose_exports_were_emptied_loses_its_standings(spark, tmp_path):
+    output, typed = str(tmp_path / "out"), [("Player", "Points"), ("Ann", "9")]
+    for rows, expected in (typed, 1), ([], 0):
+        source = write_export(tmp_path / "in", "s", 0, "Player Results", "ij", rows)
+        assert jobs.standings_load(spark, source, output).count() == expected
+    assert open_table(spark, f"{output}/standings_problems").read().count() == 0
+
+
 def test_loading_a_sheet_again_replaces_its_standings_and_problems(spark, tmp_path):
     output = str(tmp_path / "out")
     first = standings_tab("a", ("Ann", "DQ"), ("Bo", "3")) + standings_tab("b", ("Cy", "6"))
