@@ -13,6 +13,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+DEEPEST_NESTED_TABLE = 8
+
 _VALUE = r"""(?:"[^"]*+"|'[^']*+'|[^\s>]*+)"""
 _TAG_END = rf"(?:[^>=]++|=\s*+{_VALUE})*+>"
 _TAG_NAME = r"[A-Za-z][^\s/>]*+"
@@ -30,6 +32,12 @@ def _up_to(tag: str) -> str:
     return rf"(?:[^<]++|<(?!(?i:{tag})[\s>]))*+"
 
 
+def _whole_table(levels: int) -> str:
+    """A table up to its own end tag, with so many ``levels`` of tables in all."""
+    inner = f"|{_whole_table(levels - 1)}" if levels > 1 else ""
+    return rf"<(?i:table)[\s>](?:[^<]++|<(?!(?i:/?table)[\s>]){inner})*+</(?i:table)[\s>]"
+
+
 def _start_tag(name: str, class_test: str) -> str:
     return rf"<{name}(?=\s){_up_to_value_of('class')}(?={class_test}){_VALUE}{_TAG_END}"
 
@@ -70,9 +78,14 @@ def table_cells(page: Column, class_pattern: str) -> tuple[Column, Column]:
     """The cells having a class that matches ``class_pattern``, in page order.
 
     The pattern has one group. Returns two aligned arrays: that group, and the cell's content.
+
+    A cell ends at its end tag, at the next cell or with its row. A table inside it doesn't end it,
+    down to ``DEEPEST_NESTED_TABLE`` levels, and has its own cells found too.
     """
     start = _start_tag("(?i:td)", having_class(class_pattern))
-    cell = F.lit(rf"{start}({_up_to('/?td')})(?=<)")
+    nested = _whole_table(DEEPEST_NESTED_TABLE)
+    content = rf"(?:[^<]++|{nested}|<(?!(?i:/?t[dhr]|/table)[\s>]))*+"
+    cell = F.lit(rf"{start}(?=({content})<)")
     return F.regexp_extract_all(page, cell, 1), F.regexp_extract_all(page, cell, 2)
 
 

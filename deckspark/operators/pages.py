@@ -15,7 +15,7 @@ from deckspark.operators.page_parsing import (
     parse_pages,
 )
 from deckspark.operators.players import registered_ids
-from deckspark.plans.joins import attach, sieve_of, sift
+from deckspark.plans.joins import attach, keep_listed, sieve_of, sift
 from deckspark.plans.ordered import with_previous
 from deckspark.plans.ranking import latest_per_group
 from deckspark.plans.staging import materialize, materialize_lookup
@@ -145,8 +145,11 @@ def build_decklists(pages: DataFrame, registry: DataFrame | None = None) -> Data
 
 
 def pages_for_ids(ids: DataFrame, pages: DataFrame) -> DataFrame:
-    """The page rows of the listed decks; listing a deck twice doesn't double it."""
-    return attach(pages, ids.select("deck_id").distinct(), ["deck_id"], "left_semi")
+    """The page rows of the listed decks; listing a deck twice doesn't double it.
+
+    Which pages those are is settled on the ids, so the HTML stays where it is read.
+    """
+    return keep_listed(pages, ids, "deck_id")
 
 
 def parse_listed(ids: DataFrame, pages: DataFrame) -> DataFrame:

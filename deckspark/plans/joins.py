@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deckspark.plans.staging import is_broadcast
+from deckspark.plans.staging import is_broadcast, materialize, materialize_lookup
 
 # A sieve has at most this many rows of 64 bits, which bounds its broadcast.
 SIEVE_WORDS = 2**20
@@ -76,3 +76,24 @@ def attach_sparse(
     if how in ("inner", "left_semi"):
         return joined
     return joined.unionByName(unmatched.drop(_SIEVE_KEY), allowMissingColumns=True)
+
+
+def keep_listed(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
+    """The wide ``rows`` whose ``key`` is ``listed``, with hardly any of them shuffled.
+
+    A list that measures small is broadcast. A larger one is settled on the key column alone: a
+    sieve of the list drops most other keys, an exact join of the rest finds the strays that slipped
+    through, and these get a sieve of their own. A row that passes only the first sieve is surely
+    listed and stays where it is. Just those that pass both are joined.
+    """
+    row_bytes = 32 + F.octet_length(F.col(key).cast("string"))
+    keys = materialize_lookup(listed.select(key).dropna().distinct(), row_bytes)
+    if is_broadcast(keys):
+        return rows.join(keys, key, "left_semi").select(rows.columns)
+    likely, _ = sift(rows, materialize(sieve_of(keys, key)), key)
+    strays = materialize(sieve_of(attach(likely.select(key), keys, [key], "left_anti"), key))
+    if strays.isEmpty():
+        return likely
+    doubtful, sure = sift(likely, strays, key)
+    # An inner join, because Catalyst would push a semi-join below the sieves.
+    return sure.unionByName(attach(doubtful, keys, [key], "inner"))

@@ -11,6 +11,7 @@ from deckspark.jobs import collection, steps
 from deckspark.jobs import pages as jobs
 from deckspark.operators import pages
 from deckspark.operators.page_parsing import parse_pages
+from deckspark.plans import joins, staging
 from deckspark.sources.pages import read_deck_pages
 from deckspark.sources.tables import open_table
 from tests.support import (
@@ -182,6 +183,54 @@ def test_pages_are_parsed_before_any_join_shuffles_them(spark, data_folders, con
     assert shuffled and not any("html" in columns for columns in shuffled)
 
 
+def shuffled_bytes(plan) -> int:
+    """What the shuffles of an executed physical plan have written, before compression."""
+    name = plan.nodeName()
+    if name == "AdaptiveSparkPlan":
+        return shuffled_bytes(plan.executedPlan())
+    if name.endswith("QueryStage"):
+        return shuffled_bytes(plan.plan())
+    own = plan.metrics().apply("dataSize").value() if name == "Exchange" else 0
+    children = (plan.children().apply(at) for at in range(plan.children().size()))
+    return own + sum(map(shuffled_bytes, children))
+
+
+@pytest.mark.parametrize("sieve_words, most_shuffled", [(1, 1.1), (512, 0.1), (2**20, 0.001)])
+def test_listed_pages_are_found_without_shuffling_their_html(
+    spark, configure, monkeypatch, sieve_words, most_shuffled
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(staging, "LARGEST_BROADCAST_BYTES", -1)
+    monkeypatch.setattr(joins, "SIEVE_WORDS", sieve_words)
+    columns = "string(id % 3000) AS deck_id", "id", "repeat(md5(string(id)), 200) AS html"
+    fetched = spark.range(4000).selectExpr(*columns)
+    ids = spark.range(8000).selectExpr("nullif(string(id % 2000 * 2), '0') AS deck_id")
+    found = pages.pages_for_ids(ids, fetched)
+    assert found.columns == fetched.columns
+    assert sorted(row.id for row in found.collect()) == [n for n in range(0, 4000, 2) if n % 3000]
+    moved = shuffled_bytes(found._jdf.queryExecution().executedPlan()) / (4000 * 6400)
+    assert (sieve_words == 1) * 0.9 <= moved <= most_shuffled
+
+
+def test_tables_inside_cells_and_loose_markup_read_like_the_plain_page(spark):
+    empty, opening = "<table><tr><td></td></tr></table>", '-cell">'
+    deep = empty.replace("<td>", f"<td>{empty.replace('<td>', f'<td>{empty}')}")
+    plain = owl_deck()
+    loose = re.sub(r"</?\w+", lambda tag: tag[0].upper(), plain.replace(opening, opening + empty))
+    wrapped = plain.replace('<a href="/c"', '<table id="t"><tr><td><a href="/c"')
+    variants = [
+        plain,
+        re.sub(r'class="(.*?)"', r"class='\1'", loose),
+        plain.replace(opening, opening + deep + empty),
+        wrapped.replace("</a></td>", "</a></td></tr></table></td>"),
+        plain.replace("<table>", "<table><tr><td><table>").replace("</body>", "</table></body>"),
+        plain.replace("</td>", ""),
+    ]
+    lines = pages.build_decklists(stored(spark, dict(enumerate(variants))))
+    counts = rows_of(lines.drop("deck_id"))
+    assert len(counts) == 5 and set(counts.values()) == {len(variants)}
+
+
 def test_merge_replaces_whole_decks_and_finishes_after_a_stop(spark, tmp_path, stop_at_write):
     lines = [line(deck, pos, "Old", submitted_at=moment(pos)) for deck in "ab" for pos in range(3)]
     fetched = [
