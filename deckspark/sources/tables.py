@@ -4,8 +4,9 @@ Plain Parquet can't replace rows, and overwriting a folder destroys it before th
 there. So every write goes to a new numbered folder, which counts once Spark has left its
 ``_SUCCESS`` marker in it. Nothing is changed in place. One job writes a table at a time.
 
-A table that has grown large is kept in buckets by a hash of its key, so that a lookup reads only
-the buckets of its keys.
+A table that has grown large is kept in buckets, each a range of its key, and a lookup reads only
+the buckets of its keys. Lead the key with an id or date that follows time: a batch of any size then
+stays in the newest buckets, and those of a long-running league.
 """
 
 import re
@@ -18,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from deckspark import folders
 from deckspark.plans.joins import attach
+from deckspark.plans.ranges import range_bounds, range_of
 from deckspark.sources.inputs import no_rows
 
 # Every so many changes, they are folded into a new snapshot if they amount to this share of the
@@ -31,7 +33,8 @@ MOST_BUCKETS = 2**14
 VERSIONS_KEPT = 100
 
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
-_FOLDER_NAME = re.compile(r"v([0-9]+)-(snapshot|changes)-[0-9a-f]+(?:-in([0-9]+))?")
+# A name that ends in "-in" and a number is that of hashed buckets, which are read as a whole.
+_FOLDER_NAME = re.compile(r"v([0-9]+)-(snapshot|changes)-[0-9a-f]+(?:-of([0-9]+)|-in[0-9]+)?")
 
 
 class _Version(NamedTuple):
@@ -82,7 +85,8 @@ class Table:
             return no_rows(self.spark, self.schema)
         given = [name for name in self.key if name in keys.columns]
         if given == self.key and versions[0].buckets > 1:
-            (touched,) = keys.agg(F.collect_set(self._bucket(versions[0].buckets))).first()
+            bucket = self._bucket(self._bounds(versions[0]))
+            (touched,) = keys.agg(F.collect_set(bucket)).first()
         leading = F.col(self.key[0])
         lowest, highest = keys.agg(F.min(leading), F.max(leading)).first()
         nearby = self._rows(versions, touched).where(leading.between(lowest, highest))
@@ -118,11 +122,11 @@ class Table:
         changes = changes.select("*", number)
         buckets = self._buckets_if_due(*versions)
         if buckets is None:
-            self._write(changes, version, "changes", versions[0].buckets)
+            self._write(changes, version, "changes", self._bounds(versions[0]))
         else:
             merged = self._merged(self.read(), changes)
-            ordered = merged if buckets > 1 else merged.sort(*self.key)
-            self._write(ordered, version, "snapshot", buckets)
+            bounds = range_bounds(merged.select(*self.key), buckets)
+            self._write(merged if bounds else merged.sort(*self.key), version, "snapshot", bounds)
 
     def superseded(self, kept: int = 1) -> list[str]:
         """Folders needed neither to read the last ``kept`` versions nor to replay them."""
@@ -145,9 +149,14 @@ class Table:
         piled_up = sum(parts) >= SHARE_WORTH_FOLDING * whole or len(parts) >= MOST_CHANGES
         return buckets if (parts and piled_up) or buckets > 2 * snapshot.buckets else None
 
-    def _bucket(self, buckets: int) -> Column:
-        typed = (F.col(name).cast(self.schema[name].dataType) for name in self.key)
-        return F.pmod(F.xxhash64(*typed), buckets)
+    def _bounds(self, snapshot: _Version) -> list[str]:
+        if snapshot.buckets == 1:
+            return []
+        head = self.spark.read.parquet(f"{snapshot.path}/*.parquet")
+        return head.schema["_bounds"].metadata["bounds"]
+
+    def _bucket(self, bounds: Sequence[str]) -> Column:
+        return range_of(StructType([self.schema[name] for name in self.key]), bounds)
 
     def _rows(self, versions: list[_Version], touched: list[int] | None = None) -> DataFrame:
         def scan(of: list[_Version], schema: StructType) -> DataFrame:
@@ -196,14 +205,15 @@ class Table:
                     break
         return live
 
-    def _write(self, rows: DataFrame, version: int, kind: str, buckets: int = 1) -> None:
-        name = f"v{version:08d}-{kind}-{{}}" + f"-in{buckets}" * (buckets > 1)
+    def _write(self, rows: DataFrame, version: int, kind: str, bounds: Sequence[str] = ()) -> None:
+        name = f"v{version:08d}-{kind}-{{}}" + (f"-of{len(bounds) + 1}" if bounds else "")
         folder, writer = folders.OwnFolder(self.spark, self.path, name), rows.write
         self._own[folder.path] = folder
-        if buckets > 1:
-            # Without rows there would be no bucket, and so no file to tell the schema.
-            rows.limit(0).write.option(_MARK_SUCCESS, "false").parquet(folder.path, mode="append")
-            dealt = rows.withColumn("_bucket", self._bucket(buckets)).hint("rebalance", "_bucket")
+        if bounds:
+            # A file without rows, above the buckets, tells the schema and the bounds.
+            head = rows.limit(0).select("*", F.lit(0).alias("_bounds", metadata={"bounds": bounds}))
+            head.write.option(_MARK_SUCCESS, "false").parquet(folder.path, mode="append")
+            dealt = rows.withColumn("_bucket", self._bucket(bounds)).hint("rebalance", "_bucket")
             writer = dealt.sortWithinPartitions("_bucket", *self.key).write.partitionBy("_bucket")
         writer.option(_MARK_SUCCESS, "true").parquet(folder.path, mode="append")
 
@@ -214,10 +224,8 @@ def open_table(spark: SparkSession, path: str) -> Table:
     if not versions:
         raise FileNotFoundError(f"no table has been written to {path}")
     newest = spark.read.parquet(f"{versions[-1].path}/*.parquet")
-    fields = {field.name: field for field in newest.schema}
-    key = fields["_version"].metadata["key"] if len(versions) > 1 else ()
-    own = (field for name, field in fields.items() if name not in ("_version", "_removed"))
-    return Table(spark, path, StructType(list(own)), key)
+    key = newest.schema["_version"].metadata["key"] if len(versions) > 1 else ()
+    return Table(spark, path, newest.drop("_version", "_removed", "_bounds").schema, key)
 
 
 def publish(rows: DataFrame, path: str, version: int | None = None) -> DataFrame:

@@ -145,7 +145,7 @@ def stream_current_deck_texts(
     account, recency = ["player_username"], ["submitted_at", "deck_id"]
     schema = "player_username string, deck_id string, submitted_at timestamp, deck_text string"
     table = Table(spark, f"{output}/current_deck_texts", schema, account)
-    deck = [*account, "deck_id"]
+    deck = ["deck_id", *account]
     lines = "lines array<struct<sideboard: int, card: string, copies: int, pos: int>>"
     gathered = schema.replace("deck_text string", lines)
     contents = Table(spark, f"{output}/deck_contents", gathered, deck)

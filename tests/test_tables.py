@@ -56,6 +56,41 @@ def test_small_lookup_in_a_long_history_reads_only_its_buckets(spark, tmp_path,
     assert open_table(spark, str(tmp_path)).read().count() == 20_000
 
 
+def test_batch_with_more_keys_than_buckets_reads_little_of_a_long_history(
+    spark, tmp_path, monkeypatch
+):
+    # Tournament numbers follow time and gain a digit on the way; 250 is a league that never ends.
+    def entrants(start, end, points):
+        number = "if(id % 20 = 0, '250', string(id div 40 + 251)) AS number"
+        return spark.range(start, end).selectExpr(number, "md5(string(id)) AS player", points)
+
+    monkeypatch.setattr(tables, "BUCKET_BYTES", 30_000)
+    key = ["number", "player"]
+    table = Table(spark, str(tmp_path), "number string, player string, points int", key)
+    table.replace(entrants(0, 50_000, "0 AS points"))
+    table.upsert(entrants(50_000, 50_400, "0 AS points"))
+    table.upsert(entrants(50_200, 50_600, "3 AS points"))
+    found = table.lookup(entrants(49_800, 50_800, "0").union(entrants(7, 8, "0")))
+    assert rows_of(found, "points") == {(0,): 401, (3,): 400}
+    stored = {file: file.stat().st_size for file in tmp_path.glob("*-of*/*/*.parquet")}
+    read = sum(stored[Path(urlparse(file).path)] for file in found.inputFiles())
+    assert 30 <= len({file.parent.name for file in stored}) < 1000
+    assert read < 0.2 * sum(stored.values())
+
+
+def test_buckets_hold_for_keys_of_any_type_and_for_few_of_them(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "BUCKET_BYTES", 300)
+    schema = "day date, name string, at timestamp, n bigint"
+    names = ["", 'a"\\\n', "Ｚ", "🎲"]
+    rows = [(moment(n * 9).date(), names[n % 4], moment(n / 7), n) for n in range(6)]
+    table = Table(spark, str(tmp_path), schema, ["day", "name", "at", "n"])
+    for part in rows[:4], rows[3:5], rows[5:]:
+        table.upsert(frame(spark, schema, part))
+    assert len(list(tmp_path.glob("*snapshot*"))) == 2
+    for row in rows[::2] + rows[-1:]:
+        assert rows_of(table.lookup(frame(spark, schema, [row])), "n") == {row[-1:]: 1}
+
+
 def test_table_expires_only_superseded_versions_that_it_wrote_itself(spark, tmp_path):
     Table(spark, str(tmp_path), SCHEMA).replace(frame(spark, SCHEMA, []))
     table = Table(spark, str(tmp_path), SCHEMA)
