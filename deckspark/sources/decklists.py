@@ -99,23 +99,24 @@ def file_type(extension: str) -> str:
     return kind
 
 
-def write_decklists(
-    rows: DataFrame, path: str, extension: str = "csv", header: bool = False
-) -> None:
-    """Append the nine decklist columns to files in ``path/tournament=<number>/``.
+def dealt_by_tournament(rows: DataFrame) -> DataFrame:
+    """Add ``tournament``, the name of each row's folder, and deal the rows out by it.
 
-    The rows are evaluated once. They are dealt out by tournament and rebalanced by measured size,
-    so a small tournament makes one file and a league is shared between many tasks. With
-    ``header``, csv output can be read again by ``read_decklists``.
+    They are rebalanced by measured size, so a small tournament makes one file and a league is
+    shared between many tasks.
     """
-    kind = file_type(extension)
     number = F.col("tournament_number")
     folder = F.when(number.rlike(_FOLDER_SAFE), number).otherwise(F.sha1(number))
+    return rows.withColumn("tournament", folder).hint("rebalance", "tournament")
+
+
+def write_dealt(rows: DataFrame, path: str, extension: str = "csv", header: bool = False) -> None:
+    """``write_decklists`` for rows that are ``dealt_by_tournament``, without another shuffle."""
+    kind = file_type(extension)
     spelled = F.when(F.col("companion"), "True").when(~F.col("companion"), "False")
     order = [name for name in _RECORD_ORDER if name in rows.columns]
     (
-        rows.withColumns({"tournament": folder, "companion": spelled})
-        .hint("rebalance", "tournament")
+        rows.withColumn("companion", spelled)
         .sortWithinPartitions("tournament", *order)
         .select("tournament", *(F.col(name).alias(title) for name, title, _ in DECKLIST_LAYOUT))
         .write.mode("append")
@@ -126,6 +127,17 @@ def write_decklists(
     )
 
 
+def write_decklists(
+    rows: DataFrame, path: str, extension: str = "csv", header: bool = False
+) -> None:
+    """Append the nine decklist columns to files in ``path/tournament=<number>/``.
+
+    The rows are evaluated and shuffled once. With ``header``, csv output can be read again by
+    ``read_decklists``.
+    """
+    write_dealt(dealt_by_tournament(rows), path, extension, header)
+
+
 def read_written_decklists(
     spark: SparkSession, path: str, extension: str = "csv", header: bool = False
 ) -> DataFrame:
