@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deckspark.operators import audits, matches, ratings, win_rates
-from deckspark.plans.staging import scratch_folder
+from deckspark.operators import accounts, audits, matches, ratings, win_rates
+from deckspark.plans.staging import materialize, release, scratch_folder
 from deckspark.schemas import TABLES
-from deckspark.sources.inputs import read_table, read_tables
-from deckspark.sources.tables import Table
+from deckspark.sources.inputs import read_registry, read_table, read_tables
+from deckspark.sources.tables import Table, publish
 
 
 def _current(spark: SparkSession, source: str) -> DataFrame:
@@ -78,6 +78,21 @@ def match_decks(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def match_player_ids(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Link the display names in match results to accounts and their registry ids.
+
+    ``linked_matches`` gets the coded matches with both players' usernames and ids, and
+    ``unlinked_seats`` the seats left without an account, with the reason. Returns all seats.
+    """
+    output = output or scratch_folder(spark)
+    current, lines = materialize(_current(spark, source)), read_table(spark, source, "deck_lines")
+    seats = materialize(accounts.link_seats(current, lines, read_registry(spark, source)))
+    publish(accounts.with_both_accounts(current, seats), f"{output}/linked_matches")
+    publish(accounts.unlinked_seats(seats), f"{output}/unlinked_seats")
+    release(current)
+    return seats
+
+
 def card_win_rates(spark: SparkSession, source: str) -> DataFrame:
     """Measure how the decks holding each main-deck card fare."""
     lines = read_table(spark, source, "deck_lines")

@@ -79,6 +79,14 @@ def with_total_before(
     return scanned.withColumn(name, total).drop("_term", "_near", "_far")
 
 
+def with_greatest_before(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str
+) -> DataFrame:
+    """Add ``name``: the greatest non-null ``value`` among the key's earlier rows, else null."""
+    scanned = _scan(rows, keys, order, value, F.max(value), F.max)
+    return scanned.withColumn(name, F.greatest("_near", "_far")).drop("_near", "_far")
+
+
 def with_index(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Add ``name``: the row's position within its key, from 0."""
     return with_total_before(rows, keys, order, F.lit(1), name)

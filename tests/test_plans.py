@@ -11,7 +11,7 @@ from deckspark.cli import JOBS
 from deckspark.plans import cooccurrence, joins, staging
 from deckspark.plans.components import connected_components
 from deckspark.plans.joins import attach, attach_sparse
-from deckspark.plans.ordered import with_previous, with_total_before
+from deckspark.plans.ordered import with_greatest_before, with_previous, with_total_before
 from deckspark.plans.ranking import with_shared_place
 from tests import expectations
 from tests.support import assert_as_defined, frame, rows_of
@@ -49,6 +49,8 @@ def test_sliced_running_values_equal_a_plain_window(skewed, keys):
     assert rows_of(previous) == rows_of(skewed.select("*", F.last("value", True).over(earlier)))
     total = with_total_before(skewed, keys, ["turn"], F.col("value"), "found")
     assert rows_of(total) == rows_of(skewed.select("*", F.zeroifnull(F.sum("value").over(earlier))))
+    greatest = with_greatest_before(skewed, keys, ["turn"], "value", "found")
+    assert rows_of(greatest) == rows_of(skewed.select("*", F.max("value").over(earlier)))
 
 
 def test_shared_places_equal_rank(skewed):
@@ -62,6 +64,7 @@ def test_shared_places_equal_rank(skewed):
     "job",
     [
         "match_decks",
+        "match_player_ids",
         "player_career_records",
         "player_deck_changes",
         "player_name_history",
