@@ -1,139 +1,133 @@
 """Finding benchmark passages in training documents, even with a few words replaced.
 
-A spaced seed (Ma, Tromp and Li, 2002) hashes only the words at the ones of a fixed mask, so it
-survives substitutions at the zeros. The masks are checked to be lossless: however the allowed
-substitutions fall in a window, some mask fits between them. Seeds of both sides are joined, and
-the words around each hit are compared.
+One rule holds for items of every length. A *window* is 13 words in a row of an item, or all of a
+shorter item. A text quotes it if, in some alignment, at least 11/13 of the window's words are equal
+to the text's; those that hang over an end of the text are not. Words are compared without case and
+punctuation, and in a script that has no spaces each character is a word.
+
+The spaced seeds of both sides are joined, and the words around each hit are compared.
 """
 
 from dataclasses import dataclass
-from itertools import combinations
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deckspark.llm.corpus import ROW_KEYS, row_keys, without
-from deckspark.llm.words import UNPUNCTUATED, Words, hash_at, slices
+from deckspark.llm.spaced_seeds import SpacedSeeds, item_seeds, sieve_for, text_keys, widen
 from deckspark.plans.joins import attach
-from deckspark.plans.staging import evaluated_once, materialize_lookup, release, spread
+from deckspark.plans.staging import (
+    evaluated_once,
+    materialize,
+    materialize_and_measure,
+    materialize_lookup,
+    release,
+    spread,
+)
 from deckspark.session import small_footprint
 
-# Typographic spaces, dashes, quotes and stops, which separate words as their ASCII kin do.
-TYPOGRAPHIC_SEPARATORS = r"[\x{a0}¡«»¿\x{2000}-\x{206f}\x{3000}-\x{3003}]"
-LARGEST_SIEVE_BITS = 28
-
+# A seed that the benchmark has more often is crowded. No result depends on the number.
+MOST_SHARING_A_SEED = 8
 
-@dataclass(frozen=True)
-class SpacedSeeds:
-    """Masks that find every ``window`` of aligned words with at most ``substitutions``."""
-
-    masks: tuple[str, ...] = ("1111111", "1110100111", "11001110101")
-    window: int = 13
-    substitutions: int = 2
-
-    def __post_init__(self):
-        for mask in self.masks:
-            if set(mask) - set("01") or mask[:1] + mask[-1:] != "11" or len(mask) > self.window:
-                raise ValueError(f"{mask!r} isn't a mask from a 1 to a 1 that fits the window")
-        placed = [
-            {start + place for place in places}
-            for places in self.places()
-            for start in range(self.window - places[-1])
-        ]
-        for replaced in combinations(range(self.window), self.substitutions):
-            if not any(seed.isdisjoint(replaced) for seed in placed):
-                raise ValueError(f"no mask survives substitutions at {replaced}")
-
-    def places(self) -> list[list[int]]:
-        """For each mask, the words that it reads."""
-        return [[place for place, bit in enumerate(mask) if bit == "1"] for mask in self.masks]
-
-
-def _seed_rows(texts: DataFrame, seeds: SpacedSeeds, sieve=None) -> DataFrame:
-    """Per seed of each text: its ``seed`` hash, its first ``word``, and the words ``around``.
-
-    With a broadcast ``sieve``, only the seeds that pass it are kept.
-    """
-    reach = np.arange(1 - seeds.window, seeds.window)
-
-    def passing(hashes: np.ndarray) -> np.ndarray:
-        if sieve is None:
-            return np.arange(len(hashes))
-        bit = hashes.view(np.int64) & (8 * len(sieve.value) - 1)
-        maybe = np.flatnonzero(sieve.value.take(bit >> 3))
-        return maybe[sieve.value[bit[maybe] >> 3] >> (bit[maybe] & 7) & 1 == 1]
-
-    def rows(batches):
-        for batch in slices(batches, limit=2**20 if sieve is not None else 2**17):
-            plain = pc.replace_substring_regex(batch["text"], TYPOGRAPHIC_SEPARATORS, " ")
-            words = Words(pc.utf8_lower(plain), UNPUNCTUATED)
-            for mask, places in enumerate(seeds.places()):
-                hashes = hash_at(words.hashes, places) + np.uint64(mask)
-                first = passing(hashes)
-                first = first[words.text[first] == words.text[first + places[-1]]]
-                text = words.text[first]
-                nearby = first[:, None] + reach
-                start, end = words.offsets[text, None], words.offsets[text + 1, None]
-                clipped = np.clip(nearby, start, end - 1)
-                around = pa.array(
-                    words.hashes.view(np.int64)[clipped].ravel(), mask=(nearby != clipped).ravel()
-                )
-                own = batch.drop_columns("text").take(text)
-                yield pa.record_batch(
-                    {
-                        **dict(zip(own.column_names, own.columns)),
-                        "seed": hashes[first].view(np.int64),
-                        "word": first - words.offsets[text],
-                        "n_words": words.counts[text],
-                        "around": pa.ListArray.from_arrays(
-                            np.arange(len(first) + 1) * len(reach), around
-                        ),
-                    }
-                )
-
-    own = ", ".join(f"{name} {kind}" for name, kind in texts.drop("text").dtypes)
-    return texts.mapInArrow(rows, f"{own}, seed long, word long, n_words long, around array<long>")
-
-
-def _sieve(items: DataFrame) -> np.ndarray:
-    """A bit per hashed benchmark seed, so that few other seeds reach the join.
-
-    It never exceeds 32 MB. A benchmark too large for it lets more through, and loses nothing.
-    """
-    bits = min(items.count().bit_length() + 9, LARGEST_SIEVE_BITS)
-    bit = F.col("seed").bitwiseAND(2**bits - 1)
-    flag = F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))
-    lanes = items.groupBy(F.shiftright(bit, 6)).agg(F.bit_or(flag)).toArrow()
-    sieve = np.zeros(2**bits // 64, "<i8")
-    sieve[lanes.column(0).to_numpy()] = lanes.column(1).to_numpy()
-    return sieve.view(np.uint8)
+_CONTEXT = ("item_word", "item_around", "n_words")
 
 
-def _equal_words(window: int) -> list[Column]:
-    """The equal words in each window around the hit; null unless both sides have it whole."""
-    equal = F.col("equal")
-    return [sum(equal[start + step] for step in range(window)) for start in range(window)]
+@dataclass(frozen=True)
+class _Index:
+    """The ``size`` keyed ``rows`` of a benchmark whose windows have these ``widths``."""
+
+    rows: DataFrame
+    seeds: SpacedSeeds
+    size: int
+    widths: list[int]
+
+    @classmethod
+    def of(cls, benchmark: DataFrame, seeds: SpacedSeeds) -> "_Index":
+        plain = materialize(item_seeds(benchmark.select("item_id", "text").distinct(), seeds))
+        shared = plain.groupBy("seed").count().where(F.col("count") > MOST_SHARING_A_SEED)
+        crowded = materialize_lookup(shared.select("seed"))
+        rare, common = (attach(plain, crowded, ["seed"], how) for how in ("left_anti", "inner"))
+        both = rare.withColumn("crowded", F.lit(False)).unionByName(
+            widen(common, seeds).withColumn("crowded", F.lit(True))
+        )
+        rows, measured = materialize_and_measure(
+            both.withColumnsRenamed({"word": "item_word", "around": "item_around"}),
+            size=F.count("*"),
+            widths=F.bit_or(_bit(F.least("n_words", F.lit(seeds.window)))),
+        )
+        release(plain, crowded)
+        widths = [n for n in range(1, seeds.window + 1) if (measured["widths"] or 0) >> n & 1]
+        return cls(rows, seeds, measured["size"], widths)
+
+    def by_item(self) -> DataFrame:
+        """A lookup with every ``item_id`` that has a key."""
+        return self._lookup(self.rows.select("key", "item_id", *_CONTEXT))
+
+    def folded(self) -> DataFrame:
+        """A lookup in which one row stands for the whole ``group`` of items with a widened key.
+
+        Such a key covers all the words that a window needs, so any of its items verifies it.
+        """
+        rows = self.rows.withColumn("group", F.xxhash64("item_id"))
+        items = rows.where("crowded").groupBy("key", "group")
+        one = items.agg(F.min(F.struct(*_CONTEXT)).alias("one")).groupBy("key")
+        groups = one.agg(F.bit_xor("group").alias("group"), F.min("one").alias("one"))
+        single = rows.where(~F.col("crowded")).select("key", "group", *_CONTEXT)
+        return self._lookup(single.unionByName(groups.select("key", "group", "one.*")))
+
+    def members(self, folded: DataFrame) -> DataFrame:
+        """Each ``item_id`` of each ``group`` of the ``folded`` lookup."""
+        items = self.rows.select("key", "item_id", "crowded")
+        shared = attach(items.where("crowded"), folded.select("key", "group"), ["key"], "inner")
+        single = items.withColumn("group", F.xxhash64("item_id"))
+        return single.unionByName(shared).select("group", "item_id").distinct()
+
+    def _lookup(self, rows: DataFrame) -> DataFrame:
+        return materialize_lookup(rows, 72 + 8 * self.seeds.context)
+
+
+def _bit(place: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), place.cast("int"))
+
+
+def _width_and_tolerance(seeds: SpacedSeeds) -> tuple[Column, Column]:
+    width = F.least("n_words", F.lit(seeds.window))
+    return width, F.floor(width * seeds.substitutions / seeds.window)
+
+
+def _quoted(seeds: SpacedSeeds) -> Column:
+    """Of the bits of the ``equal`` words around a hit, those in a window that has enough."""
+    width, tolerated = _width_and_tolerance(seeds)
+    item_start = seeds.window - 1 - F.col("item_word")
+    first = F.greatest(item_start, F.lit(0))
+    last = F.least(item_start + F.col("n_words") - width, F.lit(seeds.window - 1))
+
+    def add(found: Column, start: Column) -> Column:
+        agreeing = F.col("equal").bitwiseAND((_bit(width) - 1) * _bit(start))
+        enough = F.bit_count(agreeing) >= width - tolerated
+        return found.bitwiseOR(F.when(enough, agreeing).otherwise(0))
+
+    return F.aggregate(F.sequence(first, last), F.lit(0).cast("long"), add)
+
+
+def _seed_hits(documents: DataFrame, index: _Index, lookup: DataFrame) -> DataFrame:
+    sieve = documents.sparkSession.sparkContext.broadcast(sieve_for(index.rows, index.size))
+    texts = spread(documents.select("doc_id", *row_keys(), "text"))
+    return attach(text_keys(texts, index.seeds, index.widths, sieve), lookup, ["key"], "inner")
 
 
-def _verified_hits(documents: DataFrame, items: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    sieve = documents.sparkSession.sparkContext.broadcast(_sieve(items))
-    texts = spread(documents.select("doc_id", *row_keys(), "text"))
-    hits = attach(_seed_rows(texts, seeds, sieve).drop("n_words"), items, ["seed"], "inner")
-    equal = F.zip_with("around", "item_around", lambda own, item: (own == item).cast("int"))
-    hits = evaluated_once(hits, equal=equal)
-    whole_item = F.size(F.filter("equal", lambda same: same == 1)) == F.col("n_words")
-    enough = F.greatest(F.lit(0), *_equal_words(seeds.window)) >= seeds.window - seeds.substitutions
-    shortest = max(mask.count("1") for mask in seeds.masks)
-    return hits.where(enough | (whole_item & (F.col("n_words") >= shortest)))
+def _verified_hits(documents: DataFrame, index: _Index, lookup: DataFrame) -> DataFrame:
+    places = range(index.seeds.context)
+    equal = F.expr(" | ".join(f"if(around[{n}] = item_around[{n}], {2**n}L, 0L)" for n in places))
+    hits = evaluated_once(_seed_hits(documents, index, lookup), equal=equal)
+    return evaluated_once(hits, quoted=_quoted(index.seeds)).where(F.col("quoted") != 0)
 
 
-def _item_seeds(benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    rows = _seed_rows(benchmark.select("item_id", "text").distinct(), seeds)
-    named = rows.withColumnsRenamed({"word": "item_word", "around": "item_around"})
-    return materialize_lookup(named, 64 + 16 * seeds.window)
+def _hits_by_item(documents: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    index = _Index.of(benchmark, seeds)
+    hits = _verified_hits(documents, index, index.by_item())
+    release(index.rows)
+    return hits
 
 
 def benchmark_overlaps(
@@ -141,12 +135,10 @@ def benchmark_overlaps(
 ) -> DataFrame:
     """The verified hits: ``word`` of ``doc_id`` lines up with ``item_word`` of ``item_id``.
 
-    Words are compared without case and punctuation, and numbered from 0. By default a hit counts
-    if 11 of some 13 aligned words around it are equal. An item of 7 to 12 words counts if it
-    occurs whole; shorter ones can't be told from ordinary phrases and match nothing, nor do null
-    texts. Repeated rows of either table count once.
+    Words are numbered from 0. Texts and items that are null or have no words match nothing, and
+    repeated rows of either table count once.
     """
-    hits = _verified_hits(documents, _item_seeds(benchmark, seeds), seeds)
+    hits = _hits_by_item(documents, benchmark, seeds)
     places = hits.select("doc_id", "word", "item_id", "item_word", *ROW_KEYS)
     return places.distinct().drop(*ROW_KEYS)
 
@@ -157,24 +149,16 @@ def benchmark_passages(
     """The ``benchmark_overlaps`` as spans, one for each way that an item lines up with a text.
 
     ``first_word`` to ``last_word`` of ``doc_id`` quote ``item_id`` from its ``item_word`` on.
-    ``equal_words`` counts the words that agree within verified windows, and ``item_share`` is
+    ``equal_words`` counts the words that agree within quoted windows, and ``item_share`` is
     their share of the item. Rows and items that overlap nothing get no span.
     """
-    centre = seeds.window - 1
-
-    def if_verified(same: Column, place: Column) -> Column:
-        first, last = F.greatest(place - centre, F.lit(0)), F.least(place, F.lit(centre))
-        best = F.array_max(F.slice("windows", first + 1, last - first + 1))
-        verified = (best >= seeds.window - seeds.substitutions) | (F.col("n_words") < seeds.window)
-        return F.when((same == 1) & verified, F.col("word") + place - centre)
-
-    hits = _verified_hits(documents, _item_seeds(benchmark, seeds), seeds)
-    aligned = evaluated_once(
-        hits,
-        windows=F.array(*_equal_words(seeds.window)),
-        offset=F.col("word") - F.col("item_word"),
+    places = F.explode(F.sequence(F.lit(0), F.lit(seeds.context - 1)))
+    words = (
+        _hits_by_item(documents, benchmark, seeds)
+        .select("*", (F.col("word") - F.col("item_word")).alias("offset"), places.alias("place"))
+        .where(F.getbit("quoted", "place") == 1)
+        .withColumn("word", F.col("word") + F.col("place") - (seeds.window - 1))
     )
-    words = aligned.withColumn("word", F.explode(F.transform("equal", if_verified)))
     spans = words.groupBy("doc_id", *ROW_KEYS, "item_id", "n_words", "offset").agg(
         F.min("word").alias("first_word"),
         F.max("word").alias("last_word"),
@@ -191,22 +175,29 @@ def benchmark_passages(
     )
 
 
+def _quoted_items(documents: DataFrame, index: _Index, folded: DataFrame) -> DataFrame:
+    groups = _verified_hits(documents, index, folded).select(*ROW_KEYS, "group").distinct()
+    return attach(groups, index.members(folded), ["group"], "inner")
+
+
 def flag_contamination(
     documents: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()
 ) -> DataFrame:
     """For every row: ``doc_id``, whether it is ``contaminated``, and by which ``item_ids``.
 
-    Each row is judged by its own whole text, whether its id is null, repeated or not. Other
-    columns are ignored, and an empty benchmark contaminates nothing.
+    Each row is judged by its own whole text, whether its id is null, repeated or not, and a null
+    or empty text is clean. Other columns are ignored. An empty benchmark contaminates nothing, and
+    no documents give no rows. Even an item of one word is sought; ``item_exposure`` shows those
+    that are too commonplace to mean anything.
     """
-    items = _item_seeds(benchmark, seeds)
-    found = F.array_sort(F.collect_set("item_id")).alias("item_ids")
-    per_text = _verified_hits(documents, items, seeds).groupBy(ROW_KEYS).agg(found)
     with small_footprint(documents.sparkSession):
+        index = _Index.of(benchmark, seeds)
+        folded = index.folded()
+        found = F.array_sort(F.collect_set("item_id")).alias("item_ids")
+        per_text = _quoted_items(documents, index, folded).groupBy(ROW_KEYS).agg(found)
         leaks = materialize_lookup(per_text, 64 + 8 * F.size("item_ids"))
-    release(items)
-    rows = documents.select("doc_id", *row_keys()).join(leaks, ROW_KEYS, "left")
-    return rows.select(
+    release(index.rows, folded)
+    return attach(documents.select("doc_id", *row_keys()), leaks, ROW_KEYS).select(
         "doc_id",
         F.col("item_ids").isNotNull().alias("contaminated"),
         F.coalesce("item_ids", F.array()).alias("item_ids"),
@@ -217,8 +208,39 @@ def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()
 ) -> DataFrame:
     """The rows that ``flag_contamination`` finds clean, unchanged and with all their columns."""
-    items = _item_seeds(benchmark, seeds)
     with small_footprint(documents.sparkSession):
-        clean = without(documents, _verified_hits(documents, items, seeds))
-    release(items)
+        index = _Index.of(benchmark, seeds)
+        folded = index.folded()
+        clean = without(documents, _verified_hits(documents, index, folded))
+    release(index.rows, folded)
     return clean
+
+
+def item_exposure(
+    documents: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()
+) -> DataFrame:
+    """For every ``item_id``, null included: whether it was ``checked``, how, and what was found.
+
+    Only an item without words can't be checked. The others are sought in windows of
+    ``window_words``, of which ``needed_words`` must be equal, and ``n_documents`` distinct rows
+    quote them. An id with several texts is described by the longest and quoted through any.
+    """
+    with small_footprint(documents.sparkSession):
+        index = _Index.of(benchmark, seeds)
+        folded = index.folded()
+        quoting = _quoted_items(documents, index, folded).select("item_id", *ROW_KEYS).distinct()
+        facts = benchmark.select("item_id", F.lit(0).cast("long").alias("n_words"))
+        for more in index.rows.select("item_id", "n_words"), quoting:
+            facts = facts.unionByName(more, allowMissingColumns=True)
+        totals = F.max("n_words").alias("n_words"), F.count(ROW_KEYS[0]).alias("n_documents")
+        items = materialize(facts.groupBy("item_id").agg(*totals))
+    release(index.rows, folded)
+    width, tolerated = _width_and_tolerance(seeds)
+    return items.select(
+        "item_id",
+        (F.col("n_words") > 0).alias("checked"),
+        "n_words",
+        width.alias("window_words"),
+        (width - tolerated).alias("needed_words"),
+        "n_documents",
+    )

@@ -9,7 +9,7 @@ from deckspark.llm import byte_pairs, pieces, warc
 from deckspark.llm.chat import prefix_examples
 from deckspark.llm.conversation_trie import prefix_trie
 from deckspark.llm.corpus import read_corpus, tokenizer_path
-from deckspark.llm.decontamination import benchmark_passages, flag_contamination
+from deckspark.llm.decontamination import benchmark_passages, flag_contamination, item_exposure
 from deckspark.llm.kneser_ney import PairModel, count_model
 from deckspark.llm.license_notices import standard_templates
 from deckspark.llm.licenses import scan_licenses
@@ -140,3 +140,9 @@ def leaked_passages(spark: SparkSession, source: str) -> DataFrame:
     """Locate the benchmark passages in the documents, with the share of each item that leaked."""
     documents, benchmark = (read_corpus(spark, source, name) for name in ("documents", "benchmark"))
     return benchmark_passages(documents, benchmark)
+
+
+def benchmark_exposure(spark: SparkSession, source: str) -> DataFrame:
+    """Tell for every benchmark item whether it could be checked, and how many texts quote it."""
+    documents, benchmark = (read_corpus(spark, source, name) for name in ("documents", "benchmark"))
+    return item_exposure(documents, benchmark)

@@ -1,14 +1,22 @@
 """Benchmark overlaps, against sliding every item over every text."""
 
-import re
-from collections import defaultdict
+import random
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
+import regex
 
-from deckspark.llm import decontamination, jobs
+from deckspark.llm import decontamination, jobs, spaced_seeds
 from deckspark.plans import staging
-from tests.llm.support import documents, invented, odd_rows, supplied, with_clashing
+from tests.llm.support import (
+    documents,
+    invented,
+    odd_rows,
+    supplied,
+    supplied_scales,
+    with_clashing,
+)
 from tests.support import frame, rows_of
 
 BENCHMARK = "item_id bigint, text string"
@@ -18,11 +26,58 @@ def leaks(flagged):
     return {row.doc_id: row.item_ids for row in flagged.where("contaminated").collect()}
 
 
+def plain_words(text):
+    return regex.findall(r"\p{Han}|[^\W_\p{Han}]+", (text or "").lower())
+
+
+def plain_passages(rows, items):
+    """What ``benchmark_passages`` lists, from every alignment in which any word agrees."""
+    places = defaultdict(list)
+    for item_id, text in set(items):
+        words = plain_words(text)
+        for at, word in enumerate(words):
+            places[word].append((item_id, len(words), at))
+    for doc_id, text in set(rows):
+        aligned = defaultdict(list)
+        for at, word in enumerate(plain_words(text)):
+            for item_id, length, item_at in places.get(word, ()):
+                aligned[item_id, length, at - item_at].append(item_at)
+        for (item_id, length, shift), equal in aligned.items():
+            width, quoted = min(length, 13), set()
+            for start in range(length - width + 1) if 13 * len(equal) >= 11 * width else ():
+                inside = [at for at in equal if start <= at < start + width]
+                quoted.update(inside if 13 * len(inside) >= 11 * width else ())
+            if quoted:
+                span = min(quoted) + shift, max(quoted) + shift
+                yield doc_id, *span, item_id, min(quoted), len(quoted), len(quoted) / length
+
+
+def plain_leaks(rows, items):
+    found = defaultdict(set)
+    for doc_id, _, _, item_id, *_ in plain_passages(rows, items):
+        found[doc_id].add(item_id)
+    return {doc_id: sorted(item_ids - {None}) for doc_id, item_ids in found.items()}
+
+
+@pytest.fixture
+def join_rows(monkeypatch):
+    """The number of rows that each seed join gave."""
+    join, counts = decontamination._seed_hits, []
+
+    def counted(*arguments):
+        hits = join(*arguments)
+        counts.append(hits.count())
+        return hits
+
+    monkeypatch.setattr(decontamination, "_seed_hits", counted)
+    return counts
+
+
 @pytest.mark.parametrize("benchmark_is_large", [False, True])
 def test_any_two_substitutions_are_caught_and_three_are_not(spark, monkeypatch, benchmark_is_large):
     if benchmark_is_large:
         monkeypatch.setattr(staging, "LARGEST_BROADCAST_BYTES", 0)
-        monkeypatch.setattr(decontamination, "LARGEST_SIEVE_BITS", 6)
+        monkeypatch.setattr(spaced_seeds, "LARGEST_SIEVE_BITS", 6)
     item = invented("item", 40)
     changes = [places for count in range(4) for places in combinations(range(13), count)]
     rows = []
@@ -36,16 +91,90 @@ def test_any_two_substitutions_are_caught_and_three_are_not(spark, monkeypatch,
     assert found == {number: [7] for number, places in enumerate(changes) if len(places) <= 2}
 
 
-def test_case_and_punctuation_are_ignored_and_short_items_must_occur_whole(spark):
-    items = [(1, "Où est l'été, mon très cher ami?"), (2, "too short to tell"), (3, None), (4, "")]
+def test_case_and_punctuation_are_ignored_and_short_items_are_sought_too(spark):
+    items = [(1, "Où est l'été, mon très cher ami?"), (2, "short but still told"), (3, None)]
     rows = [
         (1, "Voilà: «OÙ EST L’ÉTÉ\nmon très — cher ami»"),
         (2, "où est l été mon très cher voisin"),
-        (3, "too short to tell"),
+        (3, "où est l hiver mon très cher voisin"),
+        (4, "It is short, but still told."),
+        (5, "short but never told"),
     ]
     benchmark = frame(spark, BENCHMARK, items)
     found = decontamination.benchmark_overlaps(documents(spark, rows), benchmark)
-    assert rows_of(found) == {(1, 1, 1, 0): 1, (1, 2, 1, 1): 1}
+    assert set(rows_of(found)) == {(1, 1, 1, 0), (1, 5, 1, 4), (2, 0, 1, 0), (4, 2, 2, 0)}
+
+
+def test_quotations_at_the_ends_of_a_text_and_in_unspaced_scripts_are_found(spark):
+    item = invented("item", 13)
+    # Made-up questions in Chinese and Thai.
+    chinese, thai = "小明有五个苹果，他吃了两个，请问他还剩下几个苹果？", "แมวสีดำนอนอยู่บนโต๊ะในห้องครัวหรือไม่"
+    rows = [
+        (1, " ".join(invented(1, 5) + item[:12])),
+        (2, " ".join(item[2:] + invented(2, 5))),
+        (3, " ".join(item[1:12])),
+        (4, " ".join(item[:10])),
+        (5, f"今天的作业是{chinese}请回答"),
+        (6, chinese.replace("五", "六").replace("两", "三").replace("，", ",")),
+        (7, "小明有五个苹果，他很高兴。"),
+        (8, f"คำถาม{thai}ตอบ"),
+    ]
+    benchmark = frame(spark, BENCHMARK, [(1, " ".join(item)), (2, chinese), (3, thai)])
+    found = leaks(decontamination.flag_contamination(documents(spark, rows), benchmark))
+    assert found == {1: [1], 2: [1], 3: [1], 5: [2], 6: [2], 8: [3]}
+
+
+@pytest.mark.parametrize("most_sharing", [0, 2, 10**9])
+def test_items_of_every_length_leak_what_a_full_search_finds(spark, monkeypatch, most_sharing):
+    monkeypatch.setattr(decontamination, "MOST_SHARING_A_SEED", most_sharing)
+    draw, opening = random.Random(0), invented("opening", 12, 40)
+    items = [(opening[: n % 13] + invented(n, 25, 40))[: 1 + n % 24] for n in range(96)]
+    texts = []
+    for n in range(300):
+        item = draw.choice(items)
+        quoted = [f"x{n}" if draw.random() < 0.12 else word for word in item]
+        cut = quoted[draw.choice([0, 0, 1, 2]) : len(item) - draw.choice([0, 0, 1, 2])]
+        texts.append(invented(-n, draw.choice([0, 6]), 40) + cut + ["end"] * draw.choice([0, 3]))
+    rows, items = (list(enumerate(map(" ".join, each))) for each in (texts, items))
+    given = documents(spark, rows), frame(spark, BENCHMARK, items)
+    passages = decontamination.benchmark_passages(*given)
+    assert rows_of(passages) == Counter(plain_passages(rows, items))
+    assert leaks(decontamination.flag_contamination(*given)) == plain_leaks(rows, items)
+
+
+@pytest.mark.parametrize("shared_words", [8, 10])
+def test_shared_opening_does_not_pair_every_text_with_every_item(spark, join_rows, shared_words):
+    opening = invented("opening", shared_words)
+    items = [(n, " ".join(opening + invented(n, 20))) for n in range(1000)]
+    rows = [(n, " ".join(opening + invented(n if n < 5 else f"own {n}", 20))) for n in range(1000)]
+    given = documents(spark, rows), frame(spark, BENCHMARK, items)
+    assert leaks(decontamination.flag_contamination(*given)) == {n: [n] for n in range(5)}
+    assert join_rows[0] <= len(items) + len(rows)
+
+
+def test_template_that_is_itself_a_leak_is_verified_once_for_all_items(spark, join_rows):
+    opening = invented("opening", 14)
+    rows = documents(spark, [(n, " ".join(opening + invented(f"own {n}", 9))) for n in range(20)])
+    for count in 20, 200:
+        items = [(n, " ".join(opening + invented(n, 9))) for n in range(count)]
+        found = leaks(decontamination.flag_contamination(rows, frame(spark, BENCHMARK, items)))
+        assert found == dict.fromkeys(range(20), list(range(count)))
+    assert join_rows[0] == join_rows[1]
+
+
+def test_exposure_reports_every_item_and_those_that_cannot_be_checked(spark):
+    long, medium = (" ".join(invented(count, count)) for count in (20, 9))
+    items = [(1, long), (1, long), (2, medium), (3, "Yes."), (4, "?!"), (5, None), (None, medium)]
+    rows = [(1, f"yes {long}"), (2, "oh yes"), (2, "oh yes"), (3, None)]
+    given = documents(spark, rows, clashing=True), with_clashing(frame(spark, BENCHMARK, items))
+    assert set(rows_of(decontamination.item_exposure(*given))) == {
+        (1, True, 20, 13, 11, 1),
+        (2, True, 9, 9, 8, 0),
+        (3, True, 1, 1, 1, 2),
+        (4, False, 0, 0, 0, 0),
+        (5, False, 0, 0, 0, 0),
+        (None, True, 9, 9, 8, 0),
+    }
 
 
 def test_hits_merge_into_one_span_for_each_quotation(spark):
@@ -92,25 +221,13 @@ def test_empty_tables_contaminate_nothing(spark):
 
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="no mask survives"):
-        decontamination.SpacedSeeds(masks=("1111111",))
+        spaced_seeds.SpacedSeeds(masks=("1111111",))
 
 
-def test_supplied_documents_leak_what_a_full_search_finds(spark, data_folders):
-    folder, places, lengths = data_folders["sf0.01"], defaultdict(list), {}
-    for item in supplied(folder, "benchmark"):
-        words = re.findall(r"[^\W_]+", item["text"].lower())
-        lengths[item["item_id"]] = len(words)
-        for at, word in enumerate(words):
-            places[word].append((item["item_id"], at))
-    expected = defaultdict(set)
-    for row in supplied(folder, "documents"):
-        words, aligned = re.findall(r"[^\W_]+", row["text"].lower()), defaultdict(list)
-        for at, word in enumerate(words):
-            for item_id, item_at in places.get(word, ()):
-                aligned[item_id, at - item_at].append(item_at)
-        for (item_id, shift), equal in aligned.items():
-            room = min(lengths[item_id], len(words) - shift) - max(0, -shift)
-            if room >= 13 and any(b - a < 13 for a, b in zip(equal, equal[10:])):
-                expected[row["doc_id"]].add(item_id)
-    assert expected
-    assert leaks(jobs.benchmark_leaks(spark, folder)) == {n: sorted(s) for n, s in expected.items()}
+@supplied_scales
+def test_supplied_documents_leak_what_a_full_search_finds(spark, data_folders, scale):
+    folder = data_folders[scale]
+    rows = [(row["doc_id"], row["text"]) for row in supplied(folder, "documents")]
+    items = [(row["item_id"], row["text"]) for row in supplied(folder, "benchmark")]
+    expected = plain_leaks(rows, items)
+    assert expected and leaks(jobs.benchmark_leaks(spark, folder)) == expected
