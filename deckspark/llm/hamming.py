@@ -8,8 +8,10 @@ signatures are certain to meet under one of these keys.
 A signature is the column ``signature``, an array with one long per chunk, of a unique ``node``.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import combinations
+from math import comb
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +25,9 @@ SYMBOL_BITS = 11
 # Each symbol has a spare bit above it, into which a difference is carried to be counted.
 LANE_BITS = SYMBOL_BITS + 1
 TILE_MEMBERS = 512
+CROWDED_MEMBERS = 64
+KEYS_PER_TASK = 2**20
+MOST_TASKS = 2**17
 
 _SYMBOL = 2**SYMBOL_BITS - 1
 
@@ -68,13 +73,21 @@ def index(signatures: DataFrame, layout: Layout) -> DataFrame:
     return variants.select(*signatures.columns, key.alias("key"))
 
 
-def _pairs_across(labelled: DataFrame, layout: Layout, tile_members: int) -> DataFrame:
-    """Every close pair of signatures whose ``label`` differs.
+def _no_family() -> Column:
+    return F.lit(None).cast("long").alias("family")
+
+
+def _wanted(layout: Layout) -> Column:
+    related = F.coalesce(F.col("family") == F.col("other_family"), F.lit(True))
+    return related & layout.close("signature", "other_signature")
+
+
+def _pairs_across(entries: DataFrame, layout: Layout, tile_members: int) -> DataFrame:
+    """Every close pair in an ``index`` whose ``label`` differs and whose ``family`` doesn't.
 
     The members with a bucket's commonest label are never compared with each other. A large bucket
     is cut into tiles for different tasks, and its other members are streamed past each tile.
     """
-    entries = index(labelled, layout)
     labels = entries.groupBy("key", "label").count()
     buckets = labels.groupBy("key").agg(
         F.count("*").alias("labels"),
@@ -92,11 +105,10 @@ def _pairs_across(labelled: DataFrame, layout: Layout, tile_members: int) -> Dat
         F.col("node").alias("other"),
         F.when(~common, F.col("label")).alias("other_label"),
         F.col("signature").alias("other_signature"),
+        F.col("family").alias("other_family"),
     )
     once = F.coalesce(F.col("label") < F.col("other_label"), F.lit(True))
-    close = visitors.join(residents, ["key", "tile"]).where(
-        once & layout.close("signature", "other_signature")
-    )
+    close = visitors.join(residents, ["key", "tile"]).where(once & _wanted(layout))
     ends = F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")
     pairs = materialize(close.select(*ends).distinct())
     release(mixed)
@@ -107,41 +119,69 @@ def close_pairs(
     signatures: DataFrame, layout: Layout, tile_members: int = TILE_MEMBERS
 ) -> DataFrame:
     """Every ``node < other`` within the layout's radius. For large cliques use ``close_groups``."""
-    labelled = signatures.select("node", "signature", F.col("node").alias("label"))
-    return _pairs_across(labelled, layout, tile_members)
+    labelled = signatures.select("node", "signature", F.col("node").alias("label"), _no_family())
+    return _pairs_across(index(labelled, layout), layout, tile_members)
+
 
+def _spokes(signatures: DataFrame, layout: Layout) -> tuple[DataFrame, DataFrame]:
+    """The nodes that share a bucket, and those buckets, each with whether it is ``crowded``.
 
-def _spokes(signatures: DataFrame, layout: Layout) -> DataFrame:
-    """Each ``node`` that shares a bucket, with the ``hubs``, or smallest nodes, of all such."""
-    entries = index(signatures, layout)
-    buckets = entries.groupBy("key").agg(F.min("node").alias("hub"), F.count("*").alias("size"))
-    shared = materialize_lookup(buckets.where(F.col("size") > 1).drop("size"))
-    hubs = entries.join(shared, "key").groupBy("node").agg(F.collect_set("hub").alias("hubs"))
+    A node has the ``hubs``, or smallest nodes, of its buckets, and is crowded if any of them is.
+    """
+    # Signatures take little room, so a scan would give one task more keys than it can count.
+    keys = signatures.count() * layout.chunks * comb(CHUNK_SYMBOLS, layout.errors)
+    tasks = max(keys // KEYS_PER_TASK, signatures.sparkSession.sparkContext.defaultParallelism)
+    dealt = index(signatures.repartition(min(tasks, MOST_TASKS), "node"), layout)
+    buckets = dealt.groupBy("key").agg(F.min("node").alias("hub"), F.count("*").alias("size"))
+    crowded = (F.col("size") > CROWDED_MEMBERS).alias("crowded")
+    shared = materialize_lookup(buckets.where(F.col("size") > 1).select("key", "hub", crowded))
+    met = index(signatures, layout).join(shared, "key").groupBy("node")
+    hubs = met.agg(F.collect_set("hub").alias("hubs"), F.bool_or("crowded").alias("crowded"))
     row_bytes = 64 + 8 * (layout.chunks + F.size("hubs"))
-    spokes = materialize_lookup(signatures.join(hubs, "node"), row_bytes)
-    release(shared)
-    return spokes
+    return materialize_lookup(signatures.join(hubs, "node"), row_bytes), shared
+
+
+def _split_by_family(nodes: DataFrame, buckets: DataFrame, layout: Layout) -> DataFrame:
+    """The ``index`` of the nodes, in which each family has its own copy of a crowded bucket."""
+    entries = index(nodes, layout).join(buckets.where("crowded").drop("hub"), "key", "left")
+    key = F.when(F.col("crowded"), F.xxhash64("key", "family")).otherwise(F.col("key"))
+    return entries.withColumn("key", key).drop("crowded")
 
 
 def close_groups(
-    signatures: DataFrame, layout: Layout, tile_members: int = TILE_MEMBERS
+    signatures: DataFrame,
+    layout: Layout,
+    tile_members: int = TILE_MEMBERS,
+    families: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """The connected components of ``close_pairs`` as ``node, root``, without listing the pairs.
 
     Nodes are first compared with their buckets' hubs alone, which connects a clique of any size.
     All pairs are then sought only between nodes that this left unconnected. Roots get no row.
+
+    A crowded bucket of nodes that are not close would still cost all its pairs. ``families`` may
+    sort the ``node`` of such buckets into components between which no pair is wanted. These
+    buckets are then split by family, and nodes of different families are never paired.
     """
-    nodes = _spokes(signatures.select("node", "signature"), layout)
-    hubs = nodes.select(F.col("node").alias("hub"), F.col("signature").alias("hub_signature"))
-    spokes = nodes.select("node", "signature", F.explode("hubs").alias("hub"))
-    near = attach(spokes, hubs, ["hub"], "inner").where(layout.close("signature", "hub_signature"))
-    groups = connected_components(near.select("node", "hub"))
+    sharing, buckets = _spokes(signatures.select("node", "signature"), layout)
+    staged, crowd = [sharing, buckets], sharing.where("crowded").select("node")
+    nodes = sharing.select("*", _no_family())
+    if families and not crowd.isEmpty():
+        staged.append(families(crowd))
+        family = F.when(F.col("crowded"), F.coalesce("root", "node"))
+        nodes = sharing.join(staged[-1], "node", "left").withColumn("family", family).drop("root")
+
+    hubs = nodes.select("node", "signature", "family")
+    hubs = hubs.toDF("other", "other_signature", "other_family")
+    spokes = nodes.select("node", "signature", "family", F.explode("hubs").alias("other"))
+    near = attach(spokes, hubs, ["other"], "inner").where(_wanted(layout))
+    groups = connected_components(near.select("node", "other"))
 
     label = F.coalesce("root", "node").alias("label")
-    labelled = nodes.join(groups, "node", "left").select("node", "signature", label)
-    missed = _pairs_across(labelled, layout, tile_members)
+    labelled = nodes.join(groups, "node", "left").select("node", "signature", "family", label)
+    missed = _pairs_across(_split_by_family(labelled, buckets, layout), layout, tile_members)
     if not missed.isEmpty():
-        partial, groups = groups, connected_components(groups.union(missed))
-        release(partial)
-    release(nodes, missed)
+        staged.append(groups)
+        groups = connected_components(groups.union(missed))
+    release(*staged, missed)
     return groups

@@ -2,7 +2,8 @@
 
 Documents with equal shingle sets are first folded into one. The Hamming join gathers the rest into
 groups of candidates, with a radius that similar sets all but never exceed, and the full sets of
-each group decide which of them are linked.
+each group decide which of them are linked. Pages with much the same boilerplate crowd the join's
+buckets without being similar, so those buckets are split by the texts' rare shingles.
 """
 
 from math import comb
@@ -12,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from deckspark.llm.families import rare_item_families
 from deckspark.llm.hamming import CHUNK_SYMBOLS, LANE_BITS, SYMBOL_BITS, Layout, close_groups, index
 from deckspark.llm.set_links import BLOCK_SETS, similar_components
 from deckspark.llm.words import LOWER_CASE, Words, hash_at, mix, offsets_of, slices, sums_between
@@ -98,15 +100,18 @@ def _sketches(texts: DataFrame, size: int, layout: Layout) -> DataFrame:
     return texts.mapInArrow(sketch, schema)
 
 
-def _full_sets(candidates: DataFrame, size: int) -> DataFrame:
+def _full_sets(texts: DataFrame, chosen: DataFrame, size: int) -> DataFrame:
+    """Add to a lookup of longs the ``items`` of every text of each ``node``."""
+
     def shingle(batches):
         for batch in slices(batches):
             hashes, offsets = _shingle_sets(batch["text"], size)
             items = pa.ListArray.from_arrays(offsets, hashes.view(np.int64))
             yield batch.drop_columns("text").append_column("items", items)
 
-    schema = "group long, node long, items array<long>"
-    sets = candidates.select("group", "node", "text").mapInArrow(shingle, schema)
+    candidates = attach_sparse(texts.withColumnRenamed("doc_id", "node"), chosen, ["node"], "inner")
+    schema = "".join(f"{name} long, " for name in chosen.columns) + "items array<long>"
+    sets = candidates.select(*chosen.columns, "text").mapInArrow(shingle, schema)
     return sets.where(F.size("items") > 0)
 
 
@@ -125,8 +130,9 @@ def near_duplicates(
     one just at the threshold is overlooked once in a million times, closer ones far more rarely.
 
     A text without words and a row without an id are linked with nothing and kept. Rows sharing an
-    id are one document, linked through any of its texts. Other columns are ignored.
-    ``block_sets`` bounds a task's memory and doesn't change the result.
+    id are one document, linked through any of its texts. Texts of any length count whole, other
+    columns are ignored, and an empty table gives no rows. ``block_sets`` bounds a task's memory
+    and doesn't change the result.
     """
     layout = layout_for(percent)
     texts = documents.select(F.col("doc_id").cast("long"), "text")
@@ -144,14 +150,19 @@ def near_duplicates(
         def in_buckets(nodes: DataFrame) -> DataFrame:
             return index(nodes.join(distinct, "node"), layout)
 
-        groups = close_groups(distinct, layout)
+        def families(nodes: DataFrame) -> DataFrame:
+            crowd = materialize_lookup(nodes.distinct())
+            sets = materialize(_full_sets(texts, crowd, shingle_words))
+            found = rare_item_families(sets, percent)
+            release(crowd, sets)
+            return found
+
+        groups = close_groups(distinct, layout, families=families)
         ends = F.explode(F.array("node", "root")).alias("node")
         members = materialize_lookup(groups.select(F.col("root").alias("group"), ends).distinct())
-        nodes = texts.withColumnRenamed("doc_id", "node")
-        candidates = attach_sparse(nodes, members, ["node"], "inner")
         copied = distinct.where(F.col("node") < F.col("last")).select("low", "high", "node")
         copies = attach(usable.select("low", "high", "doc_id"), copied, ["low", "high"], "inner")
-        sets, equal = _full_sets(candidates, shingle_words), copies.select("doc_id", "node")
+        sets, equal = _full_sets(texts, members, shingle_words), copies.select("doc_id", "node")
         components = similar_components(sets, in_buckets, equal, percent, block_sets)
     release(distinct, groups, members)
 
@@ -170,7 +181,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of every group of ``near_duplicates``, unchanged and with all its columns.
 
-    Of rows that are equal in id and text, one stays.
+    Of rows that have the same id and text, one stays. Rows without an id all stay, repeats too.
     """
     judged = near_duplicates(documents, shingle_words, percent).where(F.col("doc_id").isNotNull())
     ids = judged.groupBy("doc_id", "kept").count().where(~F.col("kept") | (F.col("count") > 1))

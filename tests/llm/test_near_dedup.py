@@ -7,8 +7,9 @@ import pytest
 
 from deckspark.definitions import sql_for
 from deckspark.llm import hamming, jobs, set_links
+from deckspark.llm.families import rare_item_families
 from deckspark.llm.near_dedup import drop_near_duplicates, layout_for, near_duplicates
-from tests.llm.support import documents, invented, odd_rows, words_of
+from tests.llm.support import documents, invented, odd_rows, supplied_scales, words_of
 from tests.support import assert_equals_sql, database, rows_of
 
 
@@ -101,7 +102,47 @@ def test_large_group_is_not_compared_block_by_block(spark, monkeypatch, shape):
     assert sum(sent) <= {"clique": 2, "chain": 40}[shape] * len(texts)
 
 
-def test_pairs_exactly_at_the_threshold_are_linked_and_those_below_are_not(spark):
+@pytest.mark.parametrize("shared_words", [120, 160])
+def test_comparisons_follow_the_number_of_pages_with_one_template(spark, monkeypatch, shared_words):
+    template, compare, compared = invented("template", shared_words), hamming._pairs_across, []
+
+    def counted(entries, *settings):
+        sizes = entries.groupBy("key").count()
+        compared.append(sizes.selectExpr("sum(count * (count - 1) / 2)").first()[0])
+        return compare(entries, *settings)
+
+    monkeypatch.setattr(hamming, "_pairs_across", counted)
+    monkeypatch.delattr(set_links, "_large_group_links")
+    for count in 2000, 4000:
+        # Every page has one near copy, so that none can be dismissed for its words of its own.
+        pages = (template + invented(n // 2, 200 - shared_words + n % 2) for n in range(count))
+        found = near_duplicates(documents(spark, enumerate(map(" ".join, pages))), 3, 85)
+        assert rows_of(found, "doc_id", "component_id") == {(n, n - n % 2): 1 for n in range(count)}
+    assert compared[1] <= 2.5 * compared[0] and compared[1] <= 200 * count
+
+
+@pytest.mark.parametrize("percent", [50, 80, 100])
+def test_families_never_part_similar_sets(spark, percent):
+    draw = random.Random(percent)
+    sets = [set(draw.sample(range(3000), 6)) | set(range(-4, 0)) for _ in range(40)]
+    while len(sets) < 200:
+        source = sorted(draw.choice(sets))
+        kept = draw.sample(source, max(len(source) - draw.randrange(3), 1))
+        sets.append({*kept, *draw.sample(range(3000), draw.randrange(3))})
+    given = spark.createDataFrame(enumerate(map(list, sets)), "node long, items array<long>")
+    root = dict(list(rows_of(rare_item_families(given, percent))))
+    family = [root.get(node, node) for node in range(len(sets))]
+    for a, b in combinations(range(len(sets)), 2):
+        similar = 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])
+        assert family[a] == family[b] or not similar
+    assert len(set(family)) > 10
+
+
+@pytest.mark.parametrize("crowded_members", [1, hamming.CROWDED_MEMBERS])
+def test_pairs_exactly_at_the_threshold_are_linked_and_those_below_are_not(
+    spark, monkeypatch, crowded_members
+):
+    monkeypatch.setattr(hamming, "CROWDED_MEMBERS", crowded_members)
     rows = []
     for pair in range(300):
         words = invented(pair, 102)
@@ -127,6 +168,10 @@ def test_id_with_two_texts_is_linked_through_both(spark):
     assert rows_of(found, "doc_id", "component_id") == {(5, 2): 2, (2, 2): 1, (9, 2): 1, (7, 7): 1}
 
 
+def test_repeated_rows_without_an_id_all_stay(spark):
+    assert drop_near_duplicates(documents(spark, [(None, "a b"), (1, "a b")] * 2)).count() == 3
+
+
 def test_empty_table_gives_no_rows(spark):
     assert drop_near_duplicates(documents(spark, [])).count() == 0
 
@@ -137,7 +182,8 @@ def test_layout_grows_as_the_threshold_falls():
         layout_for(0)
 
 
-def test_supplied_documents_are_grouped_as_defined(spark, data_folders):
-    folder = data_folders["sf0.01"]
+@supplied_scales
+def test_supplied_documents_are_grouped_as_defined(spark, data_folders, scale):
+    folder = data_folders[scale]
     found = jobs.near_duplicate_groups(spark, folder).toArrow()
     assert_equals_sql(found, database(folder), sql_for("near_duplicate_groups"))
