@@ -6,13 +6,17 @@ name every piece that ends there, and each of them relaxes the best score for th
 That is all a unigram model needs. The scores of a BPE model are merge ranks instead, and their
 best sum isn't the segmentation that the model was trained on. For those, a piece may only follow
 one that merging would leave apart from it. Exactly one path then survives: the model's own.
+
+User-defined symbols, such as the marks of a chat template, are matched whole before the pass.
 """
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain, groupby
 from math import inf
+from pathlib import Path
 
 import ahocorasick
 import numpy as np
@@ -22,6 +26,7 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from deckspark.llm.corpus import with_computed
+from deckspark.llm.piece_files import BPE, UNIGRAM, model_facts
 from deckspark.llm.words import offsets_of, split_units
 
 SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
@@ -41,11 +46,16 @@ class PieceModel:
     byte_ids: list[int]
     prefix: str
     merge_ranks: bool
+    symbols: tuple[int, ...] = ()
 
     @classmethod
     def load(cls, path: str) -> "PieceModel":
         """Read a model file. Only those that can spell any text exactly are accepted."""
-        model = SentencePieceProcessor(model_file=path)
+        content = Path(path).read_bytes()
+        model = SentencePieceProcessor(model_proto=content)
+        kind, symbols = model_facts(content)
+        if kind not in (UNIGRAM, BPE):
+            raise ValueError(f"{path} is neither a unigram nor a BPE model")
         ids = range(model.vocab_size())
         byte_ids = [model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
         prefix = model.normalize("a").replace(SPACE_MARK, " ").removesuffix("a")
@@ -57,9 +67,8 @@ class PieceModel:
             "" if any(test(each) for test in special) else model.id_to_piece(each) for each in ids
         ]
         scores = [model.get_score(each) for each in ids]
-        merge_ranks = all(score.is_integer() for score in scores)
         plain = [piece.replace(SPACE_MARK, " ") for piece in pieces]
-        return cls(plain, scores, byte_ids, prefix, merge_ranks)
+        return cls(plain, scores, byte_ids, prefix, kind == BPE, symbols)
 
 
 class _StaysApart(dict):
@@ -105,8 +114,7 @@ def _segmenter(model: PieceModel) -> Callable[[str], tuple[int, ...]]:
             end -= len(model.pieces[last[end]])
         return path[::-1]
 
-    @lru_cache(CACHED_UNITS)
-    def segment(text: str) -> tuple[int, ...]:
+    def spell(text: str) -> tuple[int, ...]:
         if alphabet.issuperset(text):
             return tuple(viterbi(text))
         ids = []
@@ -115,6 +123,14 @@ def _segmenter(model: PieceModel) -> Callable[[str], tuple[int, ...]]:
             ids += viterbi(run) if known else [model.byte_ids[byte] for byte in run.encode()]
         return tuple(ids)
 
+    symbols = {model.pieces[each]: each for each in model.symbols}
+    at_symbols = re.compile(f"({'|'.join(map(re.escape, sorted(symbols, key=len)[::-1]))})")
+
+    def around_symbols(text: str) -> tuple[int, ...]:
+        parts = ([symbols[p]] if p in symbols else spell(p) for p in at_symbols.split(text))
+        return tuple(chain.from_iterable(parts))
+
+    segment = lru_cache(CACHED_UNITS)(around_symbols if symbols else spell)
     longest_cached = 2 * max(map(len, model.pieces))
     return lambda text: (segment if len(text) <= longest_cached else segment.__wrapped__)(text)
 
@@ -162,6 +178,9 @@ def encode(documents: DataFrame, model: PieceModel, verify: bool = False) -> Dat
     usual encoder would turn into a space. A null text gives null and an empty one no ids; texts
     of any length are encoded whole, row by row. With ``verify``, the ids are decoded again, and
     ``round_trip`` says whether that gave the text. Columns of these names are replaced.
+
+    Of merges that tie in rank the leftmost comes first, and of unigram paths that tie in score the
+    one with the longer last piece wins. Repeated rows stay, and an empty table gives no rows.
     """
 
     def prepare():
@@ -183,6 +202,7 @@ def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
     """Replace each row's ``token_ids`` by the ``text`` that they spell; null stays null.
 
     Control ids spell nothing. Null or unknown ids and broken byte sequences become U+FFFD.
+    Every row stays, a column ``text`` is replaced, and an empty table gives no rows.
     """
 
     def prepare():

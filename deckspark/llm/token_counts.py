@@ -93,7 +93,8 @@ def count_tokens(documents: DataFrame, vocabulary: list[str]) -> DataFrame:
 
     Words end at white space, and every punctuation mark is a word. One that the vocabulary can't
     spell counts as a single unknown token; no word or text is too long to be counted. Null and
-    empty texts give zeros. Every row stays, and columns with the three names are replaced.
+    empty texts give zeros. Every row stays, and columns with the three names are replaced. An empty
+    table gives no rows.
     """
     letter = np.ones(256, bool)
     letter[list((string.whitespace + string.punctuation).encode())] = False

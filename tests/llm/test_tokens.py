@@ -14,7 +14,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 from deckspark.llm import jobs, pieces
 from deckspark.llm.corpus import tokenizer_path
 from deckspark.llm.token_counts import LongestMatchAutomaton, count_tokens, read_vocabulary
-from tests.llm.support import CLASHING, documents, odd_rows, supplied
+from tests.llm.support import CLASHING, documents, odd_rows, supplied, supplied_scales
 from tests.support import rows_of
 
 MODEL_PATH = tokenizer_path(jobs.PIECE_MODEL)
@@ -56,6 +56,33 @@ def test_unigram_paths_score_as_well_as_the_librarys_viterbi(spark, model, data_
         assert row.round_trip and ours >= theirs and ours == pytest.approx(theirs, 1e-3)
 
 
+def test_user_defined_symbols_are_matched_whole_as_by_the_models_own_encoder(spark, tmp_path):
+    # Made-up chat marks, each appended to the model file as a piece of the user-defined type.
+    symbols = ["<|im_start|>", "<|im_end|>", "<|im", "|><|", "ingthe"]
+    fields = (b"\x0a%c%s\x18\x04" % (len(symbol), symbol.encode()) for symbol in symbols)
+    added = b"".join(b"\x0a%c%s" % (len(field), field) for field in fields)
+    (path := tmp_path / "chat.model").write_bytes(Path(MODEL_PATH).read_bytes() + added)
+    draw, parts = random.Random(0), [*symbols, "user", "the", "ing", " ", "\n", "<", "|", "🎲"]
+    texts = ["".join(draw.choices(parts, k=draw.randrange(12))) for _ in range(500)]
+    loaded = pieces.PieceModel.load(str(path))
+    found = pieces.encode(documents(spark, enumerate(texts)), loaded, True).sort("doc_id").collect()
+    assert [row.token_ids for row in found] == SentencePieceProcessor(str(path)).encode(texts)
+    assert all(row.round_trip for row in found)
+
+
+def test_kind_of_a_model_is_read_from_its_file(model, tmp_path):
+    for name, added in ("unigram", AS_UNIGRAM), ("words", AS_UNIGRAM[:-1] + b"\x03"):
+        (tmp_path / name).write_bytes(Path(MODEL_PATH).read_bytes() + added)
+    assert model.merge_ranks and not pieces.PieceModel.load(str(tmp_path / "unigram")).merge_ranks
+    with pytest.raises(ValueError, match="neither a unigram nor a BPE"):
+        pieces.PieceModel.load(str(tmp_path / "words"))
+
+
+def test_of_paths_that_tie_the_one_with_the_longer_last_piece_wins(spark):
+    tied = pieces.PieceModel(["", "a", "aa"], [0.0, -1.0, -2.0], [0] * 256, "", merge_ranks=False)
+    assert pieces.encode(documents(spark, [(1, "aaa")]), tied).first().token_ids == [1, 2]
+
+
 def test_odd_rows_decode_to_themselves(spark, model):
     rows = [*odd_rows(), (1, " ▁ a▁b ", "en")]
     encoded = pieces.encode(documents(spark, rows, clashing=True), model)
@@ -92,7 +119,8 @@ def test_automaton_counts_what_repeated_longest_matches_give(vocabulary, words):
     assert [automaton.count(word) for word in words] == [greedy(word) for word in words]
 
 
-def test_counts_are_those_of_a_word_piece_tokenizer(spark, data_folders):
+@supplied_scales
+def test_counts_are_those_of_a_word_piece_tokenizer(spark, data_folders, scale):
     vocabulary = read_vocabulary(MODEL_PATH)
     ids = {piece: number for number, piece in enumerate(["[UNK]", *vocabulary])}
     library = Tokenizer(models.WordPiece(ids, unk_token="[UNK]", max_input_chars_per_word=10**6))
@@ -102,8 +130,8 @@ def test_counts_are_those_of_a_word_piece_tokenizer(spark, data_folders):
         encoded = ((number, library.encode(text)) for number, text in rows)
         return {(n, len(set(e.word_ids)), len(e.ids), e.ids.count(0)): 1 for n, e in encoded}
 
-    folder, made_up = data_folders["sf0.001"], list(enumerate(jumbled(500)))
-    stored = [(row["doc_id"], row["text"]) for row in supplied(folder, "documents")]
+    folder, made_up = data_folders[scale], list(enumerate(jumbled(500)))
+    stored = [(row["doc_id"], row["text"] or "") for row in supplied(folder, "documents")]
     assert rows_of(jobs.word_piece_counts(spark, folder)) == expected(stored)
     counted = count_tokens(documents(spark, made_up), vocabulary)
     assert rows_of(counted.drop("lang")) == expected(made_up)
@@ -121,8 +149,11 @@ def test_odd_rows_are_counted_whole_under_a_listed_vocabulary(spark, tmp_path):
 def test_empty_table_gives_no_rows(spark, model):
     nothing = documents(spark, [])
     assert count_tokens(nothing, ["a"]).count() == pieces.encode(nothing, model).count() == 0
+    assert pieces.decode(pieces.encode(nothing, model), model).count() == 0
 
 
-def test_supplied_documents_make_the_round_trip(spark, data_folders):
-    encoded = jobs.encode_documents(spark, data_folders["sf0.001"]).collect()
-    assert encoded and all(row.round_trip and row.n_tokens == len(row.token_ids) for row in encoded)
+@supplied_scales
+def test_supplied_documents_make_the_round_trip(spark, data_folders, scale):
+    encoded = jobs.encode_documents(spark, data_folders[scale]).collect()
+    assert len(encoded) == len(supplied(data_folders[scale], "documents"))
+    assert all(row.round_trip and row.n_tokens == len(row.token_ids or ()) for row in encoded)
