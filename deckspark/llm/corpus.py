@@ -1,7 +1,10 @@
 """The corpus tables, and how a decision about a row finds its way back to that row."""
 
+import json
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
+from importlib.resources import files
+from importlib.resources.abc import Traversable
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,6 +37,18 @@ def tokenizer_path(file_name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], file_name)
 
 
+def resource(name: str) -> Traversable:
+    """A file or folder that comes with this package."""
+    return files(__package__) / "resources" / name
+
+
+def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A small table that travels in the plan, so that reading it starts no Python worker."""
+    names = StructType.fromDDL(schema).names
+    listed = F.lit(json.dumps([dict(zip(names, row)) for row in rows]))
+    return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(listed, f"array<struct<{schema}>>")))
+
+
 def row_keys(*also: str) -> list[Column]:
     """Two never-null columns that tell documents apart even if ids are null or repeated.
 

@@ -1,8 +1,17 @@
-"""The usual wordings by which a text names its licence, under their SPDX identifiers."""
+"""Licence texts, and the usual wordings by which a text names one, under their SPDX identifiers.
+
+A text's file is named after its identifier. Further wordings add a remark after an ``@``.
+"""
+
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deckspark.llm.corpus import literal_table, resource
+
+_FILE_ENDING = r"(@.*)?\.txt$"
+
 # Short notices, and the opening sentences of the licences' standard headers.
 NOTICES = [
     ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
@@ -41,8 +50,10 @@ NOTICES = [
 ]
 # The GNU licences with their versions, and the Creative Commons terms with their full names.
 GNU_LICENSES = [
+    ("GPL-1.0", "General", "1"),
     ("GPL-2.0", "General", "2"),
     ("GPL-3.0", "General", "3"),
+    ("LGPL-2.0", "Library General", "2"),
     ("LGPL-2.1", "Lesser General", "2.1"),
     ("LGPL-3.0", "Lesser General", "3"),
     ("AGPL-3.0", "Affero General", "3"),
@@ -74,10 +85,19 @@ def notice_texts() -> list[tuple[str, str]]:
     return texts
 
 
+def whole_texts() -> list[tuple[str, str]]:
+    """The public text of every built-in licence, after its identifier."""
+    stored = sorted(resource("licenses").iterdir(), key=lambda file: file.name)
+    return [(re.sub(_FILE_ENDING, "", file.name), file.read_text("utf-8")) for file in stored]
+
+
 def standard_templates(spark: SparkSession) -> DataFrame:
-    """``notice_texts`` as a table of ``license, text``."""
-    rows = (
-        F.struct(F.lit(identifier).alias("license"), F.lit(text).alias("text"))
-        for identifier, text in notice_texts()
-    )
-    return spark.range(0, 1, 1, 1).select(F.inline(F.array(*rows)))
+    """``notice_texts`` and ``whole_texts`` as a table of ``license, text``."""
+    return literal_table(spark, notice_texts() + whole_texts(), "license string, text string")
+
+
+def read_templates(spark: SparkSession, folder: str) -> DataFrame:
+    """A table of ``license, text`` from the ``.txt`` files of a folder, such as the SPDX list."""
+    texts = spark.read.text(folder, wholetext=True, pathGlobFilter="*.txt")
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return texts.select(F.regexp_replace(name, _FILE_ENDING, ""), "value").toDF("license", "text")

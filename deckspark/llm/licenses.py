@@ -1,13 +1,15 @@
-"""Finding licence notices in documents, with SQL functions only.
+"""Finding licences and their notices in documents, with SQL functions only.
 
 Texts become word pairs, the shingles. Overlapping windows of them get MinHash bands, which are
-joined to the bands of the templates' windows. A collision retrieves the template unless it is due
-to a stray pair such as "of the". The template is then verified by the exact share of its shingles
-that the text contains around that place.
-
-Windows overlap so that any three shingles in a row lie in one of them. If a text has three in a
-row from a template, or all of a shorter one, some two windows have a known least Jaccard
-similarity, and the number of bands is derived from that and the permitted chance of a miss.
+joined to the bands of the templates' windows. Enough collisions retrieve a template, unless they
+are due to stray pairs such as "of the". The template is then verified by the exact share of its
+shingles that the text contains around that place.
+
+A text's windows overlap so that any three shingles in a row lie in one of them. A quotation thus
+has windows of a known least Jaccard similarity to some of its template's, and the bands follow from
+that and the permitted chance of a miss. A short notice needs all its windows in many bands. A whole
+licence is cut into tiles, of which a quotation leaves so many intact that one band each will do,
+and that a few stock phrases can be told from a quotation by their number.
 """
 
 from math import ceil, log
@@ -26,6 +28,10 @@ BAND_ROWS = 2
 MISS_PROBABILITY = 1e-4
 MIN_CONTAINMENT = 0.8
 
+# A number such as 2.1 is one word, and 2.0 is the word 2.
+_WORD = r"([\p{L}\p{N}]++(?:(?<=\d)\.[1-9]\d*+)?)(?:(?<=\d)\.0(?!\d))?"
+_VERSIONED = r"^(.+)-(\d+(?:\.[1-9]\d*|(?=\.0$)))(?:\.0)?$"
+_RUN = WINDOW - STRIDE + 1
 _SHINGLES = [f"shingle_{place}" for place in range(WINDOW)]
 _HASH_BITS = 31
 _HASH_MASK = 2**_HASH_BITS - 1
@@ -33,7 +39,7 @@ _HASH_MASK = 2**_HASH_BITS - 1
 
 def least_similarity(template_shingles: int) -> float:
     """The Jaccard similarity that a template is sure to reach with a window of a quotation."""
-    shared = min(template_shingles, WINDOW - STRIDE + 1)
+    shared = min(template_shingles, _RUN)
     return shared / (WINDOW + min(template_shingles, WINDOW) - shared)
 
 
@@ -43,7 +49,7 @@ def bands_needed(similarity: float, miss: float = MISS_PROBABILITY) -> int:
 
 
 def _with_words(rows: DataFrame) -> DataFrame:
-    words = F.array_remove(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"), "")
+    words = F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 1)
     return evaluated_once(rows, words=words).drop("text").where(F.size("words") > 1)
 
 
@@ -52,11 +58,14 @@ def _shingles(words: Column) -> Column:
     return F.transform(starts, lambda start: F.concat_ws(" ", words[start], words[start + 1]))
 
 
-def _band_keys(rows: DataFrame, stride: int, bands: int) -> DataFrame:
-    """Replace ``words`` by a row per window and band: its ``start``, shingle hashes and ``key``."""
+def _band_keys(rows: DataFrame, stride: Column, bands: int, used: Column | None = None):
+    """Replace ``words`` by a row per window and band: its ``start``, shingle hashes and ``key``.
+
+    ``used`` may say for each row how many of the bands it needs.
+    """
     words, last = F.col("words"), F.size("words") - 2
     final = F.greatest(last + 1 - WINDOW, F.lit(0))
-    starts = F.explode(F.sequence(F.lit(0), final + stride - 1, F.lit(stride)))
+    starts = F.explode(F.sequence(F.lit(0), final + stride - 1, stride))
     places = (F.least(F.col("start") + place, last) for place in range(WINDOW))
     hashes = (F.xxhash64(words[at], words[at + 1]).bitwiseAND(_HASH_MASK) for at in places)
     windows = evaluated_once(rows.withColumn("start", starts), **dict(zip(_SHINGLES, hashes)))
@@ -65,6 +74,7 @@ def _band_keys(rows: DataFrame, stride: int, bands: int) -> DataFrame:
     random = Random(0)
     odd = sum(1 << _HASH_BITS * row for row in range(BAND_ROWS))
     factors = F.array(*(F.lit(random.getrandbits(62) | odd) for _ in range(bands)))
+    factors = factors if used is None else F.slice(factors, 1, used)
     key = F.lit(0)
     for shift in range(0, _HASH_BITS * BAND_ROWS, _HASH_BITS):
         factor = F.shiftright("factors", shift).bitwiseAND(_HASH_MASK)
@@ -74,6 +84,33 @@ def _band_keys(rows: DataFrame, stride: int, bands: int) -> DataFrame:
     return banded.withColumn("key", key).drop("factors")
 
 
+def _index(known: DataFrame, bands: int, min_containment: float) -> DataFrame:
+    """The templates' band keys. A quotation shares a ``run`` with ``needed`` of their windows."""
+    shingles = F.col("length") - 1
+    missing = F.floor(shingles * (1 - min_containment) + 1e-9)
+    # However the missing shingles are placed, so many of the others stand in a row, and so many
+    # tiles lose none.
+    run = F.least(F.floor(shingles / (missing + 1)), F.lit(_RUN))
+    intact = F.floor(shingles / WINDOW) - missing
+    tiled, alike = intact > 0, least_similarity(WINDOW)
+    used = F.when(tiled, F.ceil(bands_needed(alike) / intact)).otherwise(bands).cast("int")
+    # By the Chernoff bound, fewer tiles collide only with the permitted chance.
+    expected = F.greatest(intact, F.lit(0)) * (1 - F.pow(1 - alike**BAND_ROWS, used))
+    needed = F.ceil(expected - F.sqrt(-2 * log(MISS_PROBABILITY) * expected))
+
+    planned = known.select(
+        "template",
+        "length",
+        F.floor(F.size("wanted") * min_containment).alias("fewest_words"),
+        run.alias("run"),
+        needed.alias("needed"),
+        "words",
+    )
+    windows = _band_keys(planned, F.when(tiled, WINDOW).otherwise(1), bands, used)
+    whole = windows.where(~tiled | (F.col("start") + WINDOW <= shingles))
+    return whole.withColumnsRenamed({name: f"template_{name}" for name in (*_SHINGLES, "start")})
+
+
 def _retrieved(texts: DataFrame, known: DataFrame, min_containment: float) -> DataFrame:
     """Per text, the ``regions`` in which a template may be quoted.
 
@@ -81,21 +118,23 @@ def _retrieved(texts: DataFrame, known: DataFrame, min_containment: float) -> Da
     """
     shortest = known.agg(F.min(F.size("wanted"))).first()[0] or WINDOW
     bands = bands_needed(min(least_similarity(shortest), least_similarity(WINDOW)))
-    # However a quotation's missing shingles are placed, this many of the others stand in a row.
-    missing = F.floor(F.size("wanted") * (1 - min_containment) + 1e-9)
-    run = F.least(F.floor(F.size("wanted") / (missing + 1)), F.lit(WINDOW - STRIDE + 1))
-    windows = _band_keys(known.select("template", "length", run.alias("run"), "words"), 1, bands)
-    theirs = {name: f"template_{name}" for name in _SHINGLES}
-    index = materialize_lookup(windows.withColumnsRenamed(theirs).drop("start").distinct(), 96)
-
-    shared = sum(F.col(name).isin(*map(F.col, _SHINGLES)).cast("int") for name in theirs.values())
-    banded = _band_keys(_with_words(texts), STRIDE, bands)
+    index = materialize_lookup(_index(known, bands, min_containment), 128)
+
+    worded = _with_words(texts).withColumn("n_words", F.size("words"))
+    banded = _band_keys(worded, F.lit(STRIDE), bands)
     if not is_broadcast(index):
         banded, _ = sift(banded, sieve_of(index, "key"), "key")
-    hits = banded.join(index, "key")
+    shared = sum(F.col(f"template_{n}").isin(*map(F.col, _SHINGLES)).cast("int") for n in _SHINGLES)
+    fitting = (F.col("n_words") >= F.col("fewest_words")) & (shared >= F.col("run"))
+    hits = banded.join(index, "key").where(fitting)
+
     start = F.col("start") - F.col("start") % F.col("length")
-    regions = F.collect_set(F.struct("template", "length", start.alias("start"))).alias("regions")
-    per_text = hits.where(shared >= F.col("run")).groupBy(ROW_KEYS).agg(regions)
+    per_template = hits.groupBy(*ROW_KEYS, "template", "needed").agg(
+        F.collect_set(F.struct("template", "length", start.alias("start"))).alias("regions"),
+        F.size(F.collect_set("template_start")).alias("collided"),
+    )
+    quoted = per_template.where(F.col("collided") >= F.col("needed"))
+    per_text = quoted.groupBy(ROW_KEYS).agg(F.flatten(F.collect_list("regions")).alias("regions"))
     retrieved = materialize_lookup(per_text, 64 + 32 * F.size("regions"))
     release(index)
     return retrieved
@@ -110,28 +149,43 @@ def _verified(candidates: DataFrame, known: DataFrame, min_containment: float) -
         return F.struct(region["template"].alias("template"), words.alias("excerpt"))
 
     regions = _with_words(candidates).select(*ROW_KEYS, F.inline(F.transform("regions", excerpt)))
-    found = F.array_intersect("wanted", _shingles(F.col("excerpt")))
     paired = attach(regions, known.drop("words"), ["template"], "inner")
-    containment = (F.col("shingles") / F.size("wanted")).alias("containment")
-    match = F.struct("license", containment).alias("match")
-    ranked = F.struct(-containment, -F.col("shingles"), match)
+    found, size = F.size("found"), F.size("wanted")
+    containment = (found / size).alias("containment")
+    unsure = (F.size("version") > 0) & ~F.arrays_overlap("version", "found")
+    name = F.when(unsure, F.col("other_version")).otherwise(F.col("license")).alias("license")
+    match = F.struct(name, containment).alias("match")
+    ranked = F.struct((size - found) - found, unsure.alias("unsure"), match)
+    in_order = F.sort_array(F.collect_list("best"))
+    listed = F.filter(in_order, lambda best, place: (place == 0) | ~best["unsure"])
     return (
-        evaluated_once(paired, shingles=F.size(found))
+        evaluated_once(paired, found=F.array_intersect("wanted", _shingles(F.col("excerpt"))))
         .where(containment >= min_containment)
-        .groupBy(*ROW_KEYS, "license")
+        .groupBy(*ROW_KEYS, name)
         .agg(F.min(ranked).alias("best"))
         .groupBy(ROW_KEYS)
-        .agg(F.sort_array(F.collect_list("best"))["match"].alias("matches"))
+        .agg(listed["match"].alias("matches"))
     )
 
 
-def _matches(documents: DataFrame, templates: DataFrame, min_containment: float) -> DataFrame:
+def _described(templates: DataFrame) -> DataFrame:
+    """Each template's ``wanted`` shingles, and the first of them to end in its ``version``."""
     named = templates.where(F.col("license").isNotNull()).select("license", "text").distinct()
     worded = _with_words(named.withColumn("template", F.xxhash64("license", "text")))
-    wanted = F.array_distinct(_shingles(F.col("words")))
-    described = worded.withColumns({"wanted": wanted, "length": F.size("words")})
-    known = materialize_lookup(described, 64 + 48 * F.col("length"))
+    family, number = (F.regexp_extract("license", _VERSIONED, group) for group in (1, 2))
+    rows = evaluated_once(
+        worded,
+        wanted=F.array_distinct(_shingles(F.col("words"))),
+        length=F.size("words"),
+        ending=F.concat(F.lit(" "), number),
+        other_version=F.format_string("LicenseRef-%s-unknown-version", family),
+    )
+    stating = F.filter("wanted", lambda shingle: shingle.endswith(F.col("ending")))
+    return rows.withColumn("version", F.slice(stating, 1, 1)).drop("ending")
 
+
+def _matches(documents: DataFrame, templates: DataFrame, min_containment: float) -> DataFrame:
+    known = materialize_lookup(_described(templates), 64 + 48 * F.col("length"))
     texts = documents.select(*row_keys(), "text")
     retrieved = _retrieved(texts, known, min_containment)
     candidates = attach_sparse(texts, retrieved, ROW_KEYS, "inner")
@@ -147,17 +201,21 @@ def scan_licenses(
     """For every row: ``doc_id``, its best ``license`` and ``containment``, and all ``matches``.
 
     ``templates`` has ``license, text``. Case and punctuation are ignored. ``matches`` lists each
-    licence of which a template reaches ``min_containment``, by that share, then by the number of
-    shingles found, then by name; licences with nearly the same wording all appear in it.
+    licence of which a template reaches ``min_containment``, by the shingles found less those
+    missing, then by name. A whole licence thus comes before a notice within it, and before the
+    licences with nearly its wording, which are listed too.
+
+    If a name ends in a version, as ``GPL-3.0`` does, and its template states that, the text must
+    state it too. If the best match fails in this alone, it is named like
+    ``LicenseRef-GPL-unknown-version``; other such matches are left out.
 
     Without a match, as for a null or empty text, the list is empty and the other two are null.
-    Each row is judged by its own whole text, whatever its id, and other columns are ignored.
-    Templates without a name or with fewer than two words match nothing.
+    Each row is judged by its own whole text, whatever its id, and other columns are ignored. An
+    empty table gives no rows. Templates without a name or with fewer than two words match nothing.
     """
     matches = _matches(documents, templates, min_containment)
     best = F.try_element_at("matches", F.lit(1))
-    rows = documents.select("doc_id", *row_keys()).join(matches, ROW_KEYS, "left")
-    return rows.select(
+    return attach(documents.select("doc_id", *row_keys()), matches, ROW_KEYS).select(
         "doc_id",
         best["license"].alias("license"),
         best["containment"].alias("containment"),

@@ -1,27 +1,100 @@
 """Licence scans, against checking every template on every text."""
 
 import re
+from collections import Counter
+from functools import cache
+from itertools import pairwise
 
 import pytest
 
 from deckspark.llm import jobs, licenses
-from deckspark.llm.license_notices import notice_texts, standard_templates
+from deckspark.llm.corpus import row_keys
+from deckspark.llm.license_notices import (
+    notice_texts,
+    read_templates,
+    standard_templates,
+    whole_texts,
+)
 from deckspark.plans import staging
-from tests.llm.support import documents, invented, odd_rows, supplied, with_clashing
+from tests.llm.support import (
+    documents,
+    invented,
+    odd_rows,
+    prose,
+    supplied,
+    supplied_scales,
+    with_clashing,
+)
 from tests.support import frame, rows_of
 
 TEMPLATES = "license string, text string"
 
 
-def plain_best(text):
-    def shingles(of):
-        words = re.findall(r"[^\W_]+", of.lower())
-        return set(zip(words, words[1:]))
+@cache
+def plain_shingles(text):
+    words = re.findall(r"[^\W_]+(?:(?<=\d)\.[1-9]\d*)?", re.sub(r"(?<=\d)\.0(?!\d)", " ", text))
+    return dict.fromkeys(pairwise(word.lower() for word in words))
+
+
+def plain_best(text, templates):
+    own, ranked = plain_shingles(text or ""), []
+    for name, template in templates:
+        wanted, (family, _, version) = plain_shingles(template), name.rpartition("-")
+        found = len(own.keys() & wanted.keys())
+        if found >= 0.8 * len(wanted):
+            stating = [pair for pair in wanted if f"{pair[1]}.0" in (version, f"{version}.0")]
+            unsure = version[0].isdigit() and bool(stating) and stating[0] not in own
+            name = f"LicenseRef-{family}-unknown-version" if unsure else name
+            ranked.append((len(wanted) - 2 * found, unsure, name, found / len(wanted)))
+    return min(ranked)[2:] if ranked else (None, None)
+
+
+def names_of(spark, texts):
+    found = licenses.scan_licenses(documents(spark, enumerate(texts)), standard_templates(spark))
+    return [row.license for row in found.sort("doc_id").collect()]
+
+
+def test_every_whole_licence_gets_its_own_name_alone_inside_a_text_and_reworded(spark):
+    before, after = "All rights reserved. " + prose(1, 700), prose(2, 9000)
+    cases = []
+    for name, text in whole_texts():
+        reworded = ("other" if at % 40 == 30 else word for at, word in enumerate(text.split()))
+        cases += [(name, text), (name, f"{before}\n{text}\n{after}"), (name, " ".join(reworded))]
+    names, texts = zip(*cases)
+    assert len(set(names)) == 17 and names_of(spark, texts) == list(names)
+
+
+def test_unknown_version_does_not_get_its_neighbours_name(spark):
+    # The versions are made up.
+    whole = dict(whole_texts())
+    cases = [
+        ("GPL", "This work is licensed under the GNU General Public License, version 4."),
+        ("GPL", "This work is licensed under the GNU General Public License, version 2.5."),
+        ("GPL", "This work is licensed under the GNU General Public License."),
+        ("GPL", re.sub(r"(?i)version\s+3", "version 4", whole["GPL-3.0"])),
+        ("LGPL", whole["LGPL-2.1"].replace("2.1", "2.2")),
+        ("GFDL", whole["GFDL-1.3"].replace("1.3", "1.4")),
+        ("Apache", "Licensed under the Apache License, Version 2.1."),
+        ("CC-BY-NC", "Licensed under CC BY-NC 3.0."),
+    ]
+    families, texts = zip(*cases)
+    assert names_of(spark, texts) == [f"LicenseRef-{name}-unknown-version" for name in families]
+
+
+def test_stock_phrases_retrieve_no_whole_licence(spark):
+    words = dict(whole_texts())["GPL-3.0"].split()
+    phrases = (" ".join(words[start : start + 6]) for start in range(100, 4100, 200))
+    text = " ".join(f"{prose(n, 300)} {phrase}" for n, phrase in enumerate(phrases))
+    known = licenses._described(frame(spark, TEMPLATES, [("GPL-3.0", " ".join(words))]))
+    texts = documents(spark, [(1, text)]).select(*row_keys(), "text")
+    assert licenses._retrieved(texts, known, licenses.MIN_CONTAINMENT).isEmpty()
+
 
-    own = shingles(text)
-    found = ((len(own & shingles(t)), len(shingles(t)), name) for name, t in notice_texts())
-    share, _, name = min((-shared / size, -shared, name) for shared, size, name in found)
-    return (name, -share) if -share >= 0.8 else (None, None)
+def test_further_templates_are_read_from_a_folder(spark, tmp_path):
+    for name in "Own-1.0.txt", "Own-1.0@short.txt", "Mine é+.txt", "notes.md":
+        (tmp_path / name).write_text(f"terms of\n{name}")
+    names = rows_of(read_templates(spark, str(tmp_path)), "license")
+    assert names == {("Own-1.0",): 2, ("Mine é+",): 1}
 
 
 def test_every_notice_is_found_at_every_alignment(spark):
@@ -70,9 +143,10 @@ def test_empty_tables_match_nothing(spark):
     assert found.collect() == [(1, None, None, [])]
 
 
-def test_supplied_documents_get_the_licence_that_a_full_check_gives(spark, data_folders):
-    folder = data_folders["sf0.01"]
+@supplied_scales
+def test_supplied_documents_get_the_licence_that_a_full_check_gives(spark, data_folders, scale):
+    folder, templates = data_folders[scale], notice_texts() + whole_texts()
     rows = supplied(folder, "documents")
-    expected = {(row["doc_id"], *plain_best(row["text"])): 1 for row in rows}
+    expected = Counter((row["doc_id"], *plain_best(row["text"], templates)) for row in rows)
     found = jobs.document_licenses(spark, folder)
     assert rows_of(found, "doc_id", "license", "containment") == expected
