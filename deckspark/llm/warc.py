@@ -3,9 +3,11 @@
 Tasks stream the files, so their memory doesn't depend on an archive's size. A writing task makes
 hidden drafts, named afresh on every attempt. Only when all have finished do the drafts that they
 reported get their real names, so a lost executor leaves nothing that a reader would count twice.
+A run skips the pages that its folder already holds, so it can be repeated or resumed.
 """
 
 import io
+import string
 import uuid
 from collections.abc import Iterator
 from itertools import chain
@@ -13,7 +15,7 @@ from urllib.parse import quote
 
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -78,6 +80,32 @@ def _dictionary(samples: list[bytes]) -> zstandard.ZstdCompressionDict:
         return zstandard.ZstdCompressionDict(b"".join(samples)[:DICTIONARY_BYTES])
 
 
+def _sha1_of(digest: Column) -> Column:
+    """The twenty bytes that a digest header spells in base 32."""
+    letters = string.ascii_uppercase
+    spelled = F.substring_index(digest, ":", -1)
+    digits = F.translate(spelled, letters + "234567", string.digits + letters[:22])
+    parts = (F.lpad(F.conv(F.substring(digits, at, 8), 32, 16), 10, "0") for at in (1, 9, 17, 25))
+    return F.unhex(F.concat(*parts))
+
+
+def _not_yet_stored(rows: DataFrame, folder: str) -> DataFrame:
+    """Leave out each ``page_id, sha1`` of which the folder has a valid record."""
+
+    def identity(page_id: Column, sha1: Column) -> Column:
+        return F.concat_ws(":", page_id.cast("string"), F.hex(sha1)).alias("identity")
+
+    archives = _archives_below(rows.sparkSession, folder)
+    if archives.isEmpty():
+        return rows
+    valid = read_archives(rows.sparkSession, folder, archives).where(F.col("fault").isNull())
+    headers = F.col("headers")
+    stored = valid.select(identity(headers["page-id"], _sha1_of(headers["warc-payload-digest"])))
+    named = rows.select("*", identity(F.col("page_id"), F.col("sha1")))
+    known = materialize_lookup(stored.distinct(), 96)
+    return attach_sparse(named, known, ["identity"], "left_anti").drop("identity")
+
+
 def write_archives(
     pages: DataFrame, folder: str, date: str = UNKNOWN_DATE, archive_bytes: int = ARCHIVE_BYTES
 ) -> DataFrame:
@@ -86,8 +114,12 @@ def write_archives(
     The payload is the HTML in UTF-8, of any length, and empty for null. Of equal payloads, the one
     with the smallest id is a response, and the others revisit it. Rows that tie for that id are
     all responses, as are equal payloads that have no id at all. Other columns are ignored.
+
+    A page that the folder already holds, with this id and payload, isn't written again. An empty
+    table writes no archive.
     """
     file_system, root = folders.task_storage(pages.sparkSession, folder)
+    file_system.create_dir(root)
     payload = F.coalesce("html", F.lit("")).cast("binary")
     rows = spread(pages).select(
         "page_id", "url", payload.alias("payload"), F.unhex(F.sha1(payload)).alias("sha1")
@@ -101,7 +133,6 @@ def write_archives(
             for batch in slices(batches, "payload")
         )
         for first in groups:
-            file_system.create_dir(root)
             name, dictionary, count = uuid.uuid4().hex + SUFFIX, _dictionary(first), 0
             compressor = zstandard.ZstdCompressor(dict_data=dictionary, write_checksum=True)
             with file_system.open_output_stream(f"{root}/.{name}", compression=None) as stream:
@@ -124,7 +155,7 @@ def write_archives(
                         raise
             yield batch
 
-    marked = attach_sparse(rows, originals, ["sha1"])
+    marked = attach_sparse(_not_yet_stored(rows, folder), originals, ["sha1"])
     drafts = materialize(marked.mapInArrow(write, _ARCHIVES))
     written = materialize(drafts.mapInArrow(publish, _ARCHIVES))
     release(originals, drafts)

@@ -11,7 +11,7 @@ from deckspark.definitions import sql_for
 from deckspark.llm import jobs, warc, warc_format
 from deckspark.llm.corpus import TABLES
 from deckspark.plans import staging
-from tests.llm.support import prose, with_clashing
+from tests.llm.support import prose, supplied_scales, with_clashing
 from tests.support import arrow_table, assert_equals_sql, database, frame, rows_of
 
 RECORD = (
@@ -128,13 +128,28 @@ def test_folder_holds_each_page_once_though_every_task_ran_twice(spark, tmp_path
     assert rows_of(index, "page_id", "refers_to", "fault") == expected
 
 
+def test_second_run_adds_only_the_pages_that_are_new_or_changed(spark, tmp_path):
+    folder = str(tmp_path / "not there yet")
+    first = [(n or None, f"http://a.example/{n}", prose(n % 30, 20)) for n in range(40)]
+    second = [*first, (50, "http://a.example/50", prose(1, 20)), (2, None, "changed")]
+    for rows, added in (first, 40), (first, 0), (second, 2):
+        written = warc.write_archives(frame(spark, TABLES["pages"], rows), folder)
+        assert sum(row.n_records for row in written.collect()) == added
+    connection = duckdb.connect()
+    connection.register("pages", arrow_table(TABLES["pages"], second))
+    index = warc.page_index(warc.read_archives(spark, folder))
+    assert_equals_sql(index.toArrow(), connection, sql_for("archive_pages"))
+
+
 def test_empty_table_gives_no_archive(spark, tmp_path):
     written = warc.write_archives(frame(spark, TABLES["pages"], []), str(tmp_path))
     assert warc.page_index(warc.read_archives(spark, str(tmp_path), written)).count() == 0
+    assert warc.read_archives(spark, str(tmp_path)).count() == 0
 
 
-def test_supplied_pages_are_archived_as_defined(spark, data_folders, tmp_path):
-    folder = data_folders["sf0.01"]
+@supplied_scales
+def test_supplied_pages_are_archived_as_defined(spark, data_folders, tmp_path, scale):
+    folder = data_folders[scale]
     index = jobs.archive_pages(spark, folder, str(tmp_path)).toArrow()
     assert_equals_sql(index, database(folder), sql_for("archive_pages"))
     assert all(file.read_bytes()[:4] == b"\x5d\x2a\x4d\x18" for file in tmp_path.iterdir())
