@@ -1,6 +1,7 @@
 """The operators, each run over the whole tables of a data folder."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,25 +12,28 @@ from deckspark.llm.conversation_trie import prefix_trie
 from deckspark.llm.corpus import read_corpus, tokenizer_path
 from deckspark.llm.decontamination import benchmark_passages, flag_contamination, item_exposure
 from deckspark.llm.kneser_ney import PairModel, count_model
-from deckspark.llm.license_notices import standard_templates
+from deckspark.llm.license_notices import read_templates, standard_templates
 from deckspark.llm.licenses import scan_licenses
 from deckspark.llm.line_dedup import remove_repeated_runs
 from deckspark.llm.near_dedup import near_duplicates
 from deckspark.llm.periodic_runs import FEWEST_REPEATS, collapse_runs
 from deckspark.llm.quality import judge_quality
 from deckspark.llm.token_counts import count_tokens, read_vocabulary
-from deckspark.llm.url_filter import Rule, judge_urls, train_url_model
+from deckspark.llm.url_filter import held_out_scores, judge_urls, train_url_model
+from deckspark.llm.url_labels import starting_labels
+from deckspark.llm.url_rules import Rule, read_rule_list, rule_table
 from deckspark.plans.staging import release, scratch_folder
+from deckspark.sources.inputs import has_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_PAIR_MODEL = "byte_bpe_50k.json"
 
 
 def archive_pages(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Store the pages as Zstandard web archives in ``output``, and index what reads back."""
+    """Add the pages to the Zstandard web archives in ``output``, and index all that reads back."""
     folder = output or scratch_folder(spark)
-    written = warc.write_archives(read_corpus(spark, source, "pages"), folder)
-    return warc.page_index(warc.read_archives(spark, folder, written))
+    warc.write_archives(read_corpus(spark, source, "pages"), folder)
+    return warc.page_index(warc.read_archives(spark, folder))
 
 
 def deduplicate_lines(spark: SparkSession, source: str) -> DataFrame:
@@ -44,18 +48,54 @@ def word_piece_counts(spark: SparkSession, source: str, vocabulary: str | None =
     return count_tokens(documents, read_vocabulary(vocabulary or tokenizer_path(PIECE_MODEL)))
 
 
+def _url_labels(spark: SparkSession, source: str) -> DataFrame:
+    if has_table(spark, source, "url_labels"):
+        return read_corpus(spark, source, "url_labels")
+    return starting_labels(spark)
+
+
 def filter_urls(
-    spark: SparkSession, source: str, allow: Sequence[str] = (), block: Sequence[str] = ()
+    spark: SparkSession,
+    source: str,
+    allow: Sequence[str] = (),
+    block: Sequence[str] = (),
+    allow_lists: Sequence[str] = (),
+    block_lists: Sequence[str] = (),
 ) -> DataFrame:
-    """Judge every page's address by rules like ``example.org/en/``, or else by ``url_labels``."""
+    """Judge every page's address by rules like ``example.org/en/``, or else by a model.
+
+    The lists are files of further rules. The model learns from the table ``url_labels``, or
+    without one from the addresses that come with the package.
+    """
     rules = [Rule.parse("allow", text) for text in allow] + [Rule.parse("block", t) for t in block]
-    model = train_url_model(read_corpus(spark, source, "url_labels"))
+    lists = [(path, "allow") for path in allow_lists] + [(path, "block") for path in block_lists]
+    if lists:
+        listed = (read_rule_list(spark, *each) for each in lists)
+        rules = reduce(DataFrame.union, listed, rule_table(spark, rules))
+    model = train_url_model(_url_labels(spark, source))
     return judge_urls(read_corpus(spark, source, "pages").drop("html"), model, rules)
 
 
-def document_licenses(spark: SparkSession, source: str) -> DataFrame:
-    """Name the licence whose standard notice each document carries, if any."""
-    return scan_licenses(read_corpus(spark, source, "documents"), standard_templates(spark))
+def example_url_policy(spark: SparkSession, source: str) -> DataFrame:
+    """Run ``filter_urls`` with nested rules: a blocked top-level domain, and some exceptions."""
+    allow, block = ["example.net/en/", "org/fr/"], ["net/", "example.com/de/"]
+    return filter_urls(spark, source, allow, block).drop("url")
+
+
+def url_model_scores(spark: SparkSession, source: str, folds: int = 5) -> DataFrame:
+    """Give the precision and recall of the model of ``filter_urls`` on hosts that it didn't see."""
+    return held_out_scores(_url_labels(spark, source), folds)
+
+
+def document_licenses(spark: SparkSession, source: str, templates: str | None = None) -> DataFrame:
+    """Name the licence whose text or standard notice each document carries, if any.
+
+    ``templates`` is a folder of further licence texts, each named like ``EUPL-1.2.txt``.
+    """
+    known = standard_templates(spark)
+    if templates:
+        known = known.union(read_templates(spark, templates))
+    return scan_licenses(read_corpus(spark, source, "documents"), known)
 
 
 def encode_documents(spark: SparkSession, source: str, model: str | None = None) -> DataFrame:

@@ -1,41 +1,27 @@
 """Allowing or blocking addresses by rules, and where none fits by a logistic regression.
 
 The model sees hashed character n-grams of the host and of the path. MLlib fits it; applying it
-is a column expression, so filtering needs no shuffle and no Python.
+is a column expression, which needs no shuffle and no Python.
 """
 
-import string
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
 from math import log
-from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deckspark.llm.url_rules import Rule, lowered, with_fitting_rule
 from deckspark.plans.staging import evaluated_once
 
 GRAM_SIZES = (3, 4, 5)
-BUCKETS = 2**14
+BUCKETS = 2**16
 MOST_TRAINING_URLS = 100_000
 
 
-class Rule(NamedTuple):
-    """A ``verdict`` for a host and its subdomains, under a path prefix."""
-
-    verdict: str
-    host: str
-    path: str
-
-    @classmethod
-    def parse(cls, verdict: str, text: str) -> "Rule":
-        """The rule for a host followed by its path, such as ``example.org/en/``."""
-        host, slash, rest = text.partition("/")
-        return cls(verdict, host.lower(), slash + rest)
-
-
 @dataclass(frozen=True)
 class UrlModel:
     """The log odds of blocking: an ``intercept``, plus the ``weights`` of the n-grams' buckets."""
@@ -50,7 +36,7 @@ def host_and_path(url: Column) -> dict[str, Column]:
         F.coalesce(F.regexp_extract(url, r"://([^/?#]*)([^?#]*)", group), F.lit(""))
         for group in (1, 2)
     )
-    return {"host": F.translate(host, string.ascii_uppercase, string.ascii_lowercase), "path": path}
+    return {"host": lowered(host), "path": path}
 
 
 def _gram_hashes() -> Column:
@@ -103,35 +89,48 @@ def _block_probability(model: UrlModel) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 
 
-def _longest_rule(rules: Iterable[Rule]) -> Column:
-    fitting = []
-    for rule in sorted(rules, key=lambda r: (-len(r.host + r.path), r.verdict != "block", r)):
-        if rule.verdict not in ("allow", "block"):
-            raise ValueError(f"{rule} neither allows nor blocks")
-        within = F.concat(F.lit("."), "host").endswith(f".{rule.host}")
-        found = F.struct(
-            F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")
-        )
-        fitting.append(F.when(within & F.col("path").startswith(rule.path), found))
-    return F.coalesce(*fitting, F.lit(None).cast("struct<rule: string, verdict: string>"))
-
-
 def judge_urls(
-    pages: DataFrame, model: UrlModel, rules: Iterable[Rule] = (), threshold: float = 0.5
+    pages: DataFrame,
+    model: UrlModel,
+    rules: Iterable[Rule] | DataFrame = (),
+    threshold: float = 0.5,
 ) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``verdict`` and ``block_probability`` to each ``url``.
 
     The longest of the ``rules`` that fit decides, and of equally long ones a blocking one. Else
     the verdict is ``block`` if the probability exceeds ``threshold``, and ``allow`` if not. A
     null or schemeless address is judged by its empty host and path, and a long one by all of it.
-    Every row stays, and columns that have the added names are replaced.
+    Every row stays, columns that have the added names are replaced, and an empty table gives no
+    rows. Long lists of rules are best given as a table; see ``with_fitting_rule``.
     """
     added = ["host", "path", "rule", "verdict", "block_probability"]
     rows = pages.drop(*added).select(F.struct("*").alias("row"))
     rows = evaluated_once(rows, **host_and_path(F.col("row.url")))
-    rows = evaluated_once(
-        rows, fitting=_longest_rule(rules), block_probability=_block_probability(model)
-    )
+    rows = with_fitting_rule(rows, rules)
+    rows = evaluated_once(rows, block_probability=_block_probability(model))
     learned = F.when(F.col("block_probability") > threshold, "block").otherwise("allow")
     verdict = F.coalesce("fitting.verdict", learned).alias("verdict")
     return rows.select("row.*", "host", "path", "fitting.rule", verdict, "block_probability")
+
+
+def held_out_scores(labelled: DataFrame, folds: int = 5) -> DataFrame:
+    """The ``precision`` and ``recall`` of blocking at each ``threshold``, on unseen hosts.
+
+    The hosts of ``url, blocked`` are dealt into ``folds``, and each fold is judged by a model of
+    the others. Rows count as for ``train_url_model``; a share of nothing is null.
+    """
+    rows = labelled.select("url", "blocked").dropna(subset="blocked").distinct()
+    fold = F.pmod(F.xxhash64(host_and_path(F.col("url"))["host"]), folds)
+    parts = (
+        judge_urls(rows.where(fold == number), train_url_model(rows.where(fold != number)))
+        for number in range(folds)
+    )
+    thresholds = F.explode(F.lit([tenths / 10 for tenths in range(1, 10)]))
+    judged = reduce(DataFrame.union, parts).withColumn("threshold", thresholds)
+    blocks, unwanted = F.col("block_probability") > F.col("threshold"), F.col("blocked")
+    caught = F.count_if(blocks & unwanted)
+    return judged.groupBy("threshold").agg(
+        F.count("*").alias("n_urls"),
+        F.try_divide(caught, F.count_if(blocks)).alias("precision"),
+        F.try_divide(caught, F.count_if(unwanted)).alias("recall"),
+    )

@@ -20,7 +20,7 @@ settings = {"spark.sql.shuffle.partitions": "2", "spark.driver.memory": "4g"}
 spark = build_session("local[*]", settings)
 probe = spark.sparkContext.range(1).map(lambda _: importlib.util.find_spec("deckspark") is None)
 assert probe.first(), "the executors can import the package, so this would prove nothing"
-chosen = [job for name, job in jobs_in(jobs).items() if name != "filter_urls"]
+chosen = [job for name, job in jobs_in(jobs).items() if name != "url_model_scores"]
 with ThreadPoolExecutor(4) as pool:
     list(pool.map(lambda job: job(spark, folder).toArrow(), [corpus_pipeline.run, *chosen]))
 """

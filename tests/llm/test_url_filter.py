@@ -1,16 +1,23 @@
 """Rules and the learned filter. All addresses here are made up for the tests."""
 
+import math
 import random
+import re
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 
 from deckspark import cli
-from deckspark.llm import jobs
+from deckspark.llm import jobs, url_rules
 from deckspark.llm.corpus import TABLES
-from deckspark.llm.url_filter import Rule, UrlModel, judge_urls, train_url_model
+from deckspark.llm.url_filter import UrlModel, judge_urls, train_url_model
+from deckspark.llm.url_labels import starting_labels
+from deckspark.llm.url_rules import Rule
+from deckspark.plans import staging
 from deckspark.sources.tables import open_table
-from tests.llm.support import with_clashing
+from tests.llm.support import supplied, supplied_scales, with_clashing
 from tests.support import arrow_table, frame, rows_of
 
 LABELLED = "url string, blocked boolean"
@@ -32,6 +39,120 @@ def labelled(seed, count):
         yield url, in_host == "casino" or in_path == "pills"
 
 
+def plain_address(url):
+    found = re.search(r"://([^/?#]*)([^?#]*)", url or "")
+    return (found[1].encode().lower().decode(), found[2]) if found else ("", "")
+
+
+def plain_rule(url, rules):
+    host, path = plain_address(url)
+    fitting = [r for r in rules if f".{host}".endswith(f".{r.host}") and path.startswith(r.path)]
+    ranked = sorted(fitting, key=lambda r: (-len(r.host + r.path), r.verdict == "allow", r))
+    return (ranked[0].host + ranked[0].path, ranked[0].verdict) if ranked else (None, None)
+
+
+def murmur3(value):
+    """The signed 32-bit MurmurHash3 of eight bytes, with Spark's seed."""
+
+    def rotated(bits, by):
+        return (bits % 2**32 << by | bits % 2**32 >> 32 - by) % 2**32
+
+    state = 42
+    for block in value % 2**32, value >> 32:
+        mixed = rotated(block * 0xCC9E2D51, 15) * 0x1B873593
+        state = (rotated(state ^ mixed, 13) * 5 + 0xE6546B64) % 2**32
+    state ^= 8
+    for shift, factor in (16, 0x85EBCA6B), (13, 0xC2B2AE35), (16, 1):
+        state = (state ^ state >> shift) * factor % 2**32
+    return state - 2**32 * (state >> 31)
+
+
+def plain_probability(url, model):
+    buckets = set()
+    for part, text in zip(("host", "path"), plain_address(url)):
+        marked, seed = f"^{text}$", xxhash.xxh64_intdigest(part.encode(), 42)
+        for size in 3, 4, 5:
+            grams = (marked[at : at + size].encode() for at in range(len(marked) - size + 1))
+            hashes = (murmur3(xxhash.xxh64_intdigest(gram, seed)) for gram in grams)
+            buckets.update(value % len(model.weights) for value in hashes)
+    return 1 / (1 + math.exp(-model.intercept - sum(model.weights[at] for at in buckets)))
+
+
+@pytest.fixture(scope="module")
+def starting_model(spark):
+    return train_url_model(starting_labels(spark))
+
+
+def test_probabilities_are_those_of_a_plain_scorer(spark, starting_model):
+    urls = [url for url, _ in labelled(2, 50)] + [None, "", "x://É🎲.Example/🎲\na", "://a"]
+    judged = judge_urls(frame(spark, "url string", zip(urls)), starting_model)
+    expected = {url: plain_probability(url, starting_model) for url in urls}
+    assert dict(list(rows_of(judged, "url", "block_probability"))) == pytest.approx(expected)
+
+
+def test_starting_labels_carry_over_to_hosts_that_were_held_out(spark, tmp_path):
+    scores = jobs.url_model_scores(spark, str(tmp_path)).sort("threshold").collect()
+    assert {row.n_urls for row in scores} == {starting_labels(spark).count()}
+    assert [row.recall for row in scores] == sorted((row.recall for row in scores), reverse=True)
+    assert scores[4].threshold == 0.5 and scores[4].precision >= 0.8 and scores[4].recall >= 0.6
+
+
+@supplied_scales
+def test_supplied_pages_are_judged_by_rule_or_else_by_model(
+    spark, data_folders, starting_model, scale
+):
+    rules, expected = [*RULES[:3], Rule("allow", "org", "/fr/")], Counter()
+    for page in supplied(data_folders[scale], "pages"):
+        rule, verdict = plain_rule(page["url"], rules)
+        learned = ("allow", "block")[plain_probability(page["url"], starting_model) > 0.5]
+        expected[page["page_id"], *plain_address(page["url"]), rule, verdict or learned] += 1
+    judged = jobs.example_url_policy(spark, data_folders[scale])
+    assert rows_of(judged.drop("block_probability")) == expected
+
+
+@pytest.mark.parametrize("count, broadcast_bytes", [(40, 0), (150, 0), (150, 2**25)])
+def test_inline_and_joined_rules_equal_a_full_search(spark, monkeypatch, count, broadcast_bytes):
+    monkeypatch.setattr(staging, "LARGEST_BROADCAST_BYTES", broadcast_bytes)
+    draw = random.Random(count)
+
+    def address(size):
+        labels = draw.choices(["a", "b", "ab", "é", ""], k=draw.randint(1, size))
+        return ".".join(labels), "".join(["/", *draw.choices("/a🎲", k=5)][: draw.randint(0, size)])
+
+    rules = [Rule(draw.choice(url_rules.VERDICTS), *address(3)) for _ in range(count)]
+    urls = ["://" + "".join(address(5)) for _ in range(400)] + [None, f"://{'a.' * 50_000}b/a"]
+    pages = with_clashing(frame(spark, "url string", zip(urls)))
+    found = rows_of(judge_urls(pages, UrlModel((0.0,), -1.0), rules), "url", "rule", "verdict")
+    decided = ((url, *plain_rule(url, rules)) for url in urls)
+    assert found == Counter((url, rule, verdict or "allow") for url, rule, verdict in decided)
+
+
+def test_two_hundred_thousand_rules_work_as_a_table_though_one_host_has_half(spark):
+    host = "if(id % 2 = 0, 'forum.example', concat('site', id, '.example'))"
+    path = "if(id % 2 = 0, concat('/user/', id, '/'), NULL)"
+    rules = spark.range(200_000).selectExpr("'block' verdict", f"{host} host", f"{path} path")
+    url = f"concat('http://www.', {host}, '/user/', id, '/posts') url"
+    pages = spark.range(150_000, 250_000).selectExpr("id", url)
+    judged = judge_urls(pages, UrlModel((0.0,), -1.0), rules)
+    expected = f"if(id < 200000, concat_ws('', {host}, {path}), NULL)"
+    assert rows_of(judged.selectExpr(f"rule <=> {expected}", "verdict")) == {
+        (True, "block"): 50_000,
+        (True, "allow"): 50_000,
+    }
+
+
+def test_rule_lists_are_read_from_files_and_a_bad_verdict_is_refused(spark, tmp_path):
+    lines = ["# remark", "", "A.example/En/ # why", "0.0.0.0 b.example c.example", "10.0.0.1 # ip"]
+    (tmp_path / "list.txt").write_text("\n".join(lines))
+    rules = url_rules.read_rule_list(spark, str(tmp_path), "maybe")
+    expected = {("a.example", "/En/"), ("b.example", ""), ("c.example", ""), ("10.0.0.1", "")}
+    assert set(rows_of(rules, "host", "path")) == expected
+    pages = frame(spark, "url string", [("http://b.example/",)])
+    with pytest.raises(Exception, match="neither allows nor blocks"):
+        judge_urls(pages, UrlModel((0.0,), -1.0), rules)
+    assert judge_urls(pages, UrlModel((0.0,), -1.0), rules.limit(0)).first().rule is None
+
+
 def test_model_learns_hosts_and_paths_apart_from_a_bounded_sample(spark):
     rows = [*labelled(0, 2000), (None, True), ("https://a.example/", None)]
     model = train_url_model(with_clashing(frame(spark, LABELLED, rows)), most_urls=800)
@@ -71,7 +192,8 @@ def test_command_line_takes_rules_and_a_table_of_labels(spark, tmp_path):
     pages = [(1, "http://a.example/en/1", ""), (2, "http://a.example/de/2", "")]
     for name, rows in ("pages", pages), ("url_labels", []):
         pq.write_table(arrow_table(TABLES[name], rows), tmp_path / f"{name}.parquet")
-    rules = ["--block", "example/", "--allow", "A.example/en/"]
+    (tmp_path / "list.txt").write_text("example/\n")
+    rules = ["--block-lists", str(tmp_path / "list.txt"), "--allow", "A.example/en/"]
     cli.main(["filter_urls", str(tmp_path), str(tmp_path), *rules], cli.jobs_in(jobs))
     judged = open_table(spark, str(tmp_path / "results" / "filter_urls")).read()
     assert set(rows_of(judged, "page_id", "verdict")) == {(1, "allow"), (2, "block")}
