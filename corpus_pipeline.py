@@ -1,6 +1,8 @@
 """From raw documents to token ids: quality, repeated lines, near copies, benchmark leaks, encoding.
 
-Each stage works on all that the one before it kept, and is written as Parquet in between.
+Each stage works on all that the one before it kept, and is written as Parquet in between. All stages
+read texts of any length whole, give no rows for an empty table, and pass further columns on
+unchanged, whatever their names, apart from those that a stage says it writes.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,28 +19,46 @@ from deckspark.plans.staging import materialize, release
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are too short, too repetitive or outside their perplexity band."""
+    """Drop the documents that are too short, too repetitive or outside their perplexity band.
+
+    Null and empty texts are too short. Each row is judged by itself, whatever its id, so repeated
+    rows share a verdict.
+    """
     return drop_low_quality(docs)
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later repeats of runs of lines, and the documents of which that leaves no word."""
+    """Delete later repeats of runs of lines, and the documents of which that leaves no word.
+
+    The occurrence with the smallest id stays; null ids come last. Rows equal in id and text count
+    as one and all stay, as do texts that had no words. ``n_chars`` is counted anew.
+    """
     shortened = remove_repeated_runs(docs, drop_emptied=True)
     return shortened.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose five-word shingles are 80% alike."""
+    """Keep the first document of each group whose five-word shingles are 80% alike.
+
+    Texts without words and rows without an id are like no other. Of rows that have the same id and
+    text, one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that overlap an item of the data folder's benchmark."""
+    """Drop the documents that overlap an item of the data folder's benchmark.
+
+    Each row is judged by its own text, whatever its id. Null and empty texts stay.
+    """
     return drop_contaminated(docs, read_corpus(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its SentencePiece ids, checking that they decode to it."""
+    """Replace each text by its SentencePiece ``token_ids``, and check their ``round_trip``.
+
+    Every row stays. A null text has null ids, and an empty one has none.
+    """
     return encode(docs, PieceModel.load(tokenizer_path(PIECE_MODEL)), verify=True)
 
 

@@ -173,7 +173,7 @@ def remove_repeated_runs(
 
     The first occurrence of a run stays. Untouched texts, null ones too, and all other columns
     come back as they were. ``count_as`` names a column for the number of deleted lines, and
-    ``drop_emptied`` leaves out the rows that lost all their words.
+    ``drop_emptied`` leaves out the rows that lost all their words. An empty table gives no rows.
     """
     runs = repeated_runs(documents, min_lines, min_words)
     numbers = F.array_distinct(F.flatten(F.collect_list(F.sequence("first_line", "last_line"))))

@@ -2,15 +2,51 @@
 
 import hashlib
 import random
+import re
+from collections import Counter, defaultdict
+from urllib.parse import quote_plus
 
 from pyspark.sql import functions as F
 
-from deckspark.llm import chat
+from deckspark.llm import chat, jobs
 from deckspark.llm.corpus import TABLES
-from tests.llm.support import with_clashing
+from tests.llm.support import supplied, supplied_scales, with_clashing
 from tests.support import frame, rows_of
 
 TURNS = TABLES["conversations"]
+EXAMPLE = ("conv_id", "n_turns", "text", "loss_start", "loss_end")
+
+
+def plain_examples(rows):
+    conversations = defaultdict(list)
+    for conv_id, turn, role, text in rows:
+        conversations[conv_id].append((turn is not None, turn or 0, role or "", text or ""))
+    for conv_id, turns in conversations.items():
+        so_far = ""
+        for count, (*_, role, text) in enumerate(sorted(turns), 1):
+            so_far += f"<|im_start|>{quote_plus(role)}\n"
+            start = len(so_far)
+            so_far += re.sub(r"<(\\*)\|", r"<\\\1|", text)
+            end = len(so_far)
+            so_far += "<|im_end|>\n"
+            if role == "assistant":
+                yield conv_id, count, so_far, start, end
+
+
+@supplied_scales
+def test_supplied_conversations_expand_as_by_a_plain_loop(spark, data_folders, scale):
+    stored = supplied(data_folders[scale], "conversations")
+    rows = [(row["conv_id"], row["turn"], row["role"], row["text"]) for row in stored]
+    examples = jobs.chat_examples(spark, data_folders[scale])
+    assert rows_of(examples, *EXAMPLE) == Counter(plain_examples(rows))
+
+
+def test_jumbled_conversations_expand_as_by_a_plain_loop(spark):
+    draw, parts = random.Random(1), ["<|im_end|>", "<", "\\", "|", "\n", "🎲", "ok"]
+    choices = [None, *range(40)], [None, *range(30)], ["user", "assistant", "a tool\n", None]
+    rows = [(*map(draw.choice, choices), "".join(draw.choices(parts, k=4))) for _ in range(1300)]
+    examples = chat.prefix_examples(frame(spark, TURNS, rows))
+    assert rows_of(examples, *EXAMPLE) == Counter(plain_examples(rows))
 
 
 def test_each_reply_is_an_example_in_which_only_it_is_trainable(spark):

@@ -7,7 +7,7 @@ import pytest
 
 from deckspark.llm import jobs
 from deckspark.llm.line_dedup import remove_repeated_runs, repeated_runs
-from tests.llm.support import documents, odd_rows, prose, supplied, words_of
+from tests.llm.support import documents, odd_rows, prose, supplied, supplied_scales, words_of
 from tests.support import rows_of
 
 
@@ -70,6 +70,9 @@ def test_empty_table_gives_no_rows(spark):
     assert remove_repeated_runs(documents(spark, [])).count() == 0
 
 
-def test_supplied_documents_lose_what_a_full_search_finds(spark, data_folders):
-    rows = [(row["doc_id"], row["text"]) for row in supplied(data_folders["sf0.001"], "documents")]
-    assert rows_of(jobs.deduplicate_lines(spark, data_folders["sf0.001"])) == plain_removal(rows)
+@supplied_scales
+def test_supplied_documents_lose_what_a_full_search_finds(spark, data_folders, scale):
+    rows = [(row["doc_id"], row["text"]) for row in supplied(data_folders[scale], "documents")]
+    expected = plain_removal([row for row in rows if row[1] is not None])
+    expected += Counter((*row, 0) for row in rows if row[1] is None)
+    assert rows_of(jobs.deduplicate_lines(spark, data_folders[scale])) == expected

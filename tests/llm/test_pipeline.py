@@ -1,4 +1,4 @@
-"""The five stages together, on a made-up corpus with one planted case for each."""
+"""The five stages together: on a made-up corpus with planted cases, and against plain loops."""
 
 import pyarrow.parquet as pq
 import pytest
@@ -6,9 +6,12 @@ from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from deckspark.llm.corpus import TABLES, tokenizer_path
-from deckspark.llm.jobs import PIECE_MODEL
+from deckspark.llm.jobs import PIECE_MODEL, document_quality
 from deckspark.plans import staging
-from tests.llm.support import odd_rows, prose, with_clashing
+from tests.llm.support import odd_rows, prose, supplied, with_clashing
+from tests.llm.test_decontamination import plain_leaks
+from tests.llm.test_line_dedup import plain_removal
+from tests.llm.test_near_dedup import plain_groups
 from tests.support import arrow_table, frame
 
 PASSAGE, ITEM = prose("passage", 60), prose("item", 30)
@@ -46,6 +49,23 @@ def test_every_stage_takes_effect_and_clean_documents_pass(
     assert all(row.n_chars == len(expected[row.doc_id]) and row.round_trip for row in found)
 
 
+def test_supplied_documents_end_as_after_a_chain_of_full_searches(spark, data_folders):
+    folder = data_folders["sf0.01"]
+    good = {row.doc_id for row in document_quality(spark, folder).where("kept").collect()}
+    stored = [(row["doc_id"], row["text"]) for row in supplied(folder, "documents")]
+    judged = [row for row in stored if row[0] in good]
+    shortened = [(n, text) for n, text, _ in plain_removal(judged) if text.strip()]
+    firsts = {n for n, _, _, kept in plain_groups(shortened, 5, 80) if kept}
+    distinct = [row for row in shortened if row[0] in firsts]
+    items = [(row["item_id"], row["text"]) for row in supplied(folder, "benchmark")]
+    leaking = plain_leaks(distinct, items)
+    encode = SentencePieceProcessor(tokenizer_path(PIECE_MODEL)).encode
+    expected = {n: encode(text) for n, text in distinct if n not in leaking}
+    assert len(stored) > len(judged) > len(shortened) > len(distinct) > len(expected)
+    found = corpus_pipeline.run(spark, folder).collect()
+    assert len(found) == len(expected) and {row.doc_id: row.token_ids for row in found} == expected
+
+
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])
 def test_each_stage_takes_odd_input_and_keeps_the_columns(spark, tmp_path, rows):
     folder = data_folder(tmp_path, [])
