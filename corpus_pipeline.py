@@ -1,7 +1,7 @@
 """From raw documents to token ids: quality, repeated lines, near copies, benchmark leaks, encoding.
 
-Each stage works on all that the one before it kept, and is written as Parquet in between. All stages
-read texts of any length whole, give no rows for an empty table, and pass further columns on
+Each stage works on all that the one before it kept, and is written as Parquet in between. All
+stages read texts of any length whole, give no rows for an empty table, and pass further columns on
 unchanged, whatever their names, apart from those that a stage says it writes.
 """
 

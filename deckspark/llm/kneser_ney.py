@@ -18,10 +18,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import AtomicType, StructType
 
 from deckspark.llm.packing import pack, pack_ascending, unpack, unpack_ascending
 from deckspark.llm.words import SLICE_ROWS, Words, offsets_of, run_starts, slices, sums_between
@@ -55,7 +55,10 @@ _CONTINUATIONS, _TOTAL, _FOLLOWERS, _TALLIES = 0, 1, 2, 7
 _TALLY_NAMES = ("continuations", "total", *(f"followers_{count}" for count in range(1, 6)))
 _TABLES = ("pairs", "rare_words")
 _ARRAYS = ("words", "common_hashes", "rare_sums", "frequent_hashes", "frequent_counts")
-_TEXT_HASH = "_text_hash"
+_ROW_HASH = "_row_hash"
+_RARE_PAIRS = (
+    f"{_ROW_HASH} long, first boolean, word long, other long, leads boolean, both_rare boolean"
+)
 
 
 @dataclass(frozen=True)
@@ -174,13 +177,34 @@ class _Pairs:
         """A one-to-one scramble of the two ids of each pair that isn't rare."""
         return (self.ids_before << ID_BITS | self.ids)[~self.rare] * _SCRAMBLE & (2**_PAIR_BITS - 1)
 
-    def rare_rows(self) -> dict[str, np.ndarray]:
+    def rare_rows(self, row_hashes: pa.Array) -> pa.RecordBatch:
         """Each rare pair by its last rare ``word``, and whether that ``leads`` the ``other``."""
-        hashes = self.words.hashes.view(np.int64)
+        hashes, text = self.words.hashes.view(np.int64), self.words.text[self.rare]
         before, word = self._before(hashes, START)[self.rare], hashes[self.rare]
         leads = self.ids[self.rare] != _RARE
-        filed, other = np.where(leads, before, word), np.where(leads, word, before)
-        return {"word": filed, "other": other, "leads": leads}
+        return pa.record_batch(
+            {
+                _ROW_HASH: row_hashes.take(text),
+                "first": np.diff(text, prepend=-1) > 0,
+                "word": np.where(leads, before, word),
+                "other": np.where(leads, word, before),
+                "leads": leads,
+                "both_rare": (self.ids == self.ids_before)[self.rare],
+            }
+        )
+
+
+def _to_bytes(rows: pa.RecordBatch) -> bytes:
+    sink = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, rows.schema, options=options) as stream:
+        stream.write_batch(rows)
+    return sink.getvalue().to_pybytes()
+
+
+def _from_bytes(packed: pa.Scalar) -> pa.RecordBatch:
+    options = pa.ipc.IpcReadOptions(use_threads=False)
+    return pa.ipc.open_stream(packed.as_py(), options=options).read_next_batch()
 
 
 def _words_of(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -243,47 +267,85 @@ def _common_words(texts: DataFrame, most: int) -> tuple[np.ndarray, int]:
 
 
 def _count_pairs(texts: DataFrame, shards: int, common, least_count: int) -> DataFrame:
-    def pairs_of(batch):
-        words = Words(batch["text"])
-        return pa.record_batch({"words": words.counts}), _Pairs(words, common.value).common_hashes()
+    """The counted shards, and under negative shard numbers all ``rare`` pairs, packed.
+
+    The rare pairs just ride along, so that one reading of the texts gives both kinds.
+    """
 
     def count(batches):
+        rare = []
+
+        def pairs_of(batch):
+            pairs = _Pairs(Words(batch["text"]), common.value)
+            if pairs.rare.any():
+                rare.append(_to_bytes(pairs.rare_rows(batch[_ROW_HASH])))
+            return pa.record_batch({"words": pairs.words.counts}), pairs.common_hashes()
+
         for _, chunk in _chunks(map(pairs_of, slices(batches))):
             hashes, counts = np.unique(chunk, return_counts=True)
             shard, offsets = _by_shard(hashes, shards)
-            packed = {"hashes": pack_ascending(hashes, offsets), "counts": pack(counts, offsets)}
-            yield pa.record_batch({"shard": shard, **packed})
+            offsets = np.pad(offsets, (0, len(rare)), "edge")
+            riding = np.full(len(rare), -1 - TaskContext.get().partitionId())
+            yield pa.record_batch(
+                {
+                    "shard": np.append(shard, riding),
+                    "hashes": pack_ascending(hashes, offsets),
+                    "counts": pack(counts, offsets),
+                    "rare": pa.array([None] * len(shard) + rare, pa.binary()),
+                }
+            )
+            rare.clear()
 
-    def merge(partial: pa.Table) -> pa.Table:
-        hashes, _ = unpack_ascending(partial["hashes"].combine_chunks())
-        counts, _ = unpack(partial["counts"].combine_chunks())
+    def merged(partial: pa.RecordBatch) -> pa.RecordBatch:
+        hashes, counts = unpack_ascending(partial["hashes"])[0], unpack(partial["counts"])[0]
         order = np.argsort(hashes, kind="stable")
         firsts = run_starts(hashes[order])
         hashes, counts = hashes[order[firsts]], np.add.reduceat(counts[order], firsts)
         again = counts >= least_count
         repeated, single = np.array([0, again.sum()]), np.array([0, (~again).sum()])
-        return pa.table(
+        return pa.record_batch(
             {
                 "shard": partial["shard"][:1],
                 "hashes": pack_ascending(hashes[again], repeated),
                 "counts": pack(counts[again], repeated),
+                "rare": pa.nulls(1, pa.binary()),
                 "once": pack_ascending(hashes[~again], single),
             }
         )
 
-    schema = "shard long, hashes binary, counts binary"
+    def merge(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if key[0].as_py() >= 0:
+            yield merged(pa.concat_batches(list(batches)))
+        else:
+            for batch in batches:
+                yield batch.append_column("once", pa.nulls(len(batch), pa.binary()))
+
+    schema = "shard long, hashes binary, counts binary, rare binary"
     partial = texts.mapInArrow(count, schema)
     return partial.groupBy("shard").applyInArrow(merge, f"{schema}, once binary")
 
 
-def _count_rare_pairs(texts: DataFrame, common) -> DataFrame:
-    def occurrences(batches):
+def _unpacked(rare: DataFrame) -> DataFrame:
+    """The ``_RARE_PAIRS`` that ``_count_pairs`` packed."""
+
+    def rows(batches):
+        return (_from_bytes(packed) for batch in batches for packed in batch["rare"])
+
+    return rare.mapInArrow(rows, _RARE_PAIRS)
+
+
+def _rare_pairs_of(texts: DataFrame, shared) -> DataFrame:
+    """The ``_RARE_PAIRS`` of any texts."""
+
+    def rows(batches):
         for batch in slices(batches):
-            pairs = _Pairs(Words(batch["text"]), common.value)
-            both_rare = (pairs.ids == pairs.ids_before)[pairs.rare]
-            yield pa.record_batch(pairs.rare_rows() | {"both_rare": both_rare})
+            yield _Pairs(Words(batch["text"]), shared.value["common"]).rare_rows(batch[_ROW_HASH])
+
+    return texts.select(_ROW_HASH, "text").mapInArrow(rows, _RARE_PAIRS)
 
-    found = texts.mapInArrow(occurrences, "word long, other long, leads boolean, both_rare boolean")
+
+def _count_rare_pairs(rare_pairs: DataFrame) -> DataFrame:
+    found = rare_pairs.drop(_ROW_HASH, "first")
     # Nearly all are distinct, so counting them before the shuffle would save nothing.
     return found.repartition("word").groupBy(found.columns).agg(F.count("*").alias("n"))
 
@@ -372,43 +434,62 @@ def _pairs_above(pairs: DataFrame, count: float) -> tuple[np.ndarray, np.ndarray
     return found["hash"].to_numpy(), found["n"].to_numpy()
 
 
-def count_model(
-    documents: DataFrame,
-    frequent_pairs: int = FREQUENT_PAIRS,
-    common_words: int = COMMON_WORDS,
-    single_pairs: bool = True,
-) -> PairModel:
-    """Count every word pair of every ``text``. Null and blank texts add nothing.
+def _with_row_hash(documents: DataFrame) -> DataFrame:
+    """Hashed with their ids, the copies of a text have different keys and don't meet in a task."""
+    plain = (documents[f.name] for f in documents.schema if isinstance(f.dataType, AtomicType))
+    return documents.withColumn(_ROW_HASH, F.xxhash64(*plain))
 
-    A pair is frequent if it makes up more than one ``frequent_pairs``-th of the corpus, so there
-    are fewer of those than that. The number decides where a pair is scored, never its score.
-    Nor does any score depend on ``common_words``, the most words whose tallies are broadcast.
-    A model that will only score these very texts needs no ``single_pairs``, and is far smaller.
-    """
+
+def _count(
+    documents: DataFrame, frequent_pairs: int, common_words: int, single_pairs: bool
+) -> tuple[PairModel, DataFrame]:
+    """``count_model``, and a table of the texts' rare pairs, packed."""
     if not 1 <= common_words <= 2**ID_BITS:
         raise ValueError(f"common_words must be from 1 to {2**ID_BITS}")
-    spark, texts = documents.sparkSession, documents.select("text")
+    spark, texts = documents.sparkSession, documents.select(_ROW_HASH, "text")
     least_count = 1 if single_pairs else 2
     with small_footprint(spark):
-        common, total = _common_words(texts, common_words)
+        common, total = _common_words(texts.select("text"), common_words)
         shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // WORDS_PER_SHARD)
         shared = spark.sparkContext.broadcast(tuple(_Common.of(common)))
         counted = materialize(_count_pairs(texts, shards, shared, least_count))
-        words = _tally_words(counted, len(common))
-        pairs = materialize(counted.drop("once"))
+        shared.destroy()
+        is_shard = F.col("shard") >= 0
+        words = _tally_words(counted.where(is_shard), len(common))
+        pairs = materialize(counted.where(is_shard).drop("once", "rare"))
+        packed = materialize(counted.where(~is_shard).select("rare"))
         release(counted)
 
-        counted = materialize(_count_rare_pairs(texts, shared))
+        counted = materialize(_count_rare_pairs(_unpacked(packed)))
         tallies = materialize(_tally_rare_pairs(counted))
         beside = tallies.where(~F.col("rare")).toArrow()
         words[:, np.searchsorted(common, beside["word"].to_numpy())] += _tallies_of(beside)
         rare = tallies.where("rare").drop("rare")
         rare_words = materialize(rare.join(_filed_pairs(counted, least_count), "word", "left"))
         release(counted, tallies)
-        shared.destroy()
         sums = _sum_tallies(rare_words)
         frequent = _pairs_above(pairs, (words[_TOTAL].sum() + sums[_TOTAL]) / frequent_pairs)
-    return PairModel(pairs, rare_words, shards, single_pairs, words, common, sums, *frequent)
+    model = PairModel(pairs, rare_words, shards, single_pairs, words, common, sums, *frequent)
+    return model, packed
+
+
+def count_model(
+    documents: DataFrame,
+    frequent_pairs: int = FREQUENT_PAIRS,
+    common_words: int = COMMON_WORDS,
+    single_pairs: bool = True,
+) -> PairModel:
+    """Count every word pair of every ``text``. Null and blank texts add nothing.
+
+    A pair is frequent if it makes up more than one ``frequent_pairs``-th of the corpus, so there
+    are fewer of those than that. The number decides where a pair is scored, never its score.
+    Nor does any score depend on ``common_words``, the most words whose tallies are broadcast.
+    A model that will only score these very texts needs no ``single_pairs``, and is far smaller.
+    """
+    texts = _with_row_hash(documents.select("text"))
+    model, packed = _count(texts, frequent_pairs, common_words, single_pairs)
+    release(packed)
+    return model
 
 
 def _estimates(model: PairModel, counted: bool) -> dict:
@@ -464,8 +545,8 @@ def _pair_costs(ends: dict, counts: np.ndarray, estimates: dict) -> np.ndarray:
     return _units(np.where(total > 0, mixed, alone))
 
 
-def _score_by_rare_word(documents: DataFrame, rare_words: DataFrame, shared) -> DataFrame:
-    """Sum, per distinct text, the costs that follow from the word a rare pair is filed under.
+def _score_by_rare_word(rare_pairs: DataFrame, rare_words: DataFrame, shared) -> DataFrame:
+    """Sum, per distinct row, the costs that follow from the word a rare pair is filed under.
 
     A pair of two rare words keeps a row of its own, without a cost, to look up its first ``word``.
     """
@@ -474,7 +555,7 @@ def _score_by_rare_word(documents: DataFrame, rare_words: DataFrame, shared) ->
         for batch in slices(batches):
             pairs = _Pairs(Words(batch["text"]), shared.value["common"])
             text = pairs.words.text[pairs.rare]
-            own = {_TEXT_HASH: batch[_TEXT_HASH].take(text), "first": np.diff(text, prepend=-1) > 0}
+            own = {_ROW_HASH: batch[_ROW_HASH].take(text), "first": np.diff(text, prepend=-1) > 0}
             yield pa.record_batch(own | pairs.rare_rows())
 
     def score(batches):
@@ -488,7 +569,7 @@ def _score_by_rare_word(documents: DataFrame, rare_words: DataFrame, shared) ->
                 for name, is_filed in (("before", leads), ("word", ~leads))
             }
             counts, done = batch["n"].fill_null(0).to_numpy(), ids != _RARE
-            own = {name: batch[name] for name in (_TEXT_HASH, "first")}
+            own = {name: batch[name] for name in (_ROW_HASH, "first")}
             own["cost"] = np.zeros(len(batch), np.int64)
             known = {name: values[done] for name, values in ends.items()}
             own["cost"][done] = _pair_costs(known, counts[done], estimates)
@@ -497,15 +578,16 @@ def _score_by_rare_word(documents: DataFrame, rare_words: DataFrame, shared) ->
                 own[name] = pa.array(values, mask=done)
             yield pa.record_batch(own)
 
-    keys, left = f"{_TEXT_HASH} long, first boolean", ("word", "n", "continuations")
-    texts = documents.select(_TEXT_HASH, "text")
-    rows = texts.mapInArrow(occurrences, f"{keys}, word long, other long, leads boolean")
+    keys, left = f"{_ROW_HASH} long, first boolean", ("word", "n", "continuations")
     repeated = F.when(F.col("leads"), F.col("as_first")).otherwise(F.col("as_last"))
     count = F.try_element_at(repeated, F.col("other"))
-    rows = attach(rows, rare_words, ["word"]).withColumn("n", count)
+    # Without a shuffle between the two Python steps, each task would start a second worker, and
+    # that worker's memory would stay taken for the rest of the application.
+    joined = attach(rare_pairs.drop("both_rare"), rare_words.hint("merge"), ["word"])
+    rows = joined.withColumn("n", count)
     schema = f"{keys}, cost long, word_cost long, word long, n long, continuations long"
     scored = rows.drop("word", "as_first", "as_last").mapInArrow(score, schema)
-    return scored.groupBy(_TEXT_HASH, *left).agg(
+    return scored.groupBy(_ROW_HASH, *left).agg(
         *(F.sum(name).alias(name) for name in ("cost", "word_cost")),
         F.count_if("first").alias("copies"),
         F.count("*").alias("times"),
@@ -519,15 +601,15 @@ def _rare_costs(begun: DataFrame, rare_words: DataFrame, shared) -> DataFrame:
         for batch in batches:
             ends = _per_word(_tallies_of(batch), shared.value)
             costs = _pair_costs(ends, batch["n"].to_numpy(), shared.value)
-            own = {_TEXT_HASH: batch[_TEXT_HASH], "cost": costs * batch["times"].to_numpy()}
+            own = {_ROW_HASH: batch[_ROW_HASH], "cost": costs * batch["times"].to_numpy()}
             yield pa.record_batch(own)
 
     contexts = rare_words.select("word", *_TALLY_NAMES[_TOTAL:])
     waiting = begun.where(F.col("word").isNotNull()).drop("cost", "word_cost", "copies")
-    rest = attach(waiting, contexts, ["word"]).mapInArrow(score, f"{_TEXT_HASH} long, cost long")
-    # Copies of a text cost the same, and each has one first rare pair.
+    rest = attach(waiting, contexts, ["word"]).mapInArrow(score, f"{_ROW_HASH} long, cost long")
+    # Repeats of a row cost the same, and each has one first rare pair.
     each = (F.expr(f"sum({n}) div sum(copies) AS rare_{n}") for n in ("cost", "word_cost"))
-    return begun.unionByName(rest, allowMissingColumns=True).groupBy(_TEXT_HASH).agg(*each)
+    return begun.unionByName(rest, allowMissingColumns=True).groupBy(_ROW_HASH).agg(*each)
 
 
 def _requests(documents: DataFrame, shards: int, shared, measure: Callable) -> DataFrame:
@@ -566,9 +648,6 @@ def _requests(documents: DataFrame, shards: int, shared, measure: Callable) -> D
     def request(batches):
         chunks = starmap(score_frequent, _chunks(map(pairs_of, slices(batches))))
         for number, (texts, postings) in enumerate(chunks):
-            sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, texts.schema) as stream:
-                stream.write_batch(texts)
             shard, offsets = _by_shard(postings >> _TEXT_BITS, shards)
             task, seal = TaskContext.get().partitionId(), zlib.crc32(texts["word_cost"].to_numpy())
             yield pa.record_batch(
@@ -577,7 +656,7 @@ def _requests(documents: DataFrame, shards: int, shared, measure: Callable) -> D
                     "chunk": np.full(len(offsets), task << 32 | number),
                     "balance": np.append(np.diff(offsets), -len(postings)) * (seal | 1),
                     "hashes": pack_ascending(postings, np.append(offsets, len(postings))),
-                    "texts": pa.array([None] * len(shard) + [sink.getvalue().to_pybytes()]),
+                    "texts": pa.array([None] * len(shard) + [_to_bytes(texts)]),
                 }
             )
 
@@ -626,7 +705,7 @@ def _add_replies(replies: pa.Table) -> pa.Table:
     listed = replies["texts"].drop_null()
     if len(listed) != 1 or replies["balance"].to_numpy().sum():
         raise RuntimeError("the replies for a chunk stem from different attempts of its task")
-    texts = pa.ipc.open_stream(listed[0].as_py()).read_all()
+    texts = pa.table(_from_bytes(listed[0]))
     cost = texts["cost"].to_numpy().copy()
     scored, _ = unpack_ascending(replies["scored"].combine_chunks())
     np.add.at(cost, scored, unpack(replies["costs"].combine_chunks())[0])
@@ -638,6 +717,46 @@ def _perplexity(cost: str) -> Column:
     return F.exp(F.try_divide(units / _UNITS_PER_NAT, "n_words"))
 
 
+def _shared(model: PairModel, counted: bool) -> Broadcast:
+    frequent = (model.frequent_hashes, model.frequent_counts)
+    known = {"common": tuple(_Common.of(model.common_hashes)), "frequent": frequent}
+    return model.pairs.sparkSession.sparkContext.broadcast(_estimates(model, counted) | known)
+
+
+def _score_rare(rare_pairs: DataFrame, model: PairModel, shared: Broadcast) -> DataFrame:
+    with small_footprint(rare_pairs.sparkSession):
+        begun = materialize(_score_by_rare_word(rare_pairs, model.rare_words, shared))
+        costs = materialize(_rare_costs(begun, model.rare_words, shared))
+    release(begun)
+    return costs
+
+
+def _score_common(
+    documents: DataFrame,
+    model: PairModel,
+    shared: Broadcast,
+    measure: Callable[[Words], dict],
+    measures: Iterable[str],
+) -> DataFrame:
+    spark, schema = documents.sparkSession, StructType(list(documents.drop("text").schema))
+    for name in (*measures, "n_words", "word_cost", "cost"):
+        schema.add(name, "long")
+    replies = _replies(_requests(documents, model.shards, shared, measure), model.pairs, shared)
+    with small_footprint(spark), unless_set(spark, _FULL_RETRY):
+        return materialize(replies.groupBy("chunk").applyInArrow(_add_replies, schema))
+
+
+def _added_up(common: DataFrame, rare: DataFrame, shared: Broadcast) -> DataFrame:
+    """The perplexities that follow from the costs of both kinds of pairs. Frees its arguments."""
+    both = attach(common, rare, [_ROW_HASH]).withColumns(
+        {"perplexity": _perplexity("cost"), "word_perplexity": _perplexity("word_cost")}
+    )
+    scores = materialize(both.drop("cost", "word_cost", *rare.columns))
+    release(common, rare)
+    shared.destroy()
+    return scores
+
+
 def perplexities(
     documents: DataFrame,
     model: PairModel,
@@ -655,24 +774,27 @@ def perplexities(
     """
     if not (counted or model.single_pairs):
         raise ValueError("a model without its single pairs can only score the counted texts")
-    frequent = (model.frequent_hashes, model.frequent_counts)
-    known = {"common": tuple(_Common.of(model.common_hashes)), "frequent": frequent}
-    spark = documents.sparkSession
-    shared = spark.sparkContext.broadcast(_estimates(model, counted) | known)
-    documents = documents.withColumn(_TEXT_HASH, F.xxhash64("text"))
-    schema = StructType(list(documents.drop("text").schema))
-    for name in (*measures, "n_words", "word_cost", "cost"):
-        schema.add(name, "long")
-    requests = _requests(documents, model.shards, shared, measure)
-    replies = _replies(requests, model.pairs, shared)
-    with small_footprint(spark), unless_set(spark, _FULL_RETRY):
-        common = materialize(replies.groupBy("chunk").applyInArrow(_add_replies, schema))
-        begun = materialize(_score_by_rare_word(documents, model.rare_words, shared))
-        rare = _rare_costs(begun, model.rare_words, shared)
-        both = common.join(rare, _TEXT_HASH, "left").withColumns(
-            {"perplexity": _perplexity("cost"), "word_perplexity": _perplexity("word_cost")}
-        )
-        scores = materialize(both.drop("cost", "word_cost", *rare.columns))
-    release(common, begun)
-    shared.destroy()
-    return scores
+    documents, shared = _with_row_hash(documents), _shared(model, counted)
+    rare = _score_rare(_rare_pairs_of(documents, shared), model, shared)
+    return _added_up(_score_common(documents, model, shared, measure, measures), rare, shared)
+
+
+def own_perplexities(
+    documents: DataFrame,
+    measure: Callable[[Words], dict] = lambda words: {},
+    measures: Iterable[str] = (),
+    common_words: int = COMMON_WORDS,
+) -> DataFrame:
+    """``perplexities`` under a model that is counted from these very documents, and then dropped.
+
+    The texts are split into words three times: to count the words, to count the pairs, and to
+    score the pairs of common words. The other pairs are kept from the counting.
+    """
+    documents = _with_row_hash(documents)
+    model, packed = _count(documents, FREQUENT_PAIRS, common_words, single_pairs=False)
+    shared = _shared(model, counted=True)
+    rare = _score_rare(_unpacked(packed), model, shared)
+    release(packed, model.rare_words)
+    common = _score_common(documents, model, shared, measure, measures)
+    release(model.pairs)
+    return _added_up(common, rare, shared)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deckspark.llm.corpus import ROW_KEYS, row_keys, without
-from deckspark.llm.kneser_ney import PairModel, count_model, perplexities
+from deckspark.llm.kneser_ney import PairModel, own_perplexities, perplexities
 from deckspark.llm.words import Lines, Words, mix, sums_between
 from deckspark.plans.joins import attach
 from deckspark.plans.staging import materialize, materialize_lookup, release, spread
@@ -127,10 +127,10 @@ def _judged(documents: DataFrame, band_ratio: float, model: PairModel | None) ->
     if (dealt := spread(texts)) is not texts:
         # In a fixed order, a task that is run again sends the same requests as before.
         texts = dealt.sortWithinPartitions(ROW_KEYS)
-    used = model or count_model(texts, single_pairs=False)
-    scores = perplexities(texts, used, model is None, _counts, COUNTS)
     if model is None:
-        release(*used.tables)
+        scores = own_perplexities(texts, _counts, COUNTS)
+    else:
+        scores = perplexities(texts, model, False, _counts, COUNTS)
 
     inside = F.col("word_perplexity").between(F.col("lower_word_band"), F.col("upper_word_band"))
     inside &= F.col("perplexity") <= F.col("upper_band")
