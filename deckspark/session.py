@@ -53,13 +53,15 @@ def batched_listing(spark: SparkSession):
 def small_footprint(spark: SparkSession):
     """A block for queries over long texts, which would else hold much disk and off-heap memory.
 
-    Shuffle files go when their query ends, not at some later collection, and Python gets its rows
-    in small batches. Partitions are merged less, since hashes take far more room in an aggregate
-    than in a shuffle.
+    Shuffle files go when their query ends, not at some later collection. Batches for Python and
+    pages of Parquet stay small even if rows are large, since an executor keeps the native buffers
+    that they needed. Partitions are merged less, as hashes take far more room in an aggregate than
+    in a shuffle.
     """
     settings = {
         "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-        "spark.sql.execution.arrow.maxBytesPerBatch": str(2**22),
+        "spark.sql.execution.arrow.maxBytesPerBatch": str(2**20),
+        "parquet.page.size.row.check.min": "1",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(2**24),
     }
     return unless_set(spark, settings)
