@@ -117,8 +117,8 @@ def _seed_hits(documents: DataFrame, index: _Index, lookup: DataFrame) -> DataFr
 
 
 def _verified_hits(documents: DataFrame, index: _Index, lookup: DataFrame) -> DataFrame:
-    places = range(index.seeds.context)
-    equal = F.expr(" | ".join(f"if(around[{n}] = item_around[{n}], {2**n}L, 0L)" for n in places))
+    same = F.zip_with("around", "item_around", lambda own, item: (own == item).cast("long"))
+    equal = F.aggregate(F.reverse(same), F.lit(0).cast("long"), lambda bits, bit: 2 * bits + bit)
     hits = evaluated_once(_seed_hits(documents, index, lookup), equal=equal)
     return evaluated_once(hits, quoted=_quoted(index.seeds)).where(F.col("quoted") != 0)
 
