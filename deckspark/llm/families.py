@@ -6,32 +6,72 @@ one fixed holder of each item that comes that early in it. Boilerplate comes las
 unless a text has hardly any words of its own.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from deckspark.llm.words import run_starts, slices
 from deckspark.plans.components import connected_components
 from deckspark.plans.joins import attach
-from deckspark.plans.staging import materialize_lookup, release
+from deckspark.plans.staging import materialize, materialize_lookup, release
+
+_SET = "node long, set long, size long"
+_SLICE_ITEMS = 2**18
+
+
+def _by_item(sets: DataFrame) -> DataFrame:
+    """Each ``item`` with the ``sets`` that hold it, in one row per slice of the input.
+
+    An item that all sets hold is thus looked up once for each slice, and not for each set.
+    """
+
+    def invert(batches):
+        for batch in slices(batches, "items", _SLICE_ITEMS):
+            items, sizes = batch["items"].flatten().to_numpy(), batch["size"].to_numpy()
+            order = np.argsort(items)
+            firsts, owners = run_starts(items[order]), np.repeat(np.arange(len(batch)), sizes)
+            holding = batch.drop_columns("items").to_struct_array().take(owners[order])
+            lists = pa.ListArray.from_arrays(np.append(firsts, len(items)), holding)
+            yield pa.record_batch({"item": items[order[firsts]], "sets": lists})
+
+    described = sets.selectExpr("node", "xxhash64(items) set", "bigint(size(items)) size", "items")
+    return described.mapInArrow(invert, f"item long, sets array<struct<{_SET}>>")
+
+
+def _by_set(ranked: DataFrame) -> DataFrame:
+    """For each set, the ``count`` of its items that have one ``level`` and ``holder``."""
+    keys = ["node", "set", "size", "level", "holder"]
+
+    def count(batches):
+        for batch in slices(batches, "sets", _SLICE_ITEMS):
+            held = pa.Table.from_struct_array(batch["sets"].flatten())
+            rows = np.repeat(np.arange(len(batch)), batch["sets"].value_lengths().to_numpy())
+            for name in keys[3:]:
+                held = held.append_column(name, batch[name].take(rows))
+            counted = held.group_by(keys, use_threads=False).aggregate([([], "count_all")])
+            yield from counted.select([*keys, "count_all"]).to_batches()
+
+    partial = ranked.mapInArrow(count, f"{_SET}, level long, holder long, count_all long")
+    return partial.repartition("node", "set").groupBy(keys).agg(F.sum("count_all").alias("count"))
 
 
 def rare_item_families(sets: DataFrame, percent: int) -> DataFrame:
     """``connected_components`` that keep together all sets which are at least ``percent`` alike.
 
-    ``sets`` has ``node`` and ``items``, an array of distinct longs, and is read twice. No two sets
-    are compared, so the work follows the number of items.
+    ``sets`` has ``node`` and ``items``, an array of distinct longs. No two sets are compared, so
+    the work follows the number of items.
     """
-    named = sets.withColumns({"set": F.xxhash64("items"), "size": F.size("items").cast("long")})
-    held = named.select("node", "set", "size", F.explode("items").alias("item"))
+    held = materialize(_by_item(sets))
     # Any order is right. This coarse one lets a set's items be counted in a few classes.
-    level = F.ceil(F.log2(F.count("*"))).alias("level")
-    holders = held.groupBy("item").agg(level, F.min("node").alias("holder"))
+    level = F.ceil(F.log2(F.sum(F.size("sets")))).alias("level")
+    holders = held.groupBy("item").agg(level, F.min(F.array_min("sets.node")).alias("holder"))
     shared = materialize_lookup(holders.where(F.col("level") > 0), 48)
 
-    classes = attach(held, shared, ["item"], "inner").drop("item")
+    classes = _by_set(attach(held, shared, ["item"], "inner").drop("item"))
     commonest_first = Window.partitionBy("node", "set").orderBy(F.desc("level"), F.desc("holder"))
-    counted = classes.groupBy(classes.columns).count()
-    placed = counted.withColumn("from_here_on", F.sum("count").over(commonest_first))
+    placed = classes.withColumn("from_here_on", F.sum("count").over(commonest_first))
     early = placed.where(100 * F.col("from_here_on") >= percent * F.col("size"))
     families = connected_components(early.select("node", "holder"))
-    release(shared)
+    release(held, shared)
     return families
