@@ -56,11 +56,9 @@ class Layout:
     def close(self, one: str, other: str) -> Column:
         """Whether two signature columns differ in at most ``radius`` symbols."""
         fill, carries = (_in_lanes(value, range(CHUNK_SYMBOLS)) for value in (_SYMBOL, _SYMBOL + 1))
-        differing = (
-            f"bit_count((({one}[{chunk}] ^ {other}[{chunk}]) + {fill}) & {carries})"
-            for chunk in range(self.chunks)
-        )
-        return F.expr(" + ".join(differing)) <= self.radius
+        # A loop, because compiling a term for each chunk costs an executor much native memory.
+        differing = f"zip_with({one}, {other}, (a, b) -> bit_count(((a ^ b) + {fill}) & {carries}))"
+        return F.expr(f"aggregate({differing}, 0, (total, n) -> total + n)") <= self.radius
 
 
 def index(signatures: DataFrame, layout: Layout) -> DataFrame:

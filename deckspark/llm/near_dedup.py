@@ -139,11 +139,10 @@ def near_duplicates(
     with small_footprint(documents.sparkSession):
         sketches = materialize(_sketches(spread(texts), shingle_words, layout))
         usable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-        chunks = (F.min(F.col("signature")[chunk]) for chunk in range(layout.chunks))
         distinct = usable.groupBy("low", "high").agg(
             F.min("doc_id").alias("node"),
             F.max("doc_id").alias("last"),
-            F.array(*chunks).alias("signature"),
+            F.any_value("signature").alias("signature"),
         )
         distinct = materialize(distinct)
 
