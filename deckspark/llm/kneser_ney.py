@@ -24,7 +24,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StructType
 
 from deckspark.llm.packing import pack, pack_ascending, unpack, unpack_ascending
-from deckspark.llm.words import SLICE_ROWS, Words, offsets_of, run_starts, slices, sums_between
+from deckspark.llm.words import (
+    SLICE_ROWS,
+    Words,
+    offsets_of,
+    return_free_memory,
+    run_starts,
+    slices,
+    sums_between,
+)
 from deckspark.plans.joins import attach
 from deckspark.plans.staging import materialize, release
 from deckspark.session import small_footprint, unless_set
@@ -459,16 +467,18 @@ def _count(
         pairs = materialize(counted.where(is_shard).drop("once", "rare"))
         packed = materialize(counted.where(~is_shard).select("rare"))
         release(counted)
+        return_free_memory()
 
         counted = materialize(_count_rare_pairs(_unpacked(packed)))
         tallies = materialize(_tally_rare_pairs(counted))
-        beside = tallies.where(~F.col("rare")).toArrow()
-        words[:, np.searchsorted(common, beside["word"].to_numpy())] += _tallies_of(beside)
+        for beside in tallies.where(~F.col("rare")).toArrow().to_batches():
+            words[:, np.searchsorted(common, beside["word"].to_numpy())] += _tallies_of(beside)
         rare = tallies.where("rare").drop("rare")
         rare_words = materialize(rare.join(_filed_pairs(counted, least_count), "word", "left"))
         release(counted, tallies)
         sums = _sum_tallies(rare_words)
         frequent = _pairs_above(pairs, (words[_TOTAL].sum() + sums[_TOTAL]) / frequent_pairs)
+    return_free_memory()
     model = PairModel(pairs, rare_words, shards, single_pairs, words, common, sums, *frequent)
     return model, packed
 
@@ -506,7 +516,8 @@ def _estimates(model: PairModel, counted: bool) -> dict:
         # What was taken off is shared by the words of the corpus and one unknown word.
         "unseen": freed / distinct_pairs / (levels.sum() + 1),
     }
-    return smoothing | _per_word(model.words, smoothing)
+    slabs = [_per_word(slab, smoothing) for slab in np.array_split(model.words, _SLABS, axis=1)]
+    return smoothing | {name: np.concatenate([slab[name] for slab in slabs]) for name in slabs[0]}
 
 
 def _per_word(tallies: np.ndarray, smoothing: dict) -> dict[str, np.ndarray]:
@@ -754,6 +765,7 @@ def _added_up(common: DataFrame, rare: DataFrame, shared: Broadcast) -> DataFram
     scores = materialize(both.drop("cost", "word_cost", *rare.columns))
     release(common, rare)
     shared.destroy()
+    return_free_memory()
     return scores
 
 

@@ -29,8 +29,8 @@ LOWER_CASE = _byte_map(string.whitespace, lower=True)
 UNPUNCTUATED = _byte_map(string.whitespace + string.punctuation, lower=True)
 
 
-def _return_free_memory() -> None:
-    """A Python worker outlives its task, and would hold on to its peak while the JVM needs it."""
+def return_free_memory() -> None:
+    """A Python process outlives its work, and would hold on to its peak while the JVM needs it."""
     pa.default_memory_pool().release_unused()
     if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
         trim(0)
@@ -40,7 +40,7 @@ def slices(
     batches: Iterable[pa.RecordBatch], column: str | int = "text", limit: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of whole rows with about ``limit`` bytes or items in ``column``."""
-    _return_free_memory()
+    return_free_memory()
     for batch in batches:
         length = pc.list_value_length if pa.types.is_list(batch[column].type) else pc.binary_length
         ends = np.cumsum(length(batch[column]).fill_null(0).to_numpy())
@@ -50,7 +50,7 @@ def slices(
             rows = int(np.clip(fitting - start, 1, SLICE_ROWS))
             yield batch.slice(start, rows)
             start += rows
-    _return_free_memory()
+    return_free_memory()
 
 
 def buffers(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
