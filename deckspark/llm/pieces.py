@@ -30,8 +30,8 @@ from deckspark.llm.piece_files import BPE, UNIGRAM, model_facts
 from deckspark.llm.words import offsets_of, split_units
 
 SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
-SLICE_BYTES = 2**22
-CACHED_UNITS = 2**18
+SLICE_BYTES = 2**21
+CACHED_UNITS = 2**17
 CACHED_PAIRS = 2**19
 
 _PROBE = " Ａ ﬁ\t\N{NO-BREAK SPACE}  b "
