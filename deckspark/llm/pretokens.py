@@ -9,7 +9,6 @@ but they are found by array operations on the bytes of a whole batch, without Py
 
 import re
 from collections.abc import Iterable
-from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -48,7 +47,6 @@ def _code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), "<u4")
 
 
-@cache
 def character_classes() -> CharacterClasses:
     """The classes as the ``tokenizers`` package has them.
 
