@@ -20,7 +20,7 @@ from deckspark.llm.periodic_runs import FEWEST_REPEATS, collapse_runs
 from deckspark.llm.quality import judge_quality
 from deckspark.llm.token_counts import count_tokens, read_vocabulary
 from deckspark.llm.url_filter import held_out_scores, judge_urls, train_url_model
-from deckspark.llm.url_labels import starting_labels
+from deckspark.llm.url_labels import ASSUMED_BLOCKED_SHARE, starting_labels
 from deckspark.llm.url_rules import Rule, read_rule_list, rule_table
 from deckspark.plans.staging import release, scratch_folder
 from deckspark.sources.inputs import has_table
@@ -72,7 +72,8 @@ def filter_urls(
     if lists:
         listed = (read_rule_list(spark, *each) for each in lists)
         rules = reduce(DataFrame.union, listed, rule_table(spark, rules))
-    model = train_url_model(_url_labels(spark, source))
+    share = None if has_table(spark, source, "url_labels") else ASSUMED_BLOCKED_SHARE
+    model = train_url_model(_url_labels(spark, source), blocked_share=share)
     return judge_urls(read_corpus(spark, source, "pages").drop("html"), model, rules)
 
 
@@ -83,7 +84,7 @@ def example_url_policy(spark: SparkSession, source: str) -> DataFrame:
 
 
 def url_model_scores(spark: SparkSession, source: str, folds: int = 5) -> DataFrame:
-    """Give the precision and recall of the model of ``filter_urls`` on hosts that it didn't see."""
+    """Tell how well the labels of ``filter_urls``, in their own mix, carry over to unseen hosts."""
     return held_out_scores(_url_labels(spark, source), folds)
 
 

@@ -53,12 +53,14 @@ def train_url_model(
     buckets: int = BUCKETS,
     most_urls: int = MOST_TRAINING_URLS,
     penalty: float = 0.001,
+    blocked_share: float | None = None,
 ) -> UrlModel:
     """Fit the model to a table of ``url`` and a boolean ``blocked``.
 
     Rows without a label are left out and repeated rows count once. Of more than ``most_urls``
     rows, that many are chosen by their hash. Without examples of both kinds, all addresses get
-    the same odds, which for an empty table are even.
+    the same odds, which for an empty table are even. Labels are seldom a fair sample of a crawl:
+    given the ``blocked_share`` to be expected there, a fitted model's odds are shifted to it.
     """
     rows = labelled.select("url", F.col("blocked").cast("double").alias("label"))
     rows = rows.where(F.col("label").isNotNull()).distinct()
@@ -72,7 +74,9 @@ def train_url_model(
             return UrlModel((0.0,), log((blocked + 1) / (total - blocked + 1)))
         regression = LogisticRegression(regParam=penalty, standardization=False, tol=1e-4)
         fitted = regression.fit(examples)
-        return UrlModel(tuple(fitted.coefficients.toArray().tolist()), fitted.intercept)
+        share = blocked_share or blocked / total
+        shift = log(share / (1 - share)) - log(blocked / (total - blocked))
+        return UrlModel(tuple(fitted.coefficients.toArray().tolist()), fitted.intercept + shift)
     finally:
         examples.unpersist()
 

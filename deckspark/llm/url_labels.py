@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deckspark.llm.corpus import TABLES, literal_table, resource
 
+# Half of these sites are unwanted; of a crawl, about this share is assumed to be.
+ASSUMED_BLOCKED_SHARE = 0.1
 # Parts that any site may have. They are drawn alike for both verdicts, so they get little weight.
 PREFIXES = ("", "", "", "www.", "www.", "m.", "blog.")
 DOMAINS = ("example", "example.com", "example.net", "example.org")

@@ -13,7 +13,7 @@ from deckspark import cli
 from deckspark.llm import jobs, url_rules
 from deckspark.llm.corpus import TABLES
 from deckspark.llm.url_filter import UrlModel, judge_urls, train_url_model
-from deckspark.llm.url_labels import starting_labels
+from deckspark.llm.url_labels import ASSUMED_BLOCKED_SHARE, starting_labels
 from deckspark.llm.url_rules import Rule
 from deckspark.plans import staging
 from deckspark.sources.tables import open_table
@@ -80,7 +80,7 @@ def plain_probability(url, model):
 
 @pytest.fixture(scope="module")
 def starting_model(spark):
-    return train_url_model(starting_labels(spark))
+    return train_url_model(starting_labels(spark), blocked_share=ASSUMED_BLOCKED_SHARE)
 
 
 def test_probabilities_are_those_of_a_plain_scorer(spark, starting_model):
