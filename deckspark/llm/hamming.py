@@ -26,6 +26,8 @@ SYMBOL_BITS = 11
 LANE_BITS = SYMBOL_BITS + 1
 TILE_MEMBERS = 512
 CROWDED_MEMBERS = 64
+# The radius allows for bad luck; most pairs that are really wanted lie within this share of it.
+USUAL_SHARE = 0.6
 KEYS_PER_TASK = 2**20
 MOST_TASKS = 2**17
 
@@ -53,12 +55,12 @@ class Layout:
         """The greatest distance at which two signatures are certain to share a key."""
         return self.chunks * (self.errors + 1) - 1
 
-    def close(self, one: str, other: str) -> Column:
-        """Whether two signature columns differ in at most ``radius`` symbols."""
+    def close(self, one: str, other: str, share: float = 1.0) -> Column:
+        """Whether two signature columns differ in at most a ``share`` of ``radius`` symbols."""
         fill, carries = (_in_lanes(value, range(CHUNK_SYMBOLS)) for value in (_SYMBOL, _SYMBOL + 1))
         # A loop, because compiling a term for each chunk costs an executor much native memory.
         differing = f"zip_with({one}, {other}, (a, b) -> bit_count(((a ^ b) + {fill}) & {carries}))"
-        return F.expr(f"aggregate({differing}, 0, (total, n) -> total + n)") <= self.radius
+        return F.expr(f"aggregate({differing}, 0, (total, n) -> total + n)") <= share * self.radius
 
 
 def index(signatures: DataFrame, layout: Layout) -> DataFrame:
@@ -139,9 +141,21 @@ def _spokes(signatures: DataFrame, layout: Layout) -> tuple[DataFrame, DataFrame
     return materialize_lookup(signatures.join(hubs, "node"), row_bytes), shared
 
 
+def _loose_hubs(nodes: DataFrame, layout: Layout) -> DataFrame:
+    """Each ``hub`` from which most of its crowded nodes are further than wanted pairs usually are.
+
+    The others lead cliques, which the comparison with the hub connects at little cost.
+    """
+    spokes = nodes.where("crowded").select("signature", F.explode("hubs").alias("hub"))
+    hubs = nodes.select("node", "signature").toDF("hub", "hub_signature")
+    near = F.avg(layout.close("signature", "hub_signature", USUAL_SHARE).cast("int")).alias("near")
+    shares = attach(spokes, hubs, ["hub"], "inner").groupBy("hub").agg(near)
+    return shares.where(F.col("near") < 0.5).select("hub")
+
+
 def _split_by_family(nodes: DataFrame, buckets: DataFrame, layout: Layout) -> DataFrame:
-    """The ``index`` of the nodes, in which each family has its own copy of a crowded bucket."""
-    entries = index(nodes, layout).join(buckets.where("crowded").drop("hub"), "key", "left")
+    """The ``index`` of the nodes, in which each family has its own copy of these ``buckets``."""
+    entries = index(nodes, layout).join(buckets.drop("hub"), "key", "left")
     key = F.when(F.col("crowded"), F.xxhash64("key", "family")).otherwise(F.col("key"))
     return entries.withColumn("key", key).drop("crowded")
 
@@ -162,12 +176,15 @@ def close_groups(
     buckets are then split by family, and nodes of different families are never paired.
     """
     sharing, buckets = _spokes(signatures.select("node", "signature"), layout)
-    staged, crowd = [sharing, buckets], sharing.where("crowded").select("node")
-    nodes = sharing.select("*", _no_family())
-    if families and not crowd.isEmpty():
-        staged.append(families(crowd))
-        family = F.when(F.col("crowded"), F.coalesce("root", "node"))
-        nodes = sharing.join(staged[-1], "node", "left").withColumn("family", family).drop("root")
+    loose = materialize_lookup(buckets.where("crowded").join(_loose_hubs(sharing, layout), "hub"))
+    staged, nodes = [sharing, buckets, loose], sharing.select("*", _no_family())
+    if families and not loose.isEmpty():
+        members = index(sharing.select("node", "signature"), layout).join(loose, "key")
+        crowd = materialize(members.select("node").distinct())
+        found = families(crowd)
+        named = crowd.join(found, "node", "left").selectExpr("node", "coalesce(root, node) family")
+        staged += [crowd, found, materialize_lookup(named)]
+        nodes = sharing.join(staged[-1], "node", "left")
 
     hubs = nodes.select("node", "signature", "family")
     hubs = hubs.toDF("other", "other_signature", "other_family")

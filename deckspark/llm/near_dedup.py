@@ -150,7 +150,7 @@ def near_duplicates(
             return index(nodes.join(distinct, "node"), layout)
 
         def families(nodes: DataFrame) -> DataFrame:
-            crowd = materialize_lookup(nodes.distinct())
+            crowd = materialize_lookup(nodes)
             sets = materialize(_full_sets(texts, crowd, shingle_words))
             found = rare_item_families(sets, percent)
             release(crowd, sets)

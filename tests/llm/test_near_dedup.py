@@ -143,6 +143,7 @@ def test_pairs_exactly_at_the_threshold_are_linked_and_those_below_are_not(
     spark, monkeypatch, crowded_members
 ):
     monkeypatch.setattr(hamming, "CROWDED_MEMBERS", crowded_members)
+    monkeypatch.setattr(hamming, "USUAL_SHARE", -1)
     rows = []
     for pair in range(300):
         words = invented(pair, 102)
