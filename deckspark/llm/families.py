@@ -4,74 +4,107 @@ Order all items by how many sets hold them. If two sets are at least t alike, th
 they share is followed, in each set, by a share t of its items. So it is enough to tie each set to
 one fixed holder of each item that comes that early in it. Boilerplate comes last and ties nothing,
 unless a text has hardly any words of its own.
+
+The sets are dealt into blocks and the items into shards, both of a fixed size. A block sends each
+shard its tallies as three arrays and gets the totals back, so an item that all sets hold travels
+once for each block, and not for each set.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deckspark.llm.words import run_starts, slices
+from deckspark.llm.words import mix, offsets_of, run_starts
 from deckspark.plans.components import connected_components
-from deckspark.plans.joins import attach
-from deckspark.plans.staging import materialize, materialize_lookup, release
 
-_SET = "node long, set long, size long"
-_SLICE_ITEMS = 2**18
+BLOCK_ITEMS = 2**18
 
+_TALLY = ("items", "counts", "holders")
+_TALLIES = "block long, " + ", ".join(f"{name} array<long>" for name in _TALLY)
 
-def _by_item(sets: DataFrame) -> DataFrame:
-    """Each ``item`` with the ``sets`` that hold it, in one row per slice of the input.
 
-    An item that all sets hold is thus looked up once for each slice, and not for each set.
-    """
+def _flat(rows: pa.Table, name: str) -> np.ndarray:
+    return rows[name].combine_chunks().flatten().to_numpy()
+
+
+def _sizes(rows: pa.Table) -> np.ndarray:
+    return rows["items"].combine_chunks().value_lengths().to_numpy().astype(np.int64)
+
+
+def _lists(offsets: np.ndarray, tally: tuple, chosen: np.ndarray) -> dict[str, pa.Array]:
+    return {
+        name: pa.ListArray.from_arrays(offsets, values[chosen])
+        for name, values in zip(_TALLY, tally)
+    }
+
+
+def _summed(items: np.ndarray, counts, holders: np.ndarray) -> tuple[tuple, np.ndarray]:
+    """The distinct items with their total counts and smallest holders, and each item's place."""
+    distinct, first, places = np.unique(items, return_index=True, return_inverse=True)
+    totals, smallest = np.zeros(len(distinct), np.int64), holders[first]
+    np.add.at(totals, places, counts)
+    np.minimum.at(smallest, places, holders)
+    return (distinct, totals, smallest), places
+
+
+def _tallies(dealt: DataFrame, shards: int) -> DataFrame:
+    """Per ``block`` and ``shard``: the items, how many sets hold each, and the smallest of them."""
+
+    def count(block: pa.Table) -> pa.Table:
+        nodes = np.repeat(block["node"].to_numpy(), _sizes(block))
+        tally, _ = _summed(_flat(block, "items"), 1, nodes)
+        shard = (mix(tally[0].astype(np.uint64)) % np.uint64(shards)).astype(np.int64)
+        order = np.argsort(shard)
+        starts = run_starts(shard[order])
+        number = np.full(len(starts), block["block"][0].as_py())
+        lists = _lists(np.append(starts, len(order)), tally, order)
+        return pa.table({"block": number, **lists, "shard": shard[order[starts]]})
+
+    return dealt.groupBy("block").applyInArrow(count, f"{_TALLIES}, shard long")
+
+
+def _totals(tallies: DataFrame) -> DataFrame:
+    """The same rows with the tallies of all blocks, less the items that only one set holds."""
 
-    def invert(batches):
-        for batch in slices(batches, "items", _SLICE_ITEMS):
-            items, sizes = batch["items"].flatten().to_numpy(), batch["size"].to_numpy()
-            order = np.argsort(items)
-            firsts, owners = run_starts(items[order]), np.repeat(np.arange(len(batch)), sizes)
-            holding = batch.drop_columns("items").to_struct_array().take(owners[order])
-            lists = pa.ListArray.from_arrays(np.append(firsts, len(items)), holding)
-            yield pa.record_batch({"item": items[order[firsts]], "sets": lists})
+    def total(shard: pa.Table) -> pa.Table:
+        tally, places = _summed(*(_flat(shard, name) for name in _TALLY))
+        shared = tally[1][places] > 1
+        offsets = offsets_of(shared)[offsets_of(_sizes(shard))]
+        return pa.table({"block": shard["block"], **_lists(offsets, tally, places[shared])})
 
-    described = sets.selectExpr("node", "xxhash64(items) set", "bigint(size(items)) size", "items")
-    return described.mapInArrow(invert, f"item long, sets array<struct<{_SET}>>")
+    return tallies.groupBy("shard").applyInArrow(total, _TALLIES)
 
 
-def _by_set(ranked: DataFrame) -> DataFrame:
-    """For each set, the ``count`` of its items that have one ``level`` and ``holder``."""
-    keys = ["node", "set", "size", "level", "holder"]
+def _ties(dealt: DataFrame, totals: DataFrame, percent: int) -> DataFrame:
+    """Each ``node`` with the smallest ``holder`` of every shared item that comes early in it."""
 
-    def count(batches):
-        for batch in slices(batches, "sets", _SLICE_ITEMS):
-            held = pa.Table.from_struct_array(batch["sets"].flatten())
-            rows = np.repeat(np.arange(len(batch)), batch["sets"].value_lengths().to_numpy())
-            for name in keys[3:]:
-                held = held.append_column(name, batch[name].take(rows))
-            counted = held.group_by(keys, use_threads=False).aggregate([([], "count_all")])
-            yield from counted.select([*keys, "count_all"]).to_batches()
+    def tie(block: pa.Table, answers: pa.Table) -> pa.Table:
+        known, counts, holders = (_flat(answers, name) for name in _TALLY)
+        items, sizes = _flat(block, "items"), _sizes(block)
+        shared, by_item = np.isin(items, known), np.argsort(known)
+        places = by_item[np.searchsorted(known[by_item], items[shared])]
+        owners = np.repeat(np.arange(len(sizes)), sizes)[shared]
+        # Items of one holder stand together, so that an early run of them ties to few sets.
+        places = places[np.lexsort((known[places], holders[places], counts[places], owners))]
+        from_here_on = np.searchsorted(owners, owners, "right") - np.arange(len(owners))
+        early = 100 * from_here_on >= percent * sizes[owners]
+        nodes = block["node"].to_numpy()[owners[early]]
+        ties = pa.table({"node": nodes, "holder": holders[places[early]]})
+        return ties.group_by(ties.column_names, use_threads=False).aggregate([])
 
-    partial = ranked.mapInArrow(count, f"{_SET}, level long, holder long, count_all long")
-    return partial.repartition("node", "set").groupBy(keys).agg(F.sum("count_all").alias("count"))
+    both = dealt.groupBy("block").cogroup(totals.groupBy("block"))
+    return both.applyInArrow(tie, "node long, holder long")
 
 
-def rare_item_families(sets: DataFrame, percent: int) -> DataFrame:
+def rare_item_families(sets: DataFrame, percent: int, block_items: int = BLOCK_ITEMS) -> DataFrame:
     """``connected_components`` that keep together all sets which are at least ``percent`` alike.
 
-    ``sets`` has ``node`` and ``items``, an array of distinct longs. No two sets are compared, so
-    the work follows the number of items.
+    ``sets`` has ``node`` and ``items``, an array of distinct longs, and is read more than once. No
+    two sets are compared, so the work follows the number of items. ``block_items`` bounds a task's
+    memory and doesn't change the result.
     """
-    held = materialize(_by_item(sets))
-    # Any order is right. This coarse one lets a set's items be counted in a few classes.
-    level = F.ceil(F.log2(F.sum(F.size("sets")))).alias("level")
-    holders = held.groupBy("item").agg(level, F.min(F.array_min("sets.node")).alias("holder"))
-    shared = materialize_lookup(holders.where(F.col("level") > 0), 48)
-
-    classes = _by_set(attach(held, shared, ["item"], "inner").drop("item"))
-    commonest_first = Window.partitionBy("node", "set").orderBy(F.desc("level"), F.desc("holder"))
-    placed = classes.withColumn("from_here_on", F.sum("count").over(commonest_first))
-    early = placed.where(100 * F.col("from_here_on") >= percent * F.col("size"))
-    families = connected_components(early.select("node", "holder"))
-    release(held, shared)
-    return families
+    blocks = 1 + (sets.agg(F.sum(F.size("items"))).first()[0] or 0) // block_items
+    block = F.pmod(F.xxhash64("node", "items"), F.lit(blocks)).alias("block")
+    dealt = sets.where(F.size("items") > 0).select(block, "node", "items")
+    return connected_components(_ties(dealt, _totals(_tallies(dealt, blocks)), percent))

@@ -1,6 +1,7 @@
 """The Hamming join and the groups of near copies, against comparisons of all pairs."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -138,6 +139,26 @@ def test_families_never_part_similar_sets(spark, percent):
     assert len(set(family)) > 10
 
 
+@pytest.mark.parametrize("block_items", [40, 10**6])
+def test_families_equal_a_plain_ranking_at_any_block_size(spark, block_items):
+    draw = random.Random(0)
+    sets = [{*draw.sample(range(900), draw.randrange(1, 6)), -1, -(2**63)} for _ in range(150)]
+    sets += [set(), {2**63 - 1}, *({10**6 + n} for n in range(100))]
+    counts = Counter(item for items in sets for item in items)
+    holder = {item: node for node, items in reversed(list(enumerate(sets))) for item in items}
+    ties = [
+        (node, holder[item])
+        for node, items in enumerate(sets)
+        for at, item in enumerate(sorted(items, key=lambda item: (counts[item], holder[item])))
+        if 100 * (len(items) - at) >= 70 * len(items)
+    ]
+    roots = smallest_reachable(range(len(sets)), ties)
+    given = spark.createDataFrame(enumerate(map(list, sets)), "node long, items array<long>")
+    found = rare_item_families(given, 70, block_items)
+    assert set(rows_of(found)) == {(n, root) for n, root in roots.items() if n != root}
+    assert rare_item_families(given.where("node >= 150"), 70, block_items).isEmpty()
+
+
 @pytest.mark.parametrize("crowded_members", [1, hamming.CROWDED_MEMBERS])
 def test_pairs_exactly_at_the_threshold_are_linked_and_those_below_are_not(
     spark, monkeypatch, crowded_members
