@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from deckspark import folders
 
 LARGEST_BROADCAST_BYTES = 32 * 2**20
+FILES_PER_CORE = 4
 
 _FOLDER_OF: WeakKeyDictionary[DataFrame, folders.TemporaryFolder] = WeakKeyDictionary()
 _BROADCAST: WeakSet[DataFrame] = WeakSet()
@@ -143,3 +144,16 @@ def spread(documents: DataFrame) -> DataFrame:
     if documents.isStreaming or 2 * documents.rdd.getNumPartitions() >= cores:
         return documents
     return documents.repartition(cores)
+
+
+def in_few_files(rows: DataFrame) -> DataFrame:
+    """Deal the slim result of a shuffle out to be written as a file per core, not per partition.
+
+    Shuffle partitions are set for a job's largest table, and a tiny file for each of them costs
+    more to write and to read than its rows. With few partitions the rows stay where they are.
+    """
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if int(spark.conf.get("spark.sql.shuffle.partitions")) <= FILES_PER_CORE * cores:
+        return rows
+    return rows.repartition(cores)

@@ -172,3 +172,14 @@ def test_top_cards_prunes_pushes_down_and_never_sorts_everything(spark, data_fol
 def test_groups_are_cut_to_their_top_rows_before_the_shuffle(spark, data_folders, job):
     steps = plan_of(JOBS[job](spark, data_folders["sf0.001"])).splitlines()
     assert any("WindowGroupLimit" in step and "Partial" in step for step in steps)
+
+
+def test_slim_tables_get_a_file_per_core_only_if_partitions_are_many(spark):
+    session, cores = spark.newSession(), spark.sparkContext.defaultParallelism
+    rows = session.range(0, 1000, 1, 5 * cores)
+    session.conf.set("spark.sql.shuffle.partitions", cores)
+    assert staging.in_few_files(rows) is rows
+    session.conf.set("spark.sql.shuffle.partitions", 5 * cores)
+    written = staging.materialize(staging.in_few_files(rows))
+    assert len(written.inputFiles()) == cores
+    assert rows_of(written) == rows_of(rows)
