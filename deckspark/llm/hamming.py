@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from deckspark.plans.components import connected_components
 from deckspark.plans.joins import attach
-from deckspark.plans.staging import materialize, materialize_lookup, release
+from deckspark.plans.staging import in_few_files, materialize, materialize_lookup, release
 
 CHUNK_SYMBOLS = 5
 SYMBOL_BITS = 11
@@ -94,7 +94,7 @@ def _pairs_across(entries: DataFrame, layout: Layout, tile_members: int) -> Data
         F.max_by("label", "count").alias("commonest"),
         F.ceil(F.sum("count") / tile_members).alias("tiles"),
     )
-    mixed = materialize_lookup(buckets.where(F.col("labels") > 1).drop("labels"), 48)
+    mixed = materialize_lookup(in_few_files(buckets.where(F.col("labels") > 1).drop("labels")), 48)
     members, common = entries.join(mixed, "key"), F.col("label") == F.col("commonest")
 
     every_tile = F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1))
@@ -110,7 +110,7 @@ def _pairs_across(entries: DataFrame, layout: Layout, tile_members: int) -> Data
     once = F.coalesce(F.col("label") < F.col("other_label"), F.lit(True))
     close = visitors.join(residents, ["key", "tile"]).where(once & _wanted(layout))
     ends = F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")
-    pairs = materialize(close.select(*ends).distinct())
+    pairs = materialize(in_few_files(close.select(*ends).distinct()))
     release(mixed)
     return pairs
 
@@ -123,6 +123,10 @@ def close_pairs(
     return _pairs_across(index(labelled, layout), layout, tile_members)
 
 
+def _node_lookup(nodes: DataFrame, layout: Layout) -> DataFrame:
+    return materialize_lookup(nodes, 64 + 8 * (layout.chunks + F.size("hubs")))
+
+
 def _spokes(signatures: DataFrame, layout: Layout) -> tuple[DataFrame, DataFrame]:
     """The nodes that share a bucket, and those buckets, each with whether it is ``crowded``.
 
@@ -131,14 +135,14 @@ def _spokes(signatures: DataFrame, layout: Layout) -> tuple[DataFrame, DataFrame
     # Signatures take little room, so a scan would give one task more keys than it can count.
     keys = signatures.count() * layout.chunks * comb(CHUNK_SYMBOLS, layout.errors)
     tasks = max(keys // KEYS_PER_TASK, signatures.sparkSession.sparkContext.defaultParallelism)
-    dealt = index(signatures.repartition(min(tasks, MOST_TASKS), "node"), layout)
+    dealt = index(signatures.repartition(min(tasks, MOST_TASKS)), layout)
     buckets = dealt.groupBy("key").agg(F.min("node").alias("hub"), F.count("*").alias("size"))
     crowded = (F.col("size") > CROWDED_MEMBERS).alias("crowded")
-    shared = materialize_lookup(buckets.where(F.col("size") > 1).select("key", "hub", crowded))
+    shared = buckets.where(F.col("size") > 1).select("key", "hub", crowded)
+    shared = materialize_lookup(in_few_files(shared))
     met = index(signatures, layout).join(shared, "key").groupBy("node")
     hubs = met.agg(F.collect_set("hub").alias("hubs"), F.bool_or("crowded").alias("crowded"))
-    row_bytes = 64 + 8 * (layout.chunks + F.size("hubs"))
-    return materialize_lookup(signatures.join(hubs, "node"), row_bytes), shared
+    return _node_lookup(in_few_files(signatures.join(hubs, "node")), layout), shared
 
 
 def _loose_hubs(nodes: DataFrame, layout: Layout) -> DataFrame:
@@ -176,15 +180,17 @@ def close_groups(
     buckets are then split by family, and nodes of different families are never paired.
     """
     sharing, buckets = _spokes(signatures.select("node", "signature"), layout)
-    loose = materialize_lookup(buckets.where("crowded").join(_loose_hubs(sharing, layout), "hub"))
+    loose = buckets.where("crowded").join(_loose_hubs(sharing, layout), "hub")
+    loose = materialize_lookup(in_few_files(loose))
     staged, nodes = [sharing, buckets, loose], sharing.select("*", _no_family())
     if families and not loose.isEmpty():
         members = index(sharing.select("node", "signature"), layout).join(loose, "key")
-        crowd = materialize(members.select("node").distinct())
+        crowd = materialize(in_few_files(members.select("node").distinct()))
         found = families(crowd)
-        named = crowd.join(found, "node", "left").selectExpr("node", "coalesce(root, node) family")
-        staged += [crowd, found, materialize_lookup(named)]
-        nodes = sharing.join(staged[-1], "node", "left")
+        named = sharing.join(crowd.withColumn("family", F.col("node")), "node", "left")
+        named = named.join(found, "node", "left").withColumn("family", F.coalesce("root", "family"))
+        nodes = _node_lookup(named.drop("root"), layout)
+        staged += [crowd, found, nodes]
 
     hubs = nodes.select("node", "signature", "family")
     hubs = hubs.toDF("other", "other_signature", "other_family")

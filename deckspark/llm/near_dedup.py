@@ -18,7 +18,7 @@ from deckspark.llm.hamming import CHUNK_SYMBOLS, LANE_BITS, SYMBOL_BITS, Layout,
 from deckspark.llm.set_links import BLOCK_SETS, similar_components
 from deckspark.llm.words import LOWER_CASE, Words, hash_at, mix, offsets_of, slices, sums_between
 from deckspark.plans.joins import attach, attach_sparse
-from deckspark.plans.staging import materialize, materialize_lookup, release, spread
+from deckspark.plans.staging import in_few_files, materialize, materialize_lookup, release, spread
 from deckspark.session import small_footprint
 
 SHINGLE_WORDS = 5
@@ -144,7 +144,7 @@ def near_duplicates(
             F.max("doc_id").alias("last"),
             F.any_value("signature").alias("signature"),
         )
-        distinct = materialize(distinct)
+        distinct = materialize(in_few_files(distinct))
 
         def in_buckets(nodes: DataFrame) -> DataFrame:
             return index(nodes.join(distinct, "node"), layout)
@@ -158,7 +158,8 @@ def near_duplicates(
 
         groups = close_groups(distinct, layout, families=families)
         ends = F.explode(F.array("node", "root")).alias("node")
-        members = materialize_lookup(groups.select(F.col("root").alias("group"), ends).distinct())
+        members = groups.select(F.col("root").alias("group"), ends).distinct()
+        members = materialize_lookup(in_few_files(members))
         copied = distinct.where(F.col("node") < F.col("last")).select("low", "high", "node")
         copies = attach(usable.select("low", "high", "doc_id"), copied, ["low", "high"], "inner")
         sets, equal = _full_sets(texts, members, shingle_words), copies.select("doc_id", "node")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from deckspark.llm.words import run_starts
 from deckspark.plans.components import connected_components
 from deckspark.plans.joins import attach
-from deckspark.plans.staging import materialize, materialize_lookup, release
+from deckspark.plans.staging import in_few_files, materialize, materialize_lookup, release
 
 BLOCK_SETS = 1024
 # A set counts as one, and one more for every so many items, towards the size of a block.
@@ -72,7 +72,8 @@ def _tile_links(tiles: DataFrame, percent: int) -> DataFrame:
         return pa.table({"node": nodes[moved], "root": nodes[root[moved]]})
 
     narrow = tiles.select("group", "tile", "node", "items")
-    return narrow.groupBy("group", "tile").applyInArrow(spanning, "node long, root long")
+    links = narrow.groupBy("group", "tile").applyInArrow(spanning, "node long, root long")
+    return in_few_files(links)
 
 
 def _weight(block_sets: int) -> Column:
@@ -126,13 +127,17 @@ def _tiles_with_bucket_mates(members: DataFrame) -> DataFrame:
 def _large_group_links(
     sets: DataFrame, in_buckets: Callable, percent: int, block_sets: int
 ) -> DataFrame:
-    sets = materialize(_without_loners(sets, percent))
+    sets = materialize(in_few_files(_without_loners(sets, percent)))
     deals = F.array(_block("blocks"), -1 - _block("blocks", 1))
     cores = connected_components(_tile_links(sets.withColumn("tile", F.explode(deals)), percent))
-    tiles = _tiles_with_bucket_mates(in_buckets(_blocks_around_cores(sets, cores, block_sets)))
+    blocks = materialize(in_few_files(_blocks_around_cores(sets, cores, block_sets)))
+    if blocks.isEmpty():
+        release(sets, blocks)
+        return cores
+    tiles = _tiles_with_bucket_mates(in_buckets(blocks))
     dealt = sets.join(tiles, "node").withColumn("tile", F.explode("tiles"))
     links = materialize(cores.union(_tile_links(dealt, percent)))
-    release(sets, cores)
+    release(sets, cores, blocks)
     return links
 
 

@@ -10,6 +10,7 @@ from deckspark.definitions import sql_for
 from deckspark.llm import hamming, jobs, set_links
 from deckspark.llm.families import rare_item_families
 from deckspark.llm.near_dedup import drop_near_duplicates, layout_for, near_duplicates
+from deckspark.plans import staging
 from tests.llm.support import documents, invented, odd_rows, supplied_scales, words_of
 from tests.support import assert_equals_sql, database, rows_of
 
@@ -86,6 +87,17 @@ def test_groups_equal_those_of_all_pairs(spark, size, percent, block_sets):
     assert rows_of(found) == plain_groups(rows, size, percent)
 
 
+def test_groups_are_the_same_when_tables_are_dealt_into_few_files(spark, monkeypatch):
+    monkeypatch.setattr(staging, "FILES_PER_CORE", 0)
+    draw, template, texts = random.Random(0), invented("template", 120), [invented(0, 100)]
+    while len(texts) < 60:
+        texts.append(edited(texts[-1], draw.choice([1, 2, 4]), draw))
+    texts += [template + invented(n // 2 + 1, 50 + n % 2) for n in range(300)]
+    rows = list(enumerate(map(" ".join, texts)))
+    found = near_duplicates(documents(spark, rows), 3, 85, block_sets=10)
+    assert rows_of(found) == plain_groups(rows, 3, 85)
+
+
 @pytest.mark.parametrize("shape", ["clique", "chain"])
 def test_large_group_is_not_compared_block_by_block(spark, monkeypatch, shape):
     draw, texts, compare, sent = random.Random(0), [invented(0, 100)], set_links._tile_links, []
