@@ -21,6 +21,10 @@ SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "5000",
 }
+SMALL_BUFFERS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**20),
+    "parquet.page.size.row.check.min": "1",
+}
 
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
@@ -31,12 +35,18 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
     return builder.getOrCreate()
 
 
-@contextmanager
-def unless_set(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply, for one block, those of ``settings`` on which the session has no opinion."""
+def set_defaults(spark: SparkSession, settings: dict[str, str]) -> list[str]:
+    """Apply those of ``settings`` on which the session has no opinion, and name them."""
     applied = [name for name in settings if spark.conf.get(name, None) is None]
     for name in applied:
         spark.conf.set(name, settings[name])
+    return applied
+
+
+@contextmanager
+def unless_set(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """``set_defaults`` for one block."""
+    applied = set_defaults(spark, settings)
     try:
         yield
     finally:
@@ -60,8 +70,6 @@ def small_footprint(spark: SparkSession):
     """
     settings = {
         "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-        "spark.sql.execution.arrow.maxBytesPerBatch": str(2**20),
-        "parquet.page.size.row.check.min": "1",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(2**24),
     }
-    return unless_set(spark, settings)
+    return unless_set(spark, SMALL_BUFFERS | settings)
