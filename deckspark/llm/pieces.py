@@ -13,7 +13,6 @@ User-defined symbols, such as the marks of a chat template, are matched whole be
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import chain, groupby
 from math import inf
 from pathlib import Path
@@ -31,7 +30,8 @@ from deckspark.llm.words import offsets_of, split_units
 
 SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 SLICE_BYTES = 2**21
-CACHED_UNITS = 2**17
+CACHED_UNITS = 2**18
+LONGEST_CACHED_BYTES = 64
 CACHED_PAIRS = 2**19
 
 _PROBE = " Ａ ﬁ\t\N{NO-BREAK SPACE}  b "
@@ -130,14 +130,36 @@ def _segmenter(model: PieceModel) -> Callable[[str], tuple[int, ...]]:
         parts = ([symbols[p]] if p in symbols else spell(p) for p in at_symbols.split(text))
         return tuple(chain.from_iterable(parts))
 
-    segment = lru_cache(CACHED_UNITS)(around_symbols if symbols else spell)
-    longest_cached = 2 * max(map(len, model.pieces))
-    return lambda text: (segment if len(text) <= longest_cached else segment.__wrapped__)(text)
+    return around_symbols if symbols else spell
+
+
+class _RecentUnits:
+    """The ids of the short units met last, in Arrow arrays, which are far leaner than tuples."""
+
+    def __init__(self, segment: Callable[[str], tuple[int, ...]], capacity: int = CACHED_UNITS):
+        self.segment, self.capacity = segment, capacity
+        self.units, self.ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32()))
+
+    def solve(self, units: pa.Array) -> pa.Array:
+        """The ids of each of these distinct units, of which only the unknown are segmented."""
+        places = pc.index_in(self.units, units)
+        known = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(units)), known)
+        paths = map(self.segment, units.take(new).to_numpy(zero_copy_only=False))
+        parts = [self.ids.filter(places.is_valid()), pa.array(paths, self.ids.type)]
+        ids = pa.concat_arrays(parts).take(np.argsort(np.append(known, new)))
+
+        short = pc.less_equal(pc.binary_length(units), LONGEST_CACHED_BYTES)
+        self.units, self.ids = (
+            pa.concat_arrays([now.filter(short), before.filter(places.is_null())])[: self.capacity]
+            for now, before in ((units, self.units), (ids, self.ids))
+        )
+        return ids
 
 
 def _encoder(model: PieceModel) -> Callable[[pa.Array], pa.Array]:
     """Texts are first cut wherever no piece could span, so each distinct part is solved once."""
-    segment, joins = _segmenter(model), np.zeros((256, 256), bool)
+    recent, joins = _RecentUnits(_segmenter(model)), np.zeros((256, 256), bool)
     spelled = np.frombuffer(b"\xff".join(piece.encode() for piece in model.pieces), np.uint8)
     joins[spelled[:-1], spelled[1:]] = True
 
@@ -145,10 +167,7 @@ def _encoder(model: PieceModel) -> Callable[[pa.Array], pa.Array]:
         prefixes = pc.if_else(pc.equal(texts, ""), "", model.prefix)
         prefixed = pc.binary_join_element_wise(prefixes, texts.cast(pa.string()), "")
         units, offsets = split_units(prefixed, joins)
-        paths = [segment(unit) for unit in units.dictionary.to_numpy(zero_copy_only=False)]
-        ends = offsets_of(np.fromiter(map(len, paths), np.int64, len(paths)))
-        solved = pa.ListArray.from_arrays(ends, np.fromiter(chain(*paths), np.int32, ends[-1]))
-        ids = solved.take(units.indices)
+        ids = recent.solve(units.dictionary).take(units.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(offsets), ids.values, mask=texts.is_null())
 
     return encode

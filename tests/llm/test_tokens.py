@@ -5,6 +5,7 @@ import random
 from collections import Counter
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -157,3 +158,17 @@ def test_supplied_documents_make_the_round_trip(spark, data_folders, scale):
     encoded = jobs.encode_documents(spark, data_folders[scale]).collect()
     assert len(encoded) == len(supplied(data_folders[scale], "documents"))
     assert all(row.round_trip and row.n_tokens == len(row.token_ids or ()) for row in encoded)
+
+
+def test_recent_units_are_not_solved_again_and_the_oldest_are_forgotten():
+    solved, long = [], "x" * (pieces.LONGEST_CACHED_BYTES + 1)
+
+    def segment(unit):
+        solved.append(unit)
+        return tuple(unit.encode())
+
+    recent = pieces._RecentUnits(segment, capacity=3)
+    for units in ["a", "bb", long], [], ["c", "bb", "d", long], ["d", "a", "c"]:
+        found = recent.solve(pa.array(units, pa.large_string()))
+        assert found.to_pylist() == [list(unit.encode()) for unit in units]
+    assert solved == ["a", "bb", long, "c", "d", long, "a"]
