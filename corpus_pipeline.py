@@ -16,6 +16,7 @@ from deckspark.llm.near_dedup import drop_near_duplicates
 from deckspark.llm.pieces import PieceModel, encode
 from deckspark.llm.quality import drop_low_quality
 from deckspark.plans.staging import materialize, release
+from deckspark.session import SMALL_BUFFERS, set_defaults, unless_set
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,8 +58,10 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its SentencePiece ``token_ids``, and check their ``round_trip``.
 
-    Every row stays. A null text has null ids, and an empty one has none.
+    Every row stays. A null text has null ids, and an empty one has none. The texts reach Python
+    only when the caller writes the result, so the bound on their batches stays on the session.
     """
+    set_defaults(spark, SMALL_BUFFERS)
     return encode(docs, PieceModel.load(tokenizer_path(PIECE_MODEL)), verify=True)
 
 
@@ -75,8 +78,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the documents of a data folder."""
     docs = read_corpus(spark, sf_dir, "documents")
     written = []
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-        release(*written)
-        written = [docs]
+    with unless_set(spark, SMALL_BUFFERS):
+        for _, stage in STAGES:
+            docs = materialize(stage(spark, docs, sf_dir))
+            release(*written)
+            written = [docs]
     return docs
