@@ -8,6 +8,7 @@ import corpus_pipeline
 from deckspark.llm.corpus import TABLES, tokenizer_path
 from deckspark.llm.jobs import PIECE_MODEL, document_quality
 from deckspark.plans import staging
+from deckspark.session import SMALL_BUFFERS
 from tests.llm.support import odd_rows, prose, supplied, with_clashing
 from tests.llm.test_decontamination import plain_leaks
 from tests.llm.test_line_dedup import plain_removal
@@ -24,6 +25,13 @@ def data_folder(folder, rows):
     return str(folder)
 
 
+@pytest.fixture(autouse=True)
+def default_buffers_afterwards(spark):
+    yield
+    for name in SMALL_BUFFERS:
+        spark.conf.unset(name)
+
+
 @pytest.mark.parametrize("broadcasts", [True, False])
 def test_every_stage_takes_effect_and_clean_documents_pass(
     spark, tmp_path, monkeypatch, configure, broadcasts
@@ -75,3 +83,15 @@ def test_each_stage_takes_odd_input_and_keeps_the_columns(spark, tmp_path, rows)
         result = staging.materialize(stage(spark, docs, folder))
         assert result.dtypes == docs.dtypes and len(rows) // 2 <= result.count() <= len(rows)
     assert last(spark, docs, folder).where("round_trip").count() == len(rows)
+
+
+def test_encoding_stage_bounds_the_batches_of_a_later_write_but_a_run_leaves_no_setting(
+    spark, tmp_path
+):
+    def buffers():
+        return {name: spark.conf.get(name, None) for name in SMALL_BUFFERS}
+
+    folder = data_folder(tmp_path, [])
+    assert corpus_pipeline.run(spark, folder).isEmpty() and not any(buffers().values())
+    corpus_pipeline.tokenize(spark, frame(spark, TABLES["documents"], []), folder)
+    assert buffers() == SMALL_BUFFERS
