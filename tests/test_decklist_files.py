@@ -1,6 +1,7 @@
 """Reading and writing decklist files and deck texts. The broken files are made up."""
 
 import csv
+import gzip
 import io
 from collections import Counter
 
@@ -13,11 +14,12 @@ from deckspark import folders
 from deckspark.functions.delimited import csv_fields, csv_records
 from deckspark.jobs import decklists as jobs
 from deckspark.operators import exports, records
+from deckspark.plans import staging
 from deckspark.schemas import DECKLIST_COLUMNS
 from deckspark.sources import deck_texts, decklists
 from deckspark.sources.tables import open_table
 from tests.awkward import awkward_tables
-from tests.support import frame, line, rows_of, write_tables
+from tests.support import frame, line, moment, page, rows_of, section, write_tables
 
 HEADER = "Card,Sideboard,Companion,Player_Name\n"
 TRICKY_TEXT = st.text(st.sampled_from(list('ab ,"\n\r\t\\#\'é🎲\u2028\x85\x00')), max_size=6)
@@ -140,6 +142,34 @@ def test_combining_again_doubles_nothing_and_a_per_copy_export_ranks_alike(spark
     assert jobs.zone_report(spark, str(tmp_path / "decklists_csv"), ["board"]).first().total == 4
 
 
+def test_combined_copies_are_made_after_the_shuffle_and_gzipped(spark, tmp_path, monkeypatch):
+    deal, dealt = decklists.dealt_by_tournament, []
+    monkeypatch.setattr(decklists, "dealt_by_tournament", lambda r: dealt.append(r) or deal(r))
+    monkeypatch.setattr(staging, "LARGEST_BROADCAST_BYTES", -1)
+    source = write_tables(
+        tmp_path / "in",
+        deck_lines=[line("1", 0, "Elm", 25_000), line("1", 1, "Fir", 0), line("2", 0, "Old", 4)],
+        deck_pages=[("2", moment(1), page(section("Main", 0, (3, "New"))))],
+        decklist_files=[("a.csv", f"Qty,{HEADER}900,Owl,1,0,Bo\n")],
+    )
+    report = jobs.combined_decklist_report(spark, source, str(tmp_path), selectors=["all"])
+    assert set(rows_of(report, "card", "total")) == {("Elm", 25_000), ("Owl", 900), ("New", 3)}
+    assert dealt[0].count() == 4
+    packed = [file.read_bytes() for file in tmp_path.glob("combined_decklists/*/*.csv.gz")]
+    texts = [gzip.decompress(each).decode() for each in packed]
+    cards = Counter(row["Card"] for text in texts for row in csv.DictReader(io.StringIO(text)))
+    assert cards == {"Elm": 25_000, "Owl": 900, "New": 3}
+    assert 20 * sum(map(len, packed)) < sum(map(len, texts))
+
+
+def test_gzipped_file_that_unpacks_large_is_read_in_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(decklists, "LARGEST_WHOLE_FILE", 2000)
+    monkeypatch.setattr(records, "LINES_PER_BLOCK", 100)
+    (tmp_path / "5%.csv.gz").write_bytes(gzip.compress((HEADER + "Elm,0,0,Bo\n" * 299).encode()))
+    parts = decklists.read_decklist_files(spark, str(tmp_path)).collect()
+    assert sorted(part.csv_text.count("Elm") for part in parts) == [99, 100, 100]
+
+
 def test_exported_file_can_be_edited_and_read_again(spark, tmp_path):
     decklists.write_decklists(frame(spark, "deck_lines", [line("1", 0, "Ilsand")]), str(tmp_path))
     (file,) = (tmp_path / "tournament=1").iterdir()
