@@ -170,6 +170,37 @@ def test_gzipped_file_that_unpacks_large_is_read_in_parts(spark, tmp_path, monke
     assert sorted(part.csv_text.count("Elm") for part in parts) == [99, 100, 100]
 
 
+def test_tasks_write_and_read_the_same_files_as_spark_without_listing_them_on_the_driver(
+    spark, tmp_path, monkeypatch, configure
+):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "4"})
+    monkeypatch.setattr(decklists, "RECORDS_PER_FILE", 3)
+    cards = ["a b", 'c"', "d\r\ne", "", None, "#é,", "\t\\"]
+    rows = [
+        line("1", pos, card, tournament_number=number)
+        for number in ("1", "a/b", None)
+        for pos, card in enumerate(cards)
+    ]
+
+    def export(folder):
+        decklists.write_decklists(frame(spark, "deck_lines", rows), str(folder), "txt", True)
+        files = sorted((file.parent.name, file.read_bytes()) for file in folder.glob("*/*"))
+        return files, decklists.read_written_decklists(spark, str(folder), "txt", True)
+
+    files, read_back = export(tmp_path / "tasks")
+    assert len(files) == 9 and not any(file.endswith(".txt") for file in read_back.inputFiles())
+    monkeypatch.setattr(folders, "is_open_to_tasks", lambda *_: False)
+    expected_files, expected = export(tmp_path / "spark")
+    assert files == expected_files and rows_of(read_back) == rows_of(expected)
+
+
+def test_reading_back_keeps_broken_records_and_skips_abandoned_drafts(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("x,Elm\n2,Owl,0,True,,,,,,surplus")
+    (tmp_path / ".b.csv.draft").write_text("1,Lost,0,True,,,,,\n")
+    read_back = decklists.read_written_decklists(spark, str(tmp_path))
+    assert rows_of(read_back, "qty", "card") == {(None, "Elm"): 1, (2, "Owl"): 1}
+
+
 def test_exported_file_can_be_edited_and_read_again(spark, tmp_path):
     decklists.write_decklists(frame(spark, "deck_lines", [line("1", 0, "Ilsand")]), str(tmp_path))
     (file,) = (tmp_path / "tournament=1").iterdir()
