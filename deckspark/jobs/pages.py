@@ -8,7 +8,7 @@ from deckspark.operators.lines import distinct_lines, newer_decks
 from deckspark.operators.page_parsing import extract_headers, parse_pages
 from deckspark.plans.staging import materialize, scratch_folder
 from deckspark.schemas import CARD_LINE
-from deckspark.sources.inputs import read_registry, read_table
+from deckspark.sources.inputs import in_small_tasks, read_registry, read_table
 from deckspark.sources.pages import read_deck_pages
 from deckspark.sources.tables import Table, publish
 
@@ -57,6 +57,7 @@ def deck_revision_diff(spark: SparkSession, source: str) -> DataFrame:
     return pages.revision_diffs(read_deck_pages(spark, source))
 
 
+@in_small_tasks("deck_lines", "deck_pages")
 def deck_lines_upsert(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Merge parsed pages into ``merged_lines``, replacing a deck whole if its page is newer.
 

@@ -1,11 +1,14 @@
 """Cutting the values of a key into even ranges that can be stored, and finding a key's range."""
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+KEYS_PER_TASK = 1_000_000
+
 
 def range_bounds(keys: DataFrame, ranges: int) -> list[str]:
     """The lowest key of each but the first of so many ranges, as ascending JSON objects.
@@ -14,10 +17,13 @@ def range_bounds(keys: DataFrame, ranges: int) -> list[str]:
     """
     if ranges == 1:
         return []
-    ranged = keys.repartitionByRange(ranges, *keys.columns).groupBy(F.spark_partition_id())
+    # A range may hold more keys than a task should sort, so each is made of several slices.
+    slices = ranges * (1 + keys.count() // (ranges * KEYS_PER_TASK))
+    ranged = keys.repartitionByRange(slices, *keys.columns).groupBy(F.spark_partition_id())
     lowest = ranged.agg(F.min(F.struct(*keys.columns)).alias("key"))
     ordered = F.sort_array(F.collect_list("key"))
     (found,) = lowest.agg(F.transform(ordered, lambda key: F.to_json(key))).first()
+    found = found[:: ceil(len(found) / ranges) or 1]
     return found[:1] * (ranges - len(found)) + found[1:]
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from deckspark import folders
-from deckspark.plans.joins import attach
+from deckspark.plans.joins import attach, sieve_of, sift
 from deckspark.plans.ranges import range_bounds, range_of
 from deckspark.sources.inputs import no_rows
 
@@ -89,8 +89,10 @@ class Table:
             (touched,) = keys.agg(F.collect_set(bucket)).first()
         leading = F.col(self.key[0])
         lowest, highest = keys.agg(F.min(leading), F.max(leading)).first()
-        nearby = self._rows(versions, touched).where(leading.between(lowest, highest))
-        return attach(nearby, keys.select(*given).distinct(), given, "left_semi")
+        nearby = self._rows(versions, touched, leading.between(lowest, highest))
+        likely, _ = self._sift(nearby, keys)
+        # An inner join, because Catalyst would push a semi-join below the sieve.
+        return attach(likely, keys.select(*given).distinct(), given, "inner")
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table. A ``version`` that is already written is skipped."""
@@ -124,7 +126,7 @@ class Table:
         if buckets is None:
             self._write(changes, version, "changes", self._bounds(versions[0]))
         else:
-            merged = self._merged(self.read(), changes)
+            merged = self._merged(self.read(), changes, changes)
             bounds = range_bounds(merged.select(*self.key), buckets)
             self._write(merged if bounds else merged.sort(*self.key), version, "snapshot", bounds)
 
@@ -141,13 +143,17 @@ class Table:
                 self._own.pop(path).remove()
 
     def _buckets_if_due(self, snapshot: _Version, *changes: _Version) -> int | None:
-        """The buckets of a new snapshot, if changes have piled up or the old ones are too few."""
-        if len(changes) % self.changes_per_check:
+        """The buckets of a new snapshot, if changes have piled up or the old ones are too few.
+
+        Rewriting a table only pays if changes keep coming, so the first one never causes it.
+        """
+        may_fold = len(changes) % self.changes_per_check == 0
+        if not changes or not (may_fold or len(changes) == 1):
             return None
         whole, *parts = (folders.size_of(self.spark, each.path) for each in (snapshot, *changes))
         buckets = min(1 + (whole + sum(parts)) // BUCKET_BYTES, MOST_BUCKETS)
         piled_up = sum(parts) >= SHARE_WORTH_FOLDING * whole or len(parts) >= MOST_CHANGES
-        return buckets if (parts and piled_up) or buckets > 2 * snapshot.buckets else None
+        return buckets if (may_fold and piled_up) or buckets > 2 * snapshot.buckets else None
 
     def _bounds(self, snapshot: _Version) -> list[str]:
         if snapshot.buckets == 1:
@@ -158,7 +164,12 @@ class Table:
     def _bucket(self, bounds: Sequence[str]) -> Column:
         return range_of(StructType([self.schema[name] for name in self.key]), bounds)
 
-    def _rows(self, versions: list[_Version], touched: list[int] | None = None) -> DataFrame:
+    def _rows(
+        self,
+        versions: list[_Version],
+        touched: list[int] | None = None,
+        in_range: Column | str = "true",
+    ) -> DataFrame:
         def scan(of: list[_Version], schema: StructType) -> DataFrame:
             paths = [version.path for version in of]
             if touched is not None:
@@ -169,20 +180,38 @@ class Table:
                     for name in wanted.intersection(folders.names_in(self.spark, path))
                 ]
             reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
-            return reader.parquet(*paths) if paths else no_rows(self.spark, schema)
+            return reader.parquet(*paths).where(in_range) if paths else no_rows(self.spark, schema)
 
         snapshot = scan(versions[:1], self.schema)
         if len(versions) <= 1:
             return snapshot
         marked = StructType(list(self.schema)).add("_version", "long").add("_removed", "boolean")
-        return self._merged(snapshot, scan(versions[1:], marked))
-
-    def _merged(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        changes = scan(versions[1:], marked)
+        if len(versions) == 2:
+            return self._merged(snapshot, changes, changes)
         newest = changes.groupBy(*self.key).agg(F.max("_version").alias("_version"))
-        written = changes.where(~F.col("_removed"))
-        current = attach(written, newest, [*self.key, "_version"], "left_semi")
-        untouched = attach(base, newest, self.key, "left_anti")
-        return untouched.unionByName(current.select(*self.schema.names))
+        current = attach(changes, newest, [*self.key, "_version"], "left_semi")
+        return self._merged(snapshot, changes, current)
+
+    def _sift(self, rows: DataFrame, others: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The ``rows`` that may share their leading key with ``others``, and those that don't."""
+        leading = F.col(self.key[0]).cast(self.schema[self.key[0]].dataType).alias("_leading")
+        sieve = sieve_of(others.select(leading), "_leading")
+        likely, rest = sift(rows.select("*", leading), sieve, "_leading")
+        return likely.drop("_leading"), rest.drop("_leading")
+
+    def _merged(self, base: DataFrame, changed: DataFrame, current: DataFrame) -> DataFrame:
+        """``base`` with the ``current`` changes in place of the ``changed`` keys.
+
+        Only what may be on both sides is shuffled. The join is an outer one, because Catalyst
+        would push an anti-join below the sieve.
+        """
+        doubtful, untouched = self._sift(base, changed)
+        rivals, _ = self._sift(changed.select(*self.key), base)
+        marked = attach(doubtful, rivals.distinct().withColumn("_changed", F.lit(True)), self.key)
+        kept = marked.where(F.col("_changed").isNull()).drop("_changed")
+        written = current.where(~F.col("_removed")).dropna(subset=self.key)
+        return untouched.unionByName(kept).unionByName(written.select(*self.schema.names))
 
     def _listed(self) -> list[_Version]:
         matches = map(_FOLDER_NAME.fullmatch, folders.names_in(self.spark, self.path))

@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 import pytest
 
 from deckspark.jobs.decklists import decklist_warehouse_load
-from deckspark.plans import staging
+from deckspark.plans import ranges, staging
 from deckspark.sources import tables
 from deckspark.sources.tables import Table, open_table
 from tests.support import frame, line, moment, rows_of, write_tables
@@ -42,6 +42,28 @@ def test_large_table_is_not_rewritten_for_a_few_small_changes(spark, tmp_path):
     assert sorted(rows_of(table.lookup(asked, before=3))) == [("new", 0), ("new", 1)]
 
 
+def test_one_merge_neither_rewrites_nor_shuffles_a_large_table(spark, tmp_path, monkeypatch):
+    attach, joined = tables.attach, []
+    monkeypatch.setattr(tables, "attach", lambda *given: joined.append(given[0]) or attach(*given))
+    monkeypatch.setattr(tables, "BUCKET_BYTES", 10_000)
+    table = Table(spark, str(tmp_path), SCHEMA, ["deck"])
+    table.replace(spark.range(20_000).selectExpr("string(id) AS deck", "0 AS pos"))
+    changes = frame(spark, SCHEMA, [("1", 1), ("9999", 1), ("new", 1)])
+    assert rows_of(table.lookup(changes)) == {("1", 0): 1, ("9999", 0): 1}
+    table.upsert(changes)
+    assert rows_of(table.read(), "pos") == {(0,): 19_998, (1,): 3}
+    assert len(list(tmp_path.glob("*snapshot*"))) == 1
+    assert max(rows.count() for rows in joined) < 10
+
+
+def test_ranges_made_of_several_slices_are_even(spark, monkeypatch):
+    monkeypatch.setattr(ranges, "KEYS_PER_TASK", 400)
+    keys = spark.range(4000)
+    number = ranges.range_of(keys.schema, ranges.range_bounds(keys, 4))
+    sizes = rows_of(keys.select(number.alias("range")))
+    assert len(sizes) == 4 and max(sizes.values()) < 1200
+
+
 def test_small_lookup_in_a_long_history_reads_only_its_buckets(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "BUCKET_BYTES", 10_000)
     table = Table(spark, str(tmp_path), SCHEMA, ["deck"])
