@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from deckspark.operators.lines import distinct_lines
 from deckspark.plans.joins import attach
 from deckspark.plans.ordered import with_index
-from deckspark.plans.staging import materialize, materialize_and_measure, release
+from deckspark.plans.staging import (
+    materialize,
+    materialize_and_measure,
+    materialize_lookup,
+    release,
+)
 from deckspark.sources.tables import Table
 
 NULL_KEY = 0
@@ -40,6 +45,24 @@ def _with_keys(values: DataFrame, table: Table) -> DataFrame:
     return known.unionByName(new.withColumn(key, F.col(key) + highest + 1))
 
 
+def _measured(cards: DataFrame) -> DataFrame:
+    return materialize_lookup(cards, 32 + F.octet_length(F.to_json(F.struct("*"))))
+
+
+def _linked(
+    lines: DataFrame, cards: DataFrame, accounts: DataFrame, tournaments: DataFrame
+) -> DataFrame:
+    """Join ``lines`` to three lookups, each by its first column, shuffling the lines only once.
+
+    Accounts and tournaments grow with the lines, so they are first joined to the distinct pairs of
+    the two, about one per deck. Cards are few, and are broadcast if they were ``_measured`` small.
+    """
+    card, account, tournament = (each.columns[:1] for each in (cards, accounts, tournaments))
+    entries = lines.select(*account, *tournament).distinct()
+    entries = attach(attach(entries, accounts, account), tournaments, tournament)
+    return attach(attach(lines, entries.hint("shuffle_hash"), account + tournament), cards, card)
+
+
 class Warehouse:
     """The tables ``lines``, ``cards``, ``accounts`` and ``tournaments`` in one folder."""
 
@@ -72,31 +95,37 @@ class Warehouse:
         with ThreadPoolExecutor(len(arriving)) as pool:
             list(pool.map(extend, self.dimensions.values(), arriving))
 
-        lines, dangling = distinct_lines(delivery), F.lit(False)
+        lines, lookups, dangling = distinct_lines(delivery), [], F.lit(False)
         for table in self.dimensions.values():
             key, name = table.schema.names[:2]
-            keys = table.read().select(key, F.struct(name).alias("_value"))
-            lines = attach(lines.withColumn("_value", F.struct(name)), keys, ["_value"])
+            value = F.struct(name).alias(f"_{name}")
+            lines = lines.select("*", value)
+            lookups.append(table.read().select(value, key))
             dangling |= F.col(key).isNull()
+        cards = _measured(lookups[0])
         keyed, found = materialize_and_measure(
-            lines.select(self.lines.schema.names), dangling=F.count_if(dangling)
+            _linked(lines, cards, *lookups[1:]).select(self.lines.schema.names),
+            dangling=F.count_if(dangling),
         )
         if found["dangling"]:
             raise DanglingKeyError(f"{found['dangling']} lines have a key that no table holds")
         self.lines.upsert(keyed)
-        release(keyed)
+        release(keyed, cards)
 
     def joined(self) -> DataFrame:
         """Every line with the columns of its card, account and tournament."""
-        lines, columns = self.lines.read(), self.lines.schema.names[: -len(self.dimensions)]
-        for table in self.dimensions.values():
-            lines, columns = attach(lines, table.read(), table.key), columns + table.schema.names
+        cards, accounts, tournaments = (table.read() for table in self.dimensions.values())
+        lines = _linked(self.lines.read(), _measured(cards), accounts, tournaments)
+        facts = self.lines.schema.names[: -len(self.dimensions)]
+        columns = facts + cards.columns + accounts.columns + tournaments.columns
         return lines.select(columns).drop("named_at")
 
     def _current_names(self, delivery: DataFrame) -> DataFrame:
         """The latest name of each account in a delivery, counting the one that is stored."""
         columns = self.dimensions["accounts"].schema.names[1:]
-        seen = delivery.select("player_username", "player_name", "submitted_at").toDF(*columns)
+        # The least of structs is found by sorting, so the lines are first cut to one per name.
+        names = delivery.groupBy("player_username", "player_name")
+        seen = names.agg(F.max("submitted_at")).toDF(*columns)
         stored = self.dimensions["accounts"].read().select(columns)
         recency = F.struct(-F.unix_micros("named_at"), "current_name", "named_at")
         latest = F.min(F.when(F.col("current_name").isNotNull(), recency)).alias("latest")

@@ -8,9 +8,9 @@ import pytest
 
 from deckspark.jobs.decklists import decklist_warehouse_load
 from deckspark.plans import ranges, staging
-from deckspark.sources import tables
+from deckspark.sources import tables, warehouse
 from deckspark.sources.tables import Table, open_table
-from tests.support import frame, line, moment, rows_of, write_tables
+from tests.support import deck, frame, line, moment, rows_of, write_tables
 
 SCHEMA = "deck string, pos int"
 
@@ -134,6 +134,24 @@ def test_warehouse_keeps_its_keys_through_a_stop_and_a_repeat(spark, tmp_path, s
     assert found == {("Owl", 1, 1, "New"): 1, ("Elm", 2, 1, "New"): 1}
 
 
+def test_warehouse_shuffles_lines_once_to_load_and_once_to_read(spark, tmp_path, monkeypatch):
+    attach, shuffled = warehouse.attach, []
+
+    def watched(rows, lookup, on):
+        if "pos" in rows.columns and not staging.is_broadcast(lookup):
+            shuffled.append(on)
+        return attach(rows, lookup, on)
+
+    monkeypatch.setattr(warehouse, "attach", watched)
+    lines = deck("1", ["Elm", None], player_username="u", player_name="Ann") + deck("2", ["Elm"])
+    store = warehouse.Warehouse(spark, str(tmp_path))
+    lookups = (frame(spark, name, []) for name in ("card_catalog", "tournaments"))
+    store.load(frame(spark, "deck_lines", lines), *lookups)
+    found = rows_of(store.joined(), "card", "card_key", "account_key", "current_name")
+    assert found == {("Elm", 1, 1, "Ann"): 1, (None, 0, 1, "Ann"): 1, ("Elm", 1, 0, None): 1}
+    assert len(shuffled) == 2
+
+
 def test_version_is_written_once_and_only_when_complete(spark, tmp_path, stop_at_write):
     table = Table(spark, str(tmp_path), SCHEMA, ["deck"])
     table.upsert(frame(spark, SCHEMA, [("a", 0)]), version=0)
