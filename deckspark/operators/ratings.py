@@ -4,9 +4,13 @@ Both keep one row per player in Spark and join it to duels that were summed per
 players beforehand. Only months and a handful of sums are ever collected.
 """
 
-from functools import reduce
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import partial, reduce
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +32,10 @@ STRENGTH_TOLERANCE = 0.009
 REMEMBERED_STEPS = 8
 MAX_STEPS = 1000
 
+# A side is a pairing as one of its players sees it. A task works on a part of them at a time.
+SIDES_PER_PART = 2**20
+_SIDES_WORTH_A_CORE = 2**14
+
 
 class NoConvergence(RuntimeError):
     """The strengths did not settle within the tolerance."""
@@ -88,7 +96,81 @@ def monthly_elo(matches: DataFrame) -> DataFrame:
     return reduce(lambda earlier, later: earlier.unionByName(later), history)
 
 
-def _strength_step(pairings: DataFrame, players: DataFrame) -> DataFrame:
+def _sides(pairings: DataFrame, names: DataFrame, blocks: int) -> DataFrame:
+    """``part, id, opponent, won, lost``: both sides of each pairing, by the ids in ``names``.
+
+    Players fall into ``blocks`` by id, and a block's sides form a part. Those of a player with very
+    many opponents are spread over further parts.
+    """
+    pieces = 1 + F.floor(2 * F.col("opponents") / SIDES_PER_PART)
+    seats = names.select("player", F.struct("id", pieces.alias("pieces")))
+    faced = attach(pairings, seats.toDF("opponent", "theirs"), ["opponent"])
+    faced = attach(faced, seats.toDF("player", "own"), ["player"])
+    own, theirs, won = F.col("own"), F.col("theirs"), F.col("score")
+    lost = F.col("duels") - won
+    sides = _to_both_players(
+        faced, own=(own, theirs), theirs=(theirs, own), won=(won, lost), lost=(lost, won)
+    )
+    part = own["id"] % blocks + blocks * F.pmod(F.hash(theirs["id"]), own["pieces"])
+    return sides.select(part.alias("part"), "own.id", theirs["id"].alias("opponent"), "won", "lost")
+
+
+def _requests(sides: DataFrame, blocks: int) -> DataFrame:
+    """The ascending ``ids`` whose ratings each ``part`` needs from each ``block``."""
+    needed = sides.select("part", F.explode(F.array("id", "opponent")).alias("id"))
+    ids = F.sort_array(F.collect_set("id")).alias("ids")
+    return needed.groupBy("part", (F.col("id") % blocks).alias("block")).agg(ids)
+
+
+@contextmanager
+def _in_place(rows: DataFrame, key: str, partitions: int) -> Iterator[DataFrame]:
+    """Cache ``rows`` by ``key`` for a block, so that grouping by it needs no further shuffle."""
+    written = materialize(rows)
+    cached = written.repartition(partitions, key).sortWithinPartitions(key).persist()
+    try:
+        cached.count()
+        yield cached
+    finally:
+        cached.unpersist()
+        release(written)
+
+
+def _pulls(sides: DataFrame, requests: DataFrame, blocks: int, players: DataFrame) -> DataFrame:
+    """How far each player's unexpected wins pull them ``up``, and their losses ``down``.
+
+    The sides stay where they are. A part is sent each rating that it needs once, in bare arrays.
+    """
+
+    def send(asked, ratings):
+        wanted, ratings = asked["ids"].combine_chunks(), ratings.sort_by("id")
+        places = np.searchsorted(ratings["id"].to_numpy(), wanted.values.to_numpy())
+        found = pa.ListArray.from_arrays(wanted.offsets, ratings["rating"].to_numpy()[places])
+        return pa.table({"part": asked["part"], "block": asked["block"], "ratings": found})
+
+    def pull(part, received):
+        seated = np.concatenate([part["id"].to_numpy(), part["opponent"].to_numpy()])
+        ids, places = np.unique(seated, return_inverse=True)
+        rating, as_sent = np.empty(len(ids)), np.argsort(ids % blocks, kind="stable")
+        rating[as_sent] = pc.list_flatten(received.sort_by("block")["ratings"]).to_numpy()
+        own, theirs = np.split(places, 2)
+        lead, is_own = rating[own] - rating[theirs], np.bincount(own, minlength=len(ids)) > 0
+        up = np.bincount(own, part["won"].to_numpy() / (1 + np.exp(lead)), len(ids))
+        down = np.bincount(own, part["lost"].to_numpy() / (1 + np.exp(-lead)), len(ids))
+        return pa.table({"id": ids, "up": up, "down": down}).filter(is_own)
+
+    ratings = players.select("id", "rating", (F.col("id") % blocks).alias("block"))
+    asked = requests.groupBy("block").cogroup(ratings.groupBy("block"))
+    sent = asked.applyInArrow(send, "part long, block long, ratings array<double>")
+    return (
+        sides.groupBy("part")
+        .cogroup(sent.groupBy("part"))
+        .applyInArrow(pull, "id long, up double, down double")
+        .groupBy("id")
+        .agg(F.sum("up").alias("up"), F.sum("down").alias("down"))
+    )
+
+
+def _strength_step(pulls: DataFrame, players: DataFrame) -> DataFrame:
     """Add each player's ``step`` in log strength, and a ``bound`` on the remaining error.
 
     The step is that of Newman, "Efficient Computation of Rankings from Pairwise Comparisons"
@@ -99,19 +181,12 @@ def _strength_step(pairings: DataFrame, players: DataFrame) -> DataFrame:
     def chance(own: Column, theirs: Column) -> Column:
         return 1 / (1 + F.exp(theirs - own))
 
-    own, theirs, rating, level = F.col("own"), F.col("theirs"), F.col("rating"), F.lit(0.0)
-    won = F.col("score") * chance(theirs, own)
-    lost = (F.col("duels") - F.col("score")) * chance(own, theirs)
-    pulls = (
-        _to_both_players(_with_both_ratings(pairings, players), up=(won, lost), down=(lost, won))
-        .groupBy("player")
-        .agg(F.sum("up").alias("up"), F.sum("down").alias("down"))
-    )
+    rating, level = F.col("rating"), F.lit(0.0)
     up = F.col("up") + PRIOR_WINS * chance(level, rating)
     down = F.col("down") + PRIOR_WINS * chance(rating, level)
     curvature = 2 * PRIOR_WINS * chance(rating, level) * chance(level, rating)
     measured = {"step": F.log(up) - F.log(down), "bound": F.try_divide(F.abs(up - down), curvature)}
-    return pulls.join(players, "player").withColumns(measured).drop("up", "down")
+    return pulls.join(players, "id").withColumns(measured).drop("up", "down")
 
 
 def _mixing_weights(products: np.ndarray) -> np.ndarray:
@@ -122,20 +197,16 @@ def _mixing_weights(products: np.ndarray) -> np.ndarray:
     return weights / weights.sum()
 
 
-def player_strength(matches: DataFrame, tolerance: float = STRENGTH_TOLERANCE) -> DataFrame:
-    """Bradley-Terry strengths from all duels at once, within a relative ``tolerance``.
+def _settled(
+    players: DataFrame, pulls_on: Callable[[DataFrame], DataFrame], tolerance: float
+) -> DataFrame:
+    """Step from equal ratings until each ``id`` has its ``strength`` within the ``tolerance``.
 
-    Each step is one pass over the pairings. Mixing the last few steps halves their number, and
-    needs only the steps' inner products, which are summed while the step is written.
+    Mixing the last few steps halves their number, and needs only the steps' inner products, which
+    are summed while the step is written.
     """
-    pairings = materialize(_pairings(matches))
     none = F.array().cast("array<double>")
-    players = (
-        _to_both_players(pairings, duels=(F.col("duels"), F.col("duels")))
-        .groupBy("player")
-        .agg(F.sum("duels").alias("duels"))
-        .withColumns({"rating": F.lit(0.0), "steps": none, "targets": none})
-    )
+    players = players.withColumns({"rating": F.lit(0.0), "steps": none, "targets": none})
 
     def remembered(name: str, newest: Column) -> Column:
         return F.slice(F.array_prepend(name, newest), 1, REMEMBERED_STEPS)
@@ -150,14 +221,38 @@ def player_strength(matches: DataFrame, tolerance: float = STRENGTH_TOLERANCE) -
     metrics = {"bound": F.max("bound"), "products": F.array(*with_earlier)}
     products, written = np.empty((0, 0)), []
     for _ in range(MAX_STEPS):
-        stepped = _strength_step(pairings, players).withColumns(memory)
+        stepped = _strength_step(pulls_on(players), players).withColumns(memory)
         players, measured = materialize_and_measure(stepped, **metrics)
         release(*written)
         written = [players]
         if (measured["bound"] or 0) <= tolerance:
-            return players.select("player", "duels", F.exp("rating").alias("strength"))
+            return players.select("id", F.exp("rating").alias("strength"))
         products = np.pad(products, (1, 0))[:REMEMBERED_STEPS, :REMEMBERED_STEPS]
         products[0, :] = products[:, 0] = measured["products"][: len(products)]
         weights = enumerate(_mixing_weights(products).tolist())
         players = players.withColumn("rating", sum(w * F.get("targets", k) for k, w in weights))
     raise NoConvergence(f"strengths are still up to {measured['bound']:.1%} off")
+
+
+def player_strength(matches: DataFrame, tolerance: float = STRENGTH_TOLERANCE) -> DataFrame:
+    """Bradley-Terry strengths from all duels at once, within a relative ``tolerance``.
+
+    Each step is one pass over the pairings, which are numbered and dealt out only once.
+    """
+    pairings, counted = materialize_and_measure(_pairings(matches), sides=2 * F.count("*"))
+    names = materialize(
+        _to_both_players(pairings, duels=(F.col("duels"), F.col("duels")))
+        .groupBy("player")
+        .agg(F.sum("duels").alias("duels"), F.count("*").alias("opponents"))
+        .withColumn("id", F.monotonically_increasing_id())
+    )
+    cores, count = matches.sparkSession.sparkContext.defaultParallelism, counted["sides"]
+    blocks = max(1 + count // SIDES_PER_PART, min(cores, count // _SIDES_WORTH_A_CORE))
+    with (
+        _in_place(_sides(pairings, names, blocks), "part", blocks) as sides,
+        _in_place(_requests(sides, blocks), "block", blocks) as requests,
+    ):
+        pulls_on = partial(_pulls, sides, requests, blocks)
+        strengths = _settled(names.select("id", "duels"), pulls_on, tolerance)
+    release(pairings)
+    return names.join(strengths, "id").select("player", "duels", "strength")

@@ -3,7 +3,7 @@
 import pytest
 
 from deckspark.jobs import matches as jobs
-from deckspark.operators import matches
+from deckspark.operators import matches, ratings
 from tests import expectations
 from tests.support import database, frame, line, moment, report, rows_of, write_tables
 
@@ -75,6 +75,19 @@ def test_strength_settles_for_a_dominant_player_and_a_long_rivalry(spark, tmp_pa
     expectations.player_strength(strengths, database(source))
 
 
+def test_pairings_are_joined_once_however_many_steps_and_parts(spark, tmp_path, monkeypatch):
+    attach, joins = ratings.attach, []
+    monkeypatch.setattr(ratings, "attach", lambda *given: joins.append(given) or attach(*given))
+    monkeypatch.setattr(ratings, "SIDES_PER_PART", 50)
+    duels = [("Guest", f"p{n}.")[:: 1 if n % 3 else -1] for n in range(30)]
+    duels += [(f"p{n}.", f"p{(n * n + 1) % 30}.") for n in range(30)]
+    reports = [report(n, n, *duel, f"{duel[0]} won") for n, duel in enumerate(duels)]
+    source = write_tables(tmp_path, match_reports=reports)
+    strengths = jobs.player_strength(spark, source).toArrow().to_pylist()
+    expectations.player_strength(strengths, database(source))
+    assert len(joins) == 2
+
+
 def test_error_bar_allows_for_one_tournament_dwarfing_the_others(spark, tmp_path):
     lines = [line(str(t), 0, "A", player_name="Ann", tournament_number=str(t)) for t in range(40)]
     games = [(0, n % 10 < 7) for n in range(300)]
