@@ -46,6 +46,14 @@ def test_rare_neighbours_are_found_among_lists_that_have_none(spark, tmp_path):
     assert found.keys() == {(0.8,)} and found.total() >= 38
 
 
+def test_cards_of_just_one_list_still_count_towards_its_size(spark, tmp_path):
+    lists = {str(n): POOL[:12] + POOL[12 + 8 * n : 20 + 8 * n] for n in range(30)}
+    lists["twin"] = lists["0"][1:] + [POOL[-1]]
+    lines = [row for name, cards in lists.items() for row in deck(name, cards)]
+    stored = read_table(spark, write_tables(tmp_path, deck_lines=lines), "deck_lines")
+    assert rows_of(similar_decks(stored)) == {("0", "twin", 19 / 21): 1, ("twin", "0", 19 / 21): 1}
+
+
 def test_rare_cards_of_a_very_long_deck_are_not_paired(spark, tmp_path, monkeypatch):
     def only_short_lists(baskets, column):
         assert baskets.where(f"size({column}) > 2").isEmpty()
