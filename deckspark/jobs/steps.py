@@ -8,7 +8,7 @@ from deckspark.operators.page_parsing import FETCH, PLAYER, TOURNAMENT, parse_pa
 from deckspark.plans.staging import materialize, scratch_folder
 from deckspark.schemas import LINE_COLUMNS
 from deckspark.sources import deck_texts, decklists
-from deckspark.sources.inputs import read_registry, read_table, read_tables
+from deckspark.sources.inputs import in_small_tasks, read_registry, read_table, read_tables
 from deckspark.sources.pages import read_deck_pages
 from deckspark.sources.sheets import read_results_sheet, read_standings_sheet
 
@@ -167,11 +167,13 @@ def compress_decks(spark: SparkSession, source: str) -> DataFrame:
     return exports.compress_decks(decklists.read_decklists(spark, source))
 
 
+@in_small_tasks("decklist_files")
 def render_deck_texts(spark: SparkSession, source: str) -> DataFrame:
     """Render the CSV files' compressed decks as one text per player."""
-    return exports.render_deck_texts(compress_decks(spark, source))
+    return materialize(exports.render_deck_texts(compress_decks(spark, source)))
 
 
+@in_small_tasks("deck_lines")
 def write_deck_texts(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Write each display name's stored decks to a file in ``deck_texts``, and read them back."""
     folder = f"{output or scratch_folder(spark)}/deck_texts"

@@ -1,6 +1,36 @@
 """Jobs over all card lines meet more input with more tasks, not with larger ones."""
 
+import pytest
+from pyspark.sql import functions as F
+
 from deckspark import session
+from deckspark.jobs import steps
+from deckspark.operators import exports
+from tests.support import deck, rows_of, write_tables
+
+
+@pytest.fixture
+def six_files(tmp_path, monkeypatch, configure):
+    """Files of a deck each, which Spark would read in one task although two make a small one."""
+    for number in range(6):
+        source = write_tables(tmp_path / "in", deck_lines=deck(str(number), "AB", player_name="Bo"))
+    largest = max(file.stat().st_size for file in tmp_path.glob("in/*/*.parquet"))
+    monkeypatch.setattr(session, "SMALL_SCAN_BYTES", int(2.5 * largest))
+    configure({"spark.sql.files.minPartitionNum": "1"})
+    return source
+
+
+@pytest.fixture
+def lines_per_task(monkeypatch):
+    """Collects how many lines each task is given to sum up."""
+    sum_up, counts = exports._copies, []
+
+    def watched(rows, *rest):
+        counts.extend(rows_of(rows.select(F.spark_partition_id().alias("task"))).values())
+        return sum_up(rows, *rest)
+
+    monkeypatch.setattr(exports, "_copies", watched)
+    return counts
 
 
 def test_small_tasks_only_lower_sizes_and_give_the_settings_back(spark):
@@ -13,3 +43,9 @@ def test_small_tasks_only_lower_sizes_and_give_the_settings_back(spark):
         assert own.conf.get("spark.sql.files.openCostInBytes") == "1k"
         assert own.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum") == "500"
     assert own.conf.getAll == before
+
+
+def test_deck_texts_are_summed_up_in_small_tasks(spark, six_files, lines_per_task):
+    texts = steps.write_deck_texts(spark, six_files)
+    assert rows_of(texts) == {("Bo_deck.txt", "6 A\n6 B\n\nSideboard\n"): 1}
+    assert lines_per_task == [4, 4, 4]
