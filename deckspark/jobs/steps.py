@@ -162,9 +162,10 @@ def deck_file_names(spark: SparkSession, source: str) -> DataFrame:
     return exports.deck_file_names(distinct_players(spark, source))
 
 
+@in_small_tasks("decklist_files")
 def compress_decks(spark: SparkSession, source: str) -> DataFrame:
     """Count the CSV files' one-per-copy records back into copies per player, zone and card."""
-    return exports.compress_decks(decklists.read_decklists(spark, source))
+    return materialize(exports.compress_decks(decklists.read_decklists(spark, source)))
 
 
 @in_small_tasks("decklist_files")

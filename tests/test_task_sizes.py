@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from deckspark import session
-from deckspark.jobs import steps
+from deckspark.jobs import decks, steps
 from deckspark.operators import exports
 from tests.support import deck, rows_of, write_tables
 
@@ -49,3 +49,10 @@ def test_deck_texts_are_summed_up_in_small_tasks(spark, six_files, lines_per_tas
     texts = steps.write_deck_texts(spark, six_files)
     assert rows_of(texts) == {("Bo_deck.txt", "6 A\n6 B\n\nSideboard\n"): 1}
     assert lines_per_task == [4, 4, 4]
+
+
+def test_card_counts_are_summed_up_in_small_tasks(spark, six_files, lines_per_task):
+    counts = decks.player_card_counts(spark, six_files)
+    assert rows_of(counts) == {("Bo", 0, "A", 6): 1, ("Bo", 0, "B", 6): 1}
+    assert lines_per_task == [4, 4, 4]
+    assert not any("deck_lines" in file for file in counts.inputFiles())
