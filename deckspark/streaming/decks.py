@@ -14,7 +14,7 @@ from deckspark.plans.ranking import latest_per_group
 from deckspark.plans.staging import materialized_for_block, scratch_folder
 from deckspark.schemas import CARD_LINE
 from deckspark.sources.decklists import as_decklist_files, stream_decklist_files
-from deckspark.sources.inputs import stream_table
+from deckspark.sources.inputs import in_small_tasks, stream_table
 from deckspark.sources.pages import stream_deck_pages, with_unread_pages
 from deckspark.sources.tables import Table
 from deckspark.streaming.runner import batch_limit, run_stream
@@ -129,6 +129,7 @@ def stream_daily_top_cards(
     return table.read()
 
 
+@in_small_tasks("deck_lines")
 def stream_current_deck_texts(
     spark: SparkSession,
     source: str,
@@ -155,8 +156,13 @@ def stream_current_deck_texts(
         return rows.groupBy(deck).agg(latest, F.collect_set("line").alias("lines"))
 
     def update(arrived: DataFrame, number: int) -> None:
-        both = contents.lookup(arrived, before=number).unionByName(arrived)
-        whole = gather(both.withColumn("line", F.explode("lines")))
+        stored = contents.lookup(arrived, before=number)
+        stored = stored.select(*deck, F.struct("submitted_at", "lines").alias("stored"))
+        whole = arrived.join(stored, deck, "left").select(
+            *deck,
+            F.greatest("submitted_at", "stored.submitted_at").alias("submitted_at"),
+            F.coalesce(F.array_union("lines", "stored.lines"), "lines").alias("lines"),
+        )
         with materialized_for_block(whole, spark) as touched:
             contents.upsert(touched, version=number)
             show(touched, number)

@@ -8,6 +8,7 @@ import pytest
 from deckspark.cli import JOBS
 from deckspark.sources import decklists
 from deckspark.sources.tables import open_table
+from deckspark.streaming import decks
 from tests.awkward import awkward_tables
 from tests.support import (
     assert_as_defined,
@@ -64,6 +65,22 @@ def test_batch_written_but_not_acknowledged_is_not_added_twice(spark, tmp_path):
     assert rows_of(counts, "reports", "tournament_count") == {(2, 1): 1}
 
 
+def test_gathered_decks_are_merged_without_taking_them_apart(spark, tmp_path, monkeypatch):
+    stage, plans = decks.materialized_for_block, []
+
+    def watched(rows, session):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return stage(rows, session)
+
+    monkeypatch.setattr(decks, "materialized_for_block", watched)
+    elm, owl, fir = (line("1", pos, card, player_username="u") for pos, card in enumerate("EOF"))
+    for lines in [elm, owl], [owl, fir]:
+        source = write_tables(tmp_path, deck_lines=lines)
+        texts = decks.stream_current_deck_texts(spark, source, str(tmp_path / "out"))
+    assert rows_of(texts, "deck_text") == {("1 E\n1 F\n1 O\n\nSideboard\n",): 1}
+    assert "Exchange" not in plans[0] and "explode" not in plans[1]
+
+
 def test_correction_removes_players_left_without_a_match(spark, tmp_path):
     job, output = JOBS["stream_live_standings"], str(tmp_path / "out")
     job(spark, write_tables(tmp_path, match_reports=[report(1, 1, "Ann", "Bo", "Ann won")]), output)
