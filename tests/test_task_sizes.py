@@ -3,10 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from deckspark import session
+from deckspark import publishing, session
 from deckspark.jobs import decks, steps
 from deckspark.operators import exports
-from tests.support import deck, rows_of, write_tables
+from tests.support import deck, frame, rows_of, write_export, write_tables
 
 
 @pytest.fixture
@@ -56,3 +56,19 @@ def test_card_counts_are_summed_up_in_small_tasks(spark, six_files, lines_per_ta
     assert rows_of(counts) == {("Bo", 0, "A", 6): 1, ("Bo", 0, "B", 6): 1}
     assert lines_per_task == [4, 4, 4]
     assert not any("deck_lines" in file for file in counts.inputFiles())
+
+
+def test_tiny_sheet_exports_share_a_task_when_publishing(spark, tmp_path, monkeypatch, configure):
+    qualifiers, tasks = publishing.qualifiers, []
+
+    def watched(rows, threshold):
+        tasks.append(rows.rdd.getNumPartitions())
+        return qualifiers(rows, threshold)
+
+    monkeypatch.setattr(publishing, "qualifiers", watched)
+    configure({"spark.sql.files.minPartitionNum": "1", "spark.sql.files.openCostInBytes": "4m"})
+    for number in range(100):
+        source = write_export(tmp_path / "in", str(number), 0, "Notes", "a", [["made up"]])
+    pages = frame(spark, "deck_pages", [])
+    assert publishing.publish_qualified_decks(source, pages, str(tmp_path / "out")).isEmpty()
+    assert tasks == [1]
