@@ -12,6 +12,8 @@ from deckspark.plans.joins import attach
 from deckspark.plans.staging import combine_in_chunks
 
 BASKETS_PER_CHUNK = 250_000
+# Counting takes several times the memory of the baskets themselves.
+BYTES_PER_CHUNK = 2**24
 PAIRS_PER_BATCH = 100_000
 LONG_BASKET = 100
 
@@ -70,5 +72,5 @@ def count_together(baskets: DataFrame, first: str, second: str | None = None) ->
 
     baskets = baskets.select(*filter(None, (first, second)))
     schema = "item_a string, item_b string, baskets bigint"
-    partial = combine_in_chunks(baskets, stripes, schema, BASKETS_PER_CHUNK)
+    partial = combine_in_chunks(baskets, stripes, schema, BASKETS_PER_CHUNK, BYTES_PER_CHUNK)
     return partial.groupBy("item_a", "item_b").agg(F.sum("baskets").alias("baskets"))

@@ -111,19 +111,21 @@ def combine_in_chunks(
     combine: Callable[[pa.Table], pa.Table | Iterable[pa.Table]],
     schema: StructType | str,
     chunk_rows: int,
+    chunk_bytes: int | None = None,
 ) -> DataFrame:
     """Shrink each task's rows with ``combine``, about ``chunk_rows`` at a time.
 
     Bigger chunks than Arrow's batches combine better, and bounded ones bound a task's memory.
     Give a nested function, which travels with the job, so that executors needn't import it. It
-    may yield a large result in pieces.
+    may yield a large result in pieces. A chunk of wide rows ends early, at about ``chunk_bytes``.
     """
 
     def chunks(batches):
         held = []
         for batch in batches:
             held.append(batch)
-            if sum(map(len, held)) >= chunk_rows:
+            is_heavy = chunk_bytes and sum(each.nbytes for each in held) >= chunk_bytes
+            if is_heavy or sum(map(len, held)) >= chunk_rows:
                 yield held
                 held = []
         if held:

@@ -154,6 +154,23 @@ def test_items_counted_together_over_several_chunks(spark, configure, monkeypatc
         assert rows_of(found) == {(*pair, count): 1 for pair, count in expected.items()}
 
 
+def test_wide_baskets_are_counted_in_chunks_of_bounded_bytes(spark, configure, monkeypatch):
+    def watched(rows, combine, *limits):
+        def checked(chunk):
+            if chunk.nbytes > 20_000:
+                raise MemoryError(f"a chunk of {chunk.nbytes} bytes")
+            return combine(chunk)
+
+        return staging.combine_in_chunks(rows, checked, *limits)
+
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "4"})
+    monkeypatch.setattr(cooccurrence, "BYTES_PER_CHUNK", 10_000)
+    monkeypatch.setattr(cooccurrence, "combine_in_chunks", watched)
+    pair = ["a" * 500, "b" * 500]
+    baskets = frame(spark, "x array<string>", [(pair,)] * 100).coalesce(1)
+    assert rows_of(cooccurrence.count_together(baskets, "x")) == {(*pair, 100): 1}
+
+
 def test_pages_are_scanned_matched_and_decoded_once(spark, data_folders, configure):
     configure({"spark.sql.debug.maxToStringFields": "1000"})
     plan = plan_of(JOBS["page_card_report"](spark, data_folders["sf0.001"]))
