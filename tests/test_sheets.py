@@ -8,6 +8,7 @@ from deckspark import folders
 from deckspark.functions.text import to_integer
 from deckspark.jobs import collection
 from deckspark.jobs import sheets as jobs
+from deckspark.sources import decklists
 from deckspark.sources.inputs import SchemaError
 from deckspark.sources.sheets import read_sheet_tabs
 from deckspark.sources.tables import open_table
@@ -144,6 +145,15 @@ def test_stopped_delivery_is_finished_without_doubling_a_deck(spark, tmp_path, m
     assert sorted(rows_of(unavailable)) == [("3", "rejected", 1), ("4", "missing", 1)]
 
 
+def test_delivery_sorts_lines_and_only_then_makes_their_copies(spark, tmp_path, monkeypatch):
+    deal, dealt = decklists.dealt_by_tournament, []
+    monkeypatch.setattr(decklists, "dealt_by_tournament", lambda r: dealt.append(r) or deal(r))
+    output = tmp_path / "out"
+    collection.sheet_to_decklist_files(spark, listing(tmp_path / "in", "1"), str(output))
+    (file,) = output.rglob("*.csv")
+    assert (dealt[0].count(), len(file.read_text().splitlines())) == (2, 3)
+
+
 def test_report_resumes_without_redoing_finished_stages(spark, tmp_path, stop_at_write):
     source, output = listing(tmp_path / "in", "1", "2", "2"), tmp_path / "out"
     with stop_at_write(4):
