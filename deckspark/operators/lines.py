@@ -18,12 +18,13 @@ COPIES_PER_CHUNK = 10_000
 GATHERED_POSITIONS = 1_000
 
 
-def distinct_lines(lines: DataFrame, *columns: str) -> DataFrame:
+def distinct_lines(lines: DataFrame, *columns: str, read_once: bool = False) -> DataFrame:
     """``deck_id, pos`` and the given columns, or all, once per line however often it came.
 
     Few decks are delivered twice, so shuffling every line to find them would dwarf the reports
     that follow. A narrow pass finds the decks with more rows than positions, which shuffles a
-    count and a bit mask per deck. A sieve of their ids lets the other lines pass unshuffled.
+    count and a bit mask per deck. A sieve of their ids lets the other lines pass unshuffled. It
+    is written down for reuse, unless the result will be ``read_once``.
     """
     if columns:
         lines = lines.select("deck_id", "pos", *columns)
@@ -33,7 +34,8 @@ def distinct_lines(lines: DataFrame, *columns: str) -> DataFrame:
         .agg((F.count("*") > positions).alias("has_repeats"))
         .where("has_repeats")
     )
-    again, once = sift(lines, materialize(sieve_of(repeated, "deck_id")), "deck_id")
+    sieve = sieve_of(repeated, "deck_id")
+    again, once = sift(lines, sieve if read_once else materialize(sieve), "deck_id")
     return once.unionByName(again.distinct())
 
 

@@ -7,7 +7,7 @@ from deckspark.functions.arrays import let, sum_copies
 from deckspark.functions.periods import utc_date
 from deckspark.functions.zones import is_played
 from deckspark.operators import exports, pages, records, reports
-from deckspark.operators.lines import ZONE_AND_CARD, newer_decks
+from deckspark.operators.lines import ZONE_AND_CARD, distinct_lines, newer_decks
 from deckspark.operators.page_parsing import FETCH, parse_pages
 from deckspark.plans.joins import attach
 from deckspark.plans.ranking import latest_per_group
@@ -81,6 +81,7 @@ def stream_csv_card_totals(
     return table.read()
 
 
+@in_small_tasks("deck_lines")
 def stream_daily_top_cards(
     spark: SparkSession,
     source: str,
@@ -110,7 +111,8 @@ def stream_daily_top_cards(
     def update(lines: DataFrame, number: int) -> None:
         counted = masks.lookup(lines, before=number)
         is_new = F.zeroifnull("mask").bitwiseAND(F.col("bit")) == 0
-        new = attach(lines, counted, block).where(is_new).select(*card, F.col("qty").alias("total"))
+        new = attach(distinct_lines(lines, read_once=True), counted, block).where(is_new)
+        new = new.select(*card, F.col("qty").alias("total"))
         both = totals.lookup(lines, before=number).unionByName(new)
         sums = both.groupBy(card).agg(F.sum("total").alias("total"))
         with materialized_for_block(sums, spark) as changed:
@@ -123,9 +125,9 @@ def stream_daily_top_cards(
         stream_table(spark, source, "deck_lines", **batch_limit(files_per_batch))
         .where(is_played())
         .withColumn("submitted_on", utc_date("submitted_at"))
-        .selectExpr(*card, "qty", "deck_id", "pos >> 6 AS block", "1L << (pos & 63) AS bit")
+        .selectExpr(*card, "qty", "deck_id", "pos", "pos >> 6 AS block", "1L << (pos & 63) AS bit")
     )
-    run_stream(arriving, [table, totals, masks], update, every, lambda batch: batch.distinct())
+    run_stream(arriving, [table, totals, masks], update, every)
     return table.read()
 
 

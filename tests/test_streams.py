@@ -81,6 +81,22 @@ def test_gathered_decks_are_merged_without_taking_them_apart(spark, tmp_path, mo
     assert "Exchange" not in plans[0] and "explode" not in plans[1]
 
 
+def test_daily_totals_shuffle_only_the_decks_with_repeated_lines(spark, tmp_path, monkeypatch):
+    frames, sizes = type(spark.range(0)), []
+    distinct = frames.distinct
+
+    def watched(rows):
+        if "qty" in rows.columns:
+            sizes.append(rows.count())
+        return distinct(rows)
+
+    monkeypatch.setattr(frames, "distinct", watched)
+    lines = [line(str(number), 0, "Elm", 2) for number in (0, *range(50))]
+    leaders = decks.stream_daily_top_cards(spark, write_tables(tmp_path, deck_lines=lines))
+    assert rows_of(leaders, "card", "total") == {("Elm", 100): 1}
+    assert sizes == [2]
+
+
 def test_correction_removes_players_left_without_a_match(spark, tmp_path):
     job, output = JOBS["stream_live_standings"], str(tmp_path / "out")
     job(spark, write_tables(tmp_path, match_reports=[report(1, 1, "Ann", "Bo", "Ann won")]), output)
