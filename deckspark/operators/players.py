@@ -8,6 +8,7 @@ from deckspark.functions.zones import is_played
 from deckspark.plans.components import components_by_shared_key
 from deckspark.plans.joins import attach
 from deckspark.plans.ordered import with_index, with_previous
+from deckspark.plans.ranking import top_per_group
 from deckspark.plans.staging import materialize, materialize_and_measure
 
 # Player ids run from 1,000,000,001 to 1,999,999,999.
@@ -149,13 +150,13 @@ def identity_groups(accounts: DataFrame) -> DataFrame:
 def name_history(lines: DataFrame) -> DataFrame:
     """Each account's display names as gapless periods; the current one has no ``valid_to``."""
     account = ["player_username"]
-    names = (
+    sightings = (
         lines.where(F.col("player_username").isNotNull() & F.col("player_name").isNotNull())
         .select(*account, F.col("submitted_at").alias("valid_from"), "player_name")
         .distinct()
-        .groupBy(*account, "valid_from")
-        .agg(F.min("player_name").alias("player_name"))
     )
+    # For a minimum of strings, Catalyst would drop the distinct and sort every line instead.
+    names = top_per_group(sightings, [*account, "valid_from"], ["player_name"], 1).drop("place")
     changes = (
         with_previous(names, account, ["valid_from"], "player_name", "former")
         .where(~F.col("player_name").eqNullSafe(F.col("former")))

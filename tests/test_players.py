@@ -80,3 +80,18 @@ def test_estimates_beyond_the_sketch_size_are_close_and_ignore_order_and_repeats
     assert dict(list(estimates)) == pytest.approx(exact, rel=0.04)
     jumbled = lines.union(lines).repartition(7)
     assert rows_of(players.players_per_card(jumbled), "period", "players") == estimates
+
+
+def test_name_history_drops_repeated_sightings_before_it_sorts(spark, tmp_path, monkeypatch):
+    with_previous, plans = players.with_previous, []
+
+    def watched(rows, *rest):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return with_previous(rows, *rest)
+
+    monkeypatch.setattr(players, "with_previous", watched)
+    lines = [line("1", n, "A", player_username="u", player_name=x) for n, x in enumerate("CBBC")]
+    history = jobs.player_name_history(spark, write_tables(tmp_path, deck_lines=lines))
+    assert rows_of(history, "player_name", "valid_to") == {("B", None): 1}
+    scanning = plans[0].rpartition("Exchange")[2]
+    assert "HashAggregate" in scanning and "Sort" not in scanning
