@@ -10,6 +10,7 @@ from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deckspark.models.k_means import BinaryKMeans
 from deckspark.operators.lines import ZONE_AND_CARD, deck_cards, listed_lines, main_sets
 from deckspark.plans.joins import attach
 from deckspark.plans.ranking import top_per_group
@@ -113,7 +114,9 @@ def _with_clusters(decks: DataFrame, clusters: int) -> DataFrame:
     # or 1, so the centres' sums are exact in any order.
     partitions = _MIN_PARTITIONS + counted["lists"] // _LISTS_PER_PARTITION
     points = points.repartition(partitions, "deck_id").sortWithinPartitions("deck_id")
-    k_means = KMeans(k=k, initMode="random", seed=1, maxIter=_ANY_PASSES, tol=_CENTRE_TOLERANCE)
+    # With fewer lists than features, Spark picks a solver that breaks ties its own way.
+    solver = KMeans if counted["lists"] < _CLUSTER_FEATURES else BinaryKMeans
+    k_means = solver(k=k, initMode="random", seed=1, maxIter=_ANY_PASSES, tol=_CENTRE_TOLERANCE)
     model = k_means.fit(points)
     centres, sizes = np.array(model.clusterCenters()), np.array(model.summary.clusterSizes)
     merged = F.lit(_merge_alike(centres, sizes, clusters))
